@@ -1,0 +1,85 @@
+"""Infer the fields that raw files hold beyond the sale schema, so that Silver can keep them."""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DecimalType,
+    NullType,
+    StructField,
+    StructType,
+    VariantType,
+)
+
+from forecourt.functions.documents import UNPARSED_FIELD, field_maps_of
+from forecourt.operators.files import parse_files, sound_files
+from forecourt.schemas import AMOUNT, RAW_SALE, SALE_FIELDS, SILVER, TEXT
+
+# More distinct names than this are data used as keys, not columns.
+MAX_UNKNOWN_FIELDS = 1_000
+
+_RESERVED_NAMES = (*SILVER.fieldNames(), "file_name", "corrupt_record")
+
+
+def infer_unknown_fields(files: DataFrame) -> StructType:
+    """The top-level fields outside the sale schema, by name, typed from all of their values.
+
+    Values whose types conflict are kept as text.
+    """
+    found = (
+        sound_files(files)
+        .select(F.explode(field_maps_of(F.col("payload"), VariantType())).alias("record"))
+        .select(F.explode("record").alias("name", "value"))
+        .where(~F.col("name").isin(*SALE_FIELDS, UNPARSED_FIELD))
+        .groupBy("name")
+        .agg(F.schema_of_variant_agg("value").alias("type"))
+        .orderBy("name")
+        .take(MAX_UNKNOWN_FIELDS + 1)
+    )
+    if len(found) > MAX_UNKNOWN_FIELDS:
+        raise ValueError(f"The files hold more than {MAX_UNKNOWN_FIELDS} unknown field names.")
+    return StructType([StructField(name, _storable(_parse_type(text))) for name, text in found])
+
+
+def parse_with_unknown_fields(files: DataFrame) -> DataFrame:
+    """Like :func:`parse_files`, with a further column for each unknown field."""
+    unknown = infer_unknown_fields(files)
+    names = [*SALE_FIELDS, *_column_names(unknown.fieldNames())]
+    return parse_files(files, StructType([*RAW_SALE, *unknown]), column_names=names)
+
+
+def _parse_type(variant_type: str) -> DataType:
+    """Variant types are written like SQL types, but for ``OBJECT`` in place of ``STRUCT``."""
+    quoted_name_or_object = r"(`[^`]*`)|OBJECT<"
+    ddl = re.sub(quoted_name_or_object, lambda match: match[1] or "STRUCT<", variant_type)
+    return DataType.fromDDL(ddl)
+
+
+def _storable(data_type: DataType) -> DataType:
+    """The type with every part that Parquet cannot hold replaced by its JSON text."""
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_storable(data_type.elementType))
+    if isinstance(data_type, StructType):
+        names = {name.lower() for name in data_type.fieldNames()} - {""}
+        if not names or len(names) < len(data_type):
+            return TEXT
+        return StructType([StructField(f.name, _storable(f.dataType)) for f in data_type])
+    if isinstance(data_type, DecimalType) and data_type.scale > 0:
+        return AMOUNT
+    return TEXT if isinstance(data_type, (NullType, VariantType)) else data_type
+
+
+def _column_names(field_names: list[str]) -> list[str]:
+    """Prefix the names that would clash with another column, which Spark compares without case."""
+    taken, columns = set(_RESERVED_NAMES), []
+    for name in field_names:
+        while not name or name.startswith("_") or name.lower() in taken:
+            name = f"extra_{name}"
+        taken.add(name.lower())
+        columns.append(name)
+    return columns
