@@ -98,16 +98,19 @@ def forecast_daily_revenue(silver: DataFrame, horizon: int = 30) -> DataFrame:
         daily_series(silver.where(is_finite("price"))).select(
             F.unix_date("sale_date").alias("day"), "daily_revenue"
         ),
-        last_day=F.max("day"),
+        first_day=F.coalesce(F.min("day"), F.lit(0)),
+        last_day=F.coalesce(F.max("day"), F.lit(0)),
+        has_sales=F.count("*") > 0,
     )
-    last_day, days = (0, 0) if measured["last_day"] is None else (measured["last_day"], horizon)
+    last_day, days = measured["last_day"], horizon if measured["has_sales"] else 0
     day = F.col("id").cast("int")
     calendar = silver.sparkSession.range(last_day - days + 1, last_day + days + 1, 1, 1).select(
         day.alias("day"),
         F.pmod(day, DAYS_PER_WEEK).alias("weekday"),
         F.when(day <= last_day, "backtest").otherwise("forecast").alias("kind"),
     )
-    predictions = _weekday_predictions(series, {"backtest": last_day - days, "forecast": last_day})
+    last_known_days = {"backtest": last_day - days, "forecast": last_day}
+    predictions = _weekday_predictions(series, measured["first_day"], last_known_days)
     return (
         calendar.join(predictions, ["kind", "weekday"], "left")
         .join(series.where(F.col("day") > last_day - days), "day", "left")
@@ -121,7 +124,9 @@ def forecast_daily_revenue(silver: DataFrame, horizon: int = 30) -> DataFrame:
     )
 
 
-def _weekday_predictions(series: DataFrame, last_known_days: dict[str, int]) -> DataFrame:
+def _weekday_predictions(
+    series: DataFrame, first_day: int, last_known_days: dict[str, int]
+) -> DataFrame:
     """Per kind and weekday: the mean of two estimates from the days up to the last known one.
 
     The weekday's recent mean follows change but is noisy. The recent weekly revenue, split by the
@@ -129,16 +134,19 @@ def _weekday_predictions(series: DataFrame, last_known_days: dict[str, int]) ->
     """
     origins = F.map_from_arrays(F.lit([*last_known_days]), F.lit([*last_known_days.values()]))
     weeks_ago = F.floor((F.col("origin") - F.col("day")) / DAYS_PER_WEEK)
+    # The part of a week that the series starts with would favour its weekdays in the profile.
+    in_whole_week = F.col("origin") - (weeks_ago + 1) * DAYS_PER_WEEK + 1 >= first_day
     weekdays = (
         series.select("*", F.explode(origins).alias("kind", "origin"))
         .where(weeks_ago.between(0, PROFILE_WEEKS - 1))
         .groupBy("kind", F.pmod("day", DAYS_PER_WEEK).alias("weekday"))
         .agg(
             (sum_if(weeks_ago < RECENT_WEEKS, "daily_revenue") / RECENT_WEEKS).alias("recent"),
-            F.sum(F.greatest("daily_revenue", F.lit(0.0))).alias("weight"),
+            sum_if(in_whole_week & (F.col("daily_revenue") > 0), "daily_revenue").alias("weight"),
         )
     )
     week = Window.partitionBy("kind")
     by_profile = F.sum("recent").over(week) * F.try_divide("weight", F.sum("weight").over(week))
-    predicted = clamp((F.col("recent") + F.coalesce(by_profile, "recent")) / 2, 0, sys.float_info.max)
+    blended = (F.col("recent") + F.coalesce(by_profile, "recent")) / 2
+    predicted = clamp(blended, 0, sys.float_info.max)
     return weekdays.select("kind", "weekday", predicted.alias("predicted_revenue"))

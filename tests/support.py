@@ -6,7 +6,9 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -137,3 +139,21 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_at_call(owner: object, name: str, number: int = 1, *, after_it: bool = False):
+    """A context in which the numbered call of a function stops the job, before or after its work."""
+    original, calls = getattr(owner, name), count(1)
+
+    def interrupted(*args, **kwargs):
+        if next(calls) != number:
+            return original(*args, **kwargs)
+        if after_it:
+            original(*args, **kwargs)
+        raise Stopped
+
+    return patch.object(owner, name, interrupted)
