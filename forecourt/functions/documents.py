@@ -63,30 +63,39 @@ def field_maps_of(payload: Column, value_type: DataType = TEXT) -> Column:
     ).otherwise(F.array(F.from_json(payload, record, _STRICT)))
 
 
-def typed_fields_of(payload: Column) -> Column:
-    """One ``"<JSON type> <field name>"`` for each top-level field of each record of a sound file.
+def without_repeated_keys(fields: Column) -> Column:
+    """A parsed object in which a key that was written twice has only its last value."""
+    keys, last_first = F.map_keys(fields), F.reverse(F.map_entries(fields))
+    last_entries = F.transform(
+        F.array_distinct(keys), lambda key: F.filter(last_first, lambda e: e["key"] == key)[0]
+    )
+    has_repeats = F.size(F.array_distinct(keys)) < F.size(fields)
+    return F.when(has_repeats, F.map_from_entries(last_entries)).otherwise(fields)
+
+
+def mark_strings(payload: Column) -> Column:
+    """The JSON text with one more character at the start of every string, keys included.
 
-    Once parsed to text, ``"12"`` and ``12`` look alike. Every JSON string is therefore given a
-    leading mark beforehand, so that a value's first character tells its type.
+    Once parsed to text, ``"12"`` and ``12`` look alike. With the mark they do not.
     """
-    marked = F.regexp_replace(payload, _STRING_TOKEN, f'"{_STRING_MARK}$1"')
-
-    def describe(field: Column) -> Column:
-        first = F.substring(field["value"], 1, 1)
-        json_type = (
-            F.when(first == _STRING_MARK, "string")
-            .when(first.isNull(), "null")
-            .when(first.isin("t", "f"), "boolean")
-            .when(first == "[", "array")
-            .when(first == "{", "object")
-            .otherwise("number")
-        )
-        return F.concat(json_type, F.lit(" "), F.substr(field["key"], F.lit(2)))
-
-    def describe_record(record: Column) -> Column:
-        return F.array_distinct(F.transform(F.map_entries(record), describe))
-
-    return F.flatten(F.transform(field_maps_of(marked), describe_record))
+    return F.regexp_replace(payload, _STRING_TOKEN, f'"{_STRING_MARK}$1"')
+
+
+def unmarked(text: Column | str) -> Column:
+    """A string parsed from :func:`mark_strings`, as it was written."""
+    return F.substr(text, F.lit(len(_STRING_MARK) + 1))
+
+
+def json_type_of(marked_value: Column) -> Column:
+    """The JSON type of a value parsed to text from :func:`mark_strings`."""
+    return (
+        F.when(marked_value.isNull(), "null")
+        .when(marked_value.startswith(_STRING_MARK), "string")
+        .when(marked_value.isin("true", "false"), "boolean")
+        .when(marked_value.startswith("["), "array")
+        .when(marked_value.startswith("{"), "object")
+        .otherwise("number")
+    )
 
 
 def unquote_non_finite(text: Column) -> Column:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from forecourt.functions.columns import as_column
+
 # The spellings of a flag, in any letter case.
 TRUE_WORDS = ("true", "t", "yes", "y", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "0")
@@ -28,23 +30,36 @@ def _whole(pattern: str) -> str:
     return rf"\A\p{{IsWhite_Space}}*+(?:{pattern})\p{{IsWhite_Space}}*+\z"
 
 
-def _spells(text: Column | str, words: tuple[str, ...]) -> Column:
-    return F.regexp_like(text, F.lit(_whole(f"(?i:{'|'.join(words)})")))
+def _readable_part(text: Column, pattern: str) -> Column:
+    """The pattern's group, or null: a cast that fails costs Spark an exception per row."""
+    return F.nullif(F.regexp_extract(text, _whole(pattern), 1), F.lit(""))
+
+
+def _spells(text: Column, words: tuple[str, ...]) -> Column:
+    return text.rlike(_whole(f"(?i:{'|'.join(words)})"))
 
 
 def parse_number(text: Column | str) -> Column:
     """A decimal number with optional sign, point and exponent, or NaN or Infinity, as a double."""
-    return F.nullif(F.regexp_extract(text, _whole(_NUMBER), 1), F.lit("")).try_cast("double")
+    text = as_column(text)
+    # None of the cast's extra forms starts with 1 to 9 and ends in a digit, as most prices do.
+    is_plain = text.substr(1, 1).between("1", "9") & text.substr(-1, 1).between("0", "9")
+    return F.when(is_plain, text).otherwise(_readable_part(text, _NUMBER)).try_cast("double")
 
 
 def parse_flag(text: Column | str) -> Column:
     """The boolean that one of :data:`TRUE_WORDS` or :data:`FALSE_WORDS` spells."""
-    return F.when(_spells(text, FALSE_WORDS), False).when(_spells(text, TRUE_WORDS), True)
+    text = as_column(text)
+    return (
+        F.when(text.isin("false", "true"), text == "true")
+        .when(_spells(text, FALSE_WORDS), False)
+        .when(_spells(text, TRUE_WORDS), True)
+    )
 
 
 def parse_time(text: Column | str) -> Column:
     """An ISO date, or date and time, as the wall clock it shows. An offset does not move it."""
-    return F.regexp_extract(text, _whole(_TIME), 1).try_cast("timestamp_ntz")
+    return _readable_part(as_column(text), _TIME).try_cast("timestamp_ntz")
 
 
 def parse_date(text: Column | str) -> Column:

@@ -49,9 +49,9 @@ def is_scanned() -> Column:
     return is_uploadable() & ~name.startswith("_") & ~name.startswith(".")
 
 
-def is_positive(column: str) -> Column:
+def is_positive(amount: Column | str) -> Column:
     """Whether a number is above 0. NaN passes, because Spark orders it above every number."""
-    return F.isnotnull(column) & (F.col(column) > 0)
+    return F.coalesce(amount, F.lit(0)) > 0
 
 
 def are_filled(*columns: str) -> Column:
@@ -59,11 +59,11 @@ def are_filled(*columns: str) -> Column:
     return reduce(and_, map(is_filled, columns))
 
 
-def rejection_reason() -> Column:
-    """The first cleaning rule that a record with a numeric ``price`` fails, else null."""
+def rejection_reason(price: Column | str = "price") -> Column:
+    """The first cleaning rule that a record with this numeric price fails, else null."""
     return (
         F.when(F.isnotnull("corrupt_record"), CORRUPT)
-        .when(~is_positive("price"), BAD_PRICE)
+        .when(~is_positive(price), BAD_PRICE)
         .when(~are_filled(*KEY_FIELDS), MISSING_FIELDS)
     )
 

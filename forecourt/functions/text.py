@@ -13,11 +13,6 @@ WHITE_SPACE = (
 )
 
 
-def column_named(name: str) -> Column:
-    """The column of exactly this name, which may come from data and hold dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def is_filled(text: Column | str) -> Column:
     """Whether text is neither null, empty nor only spaces. A tab counts as content."""
     return F.isnotnull(text) & (F.trim(text) != "")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StructType
 
 from forecourt.functions import rules
-from forecourt.functions.parsing import parse_date, parse_flag, parse_number, parse_time
+from forecourt.functions.columns import computed_once
+from forecourt.functions.parsing import parse_flag, parse_number, parse_time
 from forecourt.functions.text import has_visible_text
 from forecourt.schemas import AMOUNT, FLAG, KEY_FIELDS, SALE
 
@@ -68,8 +69,8 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def keep_positive(df: DataFrame, column: str = "price") -> DataFrame:
-    """Keep the rows whose number is above 0."""
-    return df.where(rules.is_positive(column))
+    """Keep the rows whose number is above 0 or NaN."""
+    return df.where(F.col(column) > 0)
 
 
 def keep_non_blank(df: DataFrame, columns: Sequence[str] = KEY_FIELDS) -> DataFrame:
@@ -102,12 +103,12 @@ def stamp_processed(df: DataFrame, at: datetime | None = None) -> DataFrame:
 
 def parse_sale_time(df: DataFrame, column: str = "sale_timestamp") -> DataFrame:
     """Add ``sale_time``, the wall clock written in the text column; null if unreadable."""
-    return df.withColumn("sale_time", parse_time(column))
+    return df.withColumn("sale_time", computed_once(parse_time(column)))
 
 
 def with_sale_date(df: DataFrame, column: str = "sale_timestamp") -> DataFrame:
-    """Add ``sale_date``, the date written in the text column; null if unreadable."""
-    return df.withColumn("sale_date", parse_date(column))
+    """Add ``sale_time`` as :func:`parse_sale_time` does, and its date as ``sale_date``."""
+    return parse_sale_time(df, column).withColumn("sale_date", F.col("sale_time").cast("date"))
 
 
 def typed_sales(records: DataFrame) -> DataFrame:
@@ -127,10 +128,5 @@ def with_rejection_reason(records: DataFrame, name: str = "reason") -> DataFrame
 
 def rejected_sales(records: DataFrame) -> DataFrame:
     """The records that fail a cleaning rule, as they came, each with its ``reason``."""
-    priced = coerce_column(records.withColumn("_price_text", F.col("price")), "price", AMOUNT)
-    return (
-        priced.withColumn("reason", rules.rejection_reason())
-        .where(F.isnotnull("reason"))
-        .withColumn("price", F.col("_price_text"))
-        .drop("_price_text")
-    )
+    reason = rules.rejection_reason(parse_number("price"))
+    return records.withColumn("reason", reason).where(F.isnotnull("reason"))

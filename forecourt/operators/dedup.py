@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions import rules
-from forecourt.functions.text import column_named
+from forecourt.functions.columns import column_named
 from forecourt.schemas import SALE_FIELDS
 
 # The sale fields that decide which sale wins and what it adds to Gold.

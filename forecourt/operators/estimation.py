@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.measures import clamp, flag_counts
-from forecourt.functions.parsing import parse_date
 from forecourt.functions.rules import MAX_REGULAR_PRICE, MIN_REGULAR_PRICE, has_regular_price
 from forecourt.functions.text import folded_name
+from forecourt.operators.cleaning import with_sale_date
 from forecourt.operators.joins import Lookup
 from forecourt.workspace import checkpoint_and_measure
 
@@ -24,8 +24,8 @@ OTHER_SPELLINGS_WEIGHT = 0.5
 
 
 def _with_price_features(sales: DataFrame) -> DataFrame:
-    month = F.months_between(F.trunc(parse_date("sale_timestamp"), "month"), F.lit("2000-01-01"))
-    return sales.withColumns(
+    month = (F.year("sale_date") - 2000) * 12.0 + F.month("sale_date")
+    return with_sale_date(sales).withColumns(
         {"model": folded_name("model_name"), "market": folded_name("country"), "month": month}
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.functions import documents, rules
+from forecourt.functions.columns import computed_once
 from forecourt.functions.measures import sum_if
 from forecourt.functions.times import utc_date
 from forecourt.operators.joins import Lookup
@@ -78,32 +79,27 @@ def file_manifest(listing: DataFrame) -> DataFrame:
 def field_census(files: DataFrame) -> DataFrame:
     """Each top-level field and JSON type in the records: how often it occurs, and since when.
 
-    A file is one row, so its distinct fields are found in place and only totals are shuffled.
+    Most files hold one record and so count once per field anyway. Only the others carry their name
+    through the shuffle, to be counted as distinct.
     """
-    fields = F.col("fields")
-    is_occurrence = F.col("position") < F.col("occurrences")
-    return (
+    records = (
         sound_files(files)
-        .select("landed_at", documents.typed_fields_of(F.col("payload")).alias("fields"))
-        .select(
-            "landed_at",
-            F.size(fields).alias("occurrences"),
-            F.concat(fields, F.array_distinct(fields)).alias("all_then_distinct"),
-        )
-        .select("*", F.posexplode("all_then_distinct").alias("position", "field"))
-        .groupBy("field")
+        .withColumn("payload", documents.mark_strings(F.col("payload")))
+        .withColumn("records", computed_once(documents.field_maps_of(F.col("payload"))))
+        .withColumn("batch_file", F.when(F.size("records") > 1, F.col("file_name")))
+        .select("landed_at", "batch_file", F.explode("records").alias("record"))
+    )
+    fields = F.explode(documents.without_repeated_keys(F.col("record")))
+    return (
+        records.select("landed_at", "batch_file", fields)
+        .groupBy("key", documents.json_type_of(F.col("value")).alias("json_type"), "batch_file")
+        .agg(F.count("*").alias("records"), F.min("landed_at").alias("landed_at"))
+        .groupBy(documents.unmarked("key").alias("field_name"), "json_type")
         .agg(
-            F.count_if(is_occurrence).alias("record_count"),
-            F.count_if(~is_occurrence).alias("file_count"),
+            F.sum("records").alias("record_count"),
+            (sum_if(F.isnull("batch_file"), "records") + F.count("batch_file")).alias("file_count"),
             F.min("landed_at").alias("first_landed_at"),
         )
-        .select(
-            F.split("field", " ", 2)[1].alias("field_name"),
-            F.split("field", " ", 2)[0].alias("json_type"),
-            "record_count",
-            "file_count",
-            "first_landed_at",
-        )
     )
 
 

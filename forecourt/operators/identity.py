@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.measures import is_finite, nan_to_null, sum_if, sum_or_zero
+from forecourt.functions.columns import computed_once
+from forecourt.functions.measures import is_finite, nan_to_null, sum_or_zero
 from forecourt.functions.text import plain_vin
 from forecourt.operators.cleaning import keep_non_blank, valid_sales
 from forecourt.operators.components import connected_components
@@ -78,24 +79,24 @@ def dedup_revenue_bounds(records: DataFrame) -> DataFrame:
     other. Records with a NaN or infinite price are left out.
     """
     sales = valid_sales(records).where(is_finite("price"))
-    per_vehicle = F.col("per_vehicle")
-    options = sales.groupingSets(
-        [["vin_number", "model_name"], ["vin_number"]], "vin_number", "model_name"
-    ).agg(
-        (F.grouping("model_name") == 1).alias("per_vehicle"),
-        F.min("model_name").alias("first_model"),
-        F.max("model_name").alias("last_model"),
-        F.min("price").alias("low"),
-        F.max("price").alias("high"),
+    possible = sales.groupBy("vin_number", "model_name").agg(F.max("price").alias("high"))
+    certain = (
+        sales.groupBy("vin_number")
+        .agg(
+            F.min("model_name").alias("model_name"),
+            F.max("model_name").alias("last_model"),
+            F.min("price").alias("low"),
+        )
+        .where(F.col("model_name") == F.col("last_model"))
     )
     return (
-        options.where(F.col("first_model") == F.col("last_model"))
-        .groupBy(F.col("first_model").alias("model_name"))
+        possible.unionByName(certain, allowMissingColumns=True)
+        .groupBy("model_name")
         .agg(
-            F.count_if(per_vehicle).alias("min_cars"),
-            F.count_if(~per_vehicle).alias("max_cars"),
-            sum_if(per_vehicle, "low").alias("min_revenue"),
-            sum_if(~per_vehicle, "high").alias("max_revenue"),
+            F.count("low").alias("min_cars"),
+            F.count("high").alias("max_cars"),
+            sum_or_zero("low").alias("min_revenue"),
+            sum_or_zero("high").alias("max_revenue"),
         )
     )
 
@@ -119,10 +120,19 @@ def reused_sale_ids(silver: DataFrame) -> DataFrame:
 
 
 def vin_spelling_duplicates(silver: DataFrame) -> DataFrame:
-    """The cars that Silver holds under several spellings of their vehicle number."""
+    """The cars that Silver holds under several spellings of their vehicle number.
+
+    One of two spellings must differ from the plain form. That is rare and seen in the row itself,
+    so only the rows of such cars are shuffled.
+    """
+    plain = F.col("plain_vin")
+    sales = silver.select(
+        "vin_number", "sale_id", computed_once(plain_vin("vin_number")).alias("plain_vin")
+    )
+    respelled = sales.where((plain != "") & (plain != F.col("vin_number"))).select(plain).distinct()
     return (
-        silver.withColumn("plain_vin", plain_vin("vin_number"))
-        .where(F.col("plain_vin") != "")
+        Lookup(respelled, "plain_vin")
+        .join(sales, "semi")
         .groupBy("plain_vin")
         .agg(
             F.count_distinct("vin_number").alias("spellings"),

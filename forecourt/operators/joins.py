@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -24,6 +24,13 @@ _BYTES_PER_FIELD = 8
 JoinType = Literal["inner", "left", "semi", "anti"]
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    """The configured limit; no table fits it if the session has Spark's own broadcasts off."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return -1
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def _row_bytes(df: DataFrame) -> Column:
     """About how much room a row of flat columns takes in a hash table."""
     size = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(df.columns)).cast("long")
@@ -42,10 +49,9 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, key: str) -> None:
-        limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         self.key = key
         self.table, measured = checkpoint_and_measure(table, size=sum_or_zero(_row_bytes(table)))
-        self.fits_broadcast = measured["size"] <= int(limit)
+        self.fits_broadcast = measured["size"] <= _broadcast_limit(table.sparkSession)
 
     def join(self, rows: DataFrame, how: JoinType = "left", on: str | None = None) -> DataFrame:
         """Join ``rows``, as the left side, by their column ``on`` (default: the key's name)."""

@@ -18,8 +18,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from forecourt.functions.columns import column_named
 from forecourt.functions.rules import SALE_TIE_BREAKS
-from forecourt.functions.text import column_named
 from forecourt.functions.times import latest_first
 from forecourt.operators.cleaning import conform, keep_non_blank, keep_positive
 from forecourt.operators.dedup import dedup_by_key

@@ -91,5 +91,6 @@ def price_tiers(
 
 def _nearest_tier(centers: Sequence[float]) -> Column:
     """The number, from 1, of the center nearest to ``price``; a tie goes to the lower tier."""
-    distances = F.array(*(F.abs(F.col("price") - center) for center in centers))
+    # As one array, the centers stay out of the generated code, which all iterations then share.
+    distances = F.transform(F.lit(list(centers)), lambda center: F.abs(F.col("price") - center))
     return F.array_position(distances, F.array_min(distances)).cast("int")

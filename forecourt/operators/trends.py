@@ -19,9 +19,8 @@ from forecourt.functions.measures import (
     revenue_and_cars,
     sum_if,
 )
-from forecourt.functions.parsing import parse_date
 from forecourt.functions.rules import has_amount
-from forecourt.operators.cleaning import keep_aggregatable
+from forecourt.operators.cleaning import keep_aggregatable, with_sale_date
 from forecourt.operators.metrics import daily_series
 from forecourt.workspace import checkpoint, checkpoint_and_measure
 
@@ -34,8 +33,8 @@ PROFILE_WEEKS = 52
 
 def _with_sale_month(sales: DataFrame) -> DataFrame:
     """The dated sales, with the first day of their month."""
-    month = F.trunc(parse_date("sale_timestamp"), "month")
-    return sales.withColumn("sale_month", month).where(F.isnotnull("sale_month"))
+    dated = with_sale_date(sales).where(F.isnotnull("sale_time"))
+    return dated.withColumn("sale_month", F.trunc("sale_date", "month"))
 
 
 def daily_revenue_trend(silver: DataFrame) -> DataFrame:

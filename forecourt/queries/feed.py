@@ -17,8 +17,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price, electric flag and sale time of each well-formed record as typed values."""
-    typed = cleaning.typed_sales(_feed(spark, data_dir))
-    dated = cleaning.with_sale_date(cleaning.parse_sale_time(typed))
+    dated = cleaning.with_sale_date(cleaning.typed_sales(_feed(spark, data_dir)))
     return dated.select("sale_id", "vin_number", "price", "is_electric", "sale_time", "sale_date")
 
 

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Unlike the default INT96, this type has Parquet statistics, so time filters can skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A job of several stages compiles more classes than the default of 100, many of them twice.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,7 +6,9 @@ files. Of those, Spark skips the empty ones and names that start with ``_`` or `
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +17,7 @@ from forecourt.sources.storage import Location
 from forecourt.sources.tables import stream_parquet
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
 
 
 def is_packed(location: str) -> bool:
@@ -43,10 +46,21 @@ def read_files(
         return packed.withColumn("size_bytes", F.octet_length("payload").cast("long"))
 
     reader = spark.readStream.schema(_BINARY_FILE_SCHEMA) if streaming else spark.read
-    root = Location(spark, location).uri.rstrip("/") + "/"
     return reader.load(location, format="binaryFile", recursiveFileLookup=True).select(
-        F.substr("path", F.lit(len(root) + 1)).alias("file_name"),
+        _name_below(Location(spark, location)).alias("file_name"),
         F.col("content").cast("string").alias("payload"),
         F.col("modificationTime").alias("landed_at"),
         F.col("length").alias("size_bytes"),
     )
+
+
+def _name_below(root: Location) -> Column:
+    """A file's path below the root.
+
+    It is taken from the file's metadata, so that Spark applies a filter on it while listing and
+    never opens the files that it excludes.
+    """
+    root_path = re.sub(_SCHEME_AND_HOST, "", root.uri).rstrip("/") + "/"
+    encoded = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
+    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.lit(len(root_path) + 1))

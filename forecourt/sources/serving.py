@@ -60,6 +60,8 @@ class ServingTable:
         """
         if not runs_in_one_process(spark):
             return None
+        # Derby would otherwise leave a log file in the working directory.
+        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
         return cls("jdbc:derby:memory:forecourt;create=true")
 
     def read(self, spark: SparkSession) -> DataFrame:

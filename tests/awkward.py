@@ -55,6 +55,7 @@ ODD_PAYLOADS = [
     '{"sale_id": "c", "vin_number": "C1", "model_name": "A", "price": 5, "Price": 6, "a b.c`": 1}',
     r'{"sale_id": "\u00e9\"\\", "vin_number": "\ud83d\ude97", "model_name": "\t", "price": 5}',
     r'{"note": "{\"a\": 1}", "also": "[", "more": "true", "": "", "deep": {"a": 1, "a": 2}}',
+    '[{"price": 1, "country": "twice", "price": "2"}, {"price": null, "price": 3}]',
     '{"note": {"price": 1}, "also": [], "more": false, "file_name": "x", "_reason": null}',
 ]
 ODD_NAMES = [

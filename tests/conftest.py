@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 
-from forecourt.operators.joins import BROADCAST_LIMIT_SETTING
 from forecourt.session import build_session
 from tests import awkward
 from tests.support import settings, write_tables
@@ -59,6 +58,5 @@ def filled_dir(request) -> str:
 @pytest.fixture
 def no_broadcast(spark):
     """Joins take the path that they take when no table is small."""
-    limits = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, limits):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

@@ -22,7 +22,15 @@ from forecourt.sources.bronze import BronzeStore, list_source_files, read_bronze
 from forecourt.sources.serving import ServingTable
 from forecourt.sources.storage import Location
 from forecourt.sources.tables import read_table, silver_layouts, table_path
-from tests.support import Stopped, assert_same_rows, dicts, stop_at_call, stored_rows, tuples
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    dicts,
+    settings,
+    stop_at_call,
+    stored_rows,
+    tuples,
+)
 
 
 def document(vin, price=100, model="Alpha", **fields):
@@ -105,6 +113,13 @@ def test_manifest_shows_what_cleaning_passes_over(spark, lake, caplog):
     assert "has input" in caplog.text
 
 
+def test_files_that_cleaning_passes_over_are_never_opened(spark, lake):
+    too_long = "x" * 2_000
+    put(lake.bronze.root, {"a.json": document("V1"), "dump.bak": too_long, "old/b.json": too_long})
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
+        assert rebuild.run_pipeline(spark, lake).cleaning.final_count == 1
+
+
 def test_json_lines_give_their_first_record_unless_asked_for(spark, lake, caplog):
     lines = "\n".join(json.dumps(document(vin)) for vin in ("V1", "V2"))
     put(lake.bronze.root, {"lines.json": lines + "\n", "cut.json": "{"})
