@@ -35,11 +35,12 @@ SELECT * FROM (
               FROM container WHERE country IS NOT NULL AND sale_id IS NOT NULL GROUP BY 2)
 WHERE EXISTS (FROM container)"""
 
+# DuckDB prints the sign bit of a NaN, which has no meaning.
 DASHBOARD_KPIS = f"""
 WITH {SILVER},
 headline AS (
     SELECT {_GOLD_FIGURES}, (SELECT {ELECTRIC_SHARE} FROM silver_sales) AS electric_share FROM gold)
-SELECT *, format('EUR {{:,.0f}}', total_revenue) AS revenue_label,
+SELECT *, replace(format('EUR {{:,.0f}}', total_revenue), '-nan', 'nan') AS revenue_label,
        format('{{:,}}', cars_sold) AS cars_label, models_count::VARCHAR AS models_label,
        format('{{:.1f}}%', electric_share) AS share_label
 FROM headline"""
