@@ -23,6 +23,8 @@ _CLOCK = r"[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d++)?"
 _OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
 # An offset may follow a clock but not a bare date, and stays outside the captured group.
 _TIME = rf"({_DATE}(?:{_CLOCK}|(?!{_OFFSET}))){_OFFSET}?"
+# Nearly all times have this shape, which is quicker to match and which the cast checks in full.
+_PLAIN_TIME = r"\A[1-9]\d\d\d-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+|)\z"
 
 
 def _whole(pattern: str) -> str:
@@ -59,7 +61,9 @@ def parse_flag(text: Column | str) -> Column:
 
 def parse_time(text: Column | str) -> Column:
     """An ISO date, or date and time, as the wall clock it shows. An offset does not move it."""
-    return _readable_part(as_column(text), _TIME).try_cast("timestamp_ntz")
+    text = as_column(text)
+    readable = F.when(text.rlike(_PLAIN_TIME), text).otherwise(_readable_part(text, _TIME))
+    return readable.try_cast("timestamp_ntz")
 
 
 def parse_date(text: Column | str) -> Column:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.measures import is_finite, sum_or_zero
 from forecourt.operators.cleaning import keep_aggregatable
-from forecourt.operators.joins import Lookup
+from forecourt.operators.dedup import COUNTED_FIELDS, latest_deliveries
+from forecourt.operators.joins import Lookup, shared_keys
 from forecourt.operators.metrics import daily_series
 from forecourt.workspace import checkpoint_and_measure
 
@@ -15,32 +16,22 @@ from forecourt.workspace import checkpoint_and_measure
 MAX_CANCELLATION = 1e3
 
 
-def _vehicles(silver: DataFrame) -> DataFrame:
-    """Distinct before any join, so that a hot stored vehicle arrives there as one row."""
-    return silver.select("vin_number").distinct()
-
-
-def with_merge_outcome(deliveries: DataFrame, silver: DataFrame) -> DataFrame:
-    """Add ``outcome``: ``updated`` if Silver holds the delivered vehicle, else ``inserted``."""
-    held = _vehicles(silver).withColumn("outcome", F.lit("updated"))
-    return deliveries.join(held, "vin_number", "left").fillna({"outcome": "inserted"})
-
-
 def of_new_vehicles(sales: DataFrame, silver: DataFrame) -> DataFrame:
-    """Of one sale per vehicle, those whose vehicle is nowhere in Silver."""
-    return sales.join(_vehicles(silver), "vin_number", "anti").select(sales.columns)
+    """The sales whose vehicle is nowhere in Silver."""
+    return shared_keys(sales, silver, "vin_number").join(sales, "anti")
 
 
-def gold_after_deliveries(gold: DataFrame, silver: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Gold plus one delivered sale per vehicle, minus the Silver rows that those replace.
+def gold_after_deliveries(gold: DataFrame, silver: DataFrame, sales: DataFrame) -> DataFrame:
+    """Gold plus each vehicle's latest of the valid sales, minus the Silver rows that it replaces.
 
     Adds ``cars_added`` and ``cars_retracted``. A NaN, infinite or overwhelming price cannot be
     subtracted from a sum again; only the models hit by that are summed anew from Silver.
     """
-    incoming = Lookup(deliveries.select("vin_number", "model_name", "price"), "vin_number")
+    replaced = shared_keys(sales, silver, "vin_number")
     counted = keep_aggregatable(silver).select("vin_number", "model_name", "price")
-    added = incoming.table.select("model_name", F.col("price").alias("added"))
-    retracted = incoming.join(counted, "semi").select("model_name", F.col("price").alias("taken"))
+    deliveries = latest_deliveries(sales, COUNTED_FIELDS)
+    added = deliveries.select("model_name", F.col("price").alias("added"))
+    retracted = replaced.join(counted, "semi").select("model_name", F.col("price").alias("taken"))
 
     kept_revenue, cars_retracted = F.col("kept_revenue"), F.col("cars_retracted")
     subtracts_well = is_finite(kept_revenue) & (
@@ -63,7 +54,7 @@ def gold_after_deliveries(gold: DataFrame, silver: DataFrame, deliveries: DataFr
     )
     if measured["unsure"]:
         unsure = Lookup(models.where("unsure").select("model_name"), "model_name")
-        staying = incoming.join(unsure.join(counted, "semi"), "anti")
+        staying = replaced.join(unsure.join(counted, "semi"), "anti")
         sums = staying.groupBy("model_name").agg(F.sum("price").alias("summed_anew"))
         models = models.join(sums, "model_name", "left")
         kept_revenue = F.coalesce("summed_anew", kept_revenue)

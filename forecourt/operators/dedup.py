@@ -33,21 +33,24 @@ def dedup_by_key(
     the number of rows that the key had.
     """
     columns = df.columns if columns is None else columns
-    ordered = {term for term in order_by if isinstance(term, str)}
-    terms = [*order_by, *(name for name in columns if name not in {*keys, *ordered})]
+    computed = {f"_order_{n}": term for n, term in enumerate(order_by) if isinstance(term, Column)}
+    order = [term if isinstance(term, str) else f"_order_{n}" for n, term in enumerate(order_by)]
+    order += [name for name in columns if name not in {*keys, *order}]
 
     fields, kept = [], {name: column_named(name) for name in keys}
-    for position, term in enumerate(terms):
-        value = term
-        if isinstance(term, str):
-            value = column_named(term)
-            kept[term] = F.col("_first")[f"value_{position}"]
+    for position, name in enumerate(order):
+        value = column_named(name)
         fields += [value.isNull().alias(f"null_{position}"), value.alias(f"value_{position}")]
+        kept[name] = F.col("_first")[f"value_{position}"]
 
+    # Spark sorts for this aggregate, and does so fast only if the first 8 bytes tell keys apart.
+    # Those of a hash do; vehicle numbers all begin alike.
+    key_columns = [column_named(name) for name in keys]
     counts = [] if count_as is None else [count_as]
     return (
-        df.withColumn("_candidate", F.struct(*fields))
-        .groupBy(*map(column_named, keys))
+        df.withColumns(computed)
+        .withColumn("_candidate", F.struct(*fields))
+        .groupBy(F.xxhash64(*key_columns).alias("_key_hash"), *key_columns)
         .agg(F.min("_candidate").alias("_first"), *(F.count("*").alias(name) for name in counts))
         .select(*(kept[name].alias(name) for name in columns), *counts)
     )

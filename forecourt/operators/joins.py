@@ -55,8 +55,15 @@ class Lookup:
 
     def join(self, rows: DataFrame, how: JoinType = "left", on: str | None = None) -> DataFrame:
         """Join ``rows``, as the left side, by their column ``on`` (default: the key's name)."""
-        on = on or self.key
-        table = self.table.withColumnRenamed(self.key, "_lookup_key")
+        return self._join(rows, on or self.key, self.table, how)
+
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add to ``rows`` a column that tells whether the table has their key."""
+        keys = self.table.select(self.key, F.lit(True).alias(name))
+        return self._join(rows, self.key, keys, "left").withColumn(name, F.isnotnull(name))
+
+    def _join(self, rows: DataFrame, on: str, table: DataFrame, how: JoinType) -> DataFrame:
+        table = table.withColumnRenamed(self.key, "_lookup_key")
         if self.fits_broadcast:
             joined = rows.join(F.broadcast(table), F.col(on).eqNullSafe(F.col("_lookup_key")), how)
         else:
@@ -64,6 +71,16 @@ class Lookup:
         return joined.drop("_lookup_key")
 
 
+def shared_keys(new: DataFrame, stored: DataFrame, key: str) -> Lookup:
+    """The non-null keys that both tables hold, such as the vehicles that a feed brings again.
+
+    Only distinct keys are shuffled, so a hot one counts once per task. If ``new`` is small, Spark
+    moves the join in front of that shuffle, and ``stored`` is merely scanned.
+    """
+    new_keys, stored_keys = (rows.select(key).distinct() for rows in (new, stored))
+    return Lookup(stored_keys.join(new_keys, key, "semi"), key)
+
+
 def _salted_join(rows: DataFrame, on: str, table: DataFrame, key: str, how: JoinType) -> DataFrame:
     """Give each row of a hot key one of many salts, and copy the key's table row to all of them."""
     hot_keys = [row[on] for row in frequent_values(rows, on, HOT_KEY_SHARE).collect()]

@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import changes
 from forecourt.operators.cleaning import stamp_processed, valid_sales
-from forecourt.operators.dedup import COUNTED_FIELDS, first_sales, latest_deliveries
-from forecourt.operators.joins import Lookup
+from forecourt.operators.dedup import first_sales, latest_deliveries
+from forecourt.operators.joins import shared_keys
 from forecourt.operators.metrics import daily_series
 from forecourt.plans.rebuild import silver_to_gold
 from forecourt.schemas import DAILY_SERIES, GOLD, SILVER
 from forecourt.sources import layers
-from forecourt.workspace import checkpoint, write_scratch_table
+from forecourt.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -34,28 +34,26 @@ def upsert_silver(
     """Merge each vehicle's latest valid delivery into Silver, in place of all its stored rows.
 
     The result replaces ``target``, by default Silver itself, in one step. Merged rows are stamped
-    with the run's time and all others stay as they are. Returns the stored result, with each row's
-    ``outcome``: ``updated``, ``inserted`` or ``kept``.
+    with ``at``, a time that no stored row has; all others are copied as they are, without a shuffle
+    while the replaced vehicles are few enough to broadcast. Returns the stored result, with each
+    row's ``outcome``: ``updated``, ``inserted`` or ``kept``.
     """
     spark, target, at = records.sparkSession, target or silver, at or datetime.now(timezone.utc)
-    stored = layers.read_layer(spark, silver)
-    deliveries, delivered = write_scratch_table(
-        changes.with_merge_outcome(latest_deliveries(valid_sales(records)), stored), "deliveries"
-    )
-    outcomes = deliveries.select("vin_number", "outcome")
-    replaced = Lookup(outcomes.where(F.col("outcome") == "updated").drop("outcome"), "vin_number")
+    stored, sales = layers.read_layer(spark, silver), valid_sales(records)
+    replaced = shared_keys(sales, stored, "vin_number")
     merged = replaced.join(stored, "anti").unionByName(
-        stamp_processed(deliveries.drop("outcome"), at), allowMissingColumns=True
+        stamp_processed(latest_deliveries(sales), at), allowMissingColumns=True
     )
     rows = layers.write_layer(merged, target)
-    log.info("Merged %d vehicles into %s, which now has %d rows.", delivered, target, rows)
+    log.info("Merged the feed into %s, which now has %d rows.", target, rows)
 
-    # Only rows with this run's stamp can have been merged; the others need no join.
-    result = layers.read_layer(spark, target, merged.schema)
-    from_this_run = F.col("processed_timestamp").eqNullSafe(F.lit(at))
-    labelled = result.where(from_this_run).join(outcomes, "vin_number", "left")
-    earlier = result.where(~from_this_run)
-    return earlier.unionByName(labelled, allowMissingColumns=True).fillna({"outcome": "kept"})
+    outcome = (
+        F.when(~F.col("processed_timestamp").eqNullSafe(F.lit(at)), "kept")
+        .when(F.col("_was_stored"), "updated")
+        .otherwise("inserted")
+    )
+    result = replaced.mark(layers.read_layer(spark, target, merged.schema), "_was_stored")
+    return result.withColumn("outcome", outcome).drop("_was_stored")
 
 
 def update_gold(records: DataFrame, silver: str, gold: str) -> DataFrame:
@@ -64,13 +62,11 @@ def update_gold(records: DataFrame, silver: str, gold: str) -> DataFrame:
     Returns the new Gold with ``cars_added`` and ``cars_retracted``.
     """
     spark = records.sparkSession
-    sales = layers.read_layer(spark, silver, SILVER)
+    stored = layers.read_layer(spark, silver, SILVER)
     if not layers.is_built_from(spark, gold, layers.layer_version(spark, silver)):
         silver_to_gold(spark, silver, gold)
-    deliveries = latest_deliveries(valid_sales(records), COUNTED_FIELDS)
-    updated = checkpoint(
-        changes.gold_after_deliveries(layers.read_layer(spark, gold, GOLD), sales, deliveries)
-    )
+    before = layers.read_layer(spark, gold, GOLD)
+    updated = checkpoint(changes.gold_after_deliveries(before, stored, valid_sales(records)))
     layers.write_layer(updated.select(*GOLD.fieldNames()), gold)
     return updated
 
@@ -98,15 +94,13 @@ def backfill_daily_series(records: DataFrame, silver: str, series: str) -> DataF
     Returns every date with its ``previous_revenue``, ``daily_revenue`` and ``added_sales``.
     """
     spark = records.sparkSession
-    sales = layers.read_layer(spark, silver, SILVER)
+    stored = layers.read_layer(spark, silver, SILVER)
     if not layers.is_built_from(spark, series, layers.layer_version(spark, silver)):
         silver_to_daily_series(spark, silver, series)
-    firsts = first_sales(valid_sales(records), ["vin_number", "price", "sale_timestamp"])
-    restated = checkpoint(
-        changes.series_after_sales(
-            layers.read_layer(spark, series, DAILY_SERIES), changes.of_new_vehicles(firsts, sales)
-        )
-    )
+    before = layers.read_layer(spark, series, DAILY_SERIES)
+    new_sales = changes.of_new_vehicles(valid_sales(records), stored)
+    firsts = first_sales(new_sales, ["vin_number", "price", "sale_timestamp"])
+    restated = checkpoint(changes.series_after_sales(before, firsts))
     touched = restated.where(F.col("added_sales") > 0).select(*DAILY_SERIES.fieldNames())
     layers.upsert_layer(touched, series, ["sale_date"])
     return restated.drop("row_count")
@@ -117,7 +111,7 @@ def backfill_feed(records: DataFrame, silver: str, series: str) -> DataFrame:
     spark = records.sparkSession
     restated = backfill_daily_series(records, silver, series)
     stored = layers.read_layer(spark, silver, SILVER)
-    new_sales = changes.of_new_vehicles(first_sales(valid_sales(records)), stored)
+    new_sales = first_sales(changes.of_new_vehicles(valid_sales(records), stored))
     stamp_processed(new_sales).write.mode("append").parquet(silver)
     layers.mark_built_from(spark, series, layers.layer_version(spark, silver))
     return restated

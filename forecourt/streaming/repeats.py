@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.operators.cleaning import valid_sales
-from forecourt.operators.joins import Lookup
+from forecourt.operators.joins import Lookup, shared_keys
 from forecourt.schemas import COUNT, INSTANT, TEXT, schema_of
 from forecourt.sources import layers
 from forecourt.sources.storage import Location
@@ -28,17 +28,18 @@ _MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.lo
 def new_alerts(records: DataFrame, silver: DataFrame, raised: DataFrame) -> DataFrame:
     """The valid sales of vehicles that Silver holds under other ids only, unless already raised.
 
-    Silver and the raised alerts are first cut down to the records' vehicles, so that they are
-    merely scanned while those vehicles are few enough to broadcast.
+    All three tables are first cut down to the vehicles that the records share with Silver. While
+    those are few enough to broadcast, no other sale is shuffled.
     """
-    offered = checkpoint(valid_sales(records).select(*_PAIR).distinct())
-    vehicles = Lookup(offered.select("vin_number").distinct(), "vin_number")
+    offered = valid_sales(records).select(*_PAIR)
+    vehicles = shared_keys(offered, silver, "vin_number")
     stored = checkpoint(vehicles.join(silver.select(*_PAIR), "semi").groupBy(*_PAIR).count())
     held = stored.groupBy("vin_number").agg(
         F.sum("count").alias("stored_rows"), F.min("sale_id").alias("stored_sale_id")
     )
     known = stored.select(*_PAIR).unionByName(vehicles.join(raised.select(*_PAIR), "semi"))
-    return Lookup(held, "vin_number").join(offered, "inner").join(known, _PAIR, "anti")
+    unknown = vehicles.join(offered, "semi").distinct().join(known, _PAIR, "anti")
+    return Lookup(held, "vin_number").join(unknown, "inner")
 
 
 def stream_repeat_sale_alerts(
