@@ -3,15 +3,18 @@
 Spark's casts accept more than the feed's formats allow ("12d" and "0x1p3" as numbers, "2024" as
 a time), so a pattern picks out the readable part first. No result depends on the session's time
 zone or ANSI mode.
+
+Each function takes a column name and remembers its result: building one takes dozens of calls into
+the JVM, and streams build their plans anew for every batch.
 """
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import as_column
-
 # The spellings of a flag, in any letter case.
 TRUE_WORDS = ("true", "t", "yes", "y", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "0")
@@ -41,17 +44,19 @@ def _spells(text: Column, words: tuple[str, ...]) -> Column:
     return text.rlike(_whole(f"(?i:{'|'.join(words)})"))
 
 
-def parse_number(text: Column | str) -> Column:
+@cache
+def parse_number(column: str) -> Column:
     """A decimal number with optional sign, point and exponent, or NaN or Infinity, as a double."""
-    text = as_column(text)
+    text = F.col(column).cast("string")
     # None of the cast's extra forms starts with 1 to 9 and ends in a digit, as most prices do.
     is_plain = text.substr(1, 1).between("1", "9") & text.substr(-1, 1).between("0", "9")
     return F.when(is_plain, text).otherwise(_readable_part(text, _NUMBER)).try_cast("double")
 
 
-def parse_flag(text: Column | str) -> Column:
+@cache
+def parse_flag(column: str) -> Column:
     """The boolean that one of :data:`TRUE_WORDS` or :data:`FALSE_WORDS` spells."""
-    text = as_column(text)
+    text = F.col(column).cast("string")
     return (
         F.when(text.isin("false", "true"), text == "true")
         .when(_spells(text, FALSE_WORDS), False)
@@ -59,13 +64,14 @@ def parse_flag(text: Column | str) -> Column:
     )
 
 
-def parse_time(text: Column | str) -> Column:
+@cache
+def parse_time(column: str) -> Column:
     """An ISO date, or date and time, as the wall clock it shows. An offset does not move it."""
-    text = as_column(text)
+    text = F.col(column).cast("string")
     readable = F.when(text.rlike(_PLAIN_TIME), text).otherwise(_readable_part(text, _TIME))
     return readable.try_cast("timestamp_ntz")
 
 
-def parse_date(text: Column | str) -> Column:
+def parse_date(column: str) -> Column:
     """The date written in an ISO date or time."""
-    return parse_time(text).cast("date")
+    return parse_time(column).cast("date")

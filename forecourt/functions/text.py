@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from forecourt.functions.columns import as_column
+
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
     "\t\n\v\f\r \u0085\u00a0\u1680"
@@ -20,7 +22,10 @@ def is_filled(text: Column | str) -> Column:
 
 def strip_white_space(text: Column | str) -> Column:
     """Text without Unicode white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = as_column(text)
+    # Trimming by a set of characters is slow, and needless if both ends are visible ASCII.
+    is_bare = text.substr(1, 1).between("!", "~") & text.substr(-1, 1).between("!", "~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def has_visible_text(text: Column | str) -> Column:
@@ -35,4 +40,6 @@ def folded_name(name: Column | str) -> Column:
 
 def plain_vin(vin: Column | str) -> Column:
     """A vehicle number reduced to its ASCII letters and digits, in upper case."""
-    return F.upper(F.regexp_replace(vin, "[^A-Za-z0-9]+", ""))
+    vin = as_column(vin)
+    reduced = F.upper(F.regexp_replace(vin, "[^A-Za-z0-9]+", ""))
+    return F.when(vin.rlike(r"\A[0-9A-Z]*+\z"), vin).otherwise(reduced)

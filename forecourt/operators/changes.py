@@ -1,24 +1,32 @@
-"""What newly landed sales change in Silver, in Gold and in the daily series."""
+"""What newly landed sales change in Gold and in the daily series.
+
+The feed is reduced to one sale per vehicle first. While those fit a broadcast, Silver is only
+scanned for them and never shuffled.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.measures import is_finite, sum_or_zero
+from forecourt.functions.measures import sum_or_zero
 from forecourt.operators.cleaning import keep_aggregatable
-from forecourt.operators.dedup import COUNTED_FIELDS, latest_deliveries
-from forecourt.operators.joins import Lookup, shared_keys
+from forecourt.operators.dedup import latest_deliveries
+from forecourt.operators.joins import Lookup
 from forecourt.operators.metrics import daily_series
 from forecourt.workspace import checkpoint_and_measure
 
 # Subtracting over this many times what remains would leave few correct digits in a double.
 MAX_CANCELLATION = 1e3
+# Prices that add up to less than this cannot be what made a sum NaN or infinite.
+MAX_HARMLESS_AMOUNT = 1e290
 
 
 def of_new_vehicles(sales: DataFrame, silver: DataFrame) -> DataFrame:
-    """The sales whose vehicle is nowhere in Silver."""
-    return shared_keys(sales, silver, "vin_number").join(sales, "anti")
+    """Of one sale per vehicle, those whose vehicle is nowhere in Silver."""
+    offered = Lookup(sales, "vin_number")
+    known = offered.join(silver.select("vin_number"), "semi").distinct()
+    return offered.table.join(known, "vin_number", "anti")
 
 
 def gold_after_deliveries(gold: DataFrame, silver: DataFrame, sales: DataFrame) -> DataFrame:
@@ -27,16 +35,15 @@ def gold_after_deliveries(gold: DataFrame, silver: DataFrame, sales: DataFrame)
     Adds ``cars_added`` and ``cars_retracted``. A NaN, infinite or overwhelming price cannot be
     subtracted from a sum again; only the models hit by that are summed anew from Silver.
     """
-    replaced = shared_keys(sales, silver, "vin_number")
-    counted = keep_aggregatable(silver).select("vin_number", "model_name", "price")
-    deliveries = latest_deliveries(sales, COUNTED_FIELDS)
-    added = deliveries.select("model_name", F.col("price").alias("added"))
-    retracted = replaced.join(counted, "semi").select("model_name", F.col("price").alias("taken"))
+    columns = ["vin_number", "model_name", "price"]
+    deliveries = Lookup(latest_deliveries(sales, columns), "vin_number")
+    counted = keep_aggregatable(silver).select(*columns)
+    added = deliveries.table.select("model_name", F.col("price").alias("added"))
+    retracted = deliveries.join(counted, "semi").select("model_name", F.col("price").alias("taken"))
 
-    kept_revenue, cars_retracted = F.col("kept_revenue"), F.col("cars_retracted")
-    subtracts_well = is_finite(kept_revenue) & (
-        F.col("taken_size") <= MAX_CANCELLATION * F.abs(kept_revenue)
-    )
+    kept_revenue = F.col("kept_revenue")
+    subtractable = F.least(MAX_CANCELLATION * F.abs(kept_revenue), F.lit(MAX_HARMLESS_AMOUNT))
+    subtracts_well = F.col("taken_size") <= subtractable
     models, measured = checkpoint_and_measure(
         gold.unionByName(added, allowMissingColumns=True)
         .unionByName(retracted, allowMissingColumns=True)
@@ -49,12 +56,12 @@ def gold_after_deliveries(gold: DataFrame, silver: DataFrame, sales: DataFrame)
             F.count("added").alias("cars_added"),
             F.count("taken").alias("cars_retracted"),
         )
-        .withColumn("unsure", (cars_retracted > 0) & (F.col("cars_kept") > 0) & ~subtracts_well),
+        .withColumn("unsure", (F.col("cars_kept") > 0) & ~subtracts_well),
         unsure=F.count_if("unsure"),
     )
     if measured["unsure"]:
         unsure = Lookup(models.where("unsure").select("model_name"), "model_name")
-        staying = replaced.join(unsure.join(counted, "semi"), "anti")
+        staying = deliveries.join(unsure.join(counted, "semi"), "anti")
         sums = staying.groupBy("model_name").agg(F.sum("price").alias("summed_anew"))
         models = models.join(sums, "model_name", "left")
         kept_revenue = F.coalesce("summed_anew", kept_revenue)

@@ -54,8 +54,9 @@ def _coerced(schema: StructType, name: str, data_type: DataType) -> Column:
         return F.col(name)
     if isinstance(found, NumericType) and isinstance(data_type, NumericType):
         return F.col(name).try_cast(data_type)
-    text = F.col(name).cast("string")
-    return _PARSERS[data_type](text) if data_type in _PARSERS else text.try_cast(data_type)
+    if data_type in _PARSERS:
+        return _PARSERS[data_type](name)
+    return F.col(name).cast("string").try_cast(data_type)
 
 
 def coerce_column(df: DataFrame, name: str, data_type: DataType) -> DataFrame:

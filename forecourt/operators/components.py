@@ -1,24 +1,34 @@
 """Connected components by repeated contraction.
 
 The method is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-analysis", ICDE 2020). Each step merges every vertex into a neighbour, which shrinks the graph by
-a constant factor. The number of steps is thus logarithmic even for one long chain, and a finished
-component costs nothing further.
+analysis", ICDE 2020). Each step merges every vertex into a connected one of lower hash, which
+shrinks the graph by a constant factor. The number of steps is thus logarithmic even for one long
+chain, and a finished component costs nothing further.
+
+A vertex here looks beyond its neighbours, as far as the edges of one task reach. That spares the
+many steps at the end in which little is left to do.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import Lookup
+from forecourt.schemas import COUNT, schema_of
 from forecourt.workspace import write_scratch_table
 
-# Following a leader's own leaders too shrinks a chain to about a third per step, not two thirds.
-_EXTRA_HOPS = 2
+# A task holds about this many edges in memory at a time.
+EDGES_PER_TASK = 250_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Label the vertices of the undirected edges ``(a, b)``; loops are ignored.
 
     Returns ``(vertex, leader)``, where the leader is some vertex of the same component and the
@@ -30,14 +40,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     steps: list[Lookup] = []
     while remaining:
-        leaders = _choose_leaders(edges, seed=len(steps))
-        steps.append(leaders)
-        contracted = _follow(_follow(edges, "a", leaders), "b", leaders)
+        shares = edges.coalesce(math.ceil(remaining / edges_per_task))
+        bids = _bids(shares, edges_per_task, seed=len(steps))
+        lowest = bids.groupBy("vertex").agg(F.min_by("leader", "hash").alias("leader"))
+        steps.append(Lookup(lowest, "vertex"))
+        contracted = _follow(_follow(edges, "a", steps[-1]), "b", steps[-1])
         edges, remaining = write_scratch_table(_simplified(contracted), "edges")
 
     labels = steps.pop()
     while steps:
-        labels = _redirected(steps.pop(), through=[labels])
+        earlier = steps.pop().table.toDF("vertex", "target")
+        labels = Lookup(_follow(earlier, "target", labels).toDF("vertex", "leader"), "vertex")
     return labels.table
 
 
@@ -46,29 +59,51 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> Lookup:
-    """Point each vertex at whichever of itself and its neighbours has the lowest hash."""
-    bids = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("leader"))
-        for end in ("a", "b")
-    )
-    nearest = Lookup(
-        edges.select(F.explode(F.array("a", "b")).alias("vertex"), F.least(*bids).alias("bid"))
-        .groupBy("vertex")
-        .agg(F.min("bid")["leader"].alias("leader")),
-        "vertex",
-    )
-    return _redirected(nearest, through=[nearest] * _EXTRA_HOPS)
-
-
 def _follow(df: DataFrame, column: str, leaders: Lookup) -> DataFrame:
     """Replace the vertices in a column by their leaders, where they have one."""
-    return leaders.join(df, on=column).withColumn(column, F.coalesce("leader", column)).drop("leader")
+    joined = leaders.join(df, on=column)
+    return joined.withColumn(column, F.coalesce("leader", column)).drop("leader")
+
+
+def _bids(edges: DataFrame, edges_at_once: int, seed: int) -> DataFrame:
+    """Per share of the edges: each vertex, and the one of lowest ``hash`` that it reaches there.
 
+    The functions are nested so that they travel with the job; executors need not have the package.
+    """
 
-def _redirected(leaders: Lookup, through: list[Lookup]) -> Lookup:
-    """Replace each leader by its own leader in each of the given tables in turn."""
-    pointers = leaders.table.withColumnRenamed("leader", "target")
-    for further in through:
-        pointers = _follow(pointers, "target", further)
-    return Lookup(pointers.withColumnRenamed("target", "leader"), "vertex")
+    def lowest_reachable(a: np.ndarray, b: np.ndarray, vertices: int) -> np.ndarray:
+        root = np.arange(vertices)
+        while len(a):
+            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+            while (root != root[root]).any():
+                root = root[root]
+            apart = root[a] != root[b]
+            a, b = root[a[apart]], root[b[apart]]
+        return root
+
+    def bids_of(share: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(share)
+        ends = pa.concat_tables(pa.Table.from_struct_array(table[end]) for end in ("a", "b"))
+        by_hash = ends.group_by(["hash", "vertex"]).aggregate([]).sort_by("hash")
+        numbers = pc.index_in(ends["vertex"], by_hash["vertex"]).to_numpy()
+        leaders = by_hash.take(lowest_reachable(*np.split(numbers, 2), len(by_hash)))
+        found = {"vertex": by_hash["vertex"], "leader": leaders["vertex"], "hash": leaders["hash"]}
+        return pa.table(found).to_batches()
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share = []
+        for batch in batches:
+            share.append(batch)
+            if sum(map(len, share)) >= edges_at_once:
+                yield from bids_of(share)
+                share = []
+        if share:
+            yield from bids_of(share)
+
+    hashed_ends = (
+        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("vertex")).alias(end)
+        for end in ("a", "b")
+    )
+    vertex = edges.schema["a"].dataType
+    schema = schema_of(vertex=vertex, leader=vertex, hash=COUNT)
+    return edges.select(*hashed_ends).mapInArrow(solve, schema)

@@ -15,7 +15,7 @@ from forecourt.workspace import checkpoint_and_measure
 BROADCAST_LIMIT_SETTING = "spark.forecourt.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
-# Keys with this share of the rows are salted, so there are at most 1,000 of them.
+# Keys with this share of the rows count as hot, so there are at most 1,000 of them.
 HOT_KEY_SHARE = 0.001
 
 _BYTES_PER_ROW = 32
@@ -44,8 +44,8 @@ class Lookup:
     """A table of flat columns with one row per key, checkpointed and measured for joining.
 
     Tables per model or per vehicle grow with the data, so nothing is assumed about their size. One
-    that measures under the broadcast limit is broadcast. A larger one is joined by a shuffle in
-    which the hot keys of the other side are spread over all partitions. A null key matches null.
+    that measures under the broadcast limit is broadcast. A larger one is joined by a shuffle that
+    the hot keys of the other side stay out of. A null key matches null.
     """
 
     def __init__(self, table: DataFrame, key: str) -> None:
@@ -67,33 +67,34 @@ class Lookup:
         if self.fits_broadcast:
             joined = rows.join(F.broadcast(table), F.col(on).eqNullSafe(F.col("_lookup_key")), how)
         else:
-            joined = _salted_join(rows, on, table, "_lookup_key", how)
+            joined = _split_join(rows, on, table, "_lookup_key", how)
         return joined.drop("_lookup_key")
 
 
-def shared_keys(new: DataFrame, stored: DataFrame, key: str) -> Lookup:
+def shared_keys(left: DataFrame, right: DataFrame, key: str) -> Lookup:
     """The non-null keys that both tables hold, such as the vehicles that a feed brings again.
 
-    Only distinct keys are shuffled, so a hot one counts once per task. If ``new`` is small, Spark
-    moves the join in front of that shuffle, and ``stored`` is merely scanned.
+    An aggregation finds them, so a hot key is shuffled once per task. A semi join would not do:
+    Spark may move it in front of a ``distinct`` and then shuffle every row of the hot key.
     """
-    new_keys, stored_keys = (rows.select(key).distinct() for rows in (new, stored))
-    return Lookup(stored_keys.join(new_keys, key, "semi"), key)
+    sides = left.select(key, F.lit(0).alias("_side")).union(right.select(key, F.lit(1)))
+    in_both = (F.min("_side") < F.max("_side")).alias("_in_both")
+    keys = sides.where(F.isnotnull(key)).groupBy(key).agg(in_both)
+    return Lookup(keys.where("_in_both").select(key), key)
 
 
-def _salted_join(rows: DataFrame, on: str, table: DataFrame, key: str, how: JoinType) -> DataFrame:
-    """Give each row of a hot key one of many salts, and copy the key's table row to all of them."""
-    hot_keys = [row[on] for row in frequent_values(rows, on, HOT_KEY_SHARE).collect()]
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _split_join(rows: DataFrame, on: str, table: DataFrame, key: str, how: JoinType) -> DataFrame:
+    """Join the rows of hot keys where they lie, to a broadcast of those keys; shuffle the rest.
+
+    Unlike salting, this needs no random numbers to part identical rows, so a retry is safe.
+    """
+    hashes = rows.select(F.xxhash64(on).alias("hash"))
+    hot_hashes = [row["hash"] for row in frequent_values(hashes, "hash", HOT_KEY_SHARE).collect()]
 
     def is_hot(name: str) -> Column:
-        return F.isnull(name) | F.col(name).isin(hot_keys)
-
-    # The input split separates even identical rows and, unlike a random number, survives a retry.
-    salt = F.pmod(F.hash(F.spark_partition_id(), "*"), F.lit(salts))
-    last_salt = F.when(is_hot(key), salts - 1).otherwise(0)
-    salted = rows.withColumn("_salt", F.when(is_hot(on), salt).otherwise(0))
-    copied = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), last_salt)))
-    matches = F.col(on).eqNullSafe(F.col(key)) & (F.col("_salt") == F.col("_copy"))
+        return F.xxhash64(name).isin(hot_hashes)
+
+    matches = F.col(on).eqNullSafe(F.col(key))
+    hot = rows.where(is_hot(on)).join(F.broadcast(table.where(is_hot(key))), matches, how)
     # The hint keeps Spark's own, rougher size estimate from choosing a broadcast after all.
-    return salted.join(copied.hint("merge"), matches, how).drop("_salt", "_copy")
+    return rows.where(~is_hot(on)).join(table.hint("merge"), matches, how).union(hot)

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from forecourt.functions.measures import revenue_and_cars
 from forecourt.operators import cleaning
 from forecourt.operators.dedup import COUNTED_FIELDS, first_sales
-from forecourt.operators.ranking import rank_by_amount, rank_by_count
+from forecourt.operators.ranking import with_ranks
 from forecourt.schemas import SALE
-from forecourt.workspace import checkpoint
 
 
 def model_metrics(silver: DataFrame) -> DataFrame:
@@ -45,8 +44,7 @@ def gold_or_fallback(gold: DataFrame, silver: DataFrame) -> DataFrame:
 
 def model_rankings(gold: DataFrame) -> DataFrame:
     """Gold with each model's ``revenue_rank`` and ``units_rank``."""
-    by_revenue = rank_by_amount(checkpoint(gold), "total_revenue", "revenue_rank")
-    return rank_by_count(by_revenue, "cars_sold", "units_rank")
+    return with_ranks(gold, {"revenue_rank": "total_revenue", "units_rank": "cars_sold"})
 
 
 def daily_series(sales: DataFrame) -> DataFrame:
@@ -70,4 +68,4 @@ def sales_by_country(sales: DataFrame) -> DataFrame:
 
 def country_rankings(sales: DataFrame) -> DataFrame:
     """:func:`sales_by_country` with each country's ``sales_rank``."""
-    return rank_by_count(checkpoint(sales_by_country(sales)), "sales", "sales_rank")
+    return with_ranks(sales_by_country(sales), {"sales_rank": "sales"})

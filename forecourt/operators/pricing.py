@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from forecourt.functions.rules import has_real_price, has_regular_price
 from forecourt.functions.text import is_filled
 from forecourt.operators.joins import Lookup
 from forecourt.operators.medians import lower_medians
-from forecourt.workspace import checkpoint
+from forecourt.workspace import checkpoint_and_measure
 
 QUANTILES = {"price_p05": 0.05, "price_p50": 0.5, "price_p95": 0.95}
 # The rank of an estimated quantile is off by at most 1 / accuracy.
@@ -22,6 +23,7 @@ OUTLIER_FACTOR = 2.0
 # The middles of the thirds of the regular price range.
 FIRST_TIER_CENTERS = (100_000.0, 160_000.0, 220_000.0)
 MAX_TIER_ITERATIONS = 20
+_PRICES_PER_TASK = 100_000
 
 
 def _priced_sales(silver: DataFrame) -> DataFrame:
@@ -65,15 +67,19 @@ def price_tiers(
     Silver is read once, into a count per price. Each iteration aggregates those counts and brings
     back one row per tier.
     """
-    prices = checkpoint(silver.where(has_regular_price()).groupBy("price").count())
+    counts, measured = checkpoint_and_measure(
+        silver.where(has_regular_price()).groupBy("price").count(), prices=F.count("*")
+    )
+    counts = counts.coalesce(max(1, math.ceil(measured["prices"] / _PRICES_PER_TASK)))
+    figures = [
+        (F.sum(F.col("price") * F.col("count")) / F.sum("count")).alias("mean_price"),
+        F.sum("count").alias("cars_sold"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+    ]
     sizes = None
     for _ in range(max_iterations):
-        tiers = prices.groupBy(_nearest_tier(centers).alias("tier")).agg(
-            (F.sum(F.col("price") * F.col("count")) / F.sum("count")).alias("mean_price"),
-            F.sum("count").alias("cars_sold"),
-            F.min("price").alias("min_price"),
-            F.max("price").alias("max_price"),
-        )
+        tiers = counts.groupBy(_nearest_tier(centers).alias("tier")).agg(*figures)
         found = tiers.collect()
         means = {row.tier: row.mean_price for row in found}
         centers = [means.get(tier, center) for tier, center in enumerate(centers, start=1)]

@@ -1,41 +1,45 @@
-"""Rank all rows of a table, largest first, without sorting them in one task.
+"""Rank all rows of a table of any size, largest first and NaN last.
 
 A rank is 1 plus the number of rows with a larger value, so ties share it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forecourt.functions.measures import magnitude_band, nan_to_null
 from forecourt.operators.joins import Lookup
+from forecourt.workspace import checkpoint_and_measure
 
+# A table that is counted to have at most this many rows is ranked by a plain window.
+PLAIN_WINDOW_ROWS = 10_000
 
-def _rows_ahead(window: WindowSpec) -> Column:
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum("count").over(earlier), F.lit(0))
 
+def with_ranks(
+    df: DataFrame, ranks: Mapping[str, str], plain_window_rows: int = PLAIN_WINDOW_ROWS
+) -> DataFrame:
+    """Add each of the named ``ranks``, of the numeric column that it maps to."""
+    ranked, measured = checkpoint_and_measure(df, rows=F.count("*"))
+    add_rank = _rank_at_once if measured["rows"] <= plain_window_rows else _rank_in_bands
+    for name, column in ranks.items():
+        ranked = add_rank(ranked.withColumn("_amount", nan_to_null(column)), name).drop("_amount")
+    return ranked
 
-def rank_by_count(df: DataFrame, column: str, name: str) -> DataFrame:
-    """Add the rank of a column of group sizes. ``df`` is read twice, so checkpoint it first.
 
-    Groups of n rows in all have at most sqrt(2n) different sizes, 1.4 million for a trillion
-    rows. That bounds both the window and the broadcast.
-    """
-    rank = _rows_ahead(Window.orderBy(F.desc(column))) + 1
-    ranks = df.groupBy(column).count().select(column, rank.alias(name))
-    return df.join(F.broadcast(ranks), column).select(*df.columns, name)
+def _rank_at_once(df: DataFrame, name: str) -> DataFrame:
+    return df.withColumn(name, F.rank().over(Window.orderBy(F.desc("_amount"))).cast("long"))
 
 
-def rank_by_amount(df: DataFrame, column: str, name: str) -> DataFrame:
-    """Add the rank of a double column, NaN last. ``df`` is read twice, so checkpoint it first.
+def _rank_in_bands(df: DataFrame, name: str) -> DataFrame:
+    """Rank the distinct amounts within narrow bands, in parallel.
 
-    Distinct amounts are ranked within narrow bands, in parallel. Only the band totals, of which
-    there is a fixed greatest number, meet in one window and are broadcast.
+    Only the band totals, of which there is a fixed greatest number, meet in one window and are
+    broadcast.
     """
-    amounts = df.withColumn("_amount", nan_to_null(column))
-    ties = amounts.groupBy("_amount").count().withColumn("band", magnitude_band("_amount"))
+    ties = df.groupBy("_amount").count().withColumn("band", magnitude_band("_amount"))
     bands = (
         ties.groupBy(F.col("band").alias("totalled_band"))
         .agg(F.sum("count").alias("count"))
@@ -46,4 +50,9 @@ def rank_by_amount(df: DataFrame, column: str, name: str) -> DataFrame:
     ranks = ties.join(F.broadcast(bands), F.col("band").eqNullSafe(F.col("totalled_band"))).select(
         "_amount", (F.col("in_higher_bands") + in_own_band + 1).alias(name)
     )
-    return Lookup(ranks, "_amount").join(amounts).drop("_amount")
+    return Lookup(ranks, "_amount").join(df)
+
+
+def _rows_ahead(window: WindowSpec) -> Column:
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum("count").over(earlier), F.lit(0))

@@ -10,6 +10,7 @@ So no record counts twice, wherever a run stopped and whatever feed the next one
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from forecourt.operators.dedup import first_sales, latest_deliveries
 from forecourt.operators.joins import shared_keys
 from forecourt.operators.metrics import daily_series
 from forecourt.plans.rebuild import silver_to_gold
-from forecourt.schemas import DAILY_SERIES, GOLD, SILVER
+from forecourt.schemas import DAILY_SERIES, GOLD, SALE_FIELDS, SILVER
 from forecourt.sources import layers
 from forecourt.workspace import checkpoint
 
@@ -93,25 +94,32 @@ def backfill_daily_series(records: DataFrame, silver: str, series: str) -> DataF
 
     Returns every date with its ``previous_revenue``, ``daily_revenue`` and ``added_sales``.
     """
-    spark = records.sparkSession
-    stored = layers.read_layer(spark, silver, SILVER)
-    if not layers.is_built_from(spark, series, layers.layer_version(spark, silver)):
-        silver_to_daily_series(spark, silver, series)
-    before = layers.read_layer(spark, series, DAILY_SERIES)
-    new_sales = changes.of_new_vehicles(valid_sales(records), stored)
-    firsts = first_sales(new_sales, ["vin_number", "price", "sale_timestamp"])
-    restated = checkpoint(changes.series_after_sales(before, firsts))
-    touched = restated.where(F.col("added_sales") > 0).select(*DAILY_SERIES.fieldNames())
-    layers.upsert_layer(touched, series, ["sale_date"])
-    return restated.drop("row_count")
+    new_sales = _new_sales(records, silver, ["vin_number", "price", "sale_timestamp"])
+    return _add_to_series(new_sales, silver, series)
 
 
 def backfill_feed(records: DataFrame, silver: str, series: str) -> DataFrame:
     """Add new vehicles to both the series and Silver; return the restated series."""
     spark = records.sparkSession
-    restated = backfill_daily_series(records, silver, series)
-    stored = layers.read_layer(spark, silver, SILVER)
-    new_sales = first_sales(changes.of_new_vehicles(valid_sales(records), stored))
+    new_sales = checkpoint(_new_sales(records, silver, SALE_FIELDS))
+    restated = _add_to_series(new_sales, silver, series)
     stamp_processed(new_sales).write.mode("append").parquet(silver)
     layers.mark_built_from(spark, series, layers.layer_version(spark, silver))
     return restated
+
+
+def _new_sales(records: DataFrame, silver: str, columns: Sequence[str]) -> DataFrame:
+    stored = layers.read_layer(records.sparkSession, silver, SILVER)
+    firsts = first_sales(valid_sales(records), columns)
+    return changes.of_new_vehicles(firsts, stored).select(*columns)
+
+
+def _add_to_series(new_sales: DataFrame, silver: str, series: str) -> DataFrame:
+    spark = new_sales.sparkSession
+    if not layers.is_built_from(spark, series, layers.layer_version(spark, silver)):
+        silver_to_daily_series(spark, silver, series)
+    before = layers.read_layer(spark, series, DAILY_SERIES)
+    restated = checkpoint(changes.series_after_sales(before, new_sales))
+    touched = restated.where(F.col("added_sales") > 0).select(*DAILY_SERIES.fieldNames())
+    layers.upsert_layer(touched, series, ["sale_date"])
+    return restated.drop("row_count")

@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 
 # Raw text per packed file; Parquet's compression shrinks it severalfold.
 PACKED_FILE_BYTES = 1024**3
+# A store too small to fill one such file per core is packed into files down to this size.
+SMALLEST_PACKED_FILE_BYTES = 16 * 1024**2
 
 
 class CompactionError(RuntimeError):
@@ -62,7 +64,8 @@ def compact_bronze(
     """
     files = store.read(spark).select(*BRONZE_FILES.fieldNames())
     expected, source = checkpoint_and_measure(control_totals(files), size=sum_or_zero("total_bytes"))
-    packed_files = max(1, math.ceil(source["size"] / file_bytes))
+    per_core = max(source["size"] / spark.sparkContext.defaultParallelism, SMALLEST_PACKED_FILE_BYTES)
+    packed_files = max(1, math.ceil(source["size"] / min(file_bytes, per_core)))
     with layers.replacing(spark, target) as folder:
         packed = files.repartition(packed_files, "file_name").sortWithinPartitions("file_name")
         packed.write.parquet(folder)

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark then drops its own checkpoints once nothing refers to them, which a long stream needs.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike the default INT96, this type has Parquet statistics, so time filters can skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A job of several stages compiles more classes than the default of 100, many of them twice.

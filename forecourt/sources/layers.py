@@ -31,18 +31,20 @@ def literal_table(
     structs = (
         F.struct(*(F.lit(row[field.name]).cast(field.dataType) for field in schema)) for row in rows
     )
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs).cast(ArrayType(schema))))
+    all_rows = F.array(*structs).cast(ArrayType(schema))
+    return spark.range(1, numPartitions=1).select(F.inline(all_rows))
 
 
 def empty_layer(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table with the columns of ``schema`` and no rows."""
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+    """A table with the columns of ``schema`` and no rows, which Spark prunes from any plan."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).select(*nulls).limit(0)
 
 
 def _history(layer: Location) -> str:
     parent, name = layer.uri.rsplit("/", 1)
     if not name:
-        raise ValueError(f"A layer must be a folder inside its container, not the root: {layer.uri}")
+        raise ValueError(f"A layer must lie inside its container, not be its root: {layer.uri}")
     return f"{parent}/_history/{name}"
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.operators.cleaning import valid_sales
-from forecourt.operators.joins import Lookup, shared_keys
+from forecourt.operators.joins import Lookup
 from forecourt.schemas import COUNT, INSTANT, TEXT, schema_of
 from forecourt.sources import layers
 from forecourt.sources.storage import Location
@@ -28,18 +28,24 @@ _MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.lo
 def new_alerts(records: DataFrame, silver: DataFrame, raised: DataFrame) -> DataFrame:
     """The valid sales of vehicles that Silver holds under other ids only, unless already raised.
 
-    All three tables are first cut down to the vehicles that the records share with Silver. While
-    those are few enough to broadcast, no other sale is shuffled.
+    Silver is read once and cut down to the vehicles of the records. While those are few enough to
+    broadcast, no other stored sale is shuffled.
     """
     offered = valid_sales(records).select(*_PAIR)
-    vehicles = shared_keys(offered, silver, "vin_number")
+    vehicles = Lookup(offered.select("vin_number").distinct(), "vin_number")
     stored = checkpoint(vehicles.join(silver.select(*_PAIR), "semi").groupBy(*_PAIR).count())
-    held = stored.groupBy("vin_number").agg(
-        F.sum("count").alias("stored_rows"), F.min("sale_id").alias("stored_sale_id")
+    summary = F.sum("count").alias("stored_rows"), F.min("sale_id").alias("stored_sale_id")
+    held = Lookup(stored.groupBy("vin_number").agg(*summary), "vin_number")
+    known = stored.select(*_PAIR).unionByName(held.join(raised.select(*_PAIR), "semi"))
+    candidates = held.join(offered, "inner").withColumn("is_known", F.lit(False))
+    # Grouping, unlike an anti join, combines the copies of a record before they are shuffled.
+    return (
+        candidates.unionByName(known.withColumn("is_known", F.lit(True)), allowMissingColumns=True)
+        .groupBy(*_PAIR)
+        .agg(*(F.max(name).alias(name) for name in ("stored_rows", "stored_sale_id", "is_known")))
+        .where(~F.col("is_known"))
+        .drop("is_known")
     )
-    known = stored.select(*_PAIR).unionByName(vehicles.join(raised.select(*_PAIR), "semi"))
-    unknown = vehicles.join(offered, "semi").distinct().join(known, _PAIR, "anti")
-    return Lookup(held, "vin_number").join(unknown, "inner")
 
 
 def stream_repeat_sale_alerts(

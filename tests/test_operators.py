@@ -15,7 +15,7 @@ from forecourt.operators.dedup import dedup_by_key, first_sales
 from forecourt.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
 from forecourt.operators.layouts import union_parts
 from forecourt.operators.medians import lower_medians
-from forecourt.operators.ranking import rank_by_amount, rank_by_count
+from forecourt.operators.ranking import with_ranks
 from forecourt.schemas import AMOUNT, COUNT, FEED, FLAG, TEXT, schema_of
 from forecourt.sources.tables import read_table
 from tests import brute_force
@@ -101,7 +101,8 @@ def test_lookup_equals_a_plain_join(spark, how, limit):
     assert_same_rows(lookup.join(rows, how, on="key"), expected)
 
 
-def test_ranks_count_the_rows_with_a_larger_value(spark):
+@pytest.mark.parametrize("plain_window_rows", [0, 1_000])
+def test_ranks_count_the_rows_with_a_larger_value(spark, plain_window_rows):
     draw = random.Random(3)
     amounts = [math.nan, math.nan, math.inf, -math.inf, 0.0, -0.0, 5e-324, -1e300, 1e308]
     amounts += [draw.choice([1, -1]) * (1e6 + draw.randrange(9_000)) for _ in range(400)]
@@ -114,7 +115,7 @@ def test_ranks_count_the_rows_with_a_larger_value(spark):
 
     sizes = [size for *_, size in rows]
     assert_same_rows(
-        rank_by_count(rank_by_amount(df, "amount", "by_amount"), "size", "by_size"),
+        with_ranks(df, {"by_amount": "amount", "by_size": "size"}, plain_window_rows),
         [(n, a, size, rank(a, amounts), rank(size, sizes)) for n, a, size in rows],
     )
 
@@ -134,20 +135,22 @@ def test_medians_are_exact_however_close_the_values(spark, max_slices):
     assert dict(tuples(medians)) == {key: median_low(values) for key, values in groups.items()}
 
 
-def check_components(spark, edges):
-    labels = connected_components(table(spark, edges, a=COUNT, b=COUNT))
+def check_components(spark, edges, edges_per_task):
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_per_task)}):
+        labels = connected_components(table(spark, edges, a=COUNT, b=COUNT), edges_per_task)
     groups = labels.groupBy("leader").agg(F.sort_array(F.collect_list("vertex")))
     expected = brute_force.components(edge for edge in edges if edge[0] != edge[1])
     assert sorted(members for _, members in tuples(groups)) == sorted(map(sorted, expected))
 
 
-def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
+@pytest.mark.parametrize("edges_per_task", [100, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, edges_per_task):
     draw = random.Random(9)
     chain = [(n, n + 1) for n in range(2_000)]
     star = [(n, 3_000) for n in range(3_000, 4_000)]
     scattered = [(draw.randrange(5_000, 6_000), draw.randrange(5_000, 6_000)) for _ in range(600)]
-    check_components(spark, chain + star + scattered + [(7_000, 7_000), (1, 0)])
+    check_components(spark, chain + star + scattered + [(7_000, 7_000), (1, 0)], edges_per_task)
 
 
 def test_components_without_broadcasts(spark, no_broadcast):
-    check_components(spark, [(n, n + 1) for n in range(12)] + [(20, n) for n in range(21, 40)])
+    check_components(spark, [(n, n + 1) for n in range(12)] + [(20, n) for n in range(21, 40)], 2)
