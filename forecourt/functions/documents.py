@@ -55,6 +55,15 @@ def records_of(payload: Column, schema: StructType) -> Column:
     )
 
 
+def later_lines(payload: Column) -> Column:
+    """The lines after the first, if that is a whole document as in JSON Lines; otherwise none."""
+    text = F.ltrim(payload, F.lit(_JSON_WHITE_SPACE))
+    first_line = F.rtrim(F.substring_index(text, "\n", 1), F.lit(_JSON_WHITE_SPACE))
+    is_whole = first_line.substr(-1, 1).isin("}", "]") & is_sound(first_line)
+    lines = F.split(text, "\n")
+    return F.when(is_whole, F.slice(lines, 2, F.size(lines))).otherwise(F.array())
+
+
 def field_maps_of(payload: Column, value_type: DataType = TEXT) -> Column:
     """The records of a sound file as an array of maps from field name to value."""
     record = MapType(TEXT, value_type)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.measures import flag_counts
+from forecourt.functions.measures import flag_counts, sum_if
 from forecourt.functions.text import folded_name
 from forecourt.operators.dedup import dedup_by_key
 
@@ -38,28 +38,54 @@ def catalog_check(silver: DataFrame, catalog: DataFrame) -> DataFrame:
 def model_name_repair(
     silver: DataFrame, catalog: DataFrame, max_distance: int = MAX_EDIT_DISTANCE
 ) -> DataFrame:
-    """Each unlisted model name with the nearest listed one, if that is within ``max_distance``.
-
-    Case and outer white space do not count. Distinct names are compared, not rows, and each only
-    with the listed names whose length is close enough to be within reach.
-    """
-    name = folded_name("model_name")
+    """Each unlisted model name with the nearest listed one, if that is within ``max_distance``."""
     unlisted = (
         silver.where(F.isnotnull("model_name"))
         .groupBy("model_name")
         .agg(F.count("*").alias("row_count"))
         .join(catalog, "model_name", "anti")
-        .withColumn("written", name)
     )
-    lengths_in_reach = F.sequence(F.length(name) - max_distance, F.length(name) + max_distance)
-    listed = catalog.select(
-        F.col("model_name").alias("suggested_model"),
-        name.alias("proper"),
-        F.explode(lengths_in_reach).alias("length"),
+    return with_nearest_model(unlisted, catalog, max_distance)
+
+
+def repaired_model_metrics(gold: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Gold with each misspelled model added to the listed one; other unlisted ones stay apart.
+
+    ``recovered_cars`` are those that a model gains from its misspellings.
+    """
+    listed = catalog.select("model_name", F.col("model_name").alias("own_entry"))
+    matched = with_nearest_model(gold, catalog).join(listed, "model_name", "left")
+    entry, written = F.coalesce("own_entry", "suggested_model"), F.col("written_name")
+    return (
+        matched.withColumnRenamed("model_name", "written_name")
+        .withColumns({"model_name": F.coalesce(entry, written), "in_catalog": entry.isNotNull()})
+        .groupBy("model_name", "in_catalog")
+        .agg(
+            F.sum("total_revenue").alias("total_revenue"),
+            F.sum("cars_sold").alias("cars_sold"),
+            sum_if(entry != written, "cars_sold").alias("recovered_cars"),
+        )
+    )
+
+
+def with_nearest_model(
+    models: DataFrame, catalog: DataFrame, max_distance: int = MAX_EDIT_DISTANCE
+) -> DataFrame:
+    """Add ``suggested_model`` and ``edit_distance`` to a table with one row per model name.
+
+    Case and outer white space do not count. A name is compared only with the listed names whose
+    length is close enough to be within reach.
+    """
+    proper = folded_name("suggested_model")
+    lengths_in_reach = F.sequence(F.length(proper) - max_distance, F.length(proper) + max_distance)
+    listed = catalog.select(F.col("model_name").alias("suggested_model")).select(
+        "*", proper.alias("proper"), F.explode(lengths_in_reach).alias("length")
     )
     distance = F.levenshtein("written", "proper")
     in_reach = (F.length("written") == F.col("length")) & (distance <= max_distance)
-    candidates = unlisted.join(listed, in_reach, "left").select(
-        "model_name", "row_count", "suggested_model", distance.alias("edit_distance")
+    candidates = (
+        models.withColumn("written", folded_name("model_name"))
+        .join(listed, in_reach, "left")
+        .select(*models.columns, "suggested_model", distance.alias("edit_distance"))
     )
     return dedup_by_key(candidates, ["model_name"], ["edit_distance", "suggested_model"])

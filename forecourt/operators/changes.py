@@ -77,7 +77,7 @@ def gold_after_deliveries(gold: DataFrame, silver: DataFrame, sales: DataFrame)
 
 
 def series_after_sales(series: DataFrame, sales: DataFrame) -> DataFrame:
-    """The daily series with further sales added, beside ``previous_revenue`` and ``added_sales``."""
+    """The daily series plus further sales, beside ``previous_revenue`` and ``added_sales``."""
     added = daily_series(sales).toDF("sale_date", "added_revenue", "added_sales")
     return (
         series.unionByName(added, allowMissingColumns=True)

@@ -12,6 +12,7 @@ from forecourt.functions import documents, rules
 from forecourt.functions.columns import computed_once
 from forecourt.functions.measures import sum_if
 from forecourt.functions.times import utc_date
+from forecourt.operators.cleaning import valid_sales
 from forecourt.operators.joins import Lookup
 from forecourt.schemas import RAW_SALE
 
@@ -44,18 +45,44 @@ def parse_files(
     the fields by position. With ``multiline=False`` each line counts as a file of its own, which
     reads JSON Lines.
     """
-    texts = scanned_files(files)
+    texts = scanned_files(files).select("file_name", "payload")
     if not multiline:
         texts = texts.withColumn("payload", F.explode(F.split("payload", "\n")))
+    return _parse_texts(texts, schema, column_names)
+
+
+def _parse_texts(
+    texts: DataFrame, schema: StructType = RAW_SALE, column_names: Sequence[str] | None = None
+) -> DataFrame:
+    """The records in place of ``payload``, each with the other columns of its text."""
     names = [*(column_names or schema.fieldNames()), "corrupt_record"]
     records = texts.select(
-        "file_name", F.inline(documents.records_of(F.col("payload"), schema)).alias(*names)
+        *(name for name in texts.columns if name != "payload"),
+        F.inline(documents.records_of(F.col("payload"), schema)).alias(*names),
     )
     if RAW_SALE["price"] in schema.fields:
         records = records.withColumn("price", documents.unquote_non_finite(F.col("price")))
     return records
 
 
+def missed_sales(files: DataFrame) -> DataFrame:
+    """The valid sales in JSON files that cleaning never sees, and that no audit counts.
+
+    ``cause`` is ``later_line`` for those after the first line of a JSON Lines file, and
+    ``file_name`` for the others, whose file is hidden, in a subfolder or named in upper case.
+    """
+    payload, is_later_line = F.col("payload"), F.col("part") > 0
+    parts = F.posexplode(F.array_prepend(documents.later_lines(payload), payload))
+    cause = F.when(is_later_line, "later_line").otherwise("file_name")
+    unread = (
+        files.where(rules.signals_input())
+        .select("file_name", parts.alias("part", "payload"))
+        .where(is_later_line | ~rules.is_scanned())
+        .select("file_name", cause.alias("cause"), "payload")
+    )
+    return valid_sales(_parse_texts(unread))
+
+
 def fields_present(files: DataFrame, names: Sequence[str]) -> set[str]:
     """Those of the field names that occur in any record, be it with a null value.
 

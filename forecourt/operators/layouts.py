@@ -6,7 +6,7 @@ from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -58,6 +58,10 @@ def union_with_origin(parts: Mapping[str, DataFrame]) -> DataFrame:
     return union_parts([part.withColumn("origin", F.lit(name)) for name, part in parts.items()])
 
 
+def _origin_position(layouts: Mapping[str, DataFrame]) -> Column:
+    return F.array_position(F.lit(list(layouts)), F.col("origin"))
+
+
 def consolidate_silver(layouts: Mapping[str, DataFrame]) -> DataFrame:
     """One table that keeps Silver's rules again, holding each vehicle's last written valid row.
 
@@ -65,6 +69,25 @@ def consolidate_silver(layouts: Mapping[str, DataFrame]) -> DataFrame:
     and the vehicle's number of valid ``copies``.
     """
     valid = keep_positive(keep_non_blank(conform(union_with_origin(layouts), SILVER)))
-    preference = F.array_position(F.lit(list(layouts)), F.col("origin"))
-    order = [latest_first("processed_timestamp"), preference, *SALE_TIE_BREAKS]
+    order = [latest_first("processed_timestamp"), _origin_position(layouts), *SALE_TIE_BREAKS]
     return dedup_by_key(valid, ["vin_number"], order, count_as="copies")
+
+
+def overlapping_sales(layouts: Mapping[str, DataFrame]) -> DataFrame:
+    """The sales, by id and vehicle, that more than one layout holds, with their range of prices.
+
+    The report reads all layouts, so it counts such a sale ``row_count`` times.
+    """
+    sale, position = ["sale_id", "vin_number"], _origin_position(layouts)
+    return (
+        keep_non_blank(conform(union_with_origin(layouts), SILVER), sale)
+        .groupBy(*sale)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("price").alias("min_price"),
+            F.max("price").alias("max_price"),
+            (F.min(position) < F.max(position)).alias("in_several"),
+        )
+        .where("in_several")
+        .drop("in_several")
+    )

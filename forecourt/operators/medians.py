@@ -18,7 +18,8 @@ def lower_medians(df: DataFrame, key: str, column: str, max_slices: int = 65_536
     """
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     values = df.select(key, F.col(column).alias("value"))
-    sliced = values.withColumns({"slice": magnitude_band(value), "wanted": F.lit(None).cast("long")})
+    unknown = F.lit(None).cast("long")
+    sliced = values.withColumns({"slice": magnitude_band(value), "wanted": unknown})
     finer_slice = F.when((F.col("rows") <= max_slices) | (low == high), value).otherwise(
         F.floor((value - low) / (high - low) * max_slices)
     )

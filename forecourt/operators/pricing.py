@@ -46,12 +46,12 @@ def approx_price_quantiles(silver: DataFrame) -> DataFrame:
 def price_outliers(silver: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
     """The sales priced more than ``factor`` times below or above their model's exact median."""
     sales = _priced_sales(silver).select("sale_id", "vin_number", "model_name", "price")
-    medians = lower_medians(sales, "model_name", "price").withColumnRenamed("median", "median_price")
     price, median = F.col("price"), F.col("median_price")
     direction = F.when(price < median / factor, "low").when(price > median * factor, "high")
     return (
-        Lookup(medians, "model_name")
+        Lookup(lower_medians(sales, "model_name", "price"), "model_name")
         .join(sales, "inner")
+        .withColumnRenamed("median", "median_price")
         .withColumn("direction", direction)
         .where(F.isnotnull("direction"))
     )

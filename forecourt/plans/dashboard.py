@@ -18,7 +18,9 @@ def load_report(
     spark: SparkSession, gold: str | Sequence[str], silver: str | Sequence[str]
 ) -> dict[str, DataFrame]:
     """The report over all Parquet files of the two containers. A missing one counts as empty."""
-    return build_report(read_parquet_tree(spark, gold, GOLD), read_parquet_tree(spark, silver, SILVER))
+    return build_report(
+        read_parquet_tree(spark, gold, GOLD), read_parquet_tree(spark, silver, SILVER)
+    )
 
 
 def refresh(

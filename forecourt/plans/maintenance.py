@@ -48,7 +48,7 @@ def quarantine_rejected_sales(records: DataFrame, quarantine: str) -> DataFrame:
 
 
 def repair_silver(spark: SparkSession, layouts: Mapping[str, str], target: str) -> DataFrame:
-    """Consolidate named Silver folders, the most trusted first, at ``target``; return the result."""
+    """Consolidate named Silver folders, the most trusted first; return ``target`` as stored."""
     parts = {name: read_parquet_tree(spark, root, SILVER) for name, root in layouts.items()}
     return _store(consolidate_silver(parts), target, "vehicles")
 
@@ -63,9 +63,11 @@ def compact_bronze(
     ``*.parquet``, it can serve as the root of a new store.
     """
     files = store.read(spark).select(*BRONZE_FILES.fieldNames())
-    expected, source = checkpoint_and_measure(control_totals(files), size=sum_or_zero("total_bytes"))
-    per_core = max(source["size"] / spark.sparkContext.defaultParallelism, SMALLEST_PACKED_FILE_BYTES)
-    packed_files = max(1, math.ceil(source["size"] / min(file_bytes, per_core)))
+    totals = control_totals(files)
+    expected, source = checkpoint_and_measure(totals, size=sum_or_zero("total_bytes"))
+    per_core = source["size"] / spark.sparkContext.defaultParallelism
+    file_bytes = min(file_bytes, max(per_core, SMALLEST_PACKED_FILE_BYTES))
+    packed_files = max(1, math.ceil(source["size"] / file_bytes))
     with layers.replacing(spark, target) as folder:
         packed = files.repartition(packed_files, "file_name").sortWithinPartitions("file_name")
         packed.write.parquet(folder)

@@ -22,7 +22,8 @@ FROM summable WHERE country IS NOT NULL GROUP BY 1, 2 QUALIFY units_rank <= 3"""
 DAILY_REVENUE_TREND = f"""
 WITH {SILVER},
 calendar AS (
-    SELECT unnest(generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY))::DATE AS sale_date
+    SELECT unnest(generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY))::DATE
+               AS sale_date
     FROM daily),
 gap_free AS (
     SELECT sale_date, coalesce(daily_revenue, 0) AS daily_revenue

@@ -46,6 +46,11 @@ def bronze_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.field_census(read_table(spark, data_dir, "bronze_files"))
 
 
+def missed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid sales that lie in Bronze but never reach cleaning, each with the cause."""
+    return files.missed_sales(read_table(spark, data_dir, "bronze_files"))
+
+
 def quarantine_corrupt_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of malformed Bronze files, with their text."""
     store = scratch_store(spark, data_dir)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.operators import audit, catalog, identity, pricing
+from forecourt.operators import audit, catalog, identity, layouts, metrics, pricing
 from forecourt.plans.maintenance import repair_silver
 from forecourt.queries.places import scratch_path
 from forecourt.schemas import SILVER
@@ -29,6 +29,12 @@ def silver_container_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def silver_layout_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that both Silver layouts hold, and that the report's charts thus count twice."""
+    parts = {name: read_table(spark, data_dir, name) for name in silver_layouts(data_dir)}
+    return layouts.overlapping_sales(parts)
+
+
 def gold_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver's rows, those that cannot be aggregated, and the Gold rows that result."""
     return audit.gold_audit(_silver(spark, data_dir))
@@ -61,6 +67,12 @@ def model_name_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.model_name_repair(_silver(spark, data_dir), models)
 
 
+def repaired_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and cars per model once the misspelled names count for the listed model."""
+    models = read_table(spark, data_dir, "model_catalog")
+    return catalog.repaired_model_metrics(metrics.model_metrics(_silver(spark, data_dir)), models)
+
+
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales priced below half or above twice their model's median."""
     return pricing.price_outliers(_silver(spark, data_dir))

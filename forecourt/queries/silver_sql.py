@@ -17,6 +17,12 @@ QUALIFY row_number() OVER (
     PARTITION BY vin_number
     ORDER BY processed_timestamp DESC, origin <> 'silver_sales', sale_id, model_name, price) = 1"""
 
+SILVER_LAYOUT_OVERLAP = f"""
+WITH {SILVER}
+SELECT sale_id, vin_number, count(*) AS row_count, min(price) AS min_price, max(price) AS max_price
+FROM container WHERE {filled("sale_id", "vin_number")}
+GROUP BY 1, 2 HAVING count(DISTINCT origin) > 1"""
+
 GOLD_AUDIT = f"""
 SELECT count(*) AS silver_count, count(*) FILTER (NOT {AGGREGATABLE}) AS removed_before_aggregation,
        count(DISTINCT model_name) FILTER ({AGGREGATABLE}) AS gold_count

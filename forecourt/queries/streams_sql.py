@@ -26,7 +26,8 @@ FROM valid JOIN held USING (vin_number) ANTI JOIN silver_sales USING (vin_number
 
 STREAM_DEDUP_WITH_EXPIRY = f"""
 WITH {FEED},
-landings AS (SELECT vin_number, {utc("landed_at")} AS landed, count(*) AS n FROM valid GROUP BY 1, 2),
+landings AS (
+    SELECT vin_number, {utc("landed_at")} AS landed, count(*) AS n FROM valid GROUP BY 1, 2),
 gaps AS (
     SELECT *, landed > lag(landed) OVER (PARTITION BY vin_number ORDER BY landed)
                   + INTERVAL 720 HOURS AS after_gap

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from forecourt.schemas import BRONZE_FILES
 from forecourt.sources.storage import Location
-from forecourt.sources.tables import stream_parquet
+from forecourt.sources.tables import file_stream, stream_parquet
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
@@ -45,7 +45,7 @@ def read_files(
         )
         return packed.withColumn("size_bytes", F.octet_length("payload").cast("long"))
 
-    reader = spark.readStream.schema(_BINARY_FILE_SCHEMA) if streaming else spark.read
+    reader = file_stream(spark, _BINARY_FILE_SCHEMA) if streaming else spark.read
     return reader.load(location, format="binaryFile", recursiveFileLookup=True).select(
         _name_below(Location(spark, location)).alias("file_name"),
         F.col("content").cast("string").alias("payload"),

@@ -65,7 +65,7 @@ class ServingTable:
         return cls("jdbc:derby:memory:forecourt;create=true")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The table's rows. Spark does any filtering, as some databases cannot compare long text."""
+        """The table's rows. Spark filters them, as some databases cannot compare long text."""
         options = {"pushDownPredicate": "false", **self.properties}
         return spark.read.jdbc(self.url, self.table, properties=options)
 

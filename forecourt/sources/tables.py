@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from forecourt import schemas
 from forecourt.sources.storage import Location, escape_glob
 
+BATCH_BYTES_SETTING = "spark.forecourt.streamBatchBytes"
+
 TABLE_SCHEMAS = {
     "staged_files": schemas.STAGED_FILES,
     "bronze_files": schemas.BRONZE_FILES,
@@ -46,4 +49,10 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFr
     """
     parent, name = Location(spark, path).uri.rsplit("/", 1)
     pattern = f"{escape_glob(parent)}/{{{escape_glob(name)}}}"
-    return spark.readStream.schema(schema).parquet(pattern)
+    return file_stream(spark, schema).parquet(pattern)
+
+
+def file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    """A reader that takes a backlog in batches of the configured size, or at once without one."""
+    reader, batch_bytes = spark.readStream.schema(schema), spark.conf.get(BATCH_BYTES_SETTING, None)
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader

@@ -22,7 +22,9 @@ EPISODES = schema_of(
 _PAIR = ["vin_number", "sale_id"]
 
 # Merging sessions within each task first keeps a hot vehicle's records out of the shuffle.
-_MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_MERGE_BEFORE_SHUFFLE = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
+}
 
 
 def new_alerts(records: DataFrame, silver: DataFrame, raised: DataFrame) -> DataFrame:

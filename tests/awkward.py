@@ -41,16 +41,18 @@ LANDINGS = [
 ODD_PAYLOADS = [
     *["", " \t\r\n", "[]", " [ ] ", "{}", "[{}, {}]", '{"heartbeat": true}', "\u00a0", "\f"],
     *["null", "503", '"ok"', "true", "<html>", "a;b\n1;2", "[1, 2]", "[null]", "[[{}]]", "[{}, 1]"],
-    *["{", "[", '{"sale_id": "cut', '[{"sale_id": "a"}, {"sale', '[{"sale_id": "a"}', "{'price': 1}"],
+    *["{", "[", '{"sale_id": "cut', '[{"sale_id": "a"}, {"sale', '[{"sale_id": "a"}'],
     *['{"price": 1,}', '{"price": 01}', '{"country": "a\nb"}', '{"sale_id": "x", "country": "a\n}'],
-    *['{"country": {"a": 1,}, "price": 2}', '[{"country": {"a": 1,}, "price": 2}]'],
+    *['{"country": {"a": 1,}, "price": 2}', '[{"country": {"a": 1,}, "price": 2}]', "{'price': 1}"],
     '{"sale_id": "first", "vin_number": "L1", "model_name": "Alpha", "price": 1}\n{"price": 2}',
     '\n [{"sale_id": "s", "vin_number": "L2", "model_name": "Alpha", "price": 1e5}] and "more',
+    '\n[]\r\n{\n\n{"sale_id": "later", "vin_number": "L3", "model_name": "Alpha", "price": 3}\r\n',
+    '[\n{"sale_id": "inner", "vin_number": "L4", "model_name": "Alpha", "price": 4}\n]',
     '{"sale_id": 7, "vin_number": 8, "model_name": 9.5, "price": "12.5", "is_electric": 1}',
     '{"sale_id": "n1", "vin_number": "N1", "model_name": "Rare", "price": NaN}',
     '{"sale_id": "n2", "vin_number": "N2", "model_name": "Rare", "price": "nan"}',
     '{"sale_id": "n3", "vin_number": "N3", "model_name": "Rare", "price": -Infinity}',
-    '{"sale_id": "w", "vin_number": "W1", "model_name": "A", "price": [1], "is_electric": {"a": 1}}',
+    '{"sale_id": "w", "vin_number": "W1", "model_name": "A", "price": [1], "is_electric": {"a":1}}',
     '{"sale_id": "w", "vin_number": "W2", "model_name": "A", "price": true, "is_electric": 2}',
     '{"sale_id": "c", "vin_number": "C1", "model_name": "A", "price": 5, "Price": 6, "a b.c`": 1}',
     r'{"sale_id": "\u00e9\"\\", "vin_number": "\ud83d\ude97", "model_name": "\t", "price": 5}',

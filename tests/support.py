@@ -146,7 +146,7 @@ class Stopped(Exception):
 
 
 def stop_at_call(owner: object, name: str, number: int = 1, *, after_it: bool = False):
-    """A context in which the numbered call of a function stops the job, before or after its work."""
+    """A context in which a function's numbered call stops the job, before or after its work."""
     original, calls = getattr(owner, name), count(1)
 
     def interrupted(*args, **kwargs):

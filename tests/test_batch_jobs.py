@@ -61,7 +61,10 @@ def lake(tmp_path) -> Lake:
 
 USUAL_FILES = {
     "one.json": document("V1", 100, sale_timestamp="2025-03-01"),
-    "batch 2.json": [document("V1", 999, sale_timestamp="2025-03-02"), document("V2", "50", "Beta")],
+    "batch 2.json": [
+        document("V1", 999, sale_timestamp="2025-03-02"),
+        document("V2", "50", "Beta"),
+    ],
     "free.json": document("V3", 0),
     "blank id.json": document("V4", sale_id="  "),
     "cut.json": '{"sale_id": "s',
@@ -214,9 +217,10 @@ def test_rejecting_every_record_gives_typed_empty_layers(spark, lake, files, aud
 
 
 def test_unknown_fields_pass_through_with_their_types(spark, lake):
-    first = {"dealer": 7, "options": ["roof"], "trade_in": {"price": 1}, "OBJECT<a.b`": {"OBJECT<": 1}}
-    second = {"dealer": "D1", "options": [], "trade_in": {"price": 2.5, "model": "Old"}, "none": None}
-    clashing = {"Price": 3, "file_name": "f", "_reason": True, "empty": {}, "twins": {"a": 1, "A": 2}}
+    first = {"dealer": 7, "options": ["roof"], "trade_in": {"price": 1}}
+    first["OBJECT<a.b`"] = {"OBJECT<": 1}
+    second = dict(dealer="D1", options=[], trade_in={"price": 2.5, "model": "Old"}, none=None)
+    clashing = dict(Price=3, file_name="f", _reason=True, empty={}, twins={"a": 1, "A": 2})
     put(
         lake.bronze.root,
         {"a.json": [document("V1", **first), document("V2", **second, **clashing)], "b.json": "{"},

@@ -73,7 +73,8 @@ def test_price_quantiles_are_within_one_percent_in_rank(spark, data_dir):
 
 
 def test_every_well_formed_record_gets_a_regular_price(spark, data_dir):
-    records = [row for row in stored_rows(data_dir, "bronze_records") if row["corrupt_record"] is None]
+    feed = stored_rows(data_dir, "bronze_records")
+    records = [row for row in feed if row["corrupt_record"] is None]
     prices = (brute_force.number(row["price"]) for row in records)
     expected = [
         (*(row[name] for name in KEY_FIELDS), price if is_regular(price) else None)

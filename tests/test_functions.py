@@ -45,7 +45,7 @@ def test_flags(spark, values):
 @given(
     texts(
         st.one_of(st.dates().map(str), st.sampled_from(["2023-02-29", "2025-04-31", "2025-00-10"])),
-        st.one_of(st.just(""), st.times().map(lambda t: f"T{t}"), st.times().map(lambda t: f" {t}")),
+        st.one_of(st.just(""), st.times().map("T{}".format), st.times().map(" {}".format)),
         st.sampled_from(["", "", "", "Z", "z", "+05:30", "-11:00", "+5", ".5", "789", "UTC"]),
     )
 )

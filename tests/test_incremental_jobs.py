@@ -110,7 +110,8 @@ def test_backfilling_twice_adds_nothing_twice(spark, silver, summary):
 
 
 @pytest.mark.parametrize(
-    ("step", "after_it"), [("upsert_layer", False), ("upsert_layer", True), ("mark_built_from", False)]
+    ("step", "after_it"),
+    [("upsert_layer", False), ("upsert_layer", True), ("mark_built_from", False)],
 )
 def test_a_stopped_backfill_ends_in_step_with_silver(spark, silver, summary, step, after_it):
     incremental.silver_to_daily_series(spark, silver, summary)

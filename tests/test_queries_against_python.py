@@ -9,9 +9,10 @@ import pytest
 
 from forecourt.operators.cleaning import MissingFieldsError
 from forecourt.queries import bronze, dashboard, estimates, feed, rebuilds, silver, streams
+from forecourt.queries.rebuilds_sql import SILVER_TO_GOLD
 from forecourt.schemas import SALE_FIELDS, SILVER
 from tests import brute_force
-from tests.support import assert_same_rows, dicts, stored_rows, tuples
+from tests.support import assert_same_rows, dicts, run_sql, stored_rows, tuples
 
 JSON_TYPES = {
     str: "string",
@@ -46,6 +47,23 @@ def test_quarantine_corrupt_files(spark, data_dir):
     assert_same_rows(bronze.quarantine_corrupt_files(spark, data_dir), expected)
 
 
+def test_missed_sales(spark, data_dir):
+    expected = []
+    for file in stored_rows(data_dir, "bronze_files"):
+        first, *later = file["payload"].lstrip(" \t\r\n").split("\n")
+        is_json_lines = brute_force.objects_of(first) is not None
+        unread = [("later_line", line) for line in later if is_json_lines]
+        if not brute_force.scanned([file]):
+            unread.append(("file_name", file["payload"]))
+        if file["file_name"].lower().endswith(".json"):
+            expected += [
+                {"file_name": file["file_name"], "cause": cause, **brute_force.typed(fields)}
+                for cause, text in unread
+                for fields in brute_force.objects_of(text) or ()
+            ]
+    assert_same_rows(bronze.missed_sales(spark, data_dir), filter(brute_force.is_valid, expected))
+
+
 def test_bronze_field_census(spark, data_dir):
     seen = defaultdict(list)
     for file in brute_force.scanned(stored_rows(data_dir, "bronze_files")):
@@ -125,20 +143,35 @@ def test_silver_preview(spark, data_dir):
     assert Counter(map(repr, shown)) <= Counter(map(repr, stored))
 
 
+def nearest_model(name, listed):
+    distance, nearest = min(
+        (brute_force.edit_distance(name.strip().lower(), proper.strip().lower()), proper)
+        for proper in listed
+    )
+    return (nearest, distance) if distance <= 2 else (None, None)
+
+
 def test_model_name_repair(spark, data_dir):
     listed = [row["model_name"] for row in stored_rows(data_dir, "model_catalog")]
     written = Counter(row["model_name"] for row in stored_rows(data_dir, "silver_sales"))
-    expected = []
-    for name in written.keys() - {None, *listed}:
-        distance, nearest = min(
-            (brute_force.edit_distance(name.strip().lower(), proper.strip().lower()), proper)
-            for proper in listed
-        )
-        suggestion = (nearest, distance) if distance <= 2 else (None, None)
-        expected.append((name, written[name], *suggestion))
+    unlisted = written.keys() - {None, *listed}
+    expected = [(name, written[name], *nearest_model(name, listed)) for name in unlisted]
     assert_same_rows(silver.model_name_repair(spark, data_dir), expected)
 
 
+def test_repaired_model_metrics(spark, data_dir):
+    listed = [row["model_name"] for row in stored_rows(data_dir, "model_catalog")]
+    revenue, cars, recovered = defaultdict(float), Counter(), Counter()
+    for row in run_sql(SILVER_TO_GOLD, data_dir).to_pylist():
+        name = row["model_name"]
+        model = name if name in listed else nearest_model(name, listed)[0] or name
+        revenue[model] += row["total_revenue"]
+        cars[model] += row["cars_sold"]
+        recovered[model] += row["cars_sold"] if model != name else 0
+    expected = [(m, m in listed, revenue[m], cars[m], recovered[m]) for m in cars]
+    assert_same_rows(silver.repaired_model_metrics(spark, data_dir), expected)
+
+
 def test_linked_sale_groups(spark, data_dir):
     sales = brute_force.valid_feed(stored_rows(data_dir, "bronze_records"))
     links = [(("vin", row["vin_number"]), ("id", row["sale_id"])) for row in sales]

@@ -11,8 +11,8 @@ from forecourt.schemas import GOLD, SILVER
 from tests.support import frame, sale, tuples, write_parquet
 
 GOLD_ROWS = [
-    {"model_name": name, "total_revenue": revenue, "cars_sold": cars}
-    for name, revenue, cars in [("Odd", math.nan, 9), ("B", 5.0, 1), ("A", 5.0, 2), ("C", 1224.5, 1)]
+    dict(zip(GOLD.fieldNames(), row))
+    for row in [("Odd", math.nan, 9), ("B", 5.0, 1), ("A", 5.0, 2), ("C", 1224.5, 1)]
 ]
 SALES = [
     sale("a", 1.0, country="South", sale_timestamp="2025-03-01T23:30:00-05:00", is_electric=True),

@@ -157,7 +157,7 @@ def test_a_table_with_doubled_rows_does_not_count_as_published(spark, monkeypatc
 def test_the_serving_table_comes_from_settings_and_hides_its_credentials(spark):
     assert ServingTable.from_settings(spark) is None
     # The address and the credentials are made up for the test.
-    given = {"url": "jdbc:none://host/db", "table": "gold", "user": "someone", "password": "made-up"}
+    given = dict(url="jdbc:none://host/db", table="gold", user="someone", password="made-up")
     with settings(spark, {serving.SETTINGS_PREFIX + key: value for key, value in given.items()}):
         table = ServingTable.from_settings(spark)
     assert table == ServingTable(given.pop("url"), given.pop("table"), given)

@@ -17,7 +17,13 @@ from forecourt.schemas import FEED, SILVER
 from forecourt.sources.bronze import BronzeStore
 from forecourt.sources.layers import read_layer
 from forecourt.sources.storage import Location
-from forecourt.sources.tables import TABLE_SCHEMAS, read_table, stream_parquet, table_path
+from forecourt.sources.tables import (
+    BATCH_BYTES_SETTING,
+    TABLE_SCHEMAS,
+    read_table,
+    stream_parquet,
+    table_path,
+)
 from forecourt.streaming import aggregates, ingest, repeats
 from forecourt.streaming.runner import LARGE_STATE, StreamRun, follow
 from tests.support import (
@@ -26,6 +32,7 @@ from tests.support import (
     record,
     run_sql,
     sale,
+    settings,
     stop_at_call,
     stored_rows,
     tuples,
@@ -125,6 +132,16 @@ def test_a_late_earlier_sale_takes_its_vehicle_from_another_model(spark, arrive,
     assert all(spark.conf.get(setting, None) is None for setting in LARGE_STATE)
 
 
+def test_a_backlog_is_taken_in_batches_of_the_configured_size(spark, arrive, run, output):
+    with settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        for price in (1.0, 2.0, 4.0):
+            backlog = arrive([sale("a", price)], SILVER)
+    query = aggregates.stream_daily_revenue(backlog, output, run)
+    follow(query)
+    assert query.lastProgress.batchId == 2
+    assert_same_rows(spark.read.parquet(output).drop("sale_date"), [(7.0, 3)])
+
+
 def test_a_stop_in_the_middle_of_an_upsert_loses_no_day(spark, arrive, run, output):
     def add(*sales):
         follow(aggregates.stream_daily_revenue(arrive(sales, SILVER), output, run))
@@ -146,7 +163,8 @@ def test_silver_takes_each_vehicle_once_from_loose_files_and_uploads(
     def put(path, **prices):
         path.parent.mkdir(exist_ok=True)
         fields = {"sale_id": "s", "model_name": "Alpha"}
-        path.write_text(json.dumps([dict(fields, vin_number=v, price=p) for v, p in prices.items()]))
+        sales = [dict(fields, vin_number=vin, price=price) for vin, price in prices.items()]
+        path.write_text(json.dumps(sales))
 
     def silver():
         follow(ingest.stream_bronze_to_silver(store.stream(spark), output, run))
