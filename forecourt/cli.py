@@ -241,8 +241,8 @@ def stream_alerts(
     every: str | None = None,
 ) -> None:
     """Raise alerts for vehicles that Silver holds under another sale id."""
-    records, stored = stream_parquet(spark, feed, FEED), read_layer(spark, silver, SILVER)
-    follow(repeats.stream_repeat_sale_alerts(records, stored, target, StreamRun(checkpoint, every)))
+    records = stream_parquet(spark, feed, FEED)
+    follow(repeats.stream_repeat_sale_alerts(records, silver, target, StreamRun(checkpoint, every)))
 
 
 @command

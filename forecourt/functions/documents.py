@@ -65,11 +65,25 @@ def later_lines(payload: Column) -> Column:
 
 
 def field_maps_of(payload: Column, value_type: DataType = TEXT) -> Column:
-    """The records of a sound file as an array of maps from field name to value."""
+    """The records as an array of maps from field name to value; null unless the file is sound."""
+    return _field_maps(payload, payload, value_type)
+
+
+def marked_field_maps_of(payload: Column) -> Column:
+    """:func:`field_maps_of`, with a mark at the start of every string, field names included.
+
+    Once parsed to text, ``"12"`` and ``12`` look alike. With the mark they do not.
+    """
+    marked = F.regexp_replace(payload, _STRING_TOKEN, f'"{_STRING_MARK}$1"')
+    return _field_maps(payload, marked, TEXT)
+
+
+def _field_maps(payload: Column, text: Column, value_type: DataType) -> Column:
     record = MapType(TEXT, value_type)
-    return F.when(
-        _first_character(payload) == "[", F.from_json(payload, ArrayType(record), _STRICT)
-    ).otherwise(F.array(F.from_json(payload, record, _STRICT)))
+    maps = F.when(
+        _first_character(payload) == "[", F.from_json(text, ArrayType(record), _STRICT)
+    ).otherwise(F.array(F.from_json(text, record, _STRICT)))
+    return F.when(is_sound(payload), maps)
 
 
 def without_repeated_keys(fields: Column) -> Column:
@@ -82,21 +96,13 @@ def without_repeated_keys(fields: Column) -> Column:
     return F.when(has_repeats, F.map_from_entries(last_entries)).otherwise(fields)
 
 
-def mark_strings(payload: Column) -> Column:
-    """The JSON text with one more character at the start of every string, keys included.
-
-    Once parsed to text, ``"12"`` and ``12`` look alike. With the mark they do not.
-    """
-    return F.regexp_replace(payload, _STRING_TOKEN, f'"{_STRING_MARK}$1"')
-
-
 def unmarked(text: Column | str) -> Column:
-    """A string parsed from :func:`mark_strings`, as it was written."""
+    """A string from :func:`marked_field_maps_of`, as it was written."""
     return F.substr(text, F.lit(len(_STRING_MARK) + 1))
 
 
 def json_type_of(marked_value: Column) -> Column:
-    """The JSON type of a value parsed to text from :func:`mark_strings`."""
+    """The JSON type of a value from :func:`marked_field_maps_of`."""
     return (
         F.when(marked_value.isNull(), "null")
         .when(marked_value.startswith(_STRING_MARK), "string")

@@ -37,7 +37,7 @@ def _whole(pattern: str) -> str:
 
 def _readable_part(text: Column, pattern: str) -> Column:
     """The pattern's group, or null: a cast that fails costs Spark an exception per row."""
-    return F.nullif(F.regexp_extract(text, _whole(pattern), 1), F.lit(""))
+    return F.get(F.regexp_extract_all(text, F.lit(_whole(pattern)), 1), 0)
 
 
 def _spells(text: Column, words: tuple[str, ...]) -> Column:

@@ -119,7 +119,8 @@ def typed_sales(records: DataFrame) -> DataFrame:
 
 def valid_sales(records: DataFrame) -> DataFrame:
     """The typed records that pass every cleaning rule. Vehicles may still repeat."""
-    return keep_positive(keep_non_blank(typed_sales(records)))
+    identified = keep_non_blank(typed_sales(records))
+    return keep_positive(identified.withColumn("price", computed_once(F.col("price"))))
 
 
 def with_rejection_reason(records: DataFrame, name: str = "reason") -> DataFrame:

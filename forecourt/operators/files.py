@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,7 +14,11 @@ from forecourt.functions.measures import sum_if
 from forecourt.functions.times import utc_date
 from forecourt.operators.cleaning import valid_sales
 from forecourt.operators.joins import Lookup
-from forecourt.schemas import RAW_SALE
+from forecourt.schemas import RAW_SALE, SALE_FIELDS
+
+# Stored bytes per core between which a table of files is dealt out before it is parsed.
+_LEAST_BYTES_PER_TASK = 256 * 1024
+_WELL_SPLIT_BYTES_PER_CORE = 16 * 1024**2
 
 
 def scanned_files(files: DataFrame) -> DataFrame:
@@ -22,9 +26,19 @@ def scanned_files(files: DataFrame) -> DataFrame:
     return files.where(rules.is_scanned())
 
 
-def sound_files(files: DataFrame) -> DataFrame:
-    """The scanned files that hold an object or an array of objects."""
-    return scanned_files(files).where(documents.is_sound(F.col("payload")))
+def spread_for_parsing(files: DataFrame) -> DataFrame:
+    """Deal a small table out to all cores. A large one has enough splits and stays as it is.
+
+    Parquet splits only between row groups, and one of those can hold minutes of JSON parsing.
+    """
+    if files.isStreaming:
+        return files
+    size = int(str(files._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    if tasks < 2 or size > cores * _WELL_SPLIT_BYTES_PER_CORE:
+        return files
+    return files.repartition(tasks, "file_name")
 
 
 def malformed_files(files: DataFrame) -> DataFrame:
@@ -33,36 +47,28 @@ def malformed_files(files: DataFrame) -> DataFrame:
 
 
 def parse_files(
-    files: DataFrame,
-    schema: StructType = RAW_SALE,
-    *,
-    column_names: Sequence[str] | None = None,
-    multiline: bool = True,
+    files: DataFrame, schema: StructType = RAW_SALE, *, multiline: bool = True
 ) -> DataFrame:
     """One row per record of the scanned files: ``file_name``, the fields and ``corrupt_record``.
 
-    A malformed file gives one row, with its text in ``corrupt_record``. ``column_names`` renames
-    the fields by position. With ``multiline=False`` each line counts as a file of its own, which
-    reads JSON Lines.
+    A malformed file gives one row, with its text in ``corrupt_record``. With ``multiline=False``
+    each line counts as a file of its own, which reads JSON Lines.
     """
-    texts = scanned_files(files).select("file_name", "payload")
+    texts = spread_for_parsing(scanned_files(files))
     if not multiline:
         texts = texts.withColumn("payload", F.explode(F.split("payload", "\n")))
-    return _parse_texts(texts, schema, column_names)
+    records = documents.records_of(F.col("payload"), schema)
+    return record_rows(texts, ["file_name"], records, [*schema.fieldNames(), "corrupt_record"])
 
 
-def _parse_texts(
-    texts: DataFrame, schema: StructType = RAW_SALE, column_names: Sequence[str] | None = None
+def record_rows(
+    texts: DataFrame, kept: Sequence[str], records: Column, names: Sequence[str]
 ) -> DataFrame:
-    """The records in place of ``payload``, each with the other columns of its text."""
-    names = [*(column_names or schema.fieldNames()), "corrupt_record"]
-    records = texts.select(
-        *(name for name in texts.columns if name != "payload"),
-        F.inline(documents.records_of(F.col("payload"), schema)).alias(*names),
-    )
-    if RAW_SALE["price"] in schema.fields:
-        records = records.withColumn("price", documents.unquote_non_finite(F.col("price")))
-    return records
+    """A row for each of the parsed ``records``: the ``kept`` columns, then its fields as named."""
+    rows = texts.select(*kept, F.inline(records).alias(*names))
+    if "price" not in names:
+        return rows
+    return rows.withColumn("price", documents.unquote_non_finite(F.col("price")))
 
 
 def missed_sales(files: DataFrame) -> DataFrame:
@@ -75,12 +81,13 @@ def missed_sales(files: DataFrame) -> DataFrame:
     parts = F.posexplode(F.array_prepend(documents.later_lines(payload), payload))
     cause = F.when(is_later_line, "later_line").otherwise("file_name")
     unread = (
-        files.where(rules.signals_input())
+        spread_for_parsing(files.where(rules.signals_input()))
         .select("file_name", parts.alias("part", "payload"))
         .where(is_later_line | ~rules.is_scanned())
-        .select("file_name", cause.alias("cause"), "payload")
+        .withColumn("cause", cause)
     )
-    return valid_sales(_parse_texts(unread))
+    records, names = documents.records_of(payload, RAW_SALE), [*SALE_FIELDS, "corrupt_record"]
+    return valid_sales(record_rows(unread, ["file_name", "cause"], records, names))
 
 
 def fields_present(files: DataFrame, names: Sequence[str]) -> set[str]:
@@ -90,7 +97,8 @@ def fields_present(files: DataFrame, names: Sequence[str]) -> set[str]:
     refused, or that spreads the fields over different files, is read to its end.
     """
     written = F.flatten(F.transform(documents.field_maps_of(F.col("payload")), F.map_keys))
-    found = sound_files(files).select(F.array_intersect(F.lit(list(names)), written).alias("names"))
+    wanted = F.array_intersect(F.lit(list(names)), written)
+    found = scanned_files(files).select(wanted.alias("names"))
     if not found.where(F.size("names") == len(names)).isEmpty():
         return set(names)
     return {row[0] for row in found.select(F.explode("names")).distinct().collect()}
@@ -110,9 +118,8 @@ def field_census(files: DataFrame) -> DataFrame:
     through the shuffle, to be counted as distinct.
     """
     records = (
-        sound_files(files)
-        .withColumn("payload", documents.mark_strings(F.col("payload")))
-        .withColumn("records", computed_once(documents.field_maps_of(F.col("payload"))))
+        spread_for_parsing(scanned_files(files))
+        .withColumn("records", computed_once(documents.marked_field_maps_of(F.col("payload"))))
         .withColumn("batch_file", F.when(F.size("records") > 1, F.col("file_name")))
         .select("landed_at", "batch_file", F.explode("records").alias("record"))
     )

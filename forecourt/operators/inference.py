@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -16,41 +16,62 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from forecourt.functions.documents import UNPARSED_FIELD, field_maps_of
-from forecourt.operators.files import parse_files, sound_files
+from forecourt.functions import documents
+from forecourt.functions.columns import computed_once
+from forecourt.operators.files import record_rows, scanned_files, spread_for_parsing
 from forecourt.schemas import AMOUNT, RAW_SALE, SALE_FIELDS, SILVER, TEXT
 
-# More distinct names than this are data used as keys, not columns.
-MAX_UNKNOWN_FIELDS = 1_000
+# More distinct names than this, or a longer type, come from data that is used as keys.
+MAX_COLUMNS = 1_000
+MAX_TYPE_LENGTH = 10_000
 
-_RESERVED_NAMES = (*SILVER.fieldNames(), "file_name", "corrupt_record")
+OTHER_FIELDS = "other_fields"
 
+_RESERVED_NAMES = (*SILVER.fieldNames(), "file_name", "corrupt_record", OTHER_FIELDS)
 
-def infer_unknown_fields(files: DataFrame) -> StructType:
-    """The top-level fields outside the sale schema, by name, typed from all of their values.
+
+def infer_unknown_fields(files: DataFrame, max_fields: int) -> list[StructField]:
+    """The most frequent top-level fields outside the sale schema, typed from all of their values.
 
     Values whose types conflict are kept as text.
     """
+    records = documents.field_maps_of(F.col("payload"), VariantType())
     found = (
-        sound_files(files)
-        .select(F.explode(field_maps_of(F.col("payload"), VariantType())).alias("record"))
+        spread_for_parsing(scanned_files(files))
+        .select(F.explode(records).alias("record"))
         .select(F.explode("record").alias("name", "value"))
-        .where(~F.col("name").isin(*SALE_FIELDS, UNPARSED_FIELD))
+        .where(~F.col("name").isin(*SALE_FIELDS, documents.UNPARSED_FIELD))
         .groupBy("name")
-        .agg(F.schema_of_variant_agg("value").alias("type"))
-        .orderBy("name")
-        .take(MAX_UNKNOWN_FIELDS + 1)
+        .agg(F.schema_of_variant_agg("value").alias("type"), F.count("*").alias("records"))
+        .orderBy(F.desc("records"), "name")
+        .select("name", F.when(F.length("type") <= MAX_TYPE_LENGTH, F.col("type")))
+        .take(max_fields)
     )
-    if len(found) > MAX_UNKNOWN_FIELDS:
-        raise ValueError(f"The files hold more than {MAX_UNKNOWN_FIELDS} unknown field names.")
-    return StructType([StructField(name, _storable(_parse_type(text))) for name, text in found])
+    return [StructField(name, _storable(_parse_type(text or "STRING"))) for name, text in found]
+
 
+def parse_with_unknown_fields(files: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
+    """Like :func:`parse_files`, with a further column for each unknown field.
 
-def parse_with_unknown_fields(files: DataFrame) -> DataFrame:
-    """Like :func:`parse_files`, with a further column for each unknown field."""
-    unknown = infer_unknown_fields(files)
-    names = [*SALE_FIELDS, *_column_names(unknown.fieldNames())]
-    return parse_files(files, StructType([*RAW_SALE, *unknown]), column_names=names)
+    If there are more than ``max_columns``, the rarest go into ``other_fields``, as a JSON object of
+    their values' text.
+    """
+    found = infer_unknown_fields(files, max_columns + 1)
+    unknown = sorted(found[:max_columns], key=lambda field: field.name)
+    schema, payload = StructType([*RAW_SALE, *unknown]), F.col("payload")
+    names = [*SALE_FIELDS, *_column_names([field.name for field in unknown]), "corrupt_record"]
+    texts, records = spread_for_parsing(scanned_files(files)), documents.records_of(payload, schema)
+    if len(found) <= max_columns:
+        return record_rows(texts, ["file_name"], records, names)
+
+    def with_other_fields(record: Column, position: Column) -> Column:
+        fields = documents.without_repeated_keys(F.get("fields", position))
+        others = F.map_filter(fields, lambda name, _: ~name.isin(schema.fieldNames()))
+        return record.withField("_other_fields", F.when(F.size(others) > 0, F.to_json(others)))
+
+    texts = texts.withColumn("fields", computed_once(documents.field_maps_of(payload)))
+    whole_records = F.transform(records, with_other_fields)
+    return record_rows(texts, ["file_name"], whole_records, [*names, OTHER_FIELDS])
 
 
 def _parse_type(variant_type: str) -> DataType:

@@ -12,11 +12,10 @@ from forecourt.functions.rules import has_real_price, has_regular_price
 from forecourt.functions.text import is_filled
 from forecourt.operators.joins import Lookup
 from forecourt.operators.medians import lower_medians
+from forecourt.operators.sketches import quantiles
 from forecourt.workspace import checkpoint_and_measure
 
 QUANTILES = {"price_p05": 0.05, "price_p50": 0.5, "price_p95": 0.95}
-# The rank of an estimated quantile is off by at most 1 / accuracy.
-QUANTILE_ACCURACY = 1_000
 
 OUTLIER_FACTOR = 2.0
 
@@ -32,15 +31,8 @@ def _priced_sales(silver: DataFrame) -> DataFrame:
 
 def approx_price_quantiles(silver: DataFrame) -> DataFrame:
     """Each model's estimated low, median and high price, from one pass."""
-    estimates = F.percentile_approx("price", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
-        _priced_sales(silver)
-        .groupBy("model_name")
-        .agg(
-            F.count("*").alias("priced_rows"),
-            *(estimates[position].alias(name) for position, name in enumerate(QUANTILES)),
-        )
-    )
+    estimates = quantiles(_priced_sales(silver), "model_name", "price", QUANTILES)
+    return estimates.withColumnRenamed("rows", "priced_rows")
 
 
 def price_outliers(silver: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:

@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 # 2^14 registers give a standard error of about 0.8%.
 _DISTINCT_SKETCH_BITS = 14
 # With this many counters, a frequency is off by less than 0.03% of all rows.
 _TRACKED_VALUES = 10_000
-# Sketches are merged in two steps, so that no task receives one from every input split.
+# At this size, the rank of a quantile is off by less than 0.15% in 99 of 100 cases.
+_QUANTILE_SKETCH_SIZE = 2_048
 _MERGE_GROUPS = 512
 
 
+def _in_merge_groups(df: DataFrame, *keys: str) -> GroupedData:
+    """Group for the first of two merges, so that no task gets a sketch from every input split."""
+    return df.groupBy(*keys, F.spark_partition_id() % _MERGE_GROUPS)
+
+
 def frequent_values(df: DataFrame, column: str, min_share: float) -> DataFrame:
     """The non-null values estimated to fill at least ``min_share`` of the non-null rows.
 
@@ -22,13 +29,9 @@ def frequent_values(df: DataFrame, column: str, min_share: float) -> DataFrame:
     values can qualify.
     """
     tracked = F.lit(_TRACKED_VALUES)
-    partial_sketches = (
-        df.where(F.isnotnull(column))
-        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col(column), tracked).alias("sketch"),
-            F.count("*").alias("total_rows"),
-        )
+    partial_sketches = _in_merge_groups(df.where(F.isnotnull(column))).agg(
+        F.call_function("approx_top_k_accumulate", F.col(column), tracked).alias("sketch"),
+        F.count("*").alias("total_rows"),
     )
     # The constant key yields no group for an empty input; merging no sketches is an error.
     merged = partial_sketches.groupBy(F.lit("all")).agg(
@@ -41,15 +44,33 @@ def frequent_values(df: DataFrame, column: str, min_share: float) -> DataFrame:
     )
 
 
+def quantiles(df: DataFrame, key: str, column: str, ranks: Mapping[str, float]) -> DataFrame:
+    """Per key: the exact ``rows`` of a double column, and its quantile at each named rank."""
+    partial_sketches = _in_merge_groups(df, key).agg(
+        F.kll_sketch_agg_double(column, _QUANTILE_SKETCH_SIZE).alias("sketch")
+    )
+    merged = partial_sketches.groupBy(key).agg(
+        F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch")
+    )
+    estimates = (
+        F.kll_sketch_get_quantile_double("sketch", F.lit(rank)).alias(name)
+        for name, rank in ranks.items()
+    )
+    return merged.select(key, F.kll_sketch_get_n_double("sketch").alias("rows"), *estimates)
+
+
 def running_distinct(df: DataFrame, date: str, column: str) -> DataFrame:
     """Per date: exact ``rows``, and estimated ``distinct_values`` and ``distinct_to_date``.
 
     The running union handles one sketch per date, so the calendar bounds it.
     """
-    daily = df.groupBy(date).agg(
+    partial_sketches = _in_merge_groups(df, date).agg(
         F.count("*").alias("rows"),
         F.hll_sketch_agg(column, _DISTINCT_SKETCH_BITS).alias("sketch"),
     )
+    daily = partial_sketches.groupBy(date).agg(
+        F.sum("rows").alias("rows"), F.hll_union_agg("sketch").alias("sketch")
+    )
     to_date = Window.orderBy(date).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.select(
         date,

@@ -8,7 +8,7 @@ from forecourt.operators.audit import hourly_quality
 from forecourt.queries.places import scratch_path, scratch_run, scratch_store
 from forecourt.schemas import DAILY_SERIES, GOLD, SILVER
 from forecourt.sources.layers import read_layer_or_empty
-from forecourt.sources.tables import read_table, stream_table
+from forecourt.sources.tables import stream_table, table_path
 from forecourt.streaming import aggregates, ingest, repeats
 from forecourt.streaming.runner import follow
 
@@ -51,7 +51,7 @@ def stream_cleaning_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_repeat_sale_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live sales of vehicles that Silver already holds under another sale id."""
     alerts, records = scratch_path(spark, "alerts"), stream_table(spark, data_dir, "bronze_records")
-    silver = read_table(spark, data_dir, "silver_sales")
+    silver = table_path(data_dir, "silver_sales")
     follow(repeats.stream_repeat_sale_alerts(records, silver, alerts, scratch_run(spark)))
     return read_layer_or_empty(spark, alerts, repeats.ALERTS)
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.measures import is_finite
 from forecourt.schemas import AMOUNT
-from forecourt.workspace import runs_in_one_process
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +57,7 @@ class ServingTable:
 
         None on a cluster, where every executor would write to a database of its own.
         """
-        if not runs_in_one_process(spark):
+        if spark.sparkContext.master.split("[")[0] != "local":
             return None
         # Derby would otherwise leave a log file in the working directory.
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")

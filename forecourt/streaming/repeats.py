@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.operators.cleaning import valid_sales
 from forecourt.operators.joins import Lookup
-from forecourt.schemas import COUNT, INSTANT, TEXT, schema_of
+from forecourt.schemas import COUNT, INSTANT, SILVER, TEXT, schema_of
 from forecourt.sources import layers
 from forecourt.sources.storage import Location
 from forecourt.streaming.runner import LARGE_STATE, StreamRun
@@ -51,17 +51,18 @@ def new_alerts(records: DataFrame, silver: DataFrame, raised: DataFrame) -> Data
 
 
 def stream_repeat_sale_alerts(
-    records: DataFrame, silver: DataFrame, alerts: str, run: StreamRun
+    records: DataFrame, silver: str, alerts: str, run: StreamRun
 ) -> StreamingQuery:
     """Append an alert when the feed sells a vehicle of Silver under an id that Silver lacks for it.
 
-    The alert table is the query's memory. A pair that it holds is never added again, whether it
-    comes in a later batch or in one that is repeated after a stop.
+    Each batch is held against Silver as it is then. The alert table is the query's memory: a pair
+    that it holds is never added again, be it in a later batch or in one repeated after a stop.
     """
 
     def append_alerts(batch: DataFrame, _batch_id: int) -> None:
+        stored = layers.read_layer(batch.sparkSession, silver, SILVER)
         raised = layers.read_layer_or_empty(batch.sparkSession, alerts, ALERTS)
-        new_alerts(batch, silver, raised).write.mode("append").parquet(alerts)
+        new_alerts(batch, stored, raised).write.mode("append").parquet(alerts)
 
     return run.start(records.sparkSession, records.writeStream.foreachBatch(append_alerts))
 

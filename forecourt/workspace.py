@@ -13,18 +13,12 @@ from pyspark.sql import functions as F
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def runs_in_one_process(spark: SparkSession) -> bool:
-    """Whether the session is in local mode, where all tasks share one JVM and one disk."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
-
-
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that ``spark.checkpoint.dir`` names. Only local mode may leave it unset."""
+    """The folder that ``spark.checkpoint.dir`` names. Only one machine can do without."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not runs_in_one_process(spark):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
         folder = Path(tempfile.mkdtemp(prefix="forecourt-")).as_uri()
     if context.getCheckpointDir() is None:

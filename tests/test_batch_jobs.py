@@ -13,6 +13,7 @@ from pathlib import Path
 import pytest
 
 from forecourt.operators.cleaning import MissingFieldsError
+from forecourt.operators.inference import parse_with_unknown_fields
 from forecourt.plans import dashboard, maintenance, rebuild
 from forecourt.plans.rebuild import CleaningAudit, GoldAudit, Lake, RunResult
 from forecourt.plans.upload import land_bronze
@@ -249,6 +250,21 @@ def test_unknown_fields_pass_through_with_their_types(spark, lake):
     ]
 
 
+def test_data_used_as_field_names_is_kept_without_a_column_each(spark, lake):
+    by_id = {f"id{n}": n for n in range(1_000)}
+    sales = [document("V1", by_id=by_id), document("V2", by_id={"id0": 0}, id1=[1], id2="b")]
+    put(lake.bronze.root, {"a.json": sales, "cut.json": "{", "blank.json": " "})
+    records = parse_with_unknown_fields(lake.bronze.read(spark), max_columns=1)
+    assert_same_rows(
+        records.select("vin_number", "by_id", "other_fields", "corrupt_record"),
+        [
+            ("V1", json.dumps(by_id, separators=",:"), None, None),
+            ("V2", '{"id0":0}', '{"id1":"[1]","id2":"b"}', None),
+            (None, None, None, "{"),
+        ],
+    )
+
+
 def test_a_corrected_file_shows_in_the_next_report(spark, lake, tmp_path):
     put(lake.bronze.root, {"a.json": [document("V1"), document("V2")], "b.json": "{"})
     _, before = dashboard.refresh(spark, lake)

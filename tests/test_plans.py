@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.operators import audit
-from forecourt.operators.files import parse_files
+from forecourt.operators.files import parse_files, spread_for_parsing
 from forecourt.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
 from forecourt.queries import dashboard
 from forecourt.queries.index import all_queries
@@ -42,6 +42,12 @@ def test_cleaning_and_its_audit_share_one_scan_and_one_shuffle(spark, sample_dir
     assert "partial_min" in plan.split(SHUFFLE)[1]
 
 
+@pytest.mark.parametrize(("files", "shuffles"), [(100, 0), (100_000, 1), (10**12, 0)])
+def test_only_small_tables_of_files_are_dealt_out(spark, plan_of, files, shuffles):
+    names = spark.range(files).select(F.col("id").cast("string").alias("file_name"))
+    assert plan_of(spread_for_parsing(names)).count(SHUFFLE) == shuffles
+
+
 def test_gold_reads_three_columns_and_filters_in_the_scan(spark, sample_dir, plan_of):
     plan = plan_of(dashboard.gold_preview(spark, sample_dir))
     assert columns_read(plan) == {"sale_id", "model_name", "price"}
@@ -63,7 +69,6 @@ def test_the_silver_preview_neither_sorts_nor_shuffles(spark, sample_dir, plan_o
         ("gold_audit", 1),
         ("daily_revenue", 1),
         ("report_reconciliation", 1),
-        ("approx_price_quantiles", 1),
         ("cleaning_audit_by_day", 2),
         ("model_metrics_from_feed", 2),
         ("bronze_field_census", 2),
@@ -80,6 +85,17 @@ def test_a_query_reads_its_table_once_and_stays_in_the_jvm(
     assert "Python" not in plan and "Join" not in plan
 
 
+@pytest.mark.parametrize(
+    "name", ["approx_price_quantiles", "approx_distinct_vehicles", "approx_frequent_vins"]
+)
+def test_sketches_are_built_in_one_scan_and_merged_in_two_steps(spark, sample_dir, plan_of, name):
+    plan = plan_of(all_queries()[name](spark, sample_dir))
+    assert (plan.count(SCAN), plan.count(SHUFFLE)) == (1, 2)
+    assert "Python" not in plan and "Join" not in plan
+    for step in plan.split(SHUFFLE)[1:]:
+        assert re.search(r"partial_(kll|hll|approx_top_k)_", step)
+
+
 def test_a_lookup_over_the_limit_broadcasts_only_its_hot_keys(spark, plan_of):
     rows = spark.range(9_000).select(F.greatest("id", F.lit(3_000)).alias("key"))
     with settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):

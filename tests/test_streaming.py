@@ -17,13 +17,7 @@ from forecourt.schemas import FEED, SILVER
 from forecourt.sources.bronze import BronzeStore
 from forecourt.sources.layers import read_layer
 from forecourt.sources.storage import Location
-from forecourt.sources.tables import (
-    BATCH_BYTES_SETTING,
-    TABLE_SCHEMAS,
-    read_table,
-    stream_parquet,
-    table_path,
-)
+from forecourt.sources.tables import BATCH_BYTES_SETTING, TABLE_SCHEMAS, stream_parquet, table_path
 from forecourt.streaming import aggregates, ingest, repeats
 from forecourt.streaming.runner import LARGE_STATE, StreamRun, follow
 from tests.support import (
@@ -105,7 +99,7 @@ def test_landing(spark, awkward_dir, play, run, output):
 
 
 def test_alerts(spark, awkward_dir, play, run, output):
-    silver = read_table(spark, awkward_dir, "silver_sales")
+    silver = table_path(awkward_dir, "silver_sales")
     play("bronze_records", lambda new: repeats.stream_repeat_sale_alerts(new, silver, output, run))
     expected = run_sql(streams_sql.STREAM_REPEAT_SALE_ALERTS, awkward_dir)
     assert_same_rows(spark.read.parquet(output), expected.to_pylist())
