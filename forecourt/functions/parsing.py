@@ -3,15 +3,10 @@
 Spark's casts accept more than the feed's formats allow ("12d" and "0x1p3" as numbers, "2024" as
 a time), so a pattern picks out the readable part first. No result depends on the session's time
 zone or ANSI mode.
-
-Each function takes a column name and remembers its result: building one takes dozens of calls into
-the JVM, and streams build their plans anew for every batch.
 """
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,7 +39,6 @@ def _spells(text: Column, words: tuple[str, ...]) -> Column:
     return text.rlike(_whole(f"(?i:{'|'.join(words)})"))
 
 
-@cache
 def parse_number(column: str) -> Column:
     """A decimal number with optional sign, point and exponent, or NaN or Infinity, as a double."""
     text = F.col(column).cast("string")
@@ -53,7 +47,6 @@ def parse_number(column: str) -> Column:
     return F.when(is_plain, text).otherwise(_readable_part(text, _NUMBER)).try_cast("double")
 
 
-@cache
 def parse_flag(column: str) -> Column:
     """The boolean that one of :data:`TRUE_WORDS` or :data:`FALSE_WORDS` spells."""
     text = F.col(column).cast("string")
@@ -64,7 +57,6 @@ def parse_flag(column: str) -> Column:
     )
 
 
-@cache
 def parse_time(column: str) -> Column:
     """An ISO date, or date and time, as the wall clock it shows. An offset does not move it."""
     text = F.col(column).cast("string")

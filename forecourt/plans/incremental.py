@@ -103,7 +103,7 @@ def backfill_feed(records: DataFrame, silver: str, series: str) -> DataFrame:
     spark = records.sparkSession
     new_sales = checkpoint(_new_sales(records, silver, SALE_FIELDS))
     restated = _add_to_series(new_sales, silver, series)
-    stamp_processed(new_sales).write.mode("append").parquet(silver)
+    layers.append_to_layer(stamp_processed(new_sales), silver)
     layers.mark_built_from(spark, series, layers.layer_version(spark, silver))
     return restated
 

@@ -17,6 +17,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType, StructType
 
 from forecourt.operators.dedup import dedup_by_key
@@ -24,6 +25,10 @@ from forecourt.sources.storage import Location
 from forecourt.workspace import counting_rows
 
 
+class MixedWritersError(RuntimeError):
+    """A stream and a batch job would share a folder; Spark would read only the stream's files."""
+
+
 def literal_table(
     spark: SparkSession, schema: StructType, rows: Sequence[Mapping[str, Any]]
 ) -> DataFrame:
@@ -114,6 +119,26 @@ def upsert_layer(changes: DataFrame, path: str, keys: Sequence[str]) -> None:
     write_layer(dedup_by_key(both, keys, ["_age"], columns=changes.columns), path)
 
 
+def _is_streamed(spark: SparkSession, path: str) -> bool:
+    return Location(spark, f"{path}/_spark_metadata").exists()
+
+
+def append_to_layer(df: DataFrame, path: str) -> None:
+    """Add rows to a layer that batch jobs write."""
+    if _is_streamed(df.sparkSession, path):
+        raise MixedWritersError(f"A stream writes {path}, so nothing else can append to it.")
+    df.write.mode("append").parquet(path)
+
+
+def stream_to_layer(stream: DataFrame, path: str) -> DataStreamWriter:
+    """A writer that appends each row exactly once, to a layer that only this stream writes."""
+    spark = stream.sparkSession
+    if not _is_streamed(spark, path):
+        if not read_layer_or_empty(spark, path, stream.schema).isEmpty():
+            raise MixedWritersError(f"A stream would hide the rows that {path} holds already.")
+    return stream.writeStream.format("parquet").option("path", path)
+
+
 def layer_version(spark: SparkSession, path: str) -> str:
     """A token that changes whenever the layer is replaced or appended to."""
     layer = Location(spark, path)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt.operators.cleaning import stamp_processed, valid_sales
 from forecourt.operators.files import parse_files
 from forecourt.sources.bronze import BronzeStore
+from forecourt.sources.layers import stream_to_layer
 from forecourt.streaming.runner import LARGE_STATE, StreamRun
 
 log = logging.getLogger(__name__)
@@ -51,5 +52,5 @@ def stream_bronze_to_silver(files: DataFrame, silver: str, run: StreamRun) -> St
         .drop("salt")
         .dropDuplicates(["vin_number"])
     )
-    writer = stamp_processed(first_records).writeStream.format("parquet").option("path", silver)
+    writer = stream_to_layer(stamp_processed(first_records), silver)
     return run.start(files.sparkSession, writer, LARGE_STATE)

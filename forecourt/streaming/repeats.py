@@ -62,7 +62,7 @@ def stream_repeat_sale_alerts(
     def append_alerts(batch: DataFrame, _batch_id: int) -> None:
         stored = layers.read_layer(batch.sparkSession, silver, SILVER)
         raised = layers.read_layer_or_empty(batch.sparkSession, alerts, ALERTS)
-        new_alerts(batch, stored, raised).write.mode("append").parquet(alerts)
+        layers.append_to_layer(new_alerts(batch, stored, raised), alerts)
 
     return run.start(records.sparkSession, records.writeStream.foreachBatch(append_alerts))
 
@@ -87,7 +87,7 @@ def stream_dedup_with_expiry(
         .groupBy("vin_number", F.session_window("landed_at", quiet_period))
         .agg(F.max("landed_at").alias("max"), F.count("*").alias("count"))
     )
-    writer = _as_episodes(closed).writeStream.format("parquet").option("path", f"{episodes}/closed")
+    writer = layers.stream_to_layer(_as_episodes(closed), f"{episodes}/closed")
     return run.start(records.sparkSession, writer, {**LARGE_STATE, **_MERGE_BEFORE_SHUFFLE})
 
 

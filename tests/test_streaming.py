@@ -15,7 +15,7 @@ from forecourt.plans.upload import land_bronze
 from forecourt.queries import streams_sql
 from forecourt.schemas import FEED, SILVER
 from forecourt.sources.bronze import BronzeStore
-from forecourt.sources.layers import read_layer
+from forecourt.sources.layers import MixedWritersError, append_to_layer, read_layer, stream_to_layer
 from forecourt.sources.storage import Location
 from forecourt.sources.tables import BATCH_BYTES_SETTING, TABLE_SCHEMAS, stream_parquet, table_path
 from forecourt.streaming import aggregates, ingest, repeats
@@ -179,6 +179,15 @@ def test_silver_takes_each_vehicle_once_from_loose_files_and_uploads(
     assert [(row[1], row[3]) for row in last] == [("V1", 1.0), ("V2", 3.0), ("V3", 5.0)]
 
 
+def test_streams_and_batch_jobs_refuse_to_share_a_folder(spark, arrive, run, output, tmp_path):
+    sales = arrive([sale("a")], SILVER)
+    with pytest.raises(MixedWritersError):
+        stream_to_layer(sales, write_parquet(tmp_path / "rebuilt", [sale("b")], SILVER))
+    follow(run.start(spark, stream_to_layer(sales, output)))
+    with pytest.raises(MixedWritersError):
+        append_to_layer(read_layer(spark, output), output)
+
+
 def test_episodes_are_written_once_and_their_vehicles_forgotten(spark, arrive, run, output):
     def episodes_after(*landings):
         records = [record(vin, landed_at=after(days=day)) for vin, day in landings]
