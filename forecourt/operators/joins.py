@@ -18,6 +18,9 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 # Keys with this share of the rows count as hot, so there are at most 1,000 of them.
 HOT_KEY_SHARE = 0.001
 
+MAY_MATCH = "_may_match"
+_KEY = "_lookup_key"
+
 _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 8
 
@@ -44,14 +47,15 @@ class Lookup:
     """A table of flat columns with one row per key, checkpointed and measured for joining.
 
     Tables per model or per vehicle grow with the data, so nothing is assumed about their size. One
-    that measures under the broadcast limit is broadcast. A larger one is joined by a shuffle that
-    the hot keys of the other side stay out of. A null key matches null.
+    that measures under the broadcast limit is broadcast. A larger one is joined by a shuffle of
+    only those rows that may match and whose key is not hot. A null key matches null.
     """
 
     def __init__(self, table: DataFrame, key: str) -> None:
         self.key = key
         self.table, measured = checkpoint_and_measure(table, size=sum_or_zero(_row_bytes(table)))
-        self.fits_broadcast = measured["size"] <= _broadcast_limit(table.sparkSession)
+        self._limit = _broadcast_limit(table.sparkSession)
+        self.fits_broadcast = measured["size"] <= self._limit
 
     def join(self, rows: DataFrame, how: JoinType = "left", on: str | None = None) -> DataFrame:
         """Join ``rows``, as the left side, by their column ``on`` (default: the key's name)."""
@@ -63,12 +67,52 @@ class Lookup:
         return self._join(rows, self.key, keys, "left").withColumn(name, F.isnotnull(name))
 
     def _join(self, rows: DataFrame, on: str, table: DataFrame, how: JoinType) -> DataFrame:
-        table = table.withColumnRenamed(self.key, "_lookup_key")
+        table = table.withColumnRenamed(self.key, _KEY)
+        matches = F.col(on).eqNullSafe(F.col(_KEY))
         if self.fits_broadcast:
-            joined = rows.join(F.broadcast(table), F.col(on).eqNullSafe(F.col("_lookup_key")), how)
-        else:
-            joined = _split_join(rows, on, table, "_lookup_key", how)
-        return joined.drop("_lookup_key")
+            return rows.join(F.broadcast(table), matches, how).drop(_KEY)
+
+        # Unlike salting, leaving hot rows in place needs no random numbers to part identical ones.
+        hot_hashes = _hot_hashes(rows, on)
+        hot_part = F.broadcast(table.where(F.xxhash64(_KEY).isin(hot_hashes)))
+        screened = screen_keys(rows, on, table.select(_KEY), self._limit)
+        moves = F.col(MAY_MATCH) & ~F.xxhash64(on).isin(hot_hashes)
+        # The hint keeps Spark's own, rougher size estimate from choosing a broadcast after all.
+        shuffled = screened.where(moves).join(table.hint("merge"), matches, how)
+        in_place = screened.where(~moves).join(hot_part, matches, how)
+        return shuffled.union(in_place).drop(_KEY, MAY_MATCH)
+
+
+def _hot_hashes(rows: DataFrame, on: str) -> list[int]:
+    """The hashes of the frequent keys, null included. Unlike the keys, they have a fixed size."""
+    hashes = rows.select(F.xxhash64(on).alias("hash"))
+    return [row["hash"] for row in frequent_values(hashes, "hash", HOT_KEY_SHARE).collect()]
+
+
+def screen_keys(rows: DataFrame, on: str, keys: DataFrame, max_bytes: int) -> DataFrame:
+    """Add ``_may_match``, which is false only for rows whose key is not in the one-column ``keys``.
+
+    The test is a Bloom filter, broadcast as a table of 64-bit words that fits ``max_bytes``. In
+    64 MiB, 10 million keys let about 4% of the other rows pass, and 50 million about half.
+    """
+    words = max(1, max_bytes // (_BYTES_PER_ROW + 2 * _BYTES_PER_FIELD))
+
+    def word(key: str) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(key), 12) % words
+
+    def bits(key: str) -> Column:
+        one = F.lit(1).cast("long")
+        positions = (F.shiftright(F.xxhash64(key), skip).bitwiseAND(63) for skip in (0, 6))
+        first, second = (F.call_function("shiftleft", one, at.cast("int")) for at in positions)
+        return first.bitwiseOR(second)
+
+    (key,) = keys.columns
+    bloom = keys.groupBy(word(key).alias("_word")).agg(F.bit_or(bits(key)).alias("_bits"))
+    return (
+        rows.join(F.broadcast(bloom), word(on) == F.col("_word"), "left")
+        .withColumn(MAY_MATCH, F.col("_bits").bitwiseAND(bits(on)).eqNullSafe(bits(on)))
+        .drop("_word", "_bits")
+    )
 
 
 def shared_keys(left: DataFrame, right: DataFrame, key: str) -> Lookup:
@@ -81,20 +125,3 @@ def shared_keys(left: DataFrame, right: DataFrame, key: str) -> Lookup:
     in_both = (F.min("_side") < F.max("_side")).alias("_in_both")
     keys = sides.where(F.isnotnull(key)).groupBy(key).agg(in_both)
     return Lookup(keys.where("_in_both").select(key), key)
-
-
-def _split_join(rows: DataFrame, on: str, table: DataFrame, key: str, how: JoinType) -> DataFrame:
-    """Join the rows of hot keys where they lie, to a broadcast of those keys; shuffle the rest.
-
-    Unlike salting, this needs no random numbers to part identical rows, so a retry is safe.
-    """
-    hashes = rows.select(F.xxhash64(on).alias("hash"))
-    hot_hashes = [row["hash"] for row in frequent_values(hashes, "hash", HOT_KEY_SHARE).collect()]
-
-    def is_hot(name: str) -> Column:
-        return F.xxhash64(name).isin(hot_hashes)
-
-    matches = F.col(on).eqNullSafe(F.col(key))
-    hot = rows.where(is_hot(on)).join(F.broadcast(table.where(is_hot(key))), matches, how)
-    # The hint keeps Spark's own, rougher size estimate from choosing a broadcast after all.
-    return rows.where(~is_hot(on)).join(table.hint("merge"), matches, how).union(hot)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from forecourt.operators import cleaning
 from forecourt.operators.components import connected_components
 from forecourt.operators.dedup import dedup_by_key, first_sales
-from forecourt.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
+from forecourt.operators.joins import BROADCAST_LIMIT_SETTING, MAY_MATCH, Lookup, screen_keys
 from forecourt.operators.layouts import union_parts
 from forecourt.operators.medians import lower_medians
 from forecourt.operators.ranking import with_ranks
@@ -87,7 +87,7 @@ def test_union_widens_numbers_and_turns_clashes_into_text(spark):
     ]
 
 
-@pytest.mark.parametrize("limit", ["0", "1000000"])
+@pytest.mark.parametrize("limit", ["0", "20000", "1000000"])
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_lookup_equals_a_plain_join(spark, how, limit):
     row = F.col("id")
@@ -96,11 +96,18 @@ def test_lookup_equals_a_plain_join(spark, how, limit):
     keys = spark.range(0, 3_000, 2).select(F.nullif(row, F.lit(2)).alias("k"), row.alias("value"))
     with settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
         lookup = Lookup(keys, "k")
-    assert lookup.fits_broadcast == (limit != "0")
+    assert lookup.fits_broadcast == (limit == "1000000")
     expected = rows.join(keys, F.col("key").eqNullSafe(F.col("k")), how).drop("k")
     assert_same_rows(lookup.join(rows, how, on="key"), expected)
 
 
+@pytest.mark.parametrize(("keys", "passing"), [(10_000, 0.04), (50_000, 0.46)])
+def test_screening_passes_every_key_and_the_stated_share_of_others(spark, keys, passing):
+    screened = screen_keys(spark.range(200_000), "id", spark.range(keys), 64 * 1024**2 // 1_000)
+    shares = screened.groupBy(F.col("id") < keys).agg(F.avg(F.col(MAY_MATCH).cast("int")))
+    assert dict(tuples(shares)) == {True: 1.0, False: pytest.approx(passing, abs=0.02)}
+
+
 @pytest.mark.parametrize("plain_window_rows", [0, 1_000])
 def test_ranks_count_the_rows_with_a_larger_value(spark, plain_window_rows):
     draw = random.Random(3)

@@ -96,10 +96,12 @@ def test_sketches_are_built_in_one_scan_and_merged_in_two_steps(spark, sample_di
         assert re.search(r"partial_(kll|hll|approx_top_k)_", step)
 
 
-def test_a_lookup_over_the_limit_broadcasts_only_its_hot_keys(spark, plan_of):
+def test_a_lookup_over_the_limit_broadcasts_only_its_hot_keys_and_its_filter(spark, plan_of):
     rows = spark.range(9_000).select(F.greatest("id", F.lit(3_000)).alias("key"))
     with settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
         lookup = Lookup(spark.range(9_000).toDF("key"), "key")
-    shuffled_part, broadcast_part = plan_of(lookup.join(rows, "semi")).split("BroadcastExchange")
-    assert "SortMergeJoin" in shuffled_part
-    assert re.search(r"Filter \(xxhash64\(key#\d+L, 42\) = -?\d+\)", broadcast_part)
+    plan = plan_of(lookup.join(rows, "anti"))
+    *filters, hot_keys = re.findall(r"BroadcastExchange.*\n(.*\n.*)", plan)
+    assert "SortMergeJoin" in plan
+    assert filters and all("bit_or" in broadcast for broadcast in filters)
+    assert re.search(r"Filter \(xxhash64\(key#\d+L, 42\) = -?\d+\)", hot_keys)
