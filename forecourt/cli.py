@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import textwrap
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
@@ -43,7 +44,7 @@ OPTIONS = {
     "count": {"help": "how many sales", "type": int},
     "seed": {"help": "the same seed gives the same sales", "type": int},
     "records_per_file": {"help": "the most records in one file", "type": int},
-    "name": {"help": "one of: %(choices)s", "choices": list(all_queries()), "metavar": "NAME"},
+    "name": {"help": "one of the queries below", "choices": list(all_queries()), "metavar": "NAME"},
     "data_dir": {"help": "folder of the input tables"},
 }
 
@@ -261,11 +262,22 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
     _deliver({name: all_queries()[name](spark, data_dir)}, output)
 
 
+def _describe_queries() -> str:
+    purposes = {name: " ".join(found.__doc__.split()) for name, found in all_queries().items()}
+    return "\n".join(
+        f"{name}\n{textwrap.indent(textwrap.fill(purpose), '    ')}"
+        for name, purpose in purposes.items()
+    )
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="forecourt", description=__doc__)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():
         subparser = subparsers.add_parser(name, help=function.__doc__, description=function.__doc__)
+        if function is query:
+            subparser.formatter_class = argparse.RawDescriptionHelpFormatter
+            subparser.epilog = _describe_queries()
         _, *parameters = inspect.signature(function).parameters.values()
         for parameter in parameters:
             required = parameter.default is parameter.empty

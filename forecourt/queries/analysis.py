@@ -13,30 +13,51 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's revenue per currency, which the report adds together unconverted."""
+    """Each model's revenue per currency, which the report adds together unconverted.
+
+    It shows how much of what the report labels EUR is not. Codes are compared without case and
+    padding.
+    """
     return breakdowns.revenue_by_currency(_silver(spark, data_dir))
 
 
 def model_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, cars and electric share by model and country, with subtotals."""
+    """Revenue, cars and electric share by model and country, with subtotals.
+
+    With it a dashboard can filter by either without reading Silver. ``grain`` tells the subtotals
+    from the pairs.
+    """
     return breakdowns.model_country_totals(_silver(spark, data_dir))
 
 
 def top_models_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three best-selling models of each country, ties included."""
+    """The three best-selling models of each country, ties included.
+
+    It shows where a market departs from the overall ranking.
+    """
     return breakdowns.top_models_per_country(_silver(spark, data_dir))
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily revenue without gaps, with a seven-day average and a running total."""
+    """Daily revenue without gaps, with a seven-day average and a running total.
+
+    A day without sales counts as 0, so the average spans one calendar week and evens out the
+    weekdays.
+    """
     return trends.daily_revenue_trend(_silver(spark, data_dir))
 
 
 def monthly_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold per month, with each model's share of the cars and its revenue in the month before."""
+    """Gold per month, with each model's share of the cars and its revenue in the month before.
+
+    It shows which models gain or lose, which Gold's all-time totals hide.
+    """
     return trends.monthly_model_metrics(_silver(spark, data_dir))
 
 
 def electric_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The electric share per country and month."""
+    """The electric share per country and month.
+
+    The counts stand beside the share, because sales without a flag do not enter it.
+    """
     return trends.electric_share_trend(_silver(spark, data_dir))

@@ -13,7 +13,11 @@ from forecourt.sources.tables import read_table, table_path
 
 
 def land_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze after all staged runs, with whether each file was added, replaced or kept."""
+    """Bronze after all staged runs, with whether each file was added, replaced or kept.
+
+    Content is not checked, so that Bronze keeps even broken files for later repair. Of each name,
+    the highest upload run wins.
+    """
     store = scratch_store(spark, data_dir)
     upload.land_bronze(spark, table_path(data_dir, "staged_files"), store)
     outcome = (
@@ -25,39 +29,63 @@ def land_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upload_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per upload run, how many files were ignored, new, unchanged or changed."""
+    """Per upload run, how many files were ignored, new, unchanged or changed.
+
+    Many unchanged files mean that staging is not cleared between runs; ignored ones never reach
+    Bronze because of their name.
+    """
     return files.upload_run_audit(
         read_table(spark, data_dir, "staged_files"), read_table(spark, data_dir, "bronze_files")
     )
 
 
 def bronze_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every Bronze file with its size, and whether it signals input and is read by cleaning."""
+    """Every Bronze file with its size, and whether it signals input and is read by cleaning.
+
+    A file that signals input but is not read holds sales that would otherwise go missing unnoticed.
+    """
     return bronze.list_source_files(spark, scratch_store(spark, data_dir))
 
 
 def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed sale records of the well-formed Bronze files, each with its file name."""
+    """The typed sale records of the well-formed Bronze files, each with its file name.
+
+    No cleaning rule is applied yet, so any figure can be traced back to the file that it came from.
+    """
     return bronze.read_bronze(spark, scratch_store(spark, data_dir))
 
 
 def bronze_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON types that the raw files hold, and when each first appeared."""
+    """The fields and JSON types that the raw files hold, and when each first appeared.
+
+    A new field, or a known one with a new type, shows that a sender has changed its format.
+    """
     return files.field_census(read_table(spark, data_dir, "bronze_files"))
 
 
 def missed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid sales that lie in Bronze but never reach cleaning, each with the cause."""
+    """The valid sales that lie in Bronze but never reach cleaning, each with the cause.
+
+    They follow the first line of a JSON Lines file or lie in a file that cleaning passes over, and
+    have to be sent again.
+    """
     return files.missed_sales(read_table(spark, data_dir, "bronze_files"))
 
 
 def quarantine_corrupt_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine of malformed Bronze files, with their text."""
+    """The quarantine of malformed Bronze files, with their text.
+
+    They can be repaired and uploaded again from here. Bronze itself stays as it is.
+    """
     store = scratch_store(spark, data_dir)
     return maintenance.quarantine_corrupt_files(spark, store, scratch_path(spark, "quarantine"))
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Control totals per landing day of Bronze packed into a few large files."""
+    """Control totals per landing day of Bronze packed into a few large files.
+
+    Listing and opening millions of small files costs more than reading them. The totals are taken
+    from the packed table, after it was checked against its source.
+    """
     store = scratch_store(spark, data_dir)
     return maintenance.compact_bronze(spark, store, scratch_path(spark, "packed.parquet"))

@@ -23,26 +23,41 @@ def _gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four headline figures and four chart series of stored Gold and all of Silver."""
+    """The four headline figures and four chart series of stored Gold and all of Silver.
+
+    Each figure is a row of section, label and number, in the order in which the dashboard shows
+    them.
+    """
     gold = scratch_path(spark, "gold")
     silver_to_gold(spark, table_path(data_dir, "silver_sales"), gold)
     return report.report_figures(load_report(spark, gold, list(silver_layouts(data_dir).values())))
 
 
 def gold_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model metrics that the report shows while no Gold has been written."""
+    """The model metrics that the report shows while no Gold has been written.
+
+    They are summed from both Silver layouts and never stored. Unlike Gold, they skip NaN prices and
+    models of only white space.
+    """
     gold = read_parquet_tree(spark, scratch_path(spark, "gold"), GOLD)
     silver = read_parquet_tree(spark, list(silver_layouts(data_dir).values()), SILVER)
     return metrics.gold_or_fallback(gold, silver)
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, cars sold, models and electric share, with their display labels."""
+    """Revenue, cars sold, models and electric share, with their display labels.
+
+    These are the dashboard's four cards. The first three come from Gold and the share from all of
+    Silver.
+    """
     return report.with_kpi_labels(report.kpis(_gold(spark, data_dir), _silver(spark, data_dir)))
 
 
 def model_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every model with its rank by revenue and by cars sold."""
+    """Every model with its rank by revenue and by cars sold.
+
+    The ranks order the two model charts. Tied models share a rank, and a NaN revenue comes last.
+    """
     return metrics.model_rankings(_gold(spark, data_dir)).orderBy("revenue_rank", "model_name")
 
 
@@ -57,17 +72,27 @@ def models_by_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trend chart: revenue per day of sale."""
+    """The trend chart: revenue per day of sale.
+
+    A sale counts on the date written in its time. Sales without a readable time or a price are
+    skipped.
+    """
     return metrics.daily_revenue(_silver(spark, data_dir))
 
 
 def sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The market chart: each country's sales and rank, largest first."""
+    """The market chart: each country's sales and rank, largest first.
+
+    Sales without a country or an id are skipped. Spellings are not merged, so dirty ones show.
+    """
     return metrics.country_rankings(_silver(spark, data_dir)).orderBy("sales_rank", "country")
 
 
 def silver_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Any 20 rows of stored Silver."""
+    """Any 20 rows of stored Silver.
+
+    It is for a first look at the data, so the scan stops as soon as it has enough.
+    """
     return report.preview(_silver(spark, data_dir))
 
 

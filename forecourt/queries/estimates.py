@@ -13,32 +13,55 @@ from forecourt.sources.tables import read_table, silver_layouts
 
 
 def approx_distinct_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct vehicles per landing day and to date."""
+    """Estimated distinct vehicles per landing day and to date.
+
+    The figure to date predicts Silver's size without the shuffle that builds it. The usual error is
+    under 1%.
+    """
     return profiling.approx_distinct_vehicles(read_table(spark, data_dir, "bronze_records"))
 
 
 def approx_frequent_vins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The placeholder and demonstration vehicle numbers of the feed, with estimated counts."""
+    """The placeholder and demonstration vehicle numbers of the feed, with estimated counts.
+
+    Silver keeps one sale of each, so the others vanish from Gold. Every number with 0.5% of the
+    valid records is reported.
+    """
     return profiling.approx_frequent_vins(read_table(spark, data_dir, "bronze_records"))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's estimated low, median and high price."""
+    """Each model's estimated low, median and high price.
+
+    These are the 5th, 50th and 95th percentile, which unlike a mean are not moved by slipped
+    digits.
+    """
     return pricing.approx_price_quantiles(read_table(spark, data_dir, "silver_sales"))
 
 
 def price_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entry, middle and top price tiers, found from the regular prices."""
+    """Entry, middle and top price tiers, found from the regular prices.
+
+    The tiers are clusters of the prices actually paid, so their borders follow the market.
+    """
     return pricing.price_tiers(read_table(spark, data_dir, "silver_sales"))
 
 
 def forecast_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted revenue for the next 30 days, with a backtest on the last 30."""
+    """Predicted revenue for the next 30 days, with a backtest on the last 30.
+
+    The backtest is made without the days that it predicts, so it shows how far the forecast can be
+    trusted.
+    """
     return trends.forecast_daily_revenue(read_table(spark, data_dir, "silver_sales"))
 
 
 def estimate_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A price learned from Silver for every well-formed feed record, beside its own if regular."""
+    """A price learned from Silver for every well-formed feed record, beside its own if regular.
+
+    It values the sales that are rejected for a bad price, and the known prices show how good the
+    estimate is.
+    """
     sales = cleaning.typed_sales(read_table(spark, data_dir, "bronze_records"))
     estimated = estimation.estimate_prices(read_table(spark, data_dir, "silver_sales"), sales)
     known_price = F.when(has_regular_price(), F.col("price")).alias("known_price")
@@ -46,7 +69,10 @@ def estimate_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_electric_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A predicted electric flag for every row of both Silver layouts."""
+    """A predicted electric flag for every row of both Silver layouts.
+
+    The older layout has no such column, so its sales are otherwise missing from the electric share.
+    """
     parts = {name: read_table(spark, data_dir, name) for name in silver_layouts(data_dir)}
     predicted = estimation.predict_electric(parts["silver_sales"], union_with_origin(parts))
     return predicted.select(

@@ -16,62 +16,104 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price, electric flag and sale time of each well-formed record as typed values."""
+    """Price, electric flag and sale time of each well-formed record as typed values.
+
+    Unreadable text becomes null, so one bad value costs neither its record nor the job.
+    """
     dated = cleaning.with_sale_date(cleaning.typed_sales(_feed(spark, data_dir)))
     return dated.select("sale_id", "vin_number", "price", "is_electric", "sale_time", "sale_date")
 
 
 def valid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed records that pass every cleaning rule, before repeated vehicles are removed."""
+    """The typed records that pass every cleaning rule, before repeated vehicles are removed.
+
+    These are the candidates from which Silver keeps one per vehicle.
+    """
     return cleaning.valid_sales(_feed(spark, data_dir))
 
 
 def rejected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine of records that cleaning rejects, each with its reason and delivery."""
+    """The quarantine of records that cleaning rejects, each with its reason and delivery.
+
+    The values stay as they came, so the sender can be shown what to correct. Repeated vehicles are
+    no rejections.
+    """
     stored = quarantine_rejected_sales(_feed(spark, data_dir), scratch_path(spark, "quarantine"))
     return stored.select(*KEY_FIELDS, "price", "source_file", "landed_at", "reason")
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records each cleaning rule removes, and how many reach Silver."""
+    """How many records each cleaning rule removes, and how many reach Silver.
+
+    A record counts under the first rule that it fails, so the counts add up to the input.
+    """
     return audit.cleaning_audit(_feed(spark, data_dir))
 
 
 def cleaning_audit_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaning audit per landing day."""
+    """The cleaning audit per landing day.
+
+    It shows when bad or repeated records arrived. A vehicle is new on the day of its first valid
+    landing.
+    """
     return audit.cleaning_audit_by_day(_feed(spark, data_dir))
 
 
 def model_metrics_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and cars per model, counting each vehicle's earliest valid sale."""
+    """Revenue and cars per model, counting each vehicle's earliest valid sale.
+
+    This is Gold without storing Silver on the way, to check a stored Gold or to preview a rebuild.
+    """
     return metrics.model_metrics_from_feed(_feed(spark, data_dir))
 
 
 def delivery_schema_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per delivery, whether it lacks a key field or the price altogether."""
+    """Per delivery, whether it lacks a key field or the price altogether.
+
+    The check before a rebuild looks at all files together, so one good file hides any number of
+    incomplete ones.
+    """
     return profiling.delivery_schema_gate(_feed(spark, data_dir))
 
 
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, blanks, distinct values, length and the most frequent value of each sale field."""
+    """Nulls, blanks, distinct values, length and the most frequent value of each sale field.
+
+    It describes the raw text, where placeholders, truncation and fields that stopped coming are
+    easiest to see.
+    """
     return profiling.field_profile(_feed(spark, data_dir))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per landing day, how long after the sale the records arrive."""
+    """Per landing day, how long after the sale the records arrive.
+
+    The delays tell how far back the daily series can still change. Sales from the future or over 30
+    days old are counted apart.
+    """
     return profiling.late_arrivals(_feed(spark, data_dir))
 
 
 def conflicting_vehicle_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vehicles whose valid records disagree in id, model or price."""
+    """The vehicles whose valid records disagree in id, model or price.
+
+    For these, keeping one row per vehicle discards information and not just a copy.
+    """
     return identity.conflicting_vehicle_sales(_feed(spark, data_dir))
 
 
 def dedup_revenue_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each model's Gold figures depend on which record of a vehicle is kept."""
+    """How far each model's Gold figures depend on which record of a vehicle is kept.
+
+    Any rule for choosing that record gives cars and revenue between the bounds.
+    """
     return identity.dedup_revenue_bounds(_feed(spark, data_dir))
 
 
 def linked_sale_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vehicles that chains of shared sale ids tie into one case."""
+    """The vehicles that chains of shared sale ids tie into one case.
+
+    Rebooked orders move an id to another car and a car to another id, so the whole chain has to be
+    looked at together.
+    """
     return identity.linked_sale_groups(_feed(spark, data_dir))

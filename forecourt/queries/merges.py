@@ -11,14 +11,21 @@ from forecourt.sources.tables import read_table, table_path
 
 
 def bronze_silver_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per vehicle, whether a rebuild from the feed would add, drop, change or keep it."""
+    """Per vehicle, whether a rebuild from the feed would add, drop, change or keep it.
+
+    Run it before a rebuild replaces Silver. Sales are compared by id, model and price.
+    """
     return identity.bronze_silver_diff(
         read_table(spark, data_dir, "bronze_records"), read_table(spark, data_dir, "silver_sales")
     )
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver after each vehicle's latest valid delivery was merged into it."""
+    """Silver after each vehicle's latest valid delivery was merged into it.
+
+    A delivery replaces all stored rows of its vehicle. Every other row stays, so history need not
+    be cleaned again.
+    """
     merged = incremental.upsert_silver(
         read_table(spark, data_dir, "bronze_records"),
         table_path(data_dir, "silver_sales"),
@@ -28,7 +35,11 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold after the latest deliveries were added and the sales they replace were retracted."""
+    """Gold after the latest deliveries were added and the sales they replace were retracted.
+
+    It equals a Gold rebuilt from the merged Silver, and tells per model how many cars came and
+    went.
+    """
     return incremental.update_gold(
         read_table(spark, data_dir, "bronze_records"),
         table_path(data_dir, "silver_sales"),
@@ -37,7 +48,11 @@ def gold_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_revenue_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily series before and after the first sales of new vehicles were added."""
+    """The daily series before and after the first sales of new vehicles were added.
+
+    Records land up to months late, so past days are restated. Days that gain no sale stay as they
+    are.
+    """
     return incremental.backfill_daily_series(
         read_table(spark, data_dir, "bronze_records"),
         table_path(data_dir, "silver_sales"),

@@ -21,35 +21,53 @@ _PHASES = schema_of(
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver as rebuilt from the raw files: one valid sale per vehicle."""
+    """Silver as rebuilt from the raw files: one valid sale per vehicle.
+
+    Malformed files and invalid records are dropped and counted in the log. All rows bear the time
+    of the run.
+    """
     lake = scratch_lake(spark, data_dir)
     silver, _ = rebuild.bronze_to_silver(spark, lake.bronze, lake.silver)
     return silver
 
 
 def silver_with_unknown_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver as rebuilt from the raw files, with a column for each further field found in them."""
+    """Silver as rebuilt from the raw files, with a column for each further field found in them.
+
+    New and nested fields thus reach Silver without a change to the code, at the cost of a second
+    read to infer their types.
+    """
     lake = scratch_lake(spark, data_dir)
     silver, _ = rebuild.bronze_to_silver(spark, lake.bronze, lake.silver, keep_unknown_fields=True)
     return silver
 
 
 def first_sale_per_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver as rebuilt from the feed: each vehicle's earliest valid sale."""
+    """Silver as rebuilt from the feed: each vehicle's earliest valid sale.
+
+    Ties are broken by the remaining fields, so the same records always give the same Silver.
+    """
     records = read_table(spark, data_dir, "bronze_records")
     silver, _ = rebuild.feed_to_silver(records, scratch_path(spark, "silver"))
     return silver.select(*SALE_FIELDS)
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold as rebuilt from stored Silver: revenue and cars per model."""
+    """Gold as rebuilt from stored Silver: revenue and cars per model.
+
+    Only rows without a price, sale id or model are left out. Repeated vehicles are Silver's concern
+    and count each time.
+    """
     silver = table_path(data_dir, "silver_sales")
     gold, _ = rebuild.silver_to_gold(spark, silver, scratch_path(spark, "gold"))
     return gold
 
 
 def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The serving table after Gold was published to it; no rows if the database did not take it."""
+    """The serving table after Gold was published to it; no rows if the database did not take it.
+
+    The table is replaced whole. A NaN or infinite revenue is stored as null.
+    """
     gold, serving = scratch_path(spark, "gold"), serving_table(spark)
     rebuild.silver_to_gold(spark, table_path(data_dir, "silver_sales"), gold)
     if not rebuild.publish_gold(spark, gold, serving):
@@ -58,7 +76,11 @@ def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts of one whole run from the raw files to the serving table."""
+    """The counts of one whole run from the raw files to the serving table.
+
+    This is the scheduled batch. The row accounts for every record and tells whether the database
+    took Gold.
+    """
     run = rebuild.run_pipeline(spark, scratch_lake(spark, data_dir), serving_table(spark))
     counts = {
         **asdict(run.cleaning),
@@ -70,7 +92,11 @@ def bronze_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upload_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is read and reported before the staged files are uploaded, and after."""
+    """What is read and reported before the staged files are uploaded, and after.
+
+    Each phase rebuilds Silver and Gold from stored Bronze, which is how late and corrected files
+    reach the report.
+    """
     lake, phases = scratch_lake(spark, data_dir), []
     for phase, staging in (("before", None), ("after", table_path(data_dir, "staged_files"))):
         run, report = dashboard.refresh(spark, lake, staging)
@@ -83,7 +109,10 @@ def upload_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the well-formed feed, and of the Silver and Gold rebuilt from it."""
+    """The rows of the well-formed feed, and of the Silver and Gold rebuilt from it.
+
+    A quick check that no stage of a run has lost or multiplied its input.
+    """
     lake, records = scratch_lake(spark, data_dir), read_table(spark, data_dir, "bronze_records")
     silver, _ = rebuild.feed_to_silver(records, lake.silver)
     gold, _ = rebuild.silver_to_gold(spark, lake.silver, lake.gold)
@@ -92,7 +121,11 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_sale_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored Silver as read back from its export to JSON files."""
+    """Stored Silver as read back from its export to JSON files.
+
+    The result equals Silver's sale fields, which proves that the export loses nothing, nulls and
+    NaN included.
+    """
     export = scratch_path(spark, "export")
     write_json_records(read_table(spark, data_dir, "silver_sales"), export)
     return read_json_records(spark, export)

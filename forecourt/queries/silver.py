@@ -17,12 +17,20 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_silver_container(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current and the older Silver files as one table."""
+    """The current and the older Silver files as one table.
+
+    Columns are matched by name, absent ones are null and whole-number prices become doubles. No row
+    is dropped.
+    """
     return read_parquet_tree(spark, list(silver_layouts(data_dir).values()), SILVER)
 
 
 def silver_container_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both Silver layouts consolidated into each vehicle's last written valid row."""
+    """Both Silver layouts consolidated into each vehicle's last written valid row.
+
+    Interrupted runs and laxer writers have left repeats and invalid rows. The result is stored
+    apart and keeps Silver's rules again.
+    """
     repaired = repair_silver(spark, silver_layouts(data_dir), scratch_path(spark, "silver"))
     return repaired.select(
         "vin_number", "sale_id", "model_name", "price", "processed_timestamp", "origin", "copies"
@@ -30,49 +38,78 @@ def silver_container_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_layout_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales that both Silver layouts hold, and that the report's charts thus count twice."""
+    """The sales that both Silver layouts hold, and that the report's charts thus count twice.
+
+    Where the lowest and highest price differ, the layouts also disagree about the sale.
+    """
     parts = {name: read_table(spark, data_dir, name) for name in silver_layouts(data_dir)}
     return layouts.overlapping_sales(parts)
 
 
 def gold_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver's rows, those that cannot be aggregated, and the Gold rows that result."""
+    """Silver's rows, those that cannot be aggregated, and the Gold rows that result.
+
+    A rebuilt Silver has none of the second kind, so any that show were written by something else.
+    """
     return audit.gold_audit(_silver(spark, data_dir))
 
 
 def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why the dashboard's figures do not add up to each other: the rows that each one counts."""
+    """Why the dashboard's figures do not add up to each other: the rows that each one counts.
+
+    Each view is held against Gold, with the rows that it has in addition and those that it lacks.
+    """
     return audit.report_reconciliation(_silver(spark, data_dir))
 
 
 def reused_sale_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sale ids that Silver holds for more than one vehicle."""
+    """The sale ids that Silver holds for more than one vehicle.
+
+    Silver is unique by vehicle and not by id, so an order that was rebooked to another car counts
+    twice.
+    """
     return identity.reused_sale_ids(_silver(spark, data_dir))
 
 
 def vin_spelling_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cars that Silver holds under several spellings of their vehicle number."""
+    """The cars that Silver holds under several spellings of their vehicle number.
+
+    Cleaning compares numbers exactly, so other case, padding or separators make one car count
+    again.
+    """
     return identity.vin_spelling_duplicates(_silver(spark, data_dir))
 
 
 def catalog_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unlisted models, unsold models, and electric flags that contradict the model list."""
+    """Unlisted models, unsold models, and electric flags that contradict the model list.
+
+    Unlisted models split Gold's rows, and wrong or missing flags distort the electric share.
+    """
     models = read_table(spark, data_dir, "model_catalog")
     return catalog.catalog_check(_silver(spark, data_dir), models)
 
 
 def model_name_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each unlisted model name with the listed one that it most likely misspells."""
+    """Each unlisted model name with the listed one that it most likely misspells.
+
+    A name more than two edits away from every listed one gets no suggestion. Silver is not changed.
+    """
     models = read_table(spark, data_dir, "model_catalog")
     return catalog.model_name_repair(_silver(spark, data_dir), models)
 
 
 def repaired_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and cars per model once the misspelled names count for the listed model."""
+    """Revenue and cars per model once the misspelled names count for the listed model.
+
+    It shows what Gold would be if the suggested repairs were made. Its totals equal Gold's.
+    """
     models = read_table(spark, data_dir, "model_catalog")
     return catalog.repaired_model_metrics(metrics.model_metrics(_silver(spark, data_dir)), models)
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales priced below half or above twice their model's median."""
+    """The sales priced below half or above twice their model's median.
+
+    A slipped digit passes the price rule and still distorts revenue. The median is exact.
+    """
     return pricing.price_outliers(_silver(spark, data_dir))

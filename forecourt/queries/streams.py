@@ -14,42 +14,63 @@ from forecourt.streaming.runner import follow
 
 
 def stream_land_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze after the staged files were streamed into it."""
+    """Bronze after the staged files were streamed into it.
+
+    It equals the batch upload's result even if the versions of a file arrive out of order.
+    """
     store, staged = scratch_store(spark, data_dir), stream_table(spark, data_dir, "staged_files")
     follow(ingest.stream_land_bronze(staged, store, scratch_run(spark)))
     return store.read(spark).select("file_name", "payload", "upload_run")
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver as appended from the stream of raw files, each vehicle once."""
+    """Silver as appended from the stream of raw files, each vehicle once.
+
+    Sales show without waiting for a rebuild. A written row never changes, so the first record to
+    arrive stays.
+    """
     silver, files = scratch_path(spark, "silver"), scratch_store(spark, data_dir).stream(spark)
     follow(ingest.stream_bronze_to_silver(files, silver, scratch_run(spark)))
     return read_layer_or_empty(spark, silver, SILVER)
 
 
 def stream_gold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold as kept current from the live feed."""
+    """Gold as kept current from the live feed.
+
+    An earlier sale that arrives late takes the place of the one counted so far, so Gold ends as a
+    rebuild would.
+    """
     gold, records = scratch_path(spark, "gold"), stream_table(spark, data_dir, "bronze_records")
     follow(aggregates.stream_gold_metrics(records, gold, scratch_run(spark)))
     return read_layer_or_empty(spark, gold, GOLD)
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily series as kept current from the stream of Silver rows."""
+    """The daily series as kept current from the stream of Silver rows.
+
+    A late sale restates its day, however long ago that was.
+    """
     series, sales = scratch_path(spark, "series"), stream_table(spark, data_dir, "silver_sales")
     follow(aggregates.stream_daily_revenue(sales, series, scratch_run(spark)))
     return read_layer_or_empty(spark, series, DAILY_SERIES)
 
 
 def stream_cleaning_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live feed's rejections per hour, with an alert for too many bad prices."""
+    """The live feed's rejections per hour, with an alert for too many bad prices.
+
+    One price in twenty is usually bad. More than one in ten points to a broken sender.
+    """
     hours, records = scratch_path(spark, "hours"), stream_table(spark, data_dir, "bronze_records")
     follow(aggregates.stream_cleaning_monitor(records, hours, scratch_run(spark)))
     return read_layer_or_empty(spark, hours, hourly_quality(records).schema)
 
 
 def stream_repeat_sale_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live sales of vehicles that Silver already holds under another sale id."""
+    """The live sales of vehicles that Silver already holds under another sale id.
+
+    Such a sale is a resale or an error, and Silver can keep only one of the two. Each pair of
+    vehicle and id is raised once.
+    """
     alerts, records = scratch_path(spark, "alerts"), stream_table(spark, data_dir, "bronze_records")
     silver = table_path(data_dir, "silver_sales")
     follow(repeats.stream_repeat_sale_alerts(records, silver, alerts, scratch_run(spark)))
@@ -57,7 +78,10 @@ def stream_repeat_sale_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedup_with_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vehicle's records collapsed into episodes that end after 30 quiet days."""
+    """Each vehicle's records collapsed into episodes that end after 30 quiet days.
+
+    Forgetting quiet vehicles keeps the state of an endless feed from growing with its history.
+    """
     episodes, run = scratch_path(spark, "episodes"), scratch_run(spark)
     records = stream_table(spark, data_dir, "bronze_records")
     follow(repeats.stream_dedup_with_expiry(records, episodes, run))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from forecourt import cli
+from forecourt.queries.index import all_queries
 from forecourt.schemas import FEED, STAGED_FILES
 from tests.support import record, write_parquet
 
@@ -82,3 +83,10 @@ def test_named_queries(forecourt, rows_in, awkward_dir):
     assert rows_in("results/field_profile") == 8
     with pytest.raises(SystemExit):
         forecourt("query", "--name=unknown", f"--data-dir={awkward_dir}")
+
+
+def test_help_explains_every_query(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    shown = capsys.readouterr().out
+    assert all(f"\n{name}\n    " in shown for name in all_queries())
