@@ -93,6 +93,11 @@ def earliest_sale_first() -> list[Column | str]:
     return [parse_time("sale_timestamp"), *SALE_TIE_BREAKS]
 
 
+def earliest_then_cheapest_first() -> list[Column | str]:
+    """The order in which a backfill prefers the sales of one vehicle; the series has no models."""
+    return [parse_time("sale_timestamp"), "sale_id", "price"]
+
+
 def latest_delivery_first() -> list[Column | str]:
     """The order in which a merge prefers the records of one vehicle."""
     return [latest_first("landed_at"), *SALE_TIE_BREAKS]

@@ -6,12 +6,15 @@ scanned for them and never shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.measures import sum_or_zero
+from forecourt.functions.rules import earliest_then_cheapest_first
 from forecourt.operators.cleaning import keep_aggregatable
-from forecourt.operators.dedup import latest_deliveries
+from forecourt.operators.dedup import dedup_by_key, latest_deliveries
 from forecourt.operators.joins import Lookup
 from forecourt.operators.metrics import daily_series
 from forecourt.workspace import checkpoint_and_measure
@@ -22,11 +25,12 @@ MAX_CANCELLATION = 1e3
 MAX_HARMLESS_AMOUNT = 1e290
 
 
-def of_new_vehicles(sales: DataFrame, silver: DataFrame) -> DataFrame:
-    """Of one sale per vehicle, those whose vehicle is nowhere in Silver."""
-    offered = Lookup(sales, "vin_number")
+def new_vehicle_sales(sales: DataFrame, silver: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The columns of the first sale of each vehicle that is nowhere in Silver."""
+    firsts = dedup_by_key(sales, ["vin_number"], earliest_then_cheapest_first(), columns=columns)
+    offered = Lookup(firsts, "vin_number")
     known = offered.join(silver.select("vin_number"), "semi").distinct()
-    return offered.table.join(known, "vin_number", "anti")
+    return offered.table.join(known, "vin_number", "anti").select(*columns)
 
 
 def gold_after_deliveries(gold: DataFrame, silver: DataFrame, sales: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import changes
 from forecourt.operators.cleaning import stamp_processed, valid_sales
-from forecourt.operators.dedup import first_sales, latest_deliveries
+from forecourt.operators.dedup import latest_deliveries
 from forecourt.operators.joins import shared_keys
 from forecourt.operators.metrics import daily_series
 from forecourt.plans.rebuild import silver_to_gold
@@ -110,8 +110,7 @@ def backfill_feed(records: DataFrame, silver: str, series: str) -> DataFrame:
 
 def _new_sales(records: DataFrame, silver: str, columns: Sequence[str]) -> DataFrame:
     stored = layers.read_layer(records.sparkSession, silver, SILVER)
-    firsts = first_sales(valid_sales(records), columns)
-    return changes.of_new_vehicles(firsts, stored).select(*columns)
+    return changes.new_vehicle_sales(valid_sales(records), stored, columns)
 
 
 def _add_to_series(new_sales: DataFrame, silver: str, series: str) -> DataFrame:

@@ -38,10 +38,13 @@ FROM merged LEFT JOIN retracted USING (model_name) WHERE {AGGREGATABLE} GROUP BY
 
 DAILY_REVENUE_BACKFILL = f"""
 WITH {FEED}, {SILVER},
+firsts AS (
+    SELECT * FROM valid
+    QUALIFY row_number() OVER (PARTITION BY vin_number ORDER BY sale_time, sale_id, price) = 1),
 sales AS (
     SELECT sale_date, price, false AS is_new FROM dated
     UNION ALL
-    SELECT sale_time::DATE, price, true FROM earliest ANTI JOIN silver_sales USING (vin_number))
+    SELECT sale_time::DATE, price, true FROM firsts ANTI JOIN silver_sales USING (vin_number))
 SELECT sale_date, sum(price) FILTER (NOT is_new) AS previous_revenue, sum(price) AS daily_revenue,
        count(*) FILTER (is_new) AS added_sales
 FROM sales WHERE sale_date IS NOT NULL AND NOT isnan(price) GROUP BY 1"""

@@ -109,6 +109,12 @@ def test_backfilling_twice_adds_nothing_twice(spark, silver, summary):
     )
 
 
+def test_a_backfill_takes_the_lowest_price_of_a_sale_whatever_its_model(spark, silver, summary):
+    versions = [record("V7", "9", model_name="Alpha"), record("V7", "5", model_name="Beta")]
+    restated = incremental.backfill_daily_series(feed(spark, versions), silver, summary)
+    assert_same_rows(restated.where("added_sales > 0"), [(date(2025, 6, 20), 110.0, 115.0, 1)])
+
+
 @pytest.mark.parametrize(
     ("step", "after_it"),
     [("upsert_layer", False), ("upsert_layer", True), ("mark_built_from", False)],
