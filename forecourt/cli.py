@@ -40,6 +40,7 @@ OPTIONS = {
     "output": {"help": "store the whole result below this folder instead of showing its start"},
     "checkpoint": {"help": "where the stream keeps its progress and state"},
     "every": {"help": "keep running at this interval, such as '1 minute'"},
+    "disorder": {"help": "how far landing times may fall back between batches (%(default)s)"},
     "keep_unknown_fields": {"help": "pass further fields through", "action": "store_true"},
     "count": {"help": "how many sales", "type": int},
     "seed": {"help": "the same seed gives the same sales", "type": int},
@@ -248,11 +249,16 @@ def stream_alerts(
 
 @command
 def stream_episodes(
-    spark: SparkSession, feed: str, target: str, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    feed: str,
+    target: str,
+    checkpoint: str,
+    every: str | None = None,
+    disorder: str = repeats.ALLOWED_DISORDER,
 ) -> None:
     """Collapse each vehicle's repeated records into episodes."""
-    stream_run = StreamRun(checkpoint, every)
-    follow(repeats.stream_dedup_with_expiry(stream_parquet(spark, feed, FEED), target, stream_run))
+    records, stream_run = stream_parquet(spark, feed, FEED), StreamRun(checkpoint, every)
+    follow(repeats.stream_dedup_with_expiry(records, target, stream_run, allowed_disorder=disorder))
     repeats.store_open_episodes(spark, target, stream_run)
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,6 +58,19 @@ def dedup_by_key(
     )
 
 
+def thin_repeats(df: DataFrame, key: str) -> DataFrame:
+    """Drop the rows whose key came up just before in their task, without a shuffle or any state.
+
+    Every key keeps a row, and a hot one only one per Arrow batch, by default of 10,000 rows.
+    """
+
+    def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return df.mapInArrow(first_of_each_key, df.schema)
+
+
 def first_sales(sales: DataFrame, columns: Sequence[str] = SALE_FIELDS) -> DataFrame:
     """Each vehicle's earliest sale; sales with an unreadable time come last."""
     return dedup_by_key(sales, ["vin_number"], rules.earliest_sale_first(), columns=columns)

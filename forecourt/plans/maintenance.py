@@ -36,15 +36,20 @@ def _store(df: DataFrame, path: str, description: str) -> DataFrame:
     return layers.read_layer(df.sparkSession, path, df.schema)
 
 
+def _quarantine(df: DataFrame, path: str, description: str) -> DataFrame:
+    """The few bad rows of every input split are gathered, or each split would write a tiny file."""
+    return _store(df.hint("rebalance"), path, description)
+
+
 def quarantine_corrupt_files(spark: SparkSession, store: BronzeStore, quarantine: str) -> DataFrame:
     """Replace the quarantine with the malformed Bronze files; return it as stored."""
     files = store.read(spark).select(*BRONZE_FILES.fieldNames())
-    return _store(malformed_files(files), quarantine, "malformed files")
+    return _quarantine(malformed_files(files), quarantine, "malformed files")
 
 
 def quarantine_rejected_sales(records: DataFrame, quarantine: str) -> DataFrame:
     """Replace the quarantine with the rejected records and their reasons; return it as stored."""
-    return _store(rejected_sales(records), quarantine, "rejected records")
+    return _quarantine(rejected_sales(records), quarantine, "rejected records")
 
 
 def repair_silver(spark: SparkSession, layouts: Mapping[str, str], target: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.operators.cleaning import stamp_processed, valid_sales
+from forecourt.operators.dedup import thin_repeats
 from forecourt.operators.files import parse_files
 from forecourt.sources.bronze import BronzeStore
 from forecourt.sources.layers import stream_to_layer
@@ -16,9 +17,6 @@ from forecourt.streaming.runner import LARGE_STATE, StreamRun
 
 log = logging.getLogger(__name__)
 
-# Over how many tasks the records of one vehicle can spread before the last one decides.
-VEHICLE_SALTS = 4_096
-
 
 def stream_land_bronze(staged: DataFrame, store: BronzeStore, run: StreamRun) -> StreamingQuery:
     """Upload a stream of staged files. Each name ends with its highest run, in whatever order.
@@ -38,19 +36,12 @@ def stream_bronze_to_silver(files: DataFrame, silver: str, run: StreamRun) -> St
     """Append each vehicle's first valid record to Silver, once over all history.
 
     Malformed files are counted as ``malformed_files`` in each batch's progress. Streaming
-    deduplication does not combine before its shuffle, so it runs twice: first per vehicle and
-    salt, which thins out a hot vehicle on many tasks, and then per vehicle.
+    deduplication does not combine before its shuffle, so a hot vehicle is thinned out first.
     """
     records = parse_files(files).observe(
         "parsing", F.count("corrupt_record").alias("malformed_files")
     )
-    first_records = (
-        valid_sales(records)
-        .withColumn("salt", F.pmod(F.hash("file_name", "sale_id"), F.lit(VEHICLE_SALTS)))
-        .drop("file_name")
-        .dropDuplicates(["vin_number", "salt"])
-        .drop("salt")
-        .dropDuplicates(["vin_number"])
-    )
+    sales = thin_repeats(valid_sales(records).drop("file_name"), "vin_number")
+    first_records = sales.dropDuplicates(["vin_number"])
     writer = stream_to_layer(stamp_processed(first_records), silver)
     return run.start(files.sparkSession, writer, LARGE_STATE)

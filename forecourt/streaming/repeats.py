@@ -19,6 +19,9 @@ EPISODES = schema_of(
     vin_number=TEXT, first_landed_at=INSTANT, last_landed_at=INSTANT, record_count=COUNT
 )
 
+QUIET_PERIOD = "720 hours"
+ALLOWED_DISORDER = "1 day"
+
 _PAIR = ["vin_number", "sale_id"]
 
 # Merging sessions within each task first keeps a hot vehicle's records out of the shuffle.
@@ -71,8 +74,8 @@ def stream_dedup_with_expiry(
     records: DataFrame,
     episodes: str,
     run: StreamRun,
-    quiet_period: str = "720 hours",
-    allowed_disorder: str = "1 day",
+    quiet_period: str = QUIET_PERIOD,
+    allowed_disorder: str = ALLOWED_DISORDER,
 ) -> StreamingQuery:
     """Collapse each vehicle's valid records into episodes that end after a quiet period.
 

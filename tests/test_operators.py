@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import cleaning
 from forecourt.operators.components import connected_components
-from forecourt.operators.dedup import dedup_by_key, first_sales
+from forecourt.operators.dedup import dedup_by_key, first_sales, thin_repeats
 from forecourt.operators.joins import BROADCAST_LIMIT_SETTING, MAY_MATCH, Lookup, screen_keys
 from forecourt.operators.layouts import union_parts
 from forecourt.operators.medians import lower_medians
@@ -36,6 +36,14 @@ def test_dedup_puts_nan_after_numbers_and_null_last(spark):
     )
 
 
+def test_thinning_keeps_every_key_and_one_row_per_task_of_a_hot_one(spark):
+    row = F.col("id")
+    key = F.when(row % 3 == 0, -1).when(row % 3 == 1, row).alias("key")
+    thinned = thin_repeats(spark.range(0, 900, 1, 4).select(key, row), "key")
+    expected = {-1: 4, None: 4, **dict.fromkeys(range(1, 900, 3), 1)}
+    assert dict(tuples(thinned.groupBy("key").count())) == expected
+
+
 def test_an_invalid_early_record_does_not_hide_a_valid_later_one(spark):
     records = [
         record("V1", "0", sale_id="free", sale_timestamp="2025-01-01"),
