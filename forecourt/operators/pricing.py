@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.columns import computed_once
 from forecourt.functions.rules import has_real_price, has_regular_price
 from forecourt.functions.text import is_filled
 from forecourt.operators.joins import Lookup
@@ -69,9 +70,11 @@ def price_tiers(
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
     ]
-    sizes = None
+    nearest, sizes = _nearest_tier(len(centers)).alias("tier"), None
     for _ in range(max_iterations):
-        tiers = counts.groupBy(_nearest_tier(centers).alias("tier")).agg(*figures)
+        # As a column, the centers stay out of the generated code, which all iterations then share.
+        placed = counts.withColumn("centers", computed_once(F.lit(list(centers))))
+        tiers = placed.groupBy(nearest).agg(*figures)
         found = tiers.collect()
         means = {row.tier: row.mean_price for row in found}
         centers = [means.get(tier, center) for tier, center in enumerate(centers, start=1)]
@@ -87,8 +90,7 @@ def price_tiers(
     return every_tier.join(tiers.drop("mean_price"), "tier", "left").fillna({"cars_sold": 0})
 
 
-def _nearest_tier(centers: Sequence[float]) -> Column:
-    """The number, from 1, of the center nearest to ``price``; a tie goes to the lower tier."""
-    # As one array, the centers stay out of the generated code, which all iterations then share.
-    distances = F.transform(F.lit(list(centers)), lambda center: F.abs(F.col("price") - center))
+def _nearest_tier(tiers: int) -> Column:
+    """The number, from 1, of the one of ``centers`` nearest to ``price``; ties go to the lower."""
+    distances = F.array(*(F.abs(F.col("price") - F.col("centers")[n]) for n in range(tiers)))
     return F.array_position(distances, F.array_min(distances)).cast("int")

@@ -6,7 +6,6 @@ import logging
 import re
 from collections.abc import Sequence
 from itertools import chain, groupby
-from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
@@ -34,56 +33,39 @@ def read_parquet_tree(
     parts = []
     for root in [roots] if isinstance(roots, str) else roots:
         if Location(spark, root).exists():
-            parts += _read_tree(spark, root)
+            parts += _read_by_layout(spark, [root])
         else:
             log.warning("Container %s does not exist and counts as empty.", root)
     return union_parts(parts) if parts else empty_layer(spark, empty_schema)
 
 
-def _merged(spark: SparkSession, paths: Sequence[str]) -> DataFrame | None:
-    """The files as one scan, or None if they give one column different types."""
-    try:
-        return spark.read.options(mergeSchema="true", **_WHOLE_TREE).parquet(*paths)
-    except Py4JJavaError as error:
-        if "CANNOT_MERGE_SCHEMAS" in str(error):
-            return None
-        raise
-
+def _read_by_layout(spark: SparkSession, paths: list[str]) -> list[DataFrame]:
+    """The files at and below the paths as one scan or, if their types clash, as a few.
 
-def _read_tree(spark: SparkSession, root: str) -> list[DataFrame]:
+    The paths are halved until each part agrees. A folder is opened only if its own files clash.
+    """
     try:
-        whole = _merged(spark, [root])
+        return [spark.read.options(mergeSchema="true", **_WHOLE_TREE).parquet(*paths)]
     except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return []
-        raise
-    if whole is not None:
-        return [whole]
-    files = spark.read.format("binaryFile").options(**_WHOLE_TREE).load(root).inputFiles()
-    return _read_by_layout(spark, [unquote(file) for file in files])
-
-
-def _read_by_layout(spark: SparkSession, files: list[str]) -> list[DataFrame]:
-    """Halve files whose types clash until each part can be read as one scan."""
-    parts = []
-    for half in _halves(files):
-        merged = _merged(spark, half)
-        parts += _read_by_layout(spark, half) if merged is None else [merged]
-    return parts
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return []
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+    while len(paths) == 1:
+        paths = Location(spark, paths[0]).find("[^_.]*")
+    return [part for half in _halves(paths) for part in _read_by_layout(spark, half)]
 
 
-def _halves(files: list[str]) -> tuple[list[str], list[str]]:
-    """Cut where the layout most likely changes: between folders, else between writing jobs."""
-    for origin in (_folder, _writing_job, str):
-        groups = [list(group) for _, group in groupby(sorted(files, key=origin), key=origin)]
+def _halves(paths: list[str]) -> tuple[list[str], list[str]]:
+    """Cut where the layout most likely changes, which among files is between writing jobs."""
+    for origin in (_writing_job, str):
+        groups = [list(group) for _, group in groupby(sorted(paths, key=origin), key=origin)]
         if len(groups) > 1:
             middle = len(groups) // 2
             return list(chain(*groups[:middle])), list(chain(*groups[middle:]))
-    raise ValueError(f"The schema of {files[0]} conflicts with itself.")
-
-
-def _folder(file: str) -> str:
-    return file.rsplit("/", 1)[0]
+    raise ValueError("The schema of a Parquet file conflicts with itself.")
 
 
 def _writing_job(file: str) -> str:

@@ -107,6 +107,16 @@ def test_a_container_is_read_across_folders_and_layouts(spark, tmp_path):
     )
 
 
+def test_a_container_takes_one_scan_per_layout_however_many_files_it_has(spark, tmp_path, capsys):
+    for folder, data_type in (("old", COUNT), ("new", AMOUNT)):
+        prices = spark.range(0, 12, 1, 6).select(F.col("id").cast(data_type).alias("price"))
+        prices.write.parquet(str(tmp_path / "sales" / folder))
+    container = read_parquet_tree(spark, str(tmp_path), SILVER)
+    container.explain()
+    assert capsys.readouterr().out.count("InMemoryFileIndex(1 paths)") == 2
+    assert_same_rows(container, [(float(price),) for price in range(12)] * 2)
+
+
 def test_a_missing_or_empty_container_is_an_empty_table(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not Parquet")
     for root in (tmp_path, tmp_path / "missing"):
