@@ -29,8 +29,7 @@ def new_vehicle_sales(sales: DataFrame, silver: DataFrame, columns: Sequence[str
     """The columns of the first sale of each vehicle that is nowhere in Silver."""
     firsts = dedup_by_key(sales, ["vin_number"], earliest_then_cheapest_first(), columns=columns)
     offered = Lookup(firsts, "vin_number")
-    known = offered.join(silver.select("vin_number"), "semi").distinct()
-    return offered.table.join(known, "vin_number", "anti").select(*columns)
+    return offered.table.join(offered.keys_among(silver), "vin_number", "anti").select(*columns)
 
 
 def gold_after_deliveries(gold: DataFrame, silver: DataFrame, sales: DataFrame) -> DataFrame:

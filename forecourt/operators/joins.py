@@ -34,13 +34,13 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
-def _row_bytes(df: DataFrame) -> Column:
-    """About how much room a row of flat columns takes in a hash table."""
+def _bytes_of(df: DataFrame) -> Column:
+    """An aggregate of about how much room rows of flat columns take in a hash table."""
     size = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(df.columns)).cast("long")
     for field in df.schema:
         if isinstance(field.dataType, StringType):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return size
+    return sum_or_zero(size)
 
 
 class Lookup:
@@ -53,9 +53,12 @@ class Lookup:
 
     def __init__(self, table: DataFrame, key: str) -> None:
         self.key = key
-        self.table, measured = checkpoint_and_measure(table, size=sum_or_zero(_row_bytes(table)))
+        self.table, measured = checkpoint_and_measure(
+            table, whole=_bytes_of(table), keys=_bytes_of(table.select(key))
+        )
         self._limit = _broadcast_limit(table.sparkSession)
-        self.fits_broadcast = measured["size"] <= self._limit
+        self.fits_broadcast = measured["whole"] <= self._limit
+        self._keys_fit_broadcast = measured["keys"] <= self._limit
 
     def join(self, rows: DataFrame, how: JoinType = "left", on: str | None = None) -> DataFrame:
         """Join ``rows``, as the left side, by their column ``on`` (default: the key's name)."""
@@ -66,10 +69,15 @@ class Lookup:
         keys = self.table.select(self.key, F.lit(True).alias(name))
         return self._join(rows, self.key, keys, "left").withColumn(name, F.isnotnull(name))
 
+    def keys_among(self, rows: DataFrame) -> DataFrame:
+        """Those of the table's keys that occur in ``rows``."""
+        return self.join(rows.select(self.key), "semi").distinct()
+
     def _join(self, rows: DataFrame, on: str, table: DataFrame, how: JoinType) -> DataFrame:
         table = table.withColumnRenamed(self.key, _KEY)
         matches = F.col(on).eqNullSafe(F.col(_KEY))
-        if self.fits_broadcast:
+        needs_only_keys = how in ("semi", "anti")
+        if self.fits_broadcast or (needs_only_keys and self._keys_fit_broadcast):
             return rows.join(F.broadcast(table), matches, how).drop(_KEY)
 
         # Unlike salting, leaving hot rows in place needs no random numbers to part identical ones.
@@ -113,15 +121,3 @@ def screen_keys(rows: DataFrame, on: str, keys: DataFrame, max_bytes: int) -> Da
         .withColumn(MAY_MATCH, F.col("_bits").bitwiseAND(bits(on)).eqNullSafe(bits(on)))
         .drop("_word", "_bits")
     )
-
-
-def shared_keys(left: DataFrame, right: DataFrame, key: str) -> Lookup:
-    """The non-null keys that both tables hold, such as the vehicles that a feed brings again.
-
-    An aggregation finds them, so a hot key is shuffled once per task. A semi join would not do:
-    Spark may move it in front of a ``distinct`` and then shuffle every row of the hot key.
-    """
-    sides = left.select(key, F.lit(0).alias("_side")).union(right.select(key, F.lit(1)))
-    in_both = (F.min("_side") < F.max("_side")).alias("_in_both")
-    keys = sides.where(F.isnotnull(key)).groupBy(key).agg(in_both)
-    return Lookup(keys.where("_in_both").select(key), key)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from forecourt.operators import changes
 from forecourt.operators.cleaning import stamp_processed, valid_sales
 from forecourt.operators.dedup import latest_deliveries
-from forecourt.operators.joins import shared_keys
+from forecourt.operators.joins import Lookup
 from forecourt.operators.metrics import daily_series
 from forecourt.plans.rebuild import silver_to_gold
 from forecourt.schemas import DAILY_SERIES, GOLD, SALE_FIELDS, SILVER
@@ -40,10 +40,11 @@ def upsert_silver(
     row's ``outcome``: ``updated``, ``inserted`` or ``kept``.
     """
     spark, target, at = records.sparkSession, target or silver, at or datetime.now(timezone.utc)
-    stored, sales = layers.read_layer(spark, silver), valid_sales(records)
-    replaced = shared_keys(sales, stored, "vin_number")
+    stored = layers.read_layer(spark, silver)
+    deliveries = Lookup(latest_deliveries(valid_sales(records)), "vin_number")
+    replaced = Lookup(deliveries.keys_among(stored), "vin_number")
     merged = replaced.join(stored, "anti").unionByName(
-        stamp_processed(latest_deliveries(sales), at), allowMissingColumns=True
+        stamp_processed(deliveries.table, at), allowMissingColumns=True
     )
     rows = layers.write_layer(merged, target)
     log.info("Merged the feed into %s, which now has %d rows.", target, rows)
