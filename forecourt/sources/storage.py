@@ -48,6 +48,14 @@ class Location:
         """Create an empty file here, unless it exists."""
         self._files.createNewFile(self._path)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file here. It is an error if one exists."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def rename_to(self, target: str) -> None:
         if not self._files.rename(self._path, self._hadoop_path(target)):
             raise OSError(f"Could not rename {self.uri} to {target}")
