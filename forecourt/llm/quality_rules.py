@@ -7,8 +7,9 @@ Jensen-Shannon distance (base 2, so from 0 to 1). Only built-in Spark functions
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,37 +53,42 @@ class Limit:
 
     distance: float
     min_length: int
-    chance: float = 0.5
+    chance: float = 0.3
 
-    def exceeded(self, distance: Column, length: Column, bins: int) -> Column:
+    def exceeded(self, distance: Column, length: Column, bins: Column) -> Column:
         allowed = self.distance**2 + self.chance * bins / F.greatest(length, F.lit(1))
         return ((length >= self.min_length) & (distance * distance > allowed)).eqNullSafe(True)
 
 
-CHARACTER_LIMIT = Limit(distance=0.24, min_length=100)
-WORD_LIMIT = Limit(distance=0.30, min_length=80)
+CHARACTER_LIMIT = Limit(distance=0.28, min_length=100)
+WORD_LIMIT = Limit(distance=0.28, min_length=50)
+
+_REFERENCES = (
+    "array<struct<lang: string, character_shares: array<double>, common_words: array<string>, "
+    "word_shares: array<double>>>"
+)
 
 
 def learn_references(
-    docs: DataFrame, common_words: int = 24, max_languages: int = 32
+    docs: DataFrame, common_words: int = 24, longest_common_word: int = 4, max_languages: int = 32
 ) -> list[LanguageReference]:
-    """One reference per ``lang``, from all words of all rows.
+    """One reference per ``lang``, from the whole ``text`` of all rows.
 
-    Rows with a null language, with one outside the ``max_languages`` most frequent or with one
-    that holds under a thousandth of the rows, are pooled into one further reference, so the result
-    has a bounded size. Character shares are averaged as square roots, which a minority of junk
-    hardly moves. Equally frequent words are taken in sort order. Texts without words add nothing.
+    The common words are the most frequent short ones, since those do not depend on the topic; ties
+    go by sort order. Character shares are averaged as square roots, which a minority of junk hardly
+    moves. Rows with a null language, with one outside the ``max_languages`` most frequent or with
+    one that holds under a thousandth of the rows are pooled into one further reference, so the
+    result has a bounded size. Texts without words add nothing, and no words give no references.
     """
     lang = F.col("lang").cast("string")
     sizes = docs.groupBy(lang.alias("lang")).count().orderBy(F.desc("count"), "lang")
     largest = sizes.limit(max_languages).collect()
     least = sum(row["count"] for row in largest) / 1000
     own = [row["lang"] for row in largest if row["lang"] is not None and row["count"] >= least]
-    worded = docs.select(
-        F.when(lang.isin(own), lang).alias("lang"), computed_once(_words(whole_text())).alias("words")
-    ).where(F.size("words") > 0)
+    texts = docs.select(F.when(lang.isin(own), lang).alias("lang"), whole_text())
 
-    characters, words = _character_shares(worded), _common_words(worded, common_words)
+    characters = _character_shares(texts)
+    words = _common_words(texts, common_words, longest_common_word)
     return [
         LanguageReference(name, characters[name], *words[name])
         for name in sorted(characters, key=lambda name: (name is None, name))
@@ -120,7 +126,7 @@ def apply_quality_rules(
                 _duplicate_lines(text).alias("n_dup_lines"),
                 repeated.alias("n_repeat_words"),
                 base_failed.alias("base_failed"),
-                (~base_failed & ~nearest["too_far"]).alias("kept"),
+                (~base_failed & ~nearest["too_far"].eqNullSafe(True)).alias("kept"),
                 nearest["lang"].alias("nearest_lang"),
                 nearest["characters"].alias("character_distance"),
                 nearest["words"].alias("word_distance"),
@@ -129,7 +135,7 @@ def apply_quality_rules(
 
     def measured(text: Column, words: Column) -> Column:
         measures = F.struct(
-            _character_counts(words).alias("classes"), _repeated_words(words).alias("repeated")
+            _character_counts(text).alias("classes"), _repeated_words(words).alias("repeated")
         )
         return _with(measures, lambda found: judged(text, words, found.classes, found.repeated))
 
@@ -137,16 +143,15 @@ def apply_quality_rules(
     return docs.withColumn("quality", computed_once(quality))
 
 
-def jensen_shannon_distance(counts: Column, shares: Sequence[float]) -> Column:
-    """The distance of an array of counts from fixed shares; null if it counts nothing."""
+def jensen_shannon_distance(counts: Column, shares: Column) -> Column:
+    """The distance of an array of counts from one of shares; null if it counts nothing."""
 
     def term(p: Column, q: Column) -> Column:
         return F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
 
     def distance(counts: Column, total: Column) -> Column:
-        reference = F.array(*map(F.lit, shares))
         own = F.transform(counts, lambda count: count / total)
-        terms = F.zip_with(own, reference, lambda p, q: (term(p, q) + term(q, p)) / 2)
+        terms = F.zip_with(own, shares, lambda p, q: (term(p, q) + term(q, p)) / 2)
         divergence = F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)
         return F.when(total > 0, F.sqrt(F.greatest(divergence, F.lit(0.0))))
 
@@ -162,21 +167,29 @@ def _total(counts: Column) -> Column:
     return F.aggregate(counts, F.lit(0).cast("long"), lambda a, b: a + b)
 
 
+def _without_breaks(text: Column, filler: str) -> Column:
+    """Replace all white space but the space. Five literal searches beat one pattern."""
+    for character in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(character), F.lit(filler))
+    return text
+
+
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+    return F.array_remove(F.split(_without_breaks(text, " "), " "), "")
 
 
-def _character_counts(words: Column) -> Column:
-    """Characters per class. Each class is removed in turn, so only the first reads the whole text."""
+def _character_counts(text: Column) -> Column:
+    """Characters per class. Each class is removed in turn, so only the first reads all the text."""
 
-    def lengths(text: Column, classes: list[str]) -> Column:
+    def lengths(rest: Column, classes: list[str]) -> Column:
         if not classes:
-            return F.array(F.length(text), F.lit(0))
-        rest = F.regexp_replace(text, f"{classes[0]}+", "")
-        return F.concat(F.array(F.length(text)), _with(rest, lambda r: lengths(r, classes[1:])))
+            return F.array(F.length(rest), F.lit(0))
+        less = F.regexp_replace(rest, f"{classes[0]}+", "")
+        return F.concat(F.array(F.length(rest)), _with(less, lambda r: lengths(r, classes[1:])))
 
-    bins = len(CHARACTER_CLASSES) + 1
-    left = _with(F.concat_ws("", words), lambda text: lengths(text, [*CHARACTER_CLASSES.values()]))
+    bins, classes = len(CHARACTER_CLASSES) + 1, list(CHARACTER_CLASSES.values())
+    in_words = _without_breaks(F.replace(text, F.lit(" ")), "")
+    left = _with(in_words, lambda rest: lengths(rest, classes))
     return _with(left, lambda n: F.array(*(n[i] - n[i + 1] for i in range(bins))))
 
 
@@ -221,20 +234,10 @@ def _nearest(
     word_limit: Limit,
 ) -> Column:
     """The comparison with the nearest reference that the text passes, or else with the nearest."""
-    if not references:
-        none = F.struct(F.lit(False), F.lit(None), F.lit(None), F.lit(None))
-        return none.cast("struct<too_far: boolean, lang: string, characters: double, words: double>")
-
-    def compared(common: Column, place: int, reference: LanguageReference) -> Column:
-        own = F.filter(common, lambda word: word.isin(list(reference.common_words)))
-        listed = F.array(*map(F.lit, reference.common_words))
-        counts = _with(
-            own,
-            lambda found: F.array_append(
-                F.transform(listed, lambda w: F.size(found) - F.size(F.array_remove(found, w))),
-                F.size(words) - F.size(found),
-            ),
-        )
+
+    def compared(tally: Column, reference: Column, place: Column) -> Column:
+        listed = F.transform(reference.common_words, lambda word: F.coalesce(tally[word], F.lit(0)))
+        counts = _with(listed, lambda n: F.array_append(n, (F.size(words) - _total(n)).cast("int")))
         distances = F.array(
             jensen_shannon_distance(classes, reference.character_shares),
             jensen_shannon_distance(counts, reference.word_shares),
@@ -243,47 +246,63 @@ def _nearest(
             distances,
             lambda d: F.struct(
                 (
-                    character_limit.exceeded(d[0], _total(classes), len(reference.character_shares))
-                    | word_limit.exceeded(d[1], F.size(words), len(reference.word_shares))
+                    character_limit.exceeded(d[0], _total(classes), F.size(classes))
+                    | word_limit.exceeded(d[1], F.size(words), F.size(reference.word_shares))
                 ).alias("too_far"),
                 (d[0] + d[1]).alias("sum"),
-                F.lit(place).alias("place"),
-                F.when(F.size(words) > 0, F.lit(reference.lang).cast("string")).alias("lang"),
+                place.alias("place"),
+                F.when(F.size(words) > 0, reference.lang).alias("lang"),
                 d[0].alias("characters"),
                 d[1].alias("words"),
             ),
         )
 
+    table = F.from_json(F.lit(json.dumps(list(map(asdict, references)))), _REFERENCES)
     vocabulary = sorted({word for reference in references for word in reference.common_words})
     return _with(
-        F.filter(words, lambda word: word.isin(vocabulary)),
-        lambda common: F.array_min(F.array(*(compared(common, *r) for r in enumerate(references)))),
+        _with(F.filter(words, lambda word: word.isin(vocabulary)), _tally),
+        lambda tally: F.array_min(F.transform(table, lambda r, place: compared(tally, r, place))),
     )
 
 
-def _character_shares(worded: DataFrame) -> dict[str | None, list[float]]:
-    counted = worded.select("lang", computed_once(_character_counts(F.col("words"))).alias("n"))
+def _tally(words: Column) -> Column:
+    """A map from each of a few distinct words to its number of occurrences."""
+
+    def occurrences(word: Column) -> Column:
+        return F.size(words) - F.size(F.array_remove(words, word))
+
+    distinct = F.array_distinct(words)
+    return _with(distinct, lambda keys: F.map_from_arrays(keys, F.transform(keys, occurrences)))
+
+
+def _character_shares(texts: DataFrame) -> dict[str | None, list[float]]:
+    counted = texts.select("lang", computed_once(_character_counts(F.col("text"))).alias("n"))
     counts = [F.col("n")[i].cast("long") for i in range(len(CHARACTER_CLASSES) + 1)]
+    total = sum(counts)
     # Whole millionths add up to the same sum in any order.
-    roots = [F.sum((1e6 * F.sqrt(count / sum(counts))).cast("long")) for count in counts]
+    roots = [F.sum((1e6 * F.sqrt(count / total)).cast("long")) for count in counts]
     return {
         lang: [root**2 / sum(other**2 for other in sums) for root in sums]
-        for lang, *sums in counted.groupBy("lang").agg(*roots).collect()
+        for lang, *sums in counted.where(total > 0).groupBy("lang").agg(*roots).collect()
     }
 
 
-def _common_words(worded: DataFrame, wanted: int) -> dict[str | None, tuple[list, list]]:
-    """Each language's most frequent words and their shares.
+def _common_words(texts: DataFrame, wanted: int, longest: int) -> dict[str | None, tuple]:
+    """Each language's most frequent short words and their shares of all its words.
 
     A text's number of words travels as the count of the empty word, which so comes out on top.
     """
-    words = worded.select(
-        "lang", F.size("words").alias("all"), F.array_append("words", "").alias("words")
-    ).select("lang", "all", F.explode("words").alias("word"))
+    words = (
+        texts.select("lang", _words(F.col("text")).alias("words"))
+        .select("lang", F.size("words").alias("all"), F.array_append("words", "").alias("words"))
+        .select("lang", "all", F.explode_outer("words").alias("word"))
+    )
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     top = (
-        words.groupBy("lang", "word")
+        words.where(F.length("word") <= longest)
+        .groupBy("lang", "word")
         .agg(F.sum(F.when(F.col("word") == "", F.col("all")).otherwise(1)).alias("count"))
+        .where(F.col("count") > 0)
         .withColumn("place", place)
         .where(F.col("place") <= wanted + 1)
         .groupBy("lang")
