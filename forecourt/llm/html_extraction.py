@@ -43,7 +43,7 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
     """
 
     def extract(batch: pa.RecordBatch) -> dict:
-        found = map(_main_text, batch["html"].to_pylist(), batch["paths"].to_pylist())
+        found = map(main_text, batch["html"].to_pylist(), batch["paths"].to_pylist())
         texts, paths = zip(*found)
         return {"page_id": batch["page_id"], "url": batch["url"], "text": texts, "path": paths}
 
@@ -105,7 +105,8 @@ def _ballots(html: str) -> list[tuple[str, int, int]]:
     ]
 
 
-def _main_text(html: str, host_paths: list[str] | None) -> tuple[str, str]:
+def main_text(html: str, host_paths: list[str] | None = None) -> tuple[str, str]:
+    """The text of one page and its path: the first of ``host_paths`` with text, or its own best."""
     page = _ScoredPage(read_page(html))
     if not page.scores:
         return "", ""

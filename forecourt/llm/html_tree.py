@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
@@ -137,7 +137,7 @@ class _Reader:
     def __init__(self) -> None:
         self._page = Page()
         self._stack = [_Element("body", self._page.containers[0])]
-        self._open_tags: Counter[str] = Counter(p=0)
+        self._depths: defaultdict[str, list[int]] = defaultdict(list, body=[0])
         self._fragments: list[str] = []
         self._link_chars = 0
 
@@ -152,7 +152,7 @@ class _Reader:
     def open(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS:
             self._end_block()
-            if tag != "br" and self._open_tags["p"]:
+            if tag != "br" and self._depths["p"]:
                 self.close("p")
         if tag in IMPLIED_ENDS:
             self._close_implied(*IMPLIED_ENDS[tag])
@@ -172,15 +172,15 @@ class _Reader:
         header = (outer.header or traits.header) and not headline
         link = outer.link or tag == "a" and "href" in attributes.lower()
         form = outer.form or tag == "form"
+        self._depths[tag].append(len(self._stack))
         self._stack.append(_Element(tag, container, furniture, header, link, form))
-        self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
         if tag in BLOCKS:
             self._end_block()
-        if not self._open_tags[tag]:
+        if not self._depths[tag]:
             return
-        if tag in BLOCKS or tag in CONTROLS or tag == "a" or "-" in tag:
+        if tag in (self._stack[-1].tag, "a") or tag in BLOCKS or tag in CONTROLS or "-" in tag:
             self._pop_through(tag)
         else:
             self._close_implied({tag}, CONTAINERS | PAGE_FURNITURE)
@@ -191,12 +191,11 @@ class _Reader:
         return self._page
 
     def _close_implied(self, tags: set[str], shields: set[str]) -> None:
-        if any(map(self._open_tags.get, tags)):
-            for element in reversed(self._stack):
-                if element.tag in tags:
-                    return self._pop_through(element.tag)
-                if element.tag in shields:
-                    return
+        if (depth := self._innermost(tags)) and depth > self._innermost(shields):
+            self._pop_through(self._stack[depth].tag)
+
+    def _innermost(self, tags: set[str]) -> int:
+        return max((depths[-1] for depths in map(self._depths.get, tags) if depths), default=0)
 
     def _pop_through(self, tag: str) -> None:
         while True:
@@ -204,7 +203,7 @@ class _Reader:
                 self._end_block()
             element = self._stack.pop()
             element.container.end_block = len(self._page.blocks)
-            self._open_tags[element.tag] -= 1
+            self._depths[element.tag].pop()
             if element.tag == tag:
                 return
 

@@ -12,7 +12,6 @@ and every block of queries visits every shard.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,14 +21,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.llm.pivot_files import SHARD_ARRAYS, PivotShard, pivot_orders, with_width
 from forecourt.llm.sampling import bounded_sample
-from forecourt.llm.tasks import offsets_of, ship_package
+from forecourt.llm.tasks import ship_package
 from forecourt.workspace import checkpoint, write_scratch_table
 
-_ROWS_AT_ONCE = 1_000
-# The arrays of a shard, which are stored as binary columns.
-_SHARD_ARRAYS = {"ids": "<i8", "vectors": "<f8", "file_starts": "<i8", "rows": "<i4", "places": "<i2"}
-
 
 @dataclass(frozen=True)
 class IndexShape:
@@ -67,14 +63,16 @@ class PermutationIndex:
         pivots = spark.sparkContext.broadcast(_spread_out(_matrix(sample["vector"])))
 
         def build(key: tuple, members: pa.Table) -> pa.Table:
-            shard = _Shard.of(members.sort_by("id"), pivots.value, shape.order_length)
+            members = members.sort_by("id")
+            ids, matrix = members["id"].to_numpy(), _matrix(members["vector"])
+            shard = PivotShard.of(ids, matrix, pivots.value, shape.order_length)
             return pa.table({"shard": [key[0].as_py()], **shard.as_columns()})
 
         count = max(1, math.ceil(rows / shape.rows_per_shard))
-        schema = ", ".join(["shard long", *(f"{name} binary" for name in _SHARD_ARRAYS)])
+        schema = ", ".join(["shard long", *(f"{name} binary" for name in SHARD_ARRAYS)])
         dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(count)))
-        shards = checkpoint(dealt.repartition(count, "shard").groupBy("shard").applyInArrow(build, schema))
-        return cls(shards, count, pivots, shape)
+        shards = dealt.repartition(2 * count, "shard").groupBy("shard").applyInArrow(build, schema)
+        return cls(checkpoint(shards), count, pivots, shape)
 
     def search(self, queries: DataFrame, neighbours: int, first_depth: int = 16) -> DataFrame:
         """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's nearest rows.
@@ -91,9 +89,9 @@ class PermutationIndex:
         def search_shard(stored: pa.Table, block: pa.Table) -> pa.Table:
             found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
             if len(stored) and len(block):
-                shard, vectors = _Shard.from_row(stored), _matrix(block["vector"])
-                orders = _pivot_orders(vectors, pivots.value, length)
-                vectors = _with_width(vectors, shard.vectors.shape[1])
+                shard, vectors = PivotShard.from_row(stored), _matrix(block["vector"])
+                orders = pivot_orders(vectors, pivots.value, length)
+                vectors = with_width(vectors, shard.vectors.shape[1])
                 for query in zip(block["id"].to_pylist(), vectors, orders):
                     ids, scores = shard.nearest(*query, neighbours, first_depth * neighbours)
                     found.append((np.full(len(ids), query[0]), ids, scores))
@@ -119,79 +117,6 @@ class PermutationIndex:
         )
 
 
-class _Shard:
-    """Vectors in the order of their ids, with one inverted file per pivot.
-
-    The file of pivot ``p`` is ``rows`` and ``places`` from ``file_starts[p]`` up to the next start.
-    """
-
-    def __init__(self, ids, vectors, file_starts, rows, places) -> None:
-        self.ids, self.vectors = ids, vectors.reshape(len(ids), -1)
-        self.file_starts, self.rows, self.places = file_starts, rows, places
-        self._norms = np.linalg.norm(self.vectors, axis=1)
-
-    @classmethod
-    def of(cls, members: pa.Table, pivots: np.ndarray, order_length: int) -> _Shard:
-        vectors = _matrix(members["vector"])
-        orders = _pivot_orders(vectors, pivots, order_length)
-        rows, places = np.divmod(np.argsort(orders, axis=None, kind="stable"), orders.shape[1])
-        starts = offsets_of(np.bincount(orders.ravel(), minlength=len(pivots)))
-        return cls(members["id"].to_numpy(), vectors, starts, rows, places)
-
-    @classmethod
-    def from_row(cls, stored: pa.Table) -> _Shard:
-        return cls(*(np.frombuffer(stored[n][0].as_py(), kind) for n, kind in _SHARD_ARRAYS.items()))
-
-    def as_columns(self) -> dict[str, list[bytes]]:
-        return {n: [getattr(self, n).astype(kind).tobytes()] for n, kind in _SHARD_ARRAYS.items()}
-
-    def footrule_distances(self, order: np.ndarray) -> np.ndarray:
-        """The sum over all pivots of the difference in place; unlisted pivots come just last."""
-        length, starts = len(order), self.file_starts[order]
-        sizes = self.file_starts[order + 1] - starts
-        entries = np.repeat(starts - offsets_of(sizes)[:-1], sizes) + np.arange(sizes.sum())
-        later_place = np.maximum(self.places[entries], np.repeat(np.arange(length), sizes))
-        saved = np.bincount(self.rows[entries], 2 * (length - later_place), len(self.ids))
-        return length * (length + 1) - saved
-
-    def nearest(
-        self, own_id: int, vector: np.ndarray, order: np.ndarray, wanted: int, depth: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best rows found for one query."""
-        distances = self.footrule_distances(order)
-        # An order of pivots only tells direction. A longer vector promises more in that direction.
-        promise = (distances.mean() - distances) * self._norms
-        best, scores = np.empty(0, np.intp), np.empty(0)
-        for rows in _in_doubling_rounds(promise, depth):
-            rows = rows[self.ids[rows] != own_id]
-            known = len(best)
-            best = np.concatenate([best, rows])
-            scores = np.concatenate([scores, (self.vectors[rows] * vector).sum(axis=1)])
-            top = _top(scores, best, wanted)
-            best, scores = best[top], scores[top]
-            if known == wanted and top.max() < known:
-                break
-        return self.ids[best], scores
-
-
-def _in_doubling_rounds(promise: np.ndarray, depth: int) -> Iterator[np.ndarray]:
-    """All rows, the most promising first, in ever larger groups that never part equals."""
-    ascending, ceiling = np.sort(promise), np.inf
-    while ceiling > ascending[0]:
-        floor = ascending[max(0, len(promise) - depth)]
-        if floor < ceiling:
-            yield np.flatnonzero((floor <= promise) & (promise < ceiling))
-        ceiling, depth = floor, 2 * depth
-
-
-def _top(scores: np.ndarray, rows: np.ndarray, wanted: int) -> np.ndarray:
-    """The places of the highest scores in order, with ties to the earlier row."""
-    places = np.arange(len(scores))
-    if len(scores) > wanted:
-        places = np.flatnonzero(scores >= np.partition(scores, -wanted)[-wanted])
-    return places[np.lexsort((rows[places], -scores[places]))[:wanted]]
-
-
 def _usable(embeddings: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: (F.abs(x) < math.inf).eqNullSafe(True))
@@ -211,24 +136,8 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return matrix
 
 
-def _with_width(matrix: np.ndarray, width: int) -> np.ndarray:
-    """Cut or pad rows for a product with vectors that are zero beyond ``width``."""
-    return np.pad(matrix[:, :width], [(0, 0), (0, max(0, width - matrix.shape[1]))])
-
-
 def _spread_out(sample: np.ndarray, max_cosine: float = 0.95) -> np.ndarray:
     """Unit pivots without near copies of earlier ones, which would crowd the others out of orders."""
     scaled = sample / np.abs(sample).max(axis=1, keepdims=True)
     units = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
     return units[~np.tril(units @ units.T > max_cosine, -1).any(axis=1)]
-
-
-def _pivot_orders(vectors: np.ndarray, pivots: np.ndarray, length: int) -> np.ndarray:
-    """Each vector's ``length`` nearest pivots, the nearest first."""
-    length, orders = min(length, len(pivots)), []
-    for first in range(0, len(vectors), _ROWS_AT_ONCE):
-        farness = -_with_width(vectors[first : first + _ROWS_AT_ONCE], pivots.shape[1]) @ pivots.T
-        nearest = np.argpartition(farness, length - 1, axis=1)[:, :length]
-        ranked = np.argsort(np.take_along_axis(farness, nearest, axis=1), axis=1)
-        orders.append(np.take_along_axis(nearest, ranked, axis=1).astype(np.int32))
-    return np.concatenate(orders)
