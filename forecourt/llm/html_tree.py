@@ -30,8 +30,8 @@ FURNITURE_NAMES = set(
     "subscribe toolbar topbar widget".split()
 )
 ARTICLE_NAMES = set("article content entry main post story".split())
-# A class that starts like this describes its element, as in "has-sidebar"; it does not name it.
-MODIFIERS = ("has-", "no-", "with-", "is-", "tag-", "category-")
+# A class such as "has-sidebar" or "tag-social" describes its element; it does not name it.
+_DESCRIPTION = re.compile(r"^(is|tag|category)-|(^|[-_])(has|no|with|without|layout)[-_]")
 
 # Start tags that end an open element, and the elements that shield it from them.
 IMPLIED_ENDS = {
@@ -228,7 +228,7 @@ def _traits(tag: str, attributes: str) -> _Traits:
 def _read_traits(tag: str, attributes: str) -> _Traits:
     """What a start tag says. Its step in a path has no numbers, as those differ between pages."""
     given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    classes = [name for name in given.get("class", "").split() if not name.startswith(MODIFIERS)]
+    classes = [name for name in given.get("class", "").split() if not _DESCRIPTION.search(name)]
     labels = sorted({_DIGITS.sub("", name.lower()) for name in classes or [given.get("id", "")]})
     names = [*classes, *(given[key] for key in ("id", "role", "itemprop") if key in given)]
     words_of = [{word.lower() for word in _NAME_WORD.findall(name)} for name in names]
