@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import computed_once
-from forecourt.functions.measures import is_finite, nan_to_null, sum_or_zero
+from forecourt.functions.measures import is_finite, nan_to_null, sum_if, sum_or_zero
 from forecourt.functions.text import plain_vin
 from forecourt.operators.cleaning import keep_non_blank, valid_sales
 from forecourt.operators.components import connected_components
@@ -52,21 +52,24 @@ def bronze_silver_diff(records: DataFrame, silver: DataFrame) -> DataFrame:
 def conflicting_vehicle_sales(records: DataFrame) -> DataFrame:
     """The vehicles whose valid records disagree in id, model or price.
 
-    Few vehicles do. One cheap aggregation finds them, and only their records go into the distinct
-    counts, each of which multiplies the rows that it shuffles.
+    One scan gives the distinct versions. Each is then counted under its id and under its model, so
+    that a vehicle's ids and models are made distinct before they meet in one task.
     """
-    sales = valid_sales(records).select(*COUNTED_FIELDS)
-    repeated = sales.groupBy("vin_number").agg(F.count("*").alias("valid_rows"))
+    versions = valid_sales(records).groupBy(*COUNTED_FIELDS).agg(F.count("*").alias("rows"))
+    named = versions.select("*", F.posexplode(F.array("sale_id", "model_name")))
+    is_id = F.col("pos") == 0
+    price_range = F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price")
     return (
-        Lookup(repeated.where(F.col("valid_rows") > 1), "vin_number")
-        .join(sales, "inner")
-        .groupBy("vin_number", "valid_rows")
+        named.withColumns({"min_price": F.col("price"), "max_price": F.col("price")})
+        .groupBy("vin_number", "pos", "col")
+        .agg(F.sum("rows").alias("rows"), F.count("*").alias("versions"), *price_range)
+        .groupBy("vin_number")
         .agg(
-            F.count_distinct("sale_id", "model_name", "price").alias("versions"),
-            F.count_distinct("sale_id").alias("sale_ids"),
-            F.count_distinct("model_name").alias("models"),
-            F.min("price").alias("min_price"),
-            F.max("price").alias("max_price"),
+            sum_if(is_id, "rows").alias("valid_rows"),
+            sum_if(is_id, "versions").alias("versions"),
+            F.count_if(is_id).alias("sale_ids"),
+            F.count_if(~is_id).alias("models"),
+            *price_range,
         )
         .where(F.col("versions") > 1)
     )

@@ -6,19 +6,14 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from forecourt.functions.measures import sum_or_zero
-from forecourt.operators.sketches import frequent_values
 from forecourt.workspace import checkpoint_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.forecourt.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
-# Keys with this share of the rows count as hot, so there are at most 1,000 of them.
-HOT_KEY_SHARE = 0.001
-
-MAY_MATCH = "_may_match"
 _KEY = "_lookup_key"
 
 _BYTES_PER_ROW = 32
@@ -35,20 +30,26 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 def _bytes_of(df: DataFrame) -> Column:
-    """An aggregate of about how much room rows of flat columns take in a hash table."""
+    """An aggregate of about how much room rows of plain values and lists take in a hash table."""
     size = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(df.columns)).cast("long")
     for field in df.schema:
         if isinstance(field.dataType, StringType):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif isinstance(field.dataType, StructType):
+            size += _BYTES_PER_FIELD * (1 + len(field.dataType))
+        elif isinstance(field.dataType, ArrayType):
+            elements = F.col(field.name).cast("array<string>")
+            size += F.octet_length(F.concat_ws(" " * _BYTES_PER_FIELD, elements))
     return sum_or_zero(size)
 
 
 class Lookup:
-    """A table of flat columns with one row per key, checkpointed and measured for joining.
+    """A table of plain values and lists with one row per key, checkpointed and measured.
 
     Tables per model or per vehicle grow with the data, so nothing is assumed about their size. One
-    that measures under the broadcast limit is broadcast. A larger one is joined by a shuffle of
-    only those rows that may match and whose key is not hot. A null key matches null.
+    that measures under the broadcast limit is broadcast. A larger one takes a sort-merge join, in
+    which adaptive execution splits the partitions of hot keys over several tasks. Either way the
+    other side is read once. A null key matches null.
     """
 
     def __init__(self, table: DataFrame, key: str) -> None:
@@ -56,68 +57,35 @@ class Lookup:
         self.table, measured = checkpoint_and_measure(
             table, whole=_bytes_of(table), keys=_bytes_of(table.select(key))
         )
-        self._limit = _broadcast_limit(table.sparkSession)
-        self.fits_broadcast = measured["whole"] <= self._limit
-        self._keys_fit_broadcast = measured["keys"] <= self._limit
+        limit = _broadcast_limit(table.sparkSession)
+        self.fits_broadcast = measured["whole"] <= limit
+        self.keys_fit_broadcast = measured["keys"] <= limit
 
     def join(self, rows: DataFrame, how: JoinType = "left", on: str | None = None) -> DataFrame:
         """Join ``rows``, as the left side, by their column ``on`` (default: the key's name)."""
-        return self._join(rows, on or self.key, self.table, how)
+        fits = self.keys_fit_broadcast if how in ("semi", "anti") else self.fits_broadcast
+        return self._join(rows, on or self.key, self.table, how, fits)
 
     def mark(self, rows: DataFrame, name: str) -> DataFrame:
         """Add to ``rows`` a column that tells whether the table has their key."""
         keys = self.table.select(self.key, F.lit(True).alias(name))
-        return self._join(rows, self.key, keys, "left").withColumn(name, F.isnotnull(name))
-
-    def keys_among(self, rows: DataFrame) -> DataFrame:
-        """Those of the table's keys that occur in ``rows``."""
-        return self.join(rows.select(self.key), "semi").distinct()
-
-    def _join(self, rows: DataFrame, on: str, table: DataFrame, how: JoinType) -> DataFrame:
+        marked = self._join(rows, self.key, keys, "left", self.keys_fit_broadcast)
+        return marked.withColumn(name, F.isnotnull(name))
+
+    def keys_among(self, rows: DataFrame, *beside: Column) -> DataFrame:
+        """Those of the table's keys that occur in ``rows``, once for each value ``beside`` them.
+
+        Before a shuffle the rows are made distinct, which leaves no key hot.
+        """
+        found = rows.select(self.key, *beside)
+        if self.keys_fit_broadcast:
+            return self.join(found, "semi").distinct()
+        return self.join(found.distinct(), "semi")
+
+    def _join(
+        self, rows: DataFrame, on: str, table: DataFrame, how: JoinType, fits: bool
+    ) -> DataFrame:
         table = table.withColumnRenamed(self.key, _KEY)
-        matches = F.col(on).eqNullSafe(F.col(_KEY))
-        needs_only_keys = how in ("semi", "anti")
-        if self.fits_broadcast or (needs_only_keys and self._keys_fit_broadcast):
-            return rows.join(F.broadcast(table), matches, how).drop(_KEY)
-
-        # Unlike salting, leaving hot rows in place needs no random numbers to part identical ones.
-        hot_hashes = _hot_hashes(rows, on)
-        hot_part = F.broadcast(table.where(F.xxhash64(_KEY).isin(hot_hashes)))
-        screened = screen_keys(rows, on, table.select(_KEY), self._limit)
-        moves = F.col(MAY_MATCH) & ~F.xxhash64(on).isin(hot_hashes)
         # The hint keeps Spark's own, rougher size estimate from choosing a broadcast after all.
-        shuffled = screened.where(moves).join(table.hint("merge"), matches, how)
-        in_place = screened.where(~moves).join(hot_part, matches, how)
-        return shuffled.union(in_place).drop(_KEY, MAY_MATCH)
-
-
-def _hot_hashes(rows: DataFrame, on: str) -> list[int]:
-    """The hashes of the frequent keys, null included. Unlike the keys, they have a fixed size."""
-    hashes = rows.select(F.xxhash64(on).alias("hash"))
-    return [row["hash"] for row in frequent_values(hashes, "hash", HOT_KEY_SHARE).collect()]
-
-
-def screen_keys(rows: DataFrame, on: str, keys: DataFrame, max_bytes: int) -> DataFrame:
-    """Add ``_may_match``, which is false only for rows whose key is not in the one-column ``keys``.
-
-    The test is a Bloom filter, broadcast as a table of 64-bit words that fits ``max_bytes``. In
-    64 MiB, 10 million keys let about 4% of the other rows pass, and 50 million about half.
-    """
-    words = max(1, max_bytes // (_BYTES_PER_ROW + 2 * _BYTES_PER_FIELD))
-
-    def word(key: str) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(key), 12) % words
-
-    def bits(key: str) -> Column:
-        one = F.lit(1).cast("long")
-        positions = (F.shiftright(F.xxhash64(key), skip).bitwiseAND(63) for skip in (0, 6))
-        first, second = (F.call_function("shiftleft", one, at.cast("int")) for at in positions)
-        return first.bitwiseOR(second)
-
-    (key,) = keys.columns
-    bloom = keys.groupBy(word(key).alias("_word")).agg(F.bit_or(bits(key)).alias("_bits"))
-    return (
-        rows.join(F.broadcast(bloom), word(on) == F.col("_word"), "left")
-        .withColumn(MAY_MATCH, F.col("_bits").bitwiseAND(bits(on)).eqNullSafe(bits(on)))
-        .drop("_word", "_bits")
-    )
+        hinted = F.broadcast(table) if fits else table.hint("merge")
+        return rows.join(hinted, F.col(on).eqNullSafe(F.col(_KEY)), how).drop(_KEY)
