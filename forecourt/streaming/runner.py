@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from forecourt.session import session_defaults
+
 log = logging.getLogger(__name__)
 
 # State per vehicle outgrows the heap: keep it on disk and checkpoint only its changes.
@@ -44,23 +45,11 @@ class StreamRun:
     ) -> StreamingQuery:
         """Start the query, with ``defaults`` for the settings that the session leaves open."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with _session_defaults(spark, defaults or {}):
+        # A query copies the session's settings as it starts, so they can be unset right after.
+        with session_defaults(spark, defaults or {}):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they can be unset right after."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def follow(query: StreamingQuery) -> None:
     """Log each batch with its observed counts until the query ends; raise if it failed."""
     logged, running = -1, True
@@ -77,6 +66,3 @@ def _log_batch(progress: StreamingQueryProgress) -> None:
     for observed in progress.observedMetrics.values():
         counts.update(observed.asDict())
     log.info("Batch %d: %s", progress.batchId, counts)
-    too_late = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-    if too_late:
-        log.error("Batch %d had records from behind its watermark.", progress.batchId)

@@ -10,8 +10,13 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.session import session_defaults
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a result is stored, Spark may free its shuffle files without waiting for garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only one machine can do without."""
@@ -59,5 +64,6 @@ def write_scratch_table(df: DataFrame, purpose: str) -> tuple[DataFrame, int]:
     spark = df.sparkSession
     path = new_workspace(spark, purpose)
     counted, observation = counting_rows(df)
-    counted.write.parquet(path)
+    with session_defaults(spark, _FREE_SHUFFLES):
+        counted.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path), observation.get["rows"]
