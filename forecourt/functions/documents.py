@@ -6,14 +6,15 @@ each. A blank file holds nothing, and anything else is malformed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from forecourt.schemas import TEXT, schema_of
 
-UNPARSED_FIELD = "_unparsed_payload"
-
+_UNPARSED_FIELD = "_unparsed_payload"
 _STRICT = {"allowSingleQuotes": "false"}
 _JSON_WHITE_SPACE = " \t\r\n"
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
@@ -45,12 +46,16 @@ def records_of(payload: Column, schema: StructType) -> Column:
     That field is null, except in the single record that stands for a malformed file, where it
     holds the file's text. A file of one object, the usual case, is parsed once.
     """
-    record = schema_of(schema, **{UNPARSED_FIELD: TEXT})
+    record = schema_of(schema, **{_UNPARSED_FIELD: TEXT})
     first = _first_character(payload)
-    keeping_text = {**_STRICT, "columnNameOfCorruptRecord": UNPARSED_FIELD}
+    keeping_text = {**_STRICT, "columnNameOfCorruptRecord": _UNPARSED_FIELD}
+    sound_records = F.transform(
+        F.from_json(payload, ArrayType(schema), _STRICT),
+        lambda fields: fields.withField(_UNPARSED_FIELD, F.lit(None).cast(TEXT)),
+    )
     return (
         F.when(first == "", F.array())
-        .when((first == "[") & is_sound(payload), F.from_json(payload, ArrayType(record), _STRICT))
+        .when((first == "[") & is_sound(payload), sound_records)
         .otherwise(F.array(F.from_json(payload, record, keeping_text)))
     )
 
@@ -64,9 +69,9 @@ def later_lines(payload: Column) -> Column:
     return F.when(is_whole, F.slice(lines, 2, F.size(lines))).otherwise(F.array())
 
 
-def field_maps_of(payload: Column, value_type: DataType = TEXT) -> Column:
+def field_maps_of(payload: Column) -> Column:
     """The records as an array of maps from field name to value; null unless the file is sound."""
-    return _field_maps(payload, payload, value_type)
+    return _field_maps(payload, payload)
 
 
 def marked_field_maps_of(payload: Column) -> Column:
@@ -75,11 +80,11 @@ def marked_field_maps_of(payload: Column) -> Column:
     Once parsed to text, ``"12"`` and ``12`` look alike. With the mark they do not.
     """
     marked = F.regexp_replace(payload, _STRING_TOKEN, f'"{_STRING_MARK}$1"')
-    return _field_maps(payload, marked, TEXT)
+    return _field_maps(payload, marked)
 
 
-def _field_maps(payload: Column, text: Column, value_type: DataType) -> Column:
-    record = MapType(TEXT, value_type)
+def _field_maps(payload: Column, text: Column) -> Column:
+    record = MapType(TEXT, TEXT)
     maps = F.when(
         _first_character(payload) == "[", F.from_json(text, ArrayType(record), _STRICT)
     ).otherwise(F.array(F.from_json(text, record, _STRICT)))
@@ -101,6 +106,24 @@ def unmarked(text: Column | str) -> Column:
     return F.substr(text, F.lit(len(_STRING_MARK) + 1))
 
 
+def json_object_without(marked_fields: Column, names: Sequence[str]) -> Column:
+    """A record from :func:`marked_field_maps_of` as JSON text again, but for the named fields."""
+
+    def quoted(text: Column) -> Column:
+        return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+    def member(entry: Column) -> Column:
+        value = F.coalesce(entry["value"], F.lit("null"))
+        written = F.when(value.startswith(_STRING_MARK), quoted(value)).otherwise(value)
+        return F.concat(quoted(entry["key"]), F.lit(":"), written)
+
+    left_out = [_STRING_MARK + name for name in names]
+    others = F.map_filter(marked_fields, lambda name, _: ~name.isin(left_out))
+    members = F.transform(F.map_entries(without_repeated_keys(others)), member)
+    marked = F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+    return F.regexp_replace(marked, f'"{_STRING_MARK}?+{_STRING_TOKEN[1:]}', '"$1"')
+
+
 def json_type_of(marked_value: Column) -> Column:
     """The JSON type of a value from :func:`marked_field_maps_of`."""
     return (

@@ -6,7 +6,7 @@ from collections.abc import Collection, Sequence
 from datetime import datetime
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StructType
 
@@ -32,11 +32,10 @@ def require_columns(
         raise MissingFieldsError(f"No record has these fields: {', '.join(missing)}.")
 
 
-def count_corrupt(records: DataFrame) -> int:
-    """The number of malformed records; 0 if the table does not mark them."""
-    if "corrupt_record" not in records.columns:
-        return 0
-    return records.where(F.isnotnull("corrupt_record")).count()
+def count_corrupt(records: DataFrame, observation: Observation) -> DataFrame:
+    """The same records. Whatever reads them also gives ``observation`` their ``corrupt_count``."""
+    marker = "corrupt_record" if "corrupt_record" in records.columns else F.lit(None)
+    return records.observe(observation, F.count(marker).alias("corrupt_count"))
 
 
 def drop_corrupt(records: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from forecourt.functions import documents, rules
 from forecourt.functions.columns import computed_once
@@ -14,7 +13,7 @@ from forecourt.functions.measures import sum_if
 from forecourt.functions.times import utc_date
 from forecourt.operators.cleaning import valid_sales
 from forecourt.operators.joins import Lookup
-from forecourt.schemas import RAW_SALE, SALE_FIELDS
+from forecourt.schemas import NEW_FIELDS, RAW_SALE, SALE_FIELDS
 
 # Stored bytes per core between which a table of files is dealt out before it is parsed.
 _LEAST_BYTES_PER_TASK = 256 * 1024
@@ -47,18 +46,29 @@ def malformed_files(files: DataFrame) -> DataFrame:
 
 
 def parse_files(
-    files: DataFrame, schema: StructType = RAW_SALE, *, multiline: bool = True
+    files: DataFrame, *, multiline: bool = True, keep_unknown_fields: bool = False
 ) -> DataFrame:
     """One row per record of the scanned files: ``file_name``, the fields and ``corrupt_record``.
 
-    A malformed file gives one row, with its text in ``corrupt_record``. With ``multiline=False``
-    each line counts as a file of its own, which reads JSON Lines.
+    A malformed file gives one row, with its text in ``corrupt_record``; only its syntax can make it
+    so. With ``multiline=False`` each line counts as a file of its own, which reads JSON Lines.
+
+    ``keep_unknown_fields`` adds ``new_fields``, a JSON object of all that a record holds beyond the
+    sale fields. Each value keeps its own type, and any number of names takes this one column.
     """
-    texts = spread_for_parsing(scanned_files(files))
+    texts, payload = spread_for_parsing(scanned_files(files)), F.col("payload")
     if not multiline:
-        texts = texts.withColumn("payload", F.explode(F.split("payload", "\n")))
-    records = documents.records_of(F.col("payload"), schema)
-    return record_rows(texts, ["file_name"], records, [*schema.fieldNames(), "corrupt_record"])
+        texts = texts.withColumn("payload", F.explode(F.split(payload, "\n")))
+    records, names = documents.records_of(payload, RAW_SALE), [*SALE_FIELDS, "corrupt_record"]
+    if not keep_unknown_fields:
+        return record_rows(texts, ["file_name"], records, names)
+
+    def with_new_fields(record: Column, fields: Column) -> Column:
+        return record.withField(NEW_FIELDS, documents.json_object_without(fields, SALE_FIELDS))
+
+    field_maps = F.coalesce(documents.marked_field_maps_of(payload), F.array())
+    whole_records = F.zip_with(records, field_maps, with_new_fields)
+    return record_rows(texts, ["file_name"], whole_records, [*names, NEW_FIELDS])
 
 
 def record_rows(
@@ -140,7 +150,7 @@ def field_census(files: DataFrame) -> DataFrame:
 def control_totals(files: DataFrame) -> DataFrame:
     """Per landing day: counts and sizes of all files, and a checksum that ignores row order."""
     size = F.octet_length("payload").cast("long")
-    row_hash = F.xxhash64("file_name", "payload", "landed_at").cast("decimal(20,0)")
+    row_hash = F.xxhash64(*files.columns).cast("decimal(20,0)")
     return files.groupBy(utc_date("landed_at").alias("landed_date")).agg(
         F.count("*").alias("file_count"),
         F.sum(size).alias("total_bytes"),
@@ -150,37 +160,25 @@ def control_totals(files: DataFrame) -> DataFrame:
     )
 
 
-def newest_versions(versions: DataFrame) -> DataFrame:
-    """Each name's version from the highest ``upload_run``; a null run is the original and lowest.
+def overlay_uploads(originals: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Each name's version from the highest ``upload_run``, with ``replaces_original``.
 
-    Adds ``replaces_original``. Only names and run numbers are shuffled to find the names with
-    several versions, so the payloads stay in place while those are few enough to broadcast.
+    An original has a run only if it was once uploaded and then compacted; without one it is the
+    lowest. The winning uploads are found from names and run numbers alone, so the originals'
+    payloads are read once, and stay in place while the uploaded names fit a broadcast.
     """
-    contested = (
-        versions.groupBy("file_name")
-        .agg(
-            F.count("*").alias("versions"),
-            F.max(F.struct("upload_run", "landed_at")).alias("newest"),
-            F.bool_or(F.isnull("upload_run")).alias("replaces_original"),
-        )
-        .where(F.col("versions") > 1)
-        .select(
-            "file_name",
-            F.col("newest.upload_run").alias("newest_run"),
-            F.col("newest.landed_at").alias("newest_landing"),
-            "replaces_original",
-        )
-    )
-    is_newest = (F.col("upload_run") == F.col("newest_run")) & (
-        F.col("landed_at") == F.col("newest_landing")
-    )
-    return (
-        Lookup(contested, "file_name")
-        .join(versions)
-        .where(F.isnull("newest_run") | is_newest)
-        .drop("newest_run", "newest_landing")
-        .fillna({"replaces_original": False})
+    version = F.struct("upload_run", "landed_at")
+    uploaded = Lookup(uploads.groupBy("file_name").agg(F.max(version).alias("newest")), "file_name")
+    rivals = uploaded.join(originals.select("file_name", "upload_run"), "semi")
+    winners = Lookup(
+        uploaded.table.join(rivals.withColumn("was_there", F.lit(True)), "file_name", "left")
+        .where(F.isnull("upload_run") | (F.col("upload_run") <= F.col("newest.upload_run")))
+        .select("file_name", "newest", F.isnotnull("was_there").alias("replaces_original")),
+        "file_name",
     )
+    kept = winners.join(originals, "anti").withColumn("replaces_original", F.lit(False))
+    landed = winners.join(uploads, "inner").where(version == F.col("newest")).drop("newest")
+    return kept.unionByName(landed)
 
 
 def upload_run_audit(staged: DataFrame, bronze: DataFrame) -> DataFrame:

@@ -24,9 +24,15 @@ def load_report(
 
 
 def refresh(
-    spark: SparkSession, lake: Lake, staging: str | None = None, serving: ServingTable | None = None
+    spark: SparkSession,
+    lake: Lake,
+    staging: str | None = None,
+    serving: ServingTable | None = None,
+    *,
+    keep_unknown_fields: bool = False,
 ) -> tuple[RunResult, dict[str, DataFrame]]:
     """Upload from ``staging`` if given, rebuild Silver and Gold, and report on them as stored."""
     if staging is not None:
         land_bronze(spark, staging, lake.bronze)
-    return run_pipeline(spark, lake, serving), load_report(spark, lake.gold, lake.silver)
+    run = run_pipeline(spark, lake, serving, keep_unknown_fields=keep_unknown_fields)
+    return run, load_report(spark, lake.gold, lake.silver)

@@ -5,6 +5,9 @@ that the change is worked out against. Gold and the daily series therefore carry
 Silver version that they sum up. An update drops the note, and it is written again when Silver has
 taken the same records. A job that finds no matching note, as after a stop, first sums Silver anew.
 So no record counts twice, wherever a run stopped and whatever feed the next one gets.
+
+A sum that was updated alone is ahead of Silver, and notes by which feed. Until Silver has changed,
+it refuses any other feed, which would erase the first.
 """
 
 from __future__ import annotations
@@ -12,59 +15,93 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators import changes
-from forecourt.operators.cleaning import stamp_processed, valid_sales
+from forecourt.operators.cleaning import conform, stamp_processed, valid_sales
 from forecourt.operators.dedup import latest_deliveries
 from forecourt.operators.joins import Lookup
 from forecourt.operators.metrics import daily_series
 from forecourt.plans.rebuild import silver_to_gold
 from forecourt.schemas import DAILY_SERIES, GOLD, SALE_FIELDS, SILVER
 from forecourt.sources import layers
+from forecourt.sources.containers import read_silver
+from forecourt.sources.storage import Location
 from forecourt.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
 
-def upsert_silver(
-    records: DataFrame, silver: str, target: str | None = None, at: datetime | None = None
-) -> DataFrame:
+class UnmergedFeedError(RuntimeError):
+    """A stored sum holds a feed that Silver has not taken yet, and another one was offered."""
+
+
+def upsert_silver(records: DataFrame, silver: str, at: datetime | None = None) -> DataFrame:
     """Merge each vehicle's latest valid delivery into Silver, in place of all its stored rows.
 
-    The result replaces ``target``, by default Silver itself, in one step. Merged rows are stamped
-    with ``at``, a time that no stored row has; all others are copied as they are, without a shuffle
-    while the replaced vehicles are few enough to broadcast. Returns the stored result, with each
+    One scan of the vehicle numbers finds the files that hold a replaced vehicle, and only those are
+    rewritten. A Silver of an older layout or with subfolders is rewritten whole, once. Merged rows
+    are stamped with ``at``, a time that no stored row has. Returns the stored result, with each
     row's ``outcome``: ``updated``, ``inserted`` or ``kept``.
     """
-    spark, target, at = records.sparkSession, target or silver, at or datetime.now(timezone.utc)
-    stored = layers.read_layer(spark, silver)
+    spark, at = records.sparkSession, at or datetime.now(timezone.utc)
+    layers.require_layer(spark, silver)
+    stored, file = spark.read.parquet(silver, mergeSchema=True), F.col("_metadata.file_name")
     deliveries = Lookup(latest_deliveries(valid_sales(records)), "vin_number")
-    replaced = Lookup(deliveries.keys_among(stored), "vin_number")
-    merged = replaced.join(stored, "anti").unionByName(
-        stamp_processed(deliveries.table, at), allowMissingColumns=True
-    )
-    rows = layers.write_layer(merged, target)
-    log.info("Merged the feed into %s, which now has %d rows.", target, rows)
+    found = checkpoint(deliveries.keys_among(stored, file.alias("file")))
+    replaced = Lookup(found.select("vin_number").distinct(), "vin_number")
+
+    def merged_with(rows: DataFrame) -> DataFrame:
+        kept = replaced.join(conform(rows, SILVER), "anti")
+        return kept.unionByName(stamp_processed(deliveries.table, at), allowMissingColumns=True)
+
+    if set(SILVER) <= set(stored.schema) and not Location(spark, silver).subfolders():
+        # There are no more names than in the listing that Spark holds for any scan of Silver.
+        files = [row.file for row in found.select("file").distinct().collect()]
+        merged = merged_with(stored.where(file.isin(files)))
+        rows = layers.exchange_files(merged, silver, list(map(unquote, files)))
+    else:
+        merged = merged_with(stored)
+        rows = layers.write_layer(merged, silver)
+    log.info("Merged the feed into %s by writing %d rows.", silver, rows)
 
     outcome = (
         F.when(~F.col("processed_timestamp").eqNullSafe(F.lit(at)), "kept")
         .when(F.col("_was_stored"), "updated")
         .otherwise("inserted")
     )
-    result = replaced.mark(layers.read_layer(spark, target, merged.schema), "_was_stored")
+    result = replaced.mark(layers.read_layer(spark, silver, merged.schema), "_was_stored")
     return result.withColumn("outcome", outcome).drop("_was_stored")
 
 
 def update_gold(records: DataFrame, silver: str, gold: str) -> DataFrame:
     """Bring Gold to what it will be once :func:`upsert_silver` has merged the records.
 
-    Returns the new Gold with ``cars_added`` and ``cars_retracted``.
+    Returns the new Gold with ``cars_added`` and ``cars_retracted``. Until Silver has changed, the
+    same records can be given again, but any others are an :class:`UnmergedFeedError`.
     """
+    _refuse_another_feed(records, silver, gold)
+    updated = _add_to_gold(records, silver, gold)
+    _ahead_mark(records, silver, gold).touch()
+    return updated
+
+
+def merge_feed(records: DataFrame, silver: str, gold: str) -> DataFrame:
+    """Apply the latest deliveries to both Gold and Silver; return :func:`update_gold`'s result."""
+    spark = records.sparkSession
+    _refuse_another_feed(records, silver, gold)
+    updated = _add_to_gold(records, silver, gold)
+    upsert_silver(records, silver)
+    layers.mark_built_from(spark, gold, layers.layer_version(spark, silver))
+    return updated
+
+
+def _add_to_gold(records: DataFrame, silver: str, gold: str) -> DataFrame:
     spark = records.sparkSession
-    stored = layers.read_layer(spark, silver, SILVER)
+    stored = read_silver(spark, silver)
     if not layers.is_built_from(spark, gold, layers.layer_version(spark, silver)):
         silver_to_gold(spark, silver, gold)
     before = layers.read_layer(spark, gold, GOLD)
@@ -73,18 +110,28 @@ def update_gold(records: DataFrame, silver: str, gold: str) -> DataFrame:
     return updated
 
 
-def merge_feed(records: DataFrame, silver: str, gold: str) -> DataFrame:
-    """Apply the latest deliveries to both Gold and Silver; return :func:`update_gold`'s result."""
+def _ahead_prefix(spark: SparkSession, silver: str) -> str:
+    layers.require_layer(spark, silver)
+    return f"_ahead_of_{layers.layer_version(spark, silver)}_by_"
+
+
+def _ahead_mark(records: DataFrame, silver: str, summary: str) -> Location:
+    """The note that ``summary`` holds these records, in any order, on top of the present Silver."""
+    spark, row_hash = records.sparkSession, F.xxhash64(*records.columns).cast("decimal(20,0)")
+    (checksum,) = records.agg(F.sum(row_hash)).first()
+    return Location(spark, f"{summary}/{_ahead_prefix(spark, silver)}{checksum or 0}")
+
+
+def _refuse_another_feed(records: DataFrame, silver: str, summary: str) -> None:
     spark = records.sparkSession
-    updated = update_gold(records, silver, gold)
-    upsert_silver(records, silver)
-    layers.mark_built_from(spark, gold, layers.layer_version(spark, silver))
-    return updated
+    is_ahead = Location(spark, summary).find(f"{_ahead_prefix(spark, silver)}*")
+    if is_ahead and not _ahead_mark(records, silver, summary).exists():
+        raise UnmergedFeedError(f"{summary} holds an earlier feed; merge that into {silver} first.")
 
 
 def silver_to_daily_series(spark: SparkSession, silver: str, series: str) -> None:
     """Replace the stored daily series with that of Silver as stored."""
-    sales = layers.read_layer(spark, silver, SILVER)
+    sales = read_silver(spark, silver)
     version = layers.layer_version(spark, silver)
     layers.write_layer(daily_series(sales), series)
     layers.mark_built_from(spark, series, version)
@@ -93,15 +140,20 @@ def silver_to_daily_series(spark: SparkSession, silver: str, series: str) -> Non
 def backfill_daily_series(records: DataFrame, silver: str, series: str) -> DataFrame:
     """Add the first sales of vehicles that Silver lacks to the series, restating past days.
 
-    Returns every date with its ``previous_revenue``, ``daily_revenue`` and ``added_sales``.
+    Returns every date with its ``previous_revenue``, ``daily_revenue`` and ``added_sales``. Until
+    Silver has changed, other records than these are an :class:`UnmergedFeedError`.
     """
+    _refuse_another_feed(records, silver, series)
     new_sales = _new_sales(records, silver, ["vin_number", "price", "sale_timestamp"])
-    return _add_to_series(new_sales, silver, series)
+    restated = _add_to_series(new_sales, silver, series)
+    _ahead_mark(records, silver, series).touch()
+    return restated
 
 
 def backfill_feed(records: DataFrame, silver: str, series: str) -> DataFrame:
     """Add new vehicles to both the series and Silver; return the restated series."""
     spark = records.sparkSession
+    _refuse_another_feed(records, silver, series)
     new_sales = checkpoint(_new_sales(records, silver, SALE_FIELDS))
     restated = _add_to_series(new_sales, silver, series)
     layers.append_to_layer(stamp_processed(new_sales), silver)

@@ -1,4 +1,4 @@
-"""Housekeeping: quarantines, compaction and repair. None of it changes the data that it reads."""
+"""Housekeeping: quarantines, archives, compaction and checks. None changes what it reads."""
 
 from __future__ import annotations
 
@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.measures import sum_or_zero
+from forecourt.operators import drift, history
 from forecourt.operators.cleaning import rejected_sales
 from forecourt.operators.files import control_totals, malformed_files
+from forecourt.operators.joins import Lookup
 from forecourt.operators.layouts import consolidate_silver
-from forecourt.schemas import BRONZE_FILES, SILVER
+from forecourt.schemas import BRONZE_FILES, SILVER, UPLOADED_FILES
 from forecourt.sources import layers
 from forecourt.sources.bronze import BronzeStore
 from forecourt.sources.containers import read_parquet_tree
+from forecourt.sources.storage import Location
 from forecourt.workspace import checkpoint, checkpoint_and_measure
 
 log = logging.getLogger(__name__)
@@ -31,6 +34,10 @@ class CompactionError(RuntimeError):
     """The packed table does not hold exactly the files of its source."""
 
 
+class ArchiveError(RuntimeError):
+    """The active feed and the archive do not add up to their source."""
+
+
 def _store(df: DataFrame, path: str, description: str) -> DataFrame:
     log.info("Stored %d %s at %s.", layers.write_layer(df, path), description, path)
     return layers.read_layer(df.sparkSession, path, df.schema)
@@ -65,9 +72,10 @@ def compact_bronze(
 
     Each packed file is sorted by name, so Parquet's page index finds an original in it. The table
     takes the place of ``target`` only if its counts, sizes and checksums equal the source's. Named
-    ``*.parquet``, it can serve as the root of a new store.
+    ``*.parquet``, it can serve as the root of a new store. Files keep their upload runs, so an
+    older upload cannot displace them there.
     """
-    files = store.read(spark).select(*BRONZE_FILES.fieldNames())
+    files = store.read(spark, every_payload=True).select(*UPLOADED_FILES.fieldNames())
     totals = control_totals(files)
     expected, source = checkpoint_and_measure(totals, size=sum_or_zero("total_bytes"))
     per_core = source["size"] / spark.sparkContext.defaultParallelism
@@ -76,9 +84,52 @@ def compact_bronze(
     with layers.replacing(spark, target) as folder:
         packed = files.repartition(packed_files, "file_name").sortWithinPartitions("file_name")
         packed.write.parquet(folder)
-        found = checkpoint(control_totals(spark.read.schema(BRONZE_FILES).parquet(folder)))
+        found = checkpoint(control_totals(spark.read.schema(UPLOADED_FILES).parquet(folder)))
         sides = found.unionByName(expected).groupBy(*found.columns).count()
         if not sides.where(F.col("count") != 2).isEmpty():
             raise CompactionError(f"The files packed at {folder} differ from {store.root}.")
     log.info("Packed %s into %d files at %s.", store.root, packed_files, target)
     return found.drop("checksum")
+
+
+def store_sale_history(records: DataFrame, target: str) -> DataFrame:
+    """Replace ``target`` with every version of each vehicle's sale; return it as stored."""
+    return _store(history.vehicle_sale_history(records), target, "versions")
+
+
+def archive_spent_deliveries(records: DataFrame, target: str) -> DataFrame:
+    """Split the feed into ``<target>/active`` and ``<target>/archive``; return each verdict.
+
+    A delivery stays active, with all its rows, if it was the first to bring some valid sale. Both
+    folders are written in one pass, and replace ``target`` together if their rows add up.
+    """
+    spark = records.sparkSession
+    verdicts = Lookup(history.delivery_verdicts(records), "source_file")
+    part = F.when(F.col("verdict") == history.KEEP, "active").otherwise("archive").alias("part")
+    expected = dict(verdicts.table.groupBy(part).agg(F.sum("record_count")).collect())
+    with layers.replacing(spark, target) as folder:
+        split = verdicts.join(records).select(*records.columns, part)
+        split.write.partitionBy("part").parquet(folder)
+        for name in ("active", "archive"):
+            if (written := Location(spark, f"{folder}/part={name}")).exists():
+                written.rename_to(f"{folder}/{name}")
+            else:
+                layers.empty_layer(spark, records.schema).write.parquet(f"{folder}/{name}")
+            rows = spark.read.schema(records.schema).parquet(f"{folder}/{name}").count()
+            if rows != expected.get(name, 0):
+                raise ArchiveError(f"{folder}/{name} has {rows} rows, not {expected.get(name, 0)}.")
+    log.info("Split the feed at %s: %s", target, expected)
+    return verdicts.table
+
+
+def check_serving_drift(silver: DataFrame, gold: DataFrame, serving: DataFrame) -> DataFrame:
+    """Log whether Gold is stale and whether the serving table differs; return the comparison."""
+    agreeing = (drift.SAME, drift.ABSENT)
+    compared, models = checkpoint_and_measure(
+        drift.serving_drift(silver, gold, serving),
+        stale=F.count_if(~F.col("gold_state").isin(*agreeing)),
+        drifted=F.count_if(~F.col("serving_state").isin(*agreeing)),
+    )
+    level = logging.WARNING if any(models.values()) else logging.INFO
+    log.log(level, "Gold is stale in %(stale)d models; serving differs in %(drifted)d.", models)
+    return compared

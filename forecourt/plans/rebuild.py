@@ -13,17 +13,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions import rules
 from forecourt.operators import audit, cleaning
-from forecourt.operators.files import fields_present, parse_files, scanned_files
-from forecourt.operators.inference import parse_with_unknown_fields
-from forecourt.schemas import GOLD, KEY_FIELDS, SALE_FIELDS, SILVER
+from forecourt.operators.files import fields_present, parse_files
+from forecourt.schemas import GOLD, KEY_FIELDS, SALE_FIELDS
 from forecourt.sources import layers
-from forecourt.sources.bronze import BronzeStore
+from forecourt.sources.bronze import BronzeStore, read_bronze
+from forecourt.sources.containers import read_silver
 from forecourt.sources.serving import ServingTable, publish_jdbc
 
 log = logging.getLogger(__name__)
 
 
+class UnreadInputError(ValueError):
+    """Bronze has files named like JSON, but none under a name that cleaning reads."""
+
+
 @dataclass(frozen=True)
 class Lake:
     """Where the three layers are."""
@@ -87,16 +92,26 @@ def _store_silver(
     return layers.read_layer(records.sparkSession, silver, stamped.schema), counts
 
 
+def parse_bronze(spark: SparkSession, store: BronzeStore, target: str) -> DataFrame:
+    """Replace ``target`` with Bronze's typed records and log the malformed files, in one parse."""
+    malformed = Observation()
+    records = read_bronze(spark, store, malformed=malformed)
+    log.info("Stored %d records at %s.", layers.write_layer(records, target), target)
+    if skipped := malformed.get["corrupt_count"]:
+        log.warning("Skipped %d malformed Bronze files.", skipped)
+    return layers.read_layer(spark, target, records.schema)
+
+
 def files_to_silver(
     files: DataFrame, silver: str, *, keep_unknown_fields: bool = False, at: datetime | None = None
 ) -> tuple[DataFrame, CleaningAudit]:
     """Replace Silver with each vehicle's earliest valid sale in a table of raw files.
 
     Returns Silver as stored and the audit. Fails before any write if a key field occurs in no
-    record. ``keep_unknown_fields`` passes further fields through, for one more read of the files.
+    record. ``keep_unknown_fields`` passes all further fields through, in the column ``new_fields``.
     """
     cleaning.require_columns(fields_present(files, KEY_FIELDS), KEY_FIELDS)
-    records = parse_with_unknown_fields(files) if keep_unknown_fields else parse_files(files)
+    records = parse_files(files, keep_unknown_fields=keep_unknown_fields)
     return _store_silver(records.drop("file_name"), silver, at)
 
 
@@ -115,8 +130,8 @@ def feed_to_silver(
 
 
 def silver_to_gold(spark: SparkSession, silver: str, gold: str) -> tuple[DataFrame, GoldAudit]:
-    """Replace Gold with the metrics of Silver as stored; return Gold as stored and the audit."""
-    sales = layers.read_layer(spark, silver, SILVER)
+    """Replace Gold with the metrics of Silver in any layout; return stored Gold and the audit."""
+    sales = read_silver(spark, silver)
     version = layers.layer_version(spark, silver)
     observation = Observation()
     tally = audit.gold_tally(sales).observe(observation, *audit.gold_totals())
@@ -144,11 +159,18 @@ def run_pipeline(
 ) -> RunResult:
     """Rebuild Silver and Gold from Bronze and publish Gold.
 
-    A missing Bronze store is an error. One without files to read is not, and leaves the outputs
-    untouched. A database failure is logged and does not fail the run.
+    A Bronze store that is missing, or whose JSON files cleaning would all pass over, is an error.
+    One without any JSON file is not, and leaves the outputs untouched. A database failure is logged
+    and does not fail the run.
     """
     files = lake.bronze.read(spark)
-    files_read = scanned_files(files).count()
+    names = F.count_if(rules.is_scanned()), F.count_if(rules.signals_input())
+    files_read, json_files = files.agg(*names).first()
+    if json_files and not files_read:
+        raise UnreadInputError(
+            f"All {json_files} JSON files at {lake.bronze.root} are hidden, in a subfolder or not "
+            "named in lower case."
+        )
     if not files_read:
         log.warning("Bronze at %s has no JSON file to read; nothing changes.", lake.bronze.root)
         return RunResult()

@@ -43,6 +43,9 @@ SALE_FIELDS = tuple(SALE.fieldNames())
 # A record without one of these cannot reach Silver.
 KEY_FIELDS = ("sale_id", "vin_number", "model_name")
 
+# The optional Silver column that holds a record's other fields, as a JSON object.
+NEW_FIELDS = "new_fields"
+
 # Raw records are read as text, so that a wrongly typed value spoils one field and not its file.
 RAW_SALE = schema_of(**dict.fromkeys(SALE_FIELDS, TEXT))
 

@@ -5,17 +5,16 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from forecourt.functions import rules
 from forecourt.operators import cleaning
 from forecourt.operators.dedup import dedup_by_key
-from forecourt.operators.files import fields_present, file_manifest, newest_versions, parse_files
+from forecourt.operators.files import fields_present, file_manifest, overlay_uploads, parse_files
 from forecourt.schemas import COUNT, KEY_FIELDS, UPLOADED_FILES
 from forecourt.sources.layers import read_layer_or_empty
-from forecourt.sources.raw_files import read_files
+from forecourt.sources.raw_files import is_packed, read_files
 from forecourt.sources.storage import Location
 from forecourt.workspace import counting_rows
 
@@ -43,28 +42,30 @@ class BronzeStore:
         """Raise ``FileNotFoundError`` if the store does not exist."""
         Location(spark, self.root).require("Bronze store")
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, every_payload: bool = False) -> DataFrame:
         """The current files, one row per name, with ``upload_run`` and ``replaces_original``."""
-        originals = self._originals(spark)
+        originals = self._originals(spark, every_payload=every_payload)
         if not Location(spark, self._uploads).exists():
             return originals.withColumn("replaces_original", F.lit(False))
-        uploads = read_files(spark, self._uploads, UPLOADED_FILES)
-        return newest_versions(originals.unionByName(uploads))
+        return overlay_uploads(originals, read_files(spark, self._uploads, UPLOADED_FILES))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Every version of every file, as it lands."""
         uploads = read_files(spark, self._uploads, UPLOADED_FILES, streaming=True)
         return self._originals(spark, streaming=True).unionByName(uploads)
 
-    def _originals(self, spark: SparkSession, streaming: bool = False) -> DataFrame:
+    def _originals(self, spark: SparkSession, **how: bool) -> DataFrame:
+        """Only a compacted root has run numbers."""
         self.require(spark)
-        files = read_files(spark, self.root, streaming=streaming)
-        return files.withColumn("upload_run", F.lit(None).cast(COUNT))
+        files = read_files(spark, self.root, UPLOADED_FILES, **how)
+        return cleaning.coerce_column(files, "upload_run", COUNT)
 
     def next_upload_run(self, spark: SparkSession) -> int:
-        """A run number above all that have landed."""
-        uploads = read_layer_or_empty(spark, self._uploads, UPLOADED_FILES)
-        return (uploads.agg(F.max("upload_run")).first()[0] or 0) + 1
+        """A run number above all that have landed, be they compacted since."""
+        runs = read_layer_or_empty(spark, self._uploads, UPLOADED_FILES).select("upload_run")
+        if is_packed(self.root):
+            runs = runs.union(self._originals(spark).select("upload_run"))
+        return (runs.agg(F.max("upload_run")).first()[0] or 0) + 1
 
     def upload(self, staged: DataFrame) -> int:
         """Land each uploadable name's highest staged run, whatever it holds; return how many.
@@ -86,16 +87,22 @@ def list_source_files(spark: SparkSession, store: BronzeStore) -> DataFrame:
     return manifest
 
 
-def read_bronze(spark: SparkSession, store: BronzeStore, multiline: bool = True) -> DataFrame:
-    """The typed sale records of the store, each with its ``file_name``.
+def read_bronze(
+    spark: SparkSession,
+    store: BronzeStore,
+    multiline: bool = True,
+    malformed: Observation | None = None,
+) -> DataFrame:
+    """The typed sale records of the store, each with its ``file_name``, in one parse.
 
-    Malformed files are counted in the log and skipped. Fails if no record has any key field or a
-    price. ``multiline=False`` reads files of one JSON document per line.
+    Malformed files are skipped; once the result has been read, ``malformed`` has their number as
+    ``corrupt_count``. Fails if no record has any key field or a price. ``multiline=False`` reads
+    files of one JSON document per line.
     """
     files = store.read(spark)
     telling_fields = (*KEY_FIELDS, "price")
     cleaning.require_columns(fields_present(files, telling_fields), telling_fields, how="any")
-    malformed = cleaning.count_corrupt(parse_files(files, StructType(), multiline=multiline))
-    if malformed:
-        log.warning("Skipping %d malformed Bronze files.", malformed)
-    return cleaning.typed_sales(parse_files(files, multiline=multiline))
+    records = parse_files(files, multiline=multiline)
+    if malformed is not None:
+        records = cleaning.count_corrupt(records, malformed)
+    return cleaning.typed_sales(records)

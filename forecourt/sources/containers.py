@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import chain, groupby
 
 from py4j.protocol import Py4JJavaError
@@ -12,9 +12,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from forecourt.operators.cleaning import conform
 from forecourt.operators.layouts import union_parts
-from forecourt.sources.layers import empty_layer
-from forecourt.sources.storage import Location
+from forecourt.schemas import SILVER
+from forecourt.sources.layers import empty_layer, require_layer
+from forecourt.sources.storage import Location, is_hidden, is_working_folder
+from forecourt.workspace import new_workspace
 
 log = logging.getLogger(__name__)
 
@@ -26,19 +29,42 @@ def read_parquet_tree(
 ) -> DataFrame:
     """Every row of every ``.parquet`` file below the roots, with columns matched by name.
 
-    Other files are ignored, as are the folders starting with ``_`` or ``.`` that hold unfinished
-    and former content. Without any file the result is an empty table of ``empty_schema``. Access
-    errors and unreadable files fail the read.
+    Other files are ignored, as are the folders in which Spark and this library keep unfinished and
+    former content. Without any file the result is an empty table of ``empty_schema``. Access errors
+    and unreadable files fail the read.
     """
     parts = []
     for root in [roots] if isinstance(roots, str) else roots:
         if Location(spark, root).exists():
-            parts += _read_by_layout(spark, [root])
+            for path in (root, *_hidden_parts(spark, Location(spark, root))):
+                parts += _read_by_layout(spark, [path])
         else:
             log.warning("Container %s does not exist and counts as empty.", root)
     return union_parts(parts) if parts else empty_layer(spark, empty_schema)
 
 
+def read_silver(spark: SparkSession, path: str) -> DataFrame:
+    """A Silver layer that must exist, read with the types that it has and given today's."""
+    require_layer(spark, path)
+    return conform(read_parquet_tree(spark, path, SILVER), SILVER)
+
+
+def _hidden_parts(spark: SparkSession, folder: Location) -> Iterator[str]:
+    """Paths by which Spark reads what it would pass over below this folder.
+
+    It reads a hidden folder that is named as a root. A hidden file needs a copy under a plain name.
+    """
+    for file in folder.find("[_.]*.parquet"):
+        if is_hidden(file.rsplit("/", 1)[1]) and Location(spark, file).is_file():
+            copy = Location(spark, f"{new_workspace(spark, 'hidden')}.parquet")
+            Location(spark, file).copy_to(copy)
+            yield copy.uri
+    for name in folder.subfolders():
+        if not is_working_folder(name):
+            yield from [folder.child(name).uri] if is_hidden(name) else []
+            yield from _hidden_parts(spark, folder.child(name))
+
+
 def _read_by_layout(spark: SparkSession, paths: list[str]) -> list[DataFrame]:
     """The files at and below the paths as one scan or, if their types clash, as a few.
 
@@ -54,7 +80,8 @@ def _read_by_layout(spark: SparkSession, paths: list[str]) -> list[DataFrame]:
         if "CANNOT_MERGE_SCHEMAS" not in str(error):
             raise
     while len(paths) == 1:
-        paths = Location(spark, paths[0]).find("[^_.]*")
+        children = Location(spark, paths[0]).find("*")
+        paths = [path for path in children if not is_hidden(path.rsplit("/", 1)[1])]
     return [part for half in _halves(paths) for part in _read_by_layout(spark, half)]
 
 

@@ -4,11 +4,14 @@ Spark's overwrite mode empties a folder before it writes, so a failed job leaves
 can read the folder that it replaces. Here the new content is written aside and then renamed into
 place. Nothing is deleted: the former content of ``<parent>/<name>`` stays in
 ``<parent>/_history/<name>/<time>/old``, where Spark's readers do not look.
+
+A merge exchanges single files instead, and only those go to the history.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -24,6 +27,8 @@ from forecourt.operators.dedup import dedup_by_key
 from forecourt.sources.storage import Location
 from forecourt.workspace import counting_rows
 
+_EXCHANGE_MARK = "_exchanging_"
+
 
 class MixedWritersError(RuntimeError):
     """A stream and a batch job would share a folder; Spark would read only the stream's files."""
@@ -53,10 +58,16 @@ def _history(layer: Location) -> str:
     return f"{parent}/_history/{name}"
 
 
+def _new_version() -> str:
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 def layer_exists(spark: SparkSession, path: str) -> bool:
     """Whether the layer exists, after finishing a replacement that stopped between its renames."""
     layer = Location(spark, path)
     if layer.exists():
+        for mark in layer.find(f"{_EXCHANGE_MARK}*"):
+            _finish_exchange(spark, layer, mark.rsplit(_EXCHANGE_MARK, 1)[1])
         return True
     for retired in Location(spark, _history(layer)).find("*/old")[-1:]:
         successor = Location(spark, retired.removesuffix("old") + "new")
@@ -72,8 +83,7 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     A layer must have one writer at a time.
     """
     layer = Location(spark, path)
-    started = datetime.now(timezone.utc)
-    version = f"{_history(layer)}/{started:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    version = f"{_history(layer)}/{_new_version()}"
     fresh = Location(spark, f"{version}/new")
     yield fresh.uri
     if layer_exists(spark, path):
@@ -95,10 +105,43 @@ def write_layer(df: DataFrame, path: str) -> int:
     return observation.get["rows"]
 
 
-def read_layer(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """The stored layer. A known ``schema`` saves a look at the files."""
+def exchange_files(df: DataFrame, path: str, retired: Sequence[str]) -> int:
+    """Put ``df`` in the place of the named files of a flat layer; return the rows written.
+
+    The new files and the list of the old are written aside first. Then a mark in the layer commits
+    the exchange, and whichever job finds that mark after a stop completes it. New files arrive
+    before old ones leave, so even a reader that knows nothing of this never misses a row.
+    """
+    spark, layer, version = df.sparkSession, Location(df.sparkSession, path), _new_version()
+    aside = Location(spark, f"{_history(layer)}/{version}")
+    counted, observation = counting_rows(df)
+    counted.write.parquet(aside.child("arriving").uri)
+    aside.child("retired/_names.json").write_bytes(json.dumps(list(retired)).encode())
+    layer.child(_EXCHANGE_MARK + version).touch()
+    _finish_exchange(spark, layer, version)
+    return observation.get["rows"]
+
+
+def _finish_exchange(spark: SparkSession, layer: Location, version: str) -> None:
+    aside = Location(spark, f"{_history(layer)}/{version}")
+    for file in aside.find("arriving/*.parquet"):
+        Location(spark, file).rename_to(f"{layer.uri}/{file.rsplit('/', 1)[1]}")
+    for name in json.loads(aside.child("retired/_names.json").read_bytes()):
+        if layer.child(name).exists():
+            layer.child(name).rename_to(f"{aside.uri}/retired/{name}")
+    layer.child(_EXCHANGE_MARK + version).rename_to(f"{aside.uri}/_done")
+    spark.catalog.refreshByPath(layer.uri)
+
+
+def require_layer(spark: SparkSession, path: str) -> None:
+    """Raise ``FileNotFoundError`` if the layer has never been written."""
     if not layer_exists(spark, path):
         raise FileNotFoundError(f"The layer does not exist: {path}")
+
+
+def read_layer(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The stored layer. A known ``schema`` saves a look at the files."""
+    require_layer(spark, path)
     return spark.read.load(path, format="parquet", schema=schema)
 
 
@@ -123,10 +166,15 @@ def _is_streamed(spark: SparkSession, path: str) -> bool:
     return Location(spark, f"{path}/_spark_metadata").exists()
 
 
+def require_batch_layer(spark: SparkSession, path: str) -> None:
+    """Raise :class:`MixedWritersError` if rows that a batch appends here would not be read."""
+    if _is_streamed(spark, path):
+        raise MixedWritersError(f"A stream writes {path}, so nothing else can append to it.")
+
+
 def append_to_layer(df: DataFrame, path: str) -> None:
     """Add rows to a layer that batch jobs write."""
-    if _is_streamed(df.sparkSession, path):
-        raise MixedWritersError(f"A stream writes {path}, so nothing else can append to it.")
+    require_batch_layer(df.sparkSession, path)
     df.write.mode("append").parquet(path)
 
 

@@ -1,21 +1,32 @@
 """Read raw files as a table with one row per file.
 
 A location whose name ends in ``.parquet`` is such a table already. Any other is a folder of loose
-files. Of those, Spark skips the empty ones and names that start with ``_`` or ``.``.
+files. Spark's tasks read those, but Spark lists neither empty files nor hidden names. Such files
+are found by a listing of their own and put into a table, a page at a time.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from forecourt.schemas import BRONZE_FILES
-from forecourt.sources.storage import Location
+from forecourt.schemas import BRONZE_FILES, COUNT, schema_of
+from forecourt.sources.storage import Location, is_working_folder
 from forecourt.sources.tables import file_stream, stream_parquet
+from forecourt.workspace import new_workspace
 
+PAGE_FILES = 10_000
+PAGE_BYTES = 16 * 1024**2
+
+# The paths below a root that Spark may pass over.
+_HIDDEN_PATH = r"(^|/)[_.]|\._COPYING_(/|$)"
+_SIZED_FILES = schema_of(BRONZE_FILES, size_bytes=COUNT)
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
 
@@ -30,12 +41,16 @@ def read_files(
     packed_schema: StructType = BRONZE_FILES,
     *,
     streaming: bool = False,
+    every_payload: bool = False,
 ) -> DataFrame:
     """All files at the location, at any depth, as a table or as a stream.
 
     Each row has ``file_name``, the whole text as ``payload`` and ``size_bytes``. A packed table
     adds the other columns of its schema; loose files add their modification time as ``landed_at``,
     and are opened only if the payload is used.
+
+    Of hidden loose files, only those that an upload takes have their payload, unless
+    ``every_payload`` is set. A stream leaves hidden and empty ones out, as cleaning would.
     """
     if is_packed(location):
         packed = (
@@ -45,13 +60,55 @@ def read_files(
         )
         return packed.withColumn("size_bytes", F.octet_length("payload").cast("long"))
 
+    root = Location(spark, location)
     reader = file_stream(spark, _BINARY_FILE_SCHEMA) if streaming else spark.read
-    return reader.load(location, format="binaryFile", recursiveFileLookup=True).select(
-        _name_below(Location(spark, location)).alias("file_name"),
+    listed = reader.load(location, format="binaryFile", recursiveFileLookup=True).select(
+        _name_below(root).alias("file_name"),
         F.col("content").cast("string").alias("payload"),
         F.col("modificationTime").alias("landed_at"),
         F.col("length").alias("size_bytes"),
     )
+    visible = listed.where(~F.col("file_name").rlike(_HIDDEN_PATH))
+    others = None if streaming else _overlooked_table(spark, root, every_payload)
+    return visible if others is None else visible.unionByName(others)
+
+
+def _overlooked_table(spark: SparkSession, root: Location, every_payload: bool) -> DataFrame | None:
+    """The empty and hidden files as a table in the shared folder, if there are any."""
+    table = None
+    for page in _pages(_overlooked(root, "", every_payload)):
+        table = table or new_workspace(spark, "overlooked-files")
+        rows = pa.Table.from_pylist(page, to_arrow_schema(_SIZED_FILES))
+        spark.createDataFrame(rows).coalesce(1).write.mode("append").parquet(table)
+    return table and spark.read.schema(_SIZED_FILES).parquet(table)
+
+
+def _overlooked(folder: Location, prefix: str, every_payload: bool) -> Iterator[dict]:
+    for name, is_folder, size in folder.entries():
+        if is_folder:
+            if not is_working_folder(name):
+                yield from _overlooked(folder.child(name), f"{prefix}{name}/", every_payload)
+        elif not size or re.search(_HIDDEN_PATH, prefix + name):
+            file = folder.child(name)
+            wanted = every_payload or not size or (not prefix and name.endswith(".json"))
+            yield {
+                "file_name": prefix + name,
+                "payload": file.read_bytes().decode(errors="replace") if wanted else None,
+                "landed_at": 1000 * file.modified_millis(),
+                "size_bytes": size,
+            }
+
+
+def _pages(files: Iterator[dict]) -> Iterator[list[dict]]:
+    page, size = [], 0
+    for file in files:
+        page.append(file)
+        size += len(file["payload"] or "")
+        if len(page) == PAGE_FILES or size >= PAGE_BYTES:
+            yield page
+            page, size = [], 0
+    if page:
+        yield page
 
 
 def _name_below(root: Location) -> Column:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +14,25 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\{}\[\]*?,])", r"\\\1", path)
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name."""
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+
+def is_working_folder(name: str) -> bool:
+    """Whether Spark or this library keeps unfinished or former content in a folder of this name."""
+    own = ("_temporary", "_spark_metadata", "_history", "_uploads")
+    return name in own or name.startswith(".spark-staging")
+
+
+class Entry(NamedTuple):
+    """A file or folder as its parent lists it."""
+
+    name: str
+    is_folder: bool
+    size: int
+
+
 class Location:
     """A file or folder on a Hadoop-compatible file system. Access errors are never swallowed."""
 
@@ -28,6 +49,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.getFileStatus(self._path).isFile()
+
     def require(self, description: str) -> None:
         """Raise ``FileNotFoundError`` if there is nothing here."""
         if not self.exists():
@@ -38,16 +62,48 @@ class Location:
         matches = self._files.globStatus(self._hadoop_path(f"{escape_glob(self.uri)}/{pattern}"))
         return sorted(status.getPath().toString() for status in matches or ())
 
+    def child(self, name: str) -> Location:
+        return Location(self._spark, f"{self.uri}/{name}")
+
+    def entries(self) -> Iterator[Entry]:
+        """This folder's content, fetched page by page and hidden names included."""
+        listing = self._files.listStatusIterator(self._path)
+        while listing.hasNext():
+            status = listing.next()
+            yield Entry(status.getPath().getName(), status.isDirectory(), status.getLen())
+
+    def subfolders(self) -> list[str]:
+        """The names of the folders in here. One that holds only files costs a single call."""
+        if self._files.getContentSummary(self._path).getDirectoryCount() <= 1:
+            return []
+        return [entry.name for entry in self.entries() if entry.is_folder]
+
+    def modified_millis(self) -> int:
+        return self._files.getFileStatus(self._path).getModificationTime()
+
     def state(self) -> tuple[int, int, int]:
         """The number of files at or below this path, their bytes and its modification time."""
         content = self._files.getContentSummary(self._path)
-        modified = self._files.getFileStatus(self._path).getModificationTime()
-        return content.getFileCount(), content.getLength(), modified
+        return content.getFileCount(), content.getLength(), self.modified_millis()
 
     def touch(self) -> None:
         """Create an empty file here, unless it exists."""
         self._files.createNewFile(self._path)
 
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def copy_to(self, target: Location) -> None:
+        copy = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        ends = self._files, self._path, target._files, target._path
+        if not copy(*ends, False, self._files.getConf()):
+            raise OSError(f"Could not copy {self.uri} to {target.uri}")
+
     def write_bytes(self, content: bytes) -> None:
         """Create a small file here. It is an error if one exists."""
         stream = self._files.create(self._path, False)

@@ -11,12 +11,18 @@ from forecourt.sources.storage import Location, escape_glob
 
 BATCH_BYTES_SETTING = "spark.forecourt.streamBatchBytes"
 
+# By default Spark ignores a file that is a week older than the newest, as a moved or restored one
+# may be. Without that limit, a stream remembers the name of every file that it has read.
+_ANY_FILE_AGE = "365000d"
+
 TABLE_SCHEMAS = {
     "staged_files": schemas.STAGED_FILES,
     "bronze_files": schemas.BRONZE_FILES,
     "bronze_records": schemas.FEED,
     "silver_sales": schemas.SILVER,
     "silver_legacy": schemas.LEGACY_SILVER,
+    "gold_models": schemas.GOLD,
+    "serving_models": schemas.GOLD,
     "model_catalog": schemas.MODEL_CATALOG,
 }
 
@@ -54,5 +60,6 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 def file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
     """A reader that takes a backlog in batches of the configured size, or at once without one."""
-    reader, batch_bytes = spark.readStream.schema(schema), spark.conf.get(BATCH_BYTES_SETTING, None)
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE)
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, None)
     return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
