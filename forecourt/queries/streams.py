@@ -80,9 +80,9 @@ def stream_repeat_sale_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_with_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's records collapsed into episodes that end after 30 quiet days.
 
-    Forgetting quiet vehicles keeps the state of an endless feed from growing with its history.
+    The stream holds no vehicle in its state, and a record counts however late it comes.
     """
     episodes, run = scratch_path(spark, "episodes"), scratch_run(spark)
     records = stream_table(spark, data_dir, "bronze_records")
     follow(repeats.stream_dedup_with_expiry(records, episodes, run))
-    return repeats.store_open_episodes(spark, episodes, run)
+    return repeats.read_episodes(spark, episodes)

@@ -1,7 +1,7 @@
 """Keep stored aggregates current. There is no watermark, so no record is ever too late.
 
-The running totals live in the query's state and the layers receive whole values, not increments. A
-batch that is repeated after a stop therefore writes the same rows again.
+The running totals live with the query's checkpoint and the layers receive whole values, not
+increments. A batch that is repeated after a stop therefore writes the same rows again.
 """
 
 from __future__ import annotations
@@ -9,12 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from forecourt.operators import retractions
 from forecourt.operators.audit import hourly_quality
 from forecourt.operators.cleaning import valid_sales
-from forecourt.operators.dedup import COUNTED_FIELDS, first_sales
-from forecourt.operators.metrics import daily_series, model_metrics
-from forecourt.sources.layers import upsert_layer, write_layer
-from forecourt.streaming.runner import LARGE_STATE, StreamRun
+from forecourt.operators.metrics import daily_series
+from forecourt.operators.retractions import RUNNING_TOTALS, WINNERS
+from forecourt.sources.layers import empty_layer, read_layer, upsert_layer, write_layer
+from forecourt.streaming.runner import StreamRun
+from forecourt.streaming.stored_state import BatchedTable, BatchKeys
+from forecourt.workspace import checkpoint
 
 
 def _upsert_changes(totals: DataFrame, key: str, path: str, run: StreamRun) -> StreamingQuery:
@@ -38,14 +41,22 @@ def stream_cleaning_monitor(records: DataFrame, hours: str, run: StreamRun) -> S
 def stream_gold_metrics(records: DataFrame, gold: str, run: StreamRun) -> StreamingQuery:
     """Keep Gold equal to the metrics of each vehicle's earliest valid sale so far.
 
-    The state holds that sale per vehicle, and only a batch's own records are shuffled to it. Each
-    task then sums its part of the state per model where it lies. That makes a late, earlier sale
-    correct Gold exactly, even under another model or in place of a NaN price.
+    A batch looks up the counted sales of its own vehicles and stores only those that it changes.
+    These are added to the running totals and their predecessors are taken back, so a late, earlier
+    sale corrects Gold even under another model or in place of a NaN price.
     """
 
-    def replace_gold(counted_sales: DataFrame, _batch_id: int) -> None:
-        write_layer(model_metrics(counted_sales), gold)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        winners = BatchedTable(spark, f"{run.checkpoint}/winners", WINNERS, ["vin_number"])
+        challengers = checkpoint(retractions.batch_winners(valid_sales(batch)))
+        known = winners.after(batch_id - 1, among=BatchKeys(challengers.select("vin_number")))
+        changed = winners.commit(batch_id, retractions.changed_winners(challengers, known))
 
-    counted = first_sales(valid_sales(records), COUNTED_FIELDS)
-    writer = counted.writeStream.outputMode("complete").foreachBatch(replace_gold)
-    return run.start(records.sparkSession, writer, LARGE_STATE)
+        before, after = (f"{run.checkpoint}/totals/{n}" for n in (batch_id - 1, batch_id))
+        totals = empty_layer(spark, RUNNING_TOTALS)
+        totals = read_layer(spark, before, RUNNING_TOTALS) if batch_id else totals
+        write_layer(retractions.totals_after(totals, changed), after)
+        write_layer(retractions.gold_of(read_layer(spark, after, RUNNING_TOTALS)), gold)
+
+    return run.start(records.sparkSession, records.writeStream.foreachBatch(apply))

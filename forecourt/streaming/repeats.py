@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.operators.cleaning import valid_sales
-from forecourt.operators.joins import Lookup
 from forecourt.schemas import COUNT, INSTANT, SILVER, TEXT, schema_of
 from forecourt.sources import layers
-from forecourt.sources.storage import Location
-from forecourt.streaming.runner import LARGE_STATE, StreamRun
+from forecourt.streaming.runner import StreamRun
+from forecourt.streaming.stored_state import BatchedTable, BatchKeys, searchable
 from forecourt.workspace import checkpoint
 
 ALERTS = schema_of(vin_number=TEXT, sale_id=TEXT, stored_rows=COUNT, stored_sale_id=TEXT)
@@ -19,38 +20,11 @@ EPISODES = schema_of(
     vin_number=TEXT, first_landed_at=INSTANT, last_landed_at=INSTANT, record_count=COUNT
 )
 
-QUIET_PERIOD = "720 hours"
-ALLOWED_DISORDER = "1 day"
+QUIET_PERIOD = timedelta(days=30)
 
 _PAIR = ["vin_number", "sale_id"]
-
-# Merging sessions within each task first keeps a hot vehicle's records out of the shuffle.
-_MERGE_BEFORE_SHUFFLE = {
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
-}
-
-
-def new_alerts(records: DataFrame, silver: DataFrame, raised: DataFrame) -> DataFrame:
-    """The valid sales of vehicles that Silver holds under other ids only, unless already raised.
-
-    Silver is read once and cut down to the vehicles of the records. While those are few enough to
-    broadcast, no other stored sale is shuffled.
-    """
-    offered = valid_sales(records).select(*_PAIR)
-    vehicles = Lookup(offered.select("vin_number").distinct(), "vin_number")
-    stored = checkpoint(vehicles.join(silver.select(*_PAIR), "semi").groupBy(*_PAIR).count())
-    summary = F.sum("count").alias("stored_rows"), F.min("sale_id").alias("stored_sale_id")
-    held = Lookup(stored.groupBy("vin_number").agg(*summary), "vin_number")
-    known = stored.select(*_PAIR).unionByName(held.join(raised.select(*_PAIR), "semi"))
-    candidates = held.join(offered, "inner").withColumn("is_known", F.lit(False))
-    # Grouping, unlike an anti join, combines the copies of a record before they are shuffled.
-    return (
-        candidates.unionByName(known.withColumn("is_known", F.lit(True)), allowMissingColumns=True)
-        .groupBy(*_PAIR)
-        .agg(*(F.max(name).alias(name) for name in ("stored_rows", "stored_sale_id", "is_known")))
-        .where(~F.col("is_known"))
-        .drop("is_known")
-    )
+_HELD_PAIRS = schema_of(vin_number=TEXT, sale_id=TEXT, count=COUNT)
+_HELD_VEHICLES = schema_of(vin_number=TEXT, stored_rows=COUNT, stored_sale_id=TEXT)
 
 
 def stream_repeat_sale_alerts(
@@ -58,56 +32,115 @@ def stream_repeat_sale_alerts(
 ) -> StreamingQuery:
     """Append an alert when the feed sells a vehicle of Silver under an id that Silver lacks for it.
 
-    Each batch is held against Silver as it is then. The alert table is the query's memory: a pair
-    that it holds is never added again, be it in a later batch or in one repeated after a stop.
+    Silver is summed up once, and again only if it changes; a batch looks its own vehicles up in
+    that summary. The alert table is the query's memory: a pair that it holds is never added again,
+    be it in a later batch or in one repeated after a stop.
     """
 
     def append_alerts(batch: DataFrame, _batch_id: int) -> None:
-        stored = layers.read_layer(batch.sparkSession, silver, SILVER)
-        raised = layers.read_layer_or_empty(batch.sparkSession, alerts, ALERTS)
-        layers.append_to_layer(new_alerts(batch, stored, raised), alerts)
+        spark = batch.sparkSession
+        pairs, vehicles = _silver_summary(spark, silver, f"{run.checkpoint}/silver")
+        raised = layers.read_layer_or_empty(spark, alerts, ALERTS)
+        offered = checkpoint(valid_sales(batch).select(*_PAIR).distinct())
+        keys = BatchKeys(offered)
+        known = keys.narrow(pairs.select(*_PAIR).unionByName(raised.select(*_PAIR)))
+        new = offered.join(known, _PAIR, "anti").join(keys.narrow(vehicles), "vin_number")
+        layers.require_batch_layer(spark, alerts)
+        searchable(new, _PAIR).mode("append").parquet(alerts)
 
     return run.start(records.sparkSession, records.writeStream.foreachBatch(append_alerts))
 
 
+def _silver_summary(spark: SparkSession, silver: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Silver's pairs of vehicle and id, and its vehicles, as stored for its present version."""
+    sales = layers.read_layer(spark, silver, SILVER)
+    folder = f"{folder}/{layers.layer_version(spark, silver)}"
+    if not layers.layer_exists(spark, folder):
+        with layers.replacing(spark, folder) as fresh:
+            searchable(sales.groupBy(*_PAIR).count(), _PAIR).parquet(f"{fresh}/pairs")
+            pairs = spark.read.schema(_HELD_PAIRS).parquet(f"{fresh}/pairs")
+            summary = F.sum("count").alias("stored_rows"), F.min("sale_id").alias("stored_sale_id")
+            vehicles = pairs.groupBy("vin_number").agg(*summary)
+            searchable(vehicles, ["vin_number"]).parquet(f"{fresh}/vehicles")
+    return (
+        spark.read.schema(_HELD_PAIRS).parquet(f"{folder}/pairs"),
+        spark.read.schema(_HELD_VEHICLES).parquet(f"{folder}/vehicles"),
+    )
+
+
 def stream_dedup_with_expiry(
-    records: DataFrame,
-    episodes: str,
-    run: StreamRun,
-    quiet_period: str = QUIET_PERIOD,
-    allowed_disorder: str = ALLOWED_DISORDER,
+    records: DataFrame, episodes: str, run: StreamRun, quiet_period: timedelta = QUIET_PERIOD
 ) -> StreamingQuery:
     """Collapse each vehicle's valid records into episodes that end after a quiet period.
 
-    A closed episode is appended once to ``<episodes>/closed`` and its vehicle is forgotten, so the
-    state holds only recently seen vehicles. Within a batch the order of records is free; across
-    batches ``landed_at`` must not fall back by more than ``allowed_disorder``.
+    There is no watermark, so every record counts, in any order and any batches. The query itself
+    remembers no vehicle: a batch fetches the stored episodes of its own vehicles, and writes only
+    those that it starts, extends or joins. An episode that has ended is thus not written again,
+    unless a late record belongs to it. Read the result with :func:`read_episodes`.
     """
-    closed = (
-        valid_sales(records)
-        .select("vin_number", "landed_at")
-        .withWatermark("landed_at", allowed_disorder)
-        .groupBy("vin_number", F.session_window("landed_at", quiet_period))
-        .agg(F.max("landed_at").alias("max"), F.count("*").alias("count"))
-    )
-    writer = layers.stream_to_layer(_as_episodes(closed), f"{episodes}/closed")
-    return run.start(records.sparkSession, writer, {**LARGE_STATE, **_MERGE_BEFORE_SHUFFLE})
+    quiet = quiet_period // timedelta(microseconds=1)
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table = _episode_table(batch.sparkSession, episodes)
+        parts = checkpoint(_episode_parts(valid_sales(batch), quiet))
+        stored = table.after(batch_id - 1, among=BatchKeys(parts.select("vin_number")))
+        table.commit(batch_id, _changed_episodes(stored.where(_is_live()), parts, quiet))
 
-def _as_episodes(sessions: DataFrame) -> DataFrame:
-    columns = "vin_number", "session_window.start", "max", "count"
-    return sessions.select(*columns).toDF(*EPISODES.fieldNames())
+    return run.start(records.sparkSession, records.writeStream.foreachBatch(merge))
 
 
-def store_open_episodes(spark: SparkSession, episodes: str, run: StreamRun) -> DataFrame:
-    """Once the query has stopped, replace ``<episodes>/open`` with the episodes still in its state.
+def read_episodes(spark: SparkSession, episodes: str) -> DataFrame:
+    """Every stored episode once, ended or not. The query may be running."""
+    return _episode_table(spark, episodes).latest().where(_is_live())
 
-    Returns all stored episodes, closed and open. The query can still be resumed afterwards.
+
+def _episode_table(spark: SparkSession, folder: str) -> BatchedTable:
+    return BatchedTable(spark, folder, EPISODES, ["vin_number", "first_landed_at"])
+
+
+def _is_live() -> Column:
+    """An episode that has become part of an earlier one is stored with no records."""
+    return F.col("record_count") > 0
+
+
+def _episode_parts(sales: DataFrame, quiet: int) -> DataFrame:
+    """Per vehicle and fixed stretch of ``quiet`` microseconds, within which no episode can end."""
+    return (
+        sales.groupBy("vin_number", F.floor(F.unix_micros("landed_at") / quiet))
+        .agg(
+            F.min("landed_at").alias("first_landed_at"),
+            F.max("landed_at").alias("last_landed_at"),
+            F.count("*").alias("record_count"),
+        )
+        .select(*EPISODES.names)
+    )
+
+
+def _changed_episodes(stored: DataFrame, parts: DataFrame, quiet: int) -> DataFrame:
+    """The episodes that hold a new part, and empty rows for the stored ones that they swallow.
+
+    A vehicle has at most two rows here per quiet period, however many records it has.
     """
-    still_open = layers.empty_layer(spark, EPISODES)
-    if Location(spark, run.checkpoint).find("commits/[0-9]*"):
-        state = spark.read.format("statestore").load(run.checkpoint)
-        still_open = _as_episodes(state.select("value.*"))
-    layers.write_layer(still_open, f"{episodes}/open")
-    closed = layers.read_layer_or_empty(spark, f"{episodes}/closed", EPISODES)
-    return closed.unionByName(layers.read_layer(spark, f"{episodes}/open", EPISODES))
+    in_order = Window.partitionBy("vin_number").orderBy("first_landed_at", "is_new")
+    reached = F.max("last_landed_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts_anew = F.unix_micros("first_landed_at") - F.unix_micros(reached) > quiet
+    first = F.col("first_landed_at")
+    records = F.when(F.col("start") == first, F.col("record_count")).otherwise(0)
+    return (
+        stored.withColumn("is_new", F.lit(False))
+        .unionByName(parts.withColumn("is_new", F.lit(True)))
+        .withColumn("starts_anew", starts_anew)
+        .withColumn("episode", F.count_if("starts_anew").over(in_order))
+        .groupBy("vin_number", "episode")
+        .agg(
+            F.min(first).alias("first_landed_at"),
+            F.max("last_landed_at").alias("last_landed_at"),
+            F.sum("record_count").alias("record_count"),
+            F.collect_list(F.when(~F.col("is_new"), first)).alias("stored_starts"),
+            F.bool_or("is_new").alias("changed"),
+        )
+        .where("changed")
+        .withColumn("start", F.explode(F.array_union(F.array(first), "stored_starts")))
+        .select("vin_number", "start", "last_landed_at", records)
+        .toDF(*EPISODES.names)
+    )
