@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.plans import dashboard, incremental, maintenance, rebuild
 from forecourt.plans.upload import land_bronze
 from forecourt.queries.index import all_queries
-from forecourt.schemas import FEED, SILVER, STAGED_FILES
+from forecourt.schemas import FEED, GOLD, SILVER, STAGED_FILES
 from forecourt.session import build_session
 from forecourt.sources.bronze import BronzeStore, list_source_files
+from forecourt.sources.containers import read_parquet_tree, read_silver
 from forecourt.sources.json_records import write_json_records
-from forecourt.sources.layers import read_layer, write_layer
+from forecourt.sources.layers import empty_layer, read_layer, write_layer
 from forecourt.sources.serving import ServingTable
 from forecourt.sources.synthetic import generate_sales
 from forecourt.sources.tables import stream_parquet
@@ -35,12 +36,12 @@ OPTIONS = {
     "silver": {"help": "the Silver folder"},
     "gold": {"help": "the Gold folder"},
     "series": {"help": "the folder of the daily revenue series"},
+    "source": {"help": "the folder that the stream writes"},
     "target": {"help": "the folder to write"},
     "layouts": {"help": "Silver folders, the most trusted first", "nargs": "+"},
     "output": {"help": "store the whole result below this folder instead of showing its start"},
     "checkpoint": {"help": "where the stream keeps its progress and state"},
     "every": {"help": "keep running at this interval, such as '1 minute'"},
-    "disorder": {"help": "how far landing times may fall back between batches (%(default)s)"},
     "keep_unknown_fields": {"help": "pass further fields through", "action": "store_true"},
     "count": {"help": "how many sales", "type": int},
     "seed": {"help": "the same seed gives the same sales", "type": int},
@@ -133,10 +134,13 @@ def refresh(
     silver: str,
     gold: str,
     output: str | None = None,
+    keep_unknown_fields: bool = False,
 ) -> None:
     """Upload, clean, aggregate, publish and report."""
     lake, serving = rebuild.Lake(bronze, silver, gold), ServingTable.from_settings(spark)
-    _, tables = dashboard.refresh(spark, lake, staging, serving)
+    _, tables = dashboard.refresh(
+        spark, lake, staging, serving, keep_unknown_fields=keep_unknown_fields
+    )
     _deliver(tables, output)
 
 
@@ -176,12 +180,34 @@ def repair(spark: SparkSession, layouts: list[str], target: str) -> None:
     maintenance.repair_silver(spark, {folder: folder for folder in layouts}, target)
 
 
+@command
+def history(spark: SparkSession, feed: str, target: str) -> None:
+    """Store every version of each vehicle's sale."""
+    maintenance.store_sale_history(read_layer(spark, feed, FEED), target)
+
+
+@command
+def archive(spark: SparkSession, feed: str, target: str, output: str | None = None) -> None:
+    """Split the feed into the deliveries that a rebuild needs and an archive of the others."""
+    verdicts = maintenance.archive_spent_deliveries(read_layer(spark, feed, FEED), target)
+    _deliver({"deliveries": verdicts}, output)
+
+
+@command
+def drift(spark: SparkSession, silver: str, gold: str, output: str | None = None) -> None:
+    """Compare Gold with Silver, and the serving table, if there is one, with Gold."""
+    serving = ServingTable.from_settings(spark)
+    served = serving.read(spark) if serving else empty_layer(spark, GOLD)
+    stored = read_silver(spark, silver), read_parquet_tree(spark, gold, GOLD)
+    _deliver({"drift": maintenance.check_serving_drift(*stored, served)}, output)
+
+
 @command
 def export(
     spark: SparkSession, silver: str, target: str, records_per_file: int | None = None
 ) -> None:
     """Export Silver as JSON records."""
-    write_json_records(read_layer(spark, silver, SILVER), target, records_per_file)
+    write_json_records(read_silver(spark, silver), target, records_per_file)
 
 
 @command
@@ -249,17 +275,17 @@ def stream_alerts(
 
 @command
 def stream_episodes(
-    spark: SparkSession,
-    feed: str,
-    target: str,
-    checkpoint: str,
-    every: str | None = None,
-    disorder: str = repeats.ALLOWED_DISORDER,
+    spark: SparkSession, feed: str, target: str, checkpoint: str, every: str | None = None
 ) -> None:
     """Collapse each vehicle's repeated records into episodes."""
-    records, stream_run = stream_parquet(spark, feed, FEED), StreamRun(checkpoint, every)
-    follow(repeats.stream_dedup_with_expiry(records, target, stream_run, allowed_disorder=disorder))
-    repeats.store_open_episodes(spark, target, stream_run)
+    records = stream_parquet(spark, feed, FEED)
+    follow(repeats.stream_dedup_with_expiry(records, target, StreamRun(checkpoint, every)))
+
+
+@command
+def episodes(spark: SparkSession, source: str, output: str | None = None) -> None:
+    """Read the episodes that stream-episodes has stored so far."""
+    _deliver({"episodes": repeats.read_episodes(spark, source)}, output)
 
 
 @command

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators import files
-from forecourt.plans import maintenance, upload
+from forecourt.plans import maintenance, rebuild, upload
 from forecourt.queries.places import scratch_path, scratch_store
 from forecourt.sources import bronze
 from forecourt.sources.tables import read_table, table_path
@@ -52,7 +52,8 @@ def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
     No cleaning rule is applied yet, so any figure can be traced back to the file that it came from.
     """
-    return bronze.read_bronze(spark, scratch_store(spark, data_dir))
+    store = scratch_store(spark, data_dir)
+    return rebuild.parse_bronze(spark, store, scratch_path(spark, "records"))
 
 
 def bronze_field_census(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.operators import audit, cleaning, identity, metrics, profiling
-from forecourt.plans.maintenance import quarantine_rejected_sales
+from forecourt.operators import audit, cleaning, history, identity, metrics, profiling
+from forecourt.plans import maintenance
 from forecourt.queries.places import scratch_path
 from forecourt.schemas import KEY_FIELDS
 from forecourt.sources.tables import read_table
@@ -38,7 +38,8 @@ def rejected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     The values stay as they came, so the sender can be shown what to correct. Repeated vehicles are
     no rejections.
     """
-    stored = quarantine_rejected_sales(_feed(spark, data_dir), scratch_path(spark, "quarantine"))
+    quarantine = scratch_path(spark, "quarantine")
+    stored = maintenance.quarantine_rejected_sales(_feed(spark, data_dir), quarantine)
     return stored.select(*KEY_FIELDS, "price", "source_file", "landed_at", "reason")
 
 
@@ -117,3 +118,29 @@ def linked_sale_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     looked at together.
     """
     return identity.linked_sale_groups(_feed(spark, data_dir))
+
+
+def rejected_sale_followup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each rejected sale id, whether a valid record or Silver holds it, or it is still open.
+
+    The open ones are the sales that the figures lack, and that senders should be asked for.
+    """
+    silver = read_table(spark, data_dir, "silver_sales")
+    return history.rejected_sale_followup(_feed(spark, data_dir), silver)
+
+
+def vehicle_sale_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each vehicle's sale, with the period in which it held.
+
+    Silver keeps one sale per vehicle; its corrections and resales can be looked up here.
+    """
+    return maintenance.store_sale_history(_feed(spark, data_dir), scratch_path(spark, "history"))
+
+
+def archive_spent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery, whether it stays in the active feed or goes to the archive.
+
+    A delivery that holds only rejected or repeated sales makes every rebuild slower and changes
+    none. The feed itself is left as it is.
+    """
+    return maintenance.archive_spent_deliveries(_feed(spark, data_dir), scratch_path(spark, "feed"))

@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of :mod:`forecourt.queries.feed`."""
 
-from forecourt.queries.shared_sql import FEED, REJECTIONS, REVENUE_AND_CARS, utc
+from forecourt.queries.shared_sql import FEED, REJECTIONS, REVENUE_AND_CARS, filled, utc
 from forecourt.schemas import SALE_FIELDS
 
 TYPED_SALES = f"""
@@ -88,3 +88,48 @@ choices AS (
 SELECT model_name, count(*) FILTER (forced) AS min_cars, count(*) AS max_cars,
        coalesce(sum(low) FILTER (forced), 0) AS min_revenue, sum(high) AS max_revenue
 FROM choices GROUP BY 1"""
+
+REJECTED_SALE_FOLLOWUP = f"""
+WITH {FEED},
+ids AS (
+    SELECT sale_id, count(reason) AS rejected_rows,
+           min({utc("landed_at")}) FILTER (reason IS NOT NULL) AS first_rejected_at,
+           min({utc("landed_at")}) FILTER (reason IS NULL) AS first_valid_at
+    FROM judged WHERE {filled("sale_id")} GROUP BY 1 HAVING count(reason) > 0)
+SELECT *, CASE WHEN first_valid_at > first_rejected_at THEN 'corrected'
+               WHEN first_valid_at <= first_rejected_at THEN 'already_valid'
+               WHEN sale_id IN (SELECT sale_id FROM silver_sales) THEN 'in_silver'
+               ELSE 'open' END AS status
+FROM ids"""
+
+VEHICLE_SALE_HISTORY = f"""
+WITH {FEED},
+counted AS (
+    SELECT vin_number, sale_id, model_name, price, {utc("landed_at")} AS landed FROM valid
+    QUALIFY row_number() OVER (
+        PARTITION BY vin_number, landed_at ORDER BY sale_id, model_name, price) = 1),
+starts AS (
+    SELECT * FROM counted WINDOW w AS (PARTITION BY vin_number ORDER BY landed)
+    QUALIFY sale_id IS DISTINCT FROM lag(sale_id) OVER w OR model_name <> lag(model_name) OVER w
+            OR price <> lag(price) OVER w)
+SELECT vin_number, row_number() OVER w AS version, sale_id, model_name, price,
+       landed AS valid_from, lead(landed) OVER w AS valid_to,
+       CASE WHEN row_number() OVER w = 1 THEN 'first'
+            WHEN sale_id = lag(sale_id) OVER w THEN 'corrected' ELSE 'resold' END AS change_kind
+FROM starts WINDOW w AS (PARTITION BY vin_number ORDER BY landed)"""
+
+ARCHIVE_SPENT_DELIVERIES = f"""
+WITH {FEED},
+ranked AS (
+    SELECT source_file, reason, row_number() OVER (
+        PARTITION BY reason, sale_id, vin_number, model_name, price_text, currency, country,
+                     sale_timestamp, flag_text
+        ORDER BY landed_at, source_file) AS place
+    FROM judged),
+deliveries AS (
+    SELECT source_file, count(*) AS record_count, count(*) FILTER (reason IS NULL) AS valid_rows,
+           count(*) FILTER (reason IS NULL AND place = 1) AS own_sales
+    FROM ranked GROUP BY 1)
+SELECT *, CASE WHEN own_sales > 0 THEN 'keep' WHEN valid_rows > 0 THEN 'only_repeats'
+               ELSE 'nothing_valid' END AS verdict
+FROM deliveries"""

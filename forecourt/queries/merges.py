@@ -24,13 +24,11 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after each vehicle's latest valid delivery was merged into it.
 
     A delivery replaces all stored rows of its vehicle. Every other row stays, so history need not
-    be cleaned again.
+    be cleaned again. The data folder is only read, so the merge is made into a copy of its Silver.
     """
-    merged = incremental.upsert_silver(
-        read_table(spark, data_dir, "bronze_records"),
-        table_path(data_dir, "silver_sales"),
-        scratch_path(spark, "silver"),
-    )
+    silver = scratch_path(spark, "silver")
+    read_table(spark, data_dir, "silver_sales").write.parquet(silver)
+    merged = incremental.upsert_silver(read_table(spark, data_dir, "bronze_records"), silver)
     return merged.select("vin_number", "sale_id", "model_name", "price", "outcome")
 
 

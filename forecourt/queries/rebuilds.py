@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators import audit, cleaning
-from forecourt.plans import dashboard, rebuild
+from forecourt.plans import dashboard, maintenance, rebuild
 from forecourt.queries.places import scratch_lake, scratch_path, serving_table
-from forecourt.schemas import COUNT, FLAG, GOLD, SALE_FIELDS, TEXT, schema_of
+from forecourt.schemas import COUNT, FLAG, GOLD, NEW_FIELDS, SALE_FIELDS, SILVER, TEXT, schema_of
 from forecourt.sources import layers
 from forecourt.sources.json_records import read_json_records, write_json_records
 from forecourt.sources.tables import read_table, table_path
 from forecourt.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
 _PHASES = schema_of(
     phase=TEXT, files_read=COUNT, corrupt_count=COUNT, input_count=COUNT, cars_sold=COUNT
 )
@@ -32,10 +35,10 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_with_unknown_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver as rebuilt from the raw files, with a column for each further field found in them.
+    """Silver as rebuilt from the raw files, with all further fields of each sale in ``new_fields``.
 
-    New and nested fields thus reach Silver without a change to the code, at the cost of a second
-    read to infer their types.
+    New and nested fields thus reach Silver, with their JSON types, without a change to the code.
+    The columns are the same however many names the senders invent.
     """
     lake = scratch_lake(spark, data_dir)
     silver, _ = rebuild.bronze_to_silver(spark, lake.bronze, lake.silver, keep_unknown_fields=True)
@@ -63,6 +66,25 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold
 
 
+def gold_from_legacy_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold as rebuilt from a Silver of the older layout, which has whole-number prices.
+
+    Silver is read with the columns and types that it has, so old files need no conversion first.
+    """
+    silver = table_path(data_dir, "silver_legacy")
+    gold, _ = rebuild.silver_to_gold(spark, silver, scratch_path(spark, "gold"))
+    return gold
+
+
+def serving_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model, whether stored Gold agrees with Silver, and the serving table with stored Gold.
+
+    A failed publication does not fail a run, so a stale or half-written copy shows only here.
+    """
+    names = "silver_sales", "gold_models", "serving_models"
+    return maintenance.check_serving_drift(*(read_table(spark, data_dir, name) for name in names))
+
+
 def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table after Gold was published to it; no rows if the database did not take it.
 
@@ -108,6 +130,18 @@ def upload_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.literal_table(spark, _PHASES, phases)
 
 
+def refresh_with_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after a whole run from staging to the report that keeps every further sale field.
+
+    ``new_fields`` is a JSON object of what each record holds beyond the eight sale fields.
+    """
+    lake, staging = scratch_lake(spark, data_dir), table_path(data_dir, "staged_files")
+    _, report = dashboard.refresh(spark, lake, staging, keep_unknown_fields=True)
+    log.info("The refreshed report shows %s.", report["kpi"].first())
+    silver = layers.read_layer_or_empty(spark, lake.silver, schema_of(SILVER, **{NEW_FIELDS: TEXT}))
+    return silver.select("vin_number", "sale_id", "model_name", "price", NEW_FIELDS)
+
+
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the well-formed feed, and of the Silver and Gold rebuilt from it.
 

@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of :mod:`forecourt.queries.rebuilds` that need no JSON parsing."""
 
-from forecourt.queries.shared_sql import FEED, SILVER
+from forecourt.queries.shared_sql import AGGREGATABLE, FEED, SILVER
 
 FIRST_SALE_PER_VEHICLE = f"""
 WITH {FEED}
@@ -21,3 +21,32 @@ UNION ALL SELECT 'silver', count(*) FROM earliest
 UNION ALL SELECT 'gold', count(DISTINCT model_name) FROM earliest"""
 
 EXPORT_SALE_JSON = "SELECT * EXCLUDE (processed_timestamp) FROM silver_sales"
+
+GOLD_FROM_LEGACY_SILVER = f"""
+SELECT model_name, sum(price)::DOUBLE AS total_revenue, count(*) AS cars_sold
+FROM silver_legacy WHERE {AGGREGATABLE} GROUP BY 1"""
+
+_FIGURES = """(
+    SELECT model_name,
+           CASE WHEN isfinite(sum(total_revenue)) THEN sum(total_revenue) END AS revenue,
+           sum(cars_sold)::BIGINT AS cars
+    FROM {table} GROUP BY 1)"""
+
+_COPY_STATE = """CASE
+    WHEN {copy}.cars IS NULL AND {source}.cars IS NULL THEN 'absent'
+    WHEN {copy}.cars IS NULL THEN 'missing'
+    WHEN {source}.cars IS NULL THEN 'extra'
+    WHEN {copy}.cars = {source}.cars AND (
+        coalesce({copy}.revenue, {source}.revenue) IS NULL OR abs({copy}.revenue - {source}.revenue)
+        <= greatest(0.01, abs({copy}.revenue) / 1e9, abs({source}.revenue) / 1e9)) THEN 'same'
+    ELSE 'different' END"""
+
+SERVING_DRIFT = f"""
+WITH {SILVER}
+SELECT model_name, r.revenue AS rebuilt_revenue, r.cars AS rebuilt_cars, g.revenue AS gold_revenue,
+       g.cars AS gold_cars, s.revenue AS serving_revenue, s.cars AS serving_cars,
+       {_COPY_STATE.format(copy="g", source="r")} AS gold_state,
+       {_COPY_STATE.format(copy="s", source="g")} AS serving_state
+FROM {_FIGURES.format(table="gold")} r
+FULL JOIN {_FIGURES.format(table="gold_models")} g USING (model_name)
+FULL JOIN {_FIGURES.format(table="serving_models")} s USING (model_name)"""

@@ -38,7 +38,8 @@ AGGREGATABLE = f"(price IS NOT NULL AND sale_id IS NOT NULL AND {filled('model_n
 FEED = f"""
 typed AS (
     SELECT * REPLACE ({PRICE} AS price, {FLAG} AS is_electric),
-           price AS price_text, {SALE_TIME} AS sale_time, {utc("landed_at")}::DATE AS landed_date
+           price AS price_text, is_electric AS flag_text, {SALE_TIME} AS sale_time,
+           {utc("landed_at")}::DATE AS landed_date
     FROM bronze_records),
 judged AS (
     SELECT *, CASE WHEN corrupt_record IS NOT NULL THEN 'corrupt'
