@@ -141,7 +141,19 @@ def tables() -> dict[str, list[dict]]:
         for run in (7, -1, 0, 3)
         for name in draw.sample(list(resent), 30)
     ]
+    revenues = [1.0, 1.005, 1.02, 1e12, 1e12 + 500, math.nan, math.inf, None]
+    gold, serving = (
+        [
+            {"model_name": name, "total_revenue": draw.choice(revenues), "cars_sold": 1}
+            for name in [*dict.fromkeys(filter(None, MODELS)), *map(str, range(60))]
+            for _ in range(draw.choice([0, 1, 1, 1, 1, 2]))
+        ]
+        for _ in range(2)
+    )
+    gold.append({"model_name": "Odd 0", "total_revenue": math.nan, "cars_sold": 2})
     return {
+        "gold_models": gold,
+        "serving_models": serving,
         "staged_files": [*staged, {"file_name": "notes.txt", "upload_run": 9, "payload": "hi"}],
         "bronze_files": [
             {"file_name": name, "payload": payload, "landed_at": draw.choice(LANDINGS)}

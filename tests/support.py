@@ -6,7 +6,7 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
-from itertools import count
+from itertools import count, takewhile
 from pathlib import Path
 from unittest.mock import patch
 
@@ -141,6 +141,25 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def counting_reads(spark: SparkSession) -> Iterator[list[int]]:
+    """Give a list that, after the block, has the rows that each of its stages read from files."""
+    context = spark._jsc.sc()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+
+    def newest_first() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, []).iterator()
+        while stages.hasNext():
+            yield stages.next()
+
+    spark.range(1).collect()
+    before, rows = next(newest_first()).stageId(), []
+    yield rows
+    stages = takewhile(lambda stage: stage.stageId() > before, newest_first())
+    rows += [stage.inputRecords() for stage in stages]
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

@@ -11,14 +11,14 @@ import math
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Observation
 
 from forecourt.operators.cleaning import MissingFieldsError
-from forecourt.operators.inference import parse_with_unknown_fields
 from forecourt.plans import dashboard, maintenance, rebuild
 from forecourt.plans.rebuild import CleaningAudit, GoldAudit, Lake, RunResult
 from forecourt.plans.upload import land_bronze
-from forecourt.schemas import BRONZE_FILES, GOLD, SILVER
-from forecourt.sources import layers
+from forecourt.schemas import BRONZE_FILES, GOLD, SILVER, STAGED_FILES
+from forecourt.sources import layers, raw_files
 from forecourt.sources.bronze import BronzeStore, list_source_files, read_bronze
 from forecourt.sources.serving import ServingTable
 from forecourt.sources.storage import Location
@@ -26,7 +26,7 @@ from forecourt.sources.tables import read_table, silver_layouts, table_path
 from tests.support import (
     Stopped,
     assert_same_rows,
-    dicts,
+    frame,
     settings,
     stop_at_call,
     stored_rows,
@@ -85,6 +85,35 @@ def test_upload_replaces_files_of_the_same_name_and_deletes_none(spark, lake, tm
     assert payloads(spark, lake.bronze) == {"a.json": "old a", "b.json": "b 2", "c+ %20.json": "č"}
 
 
+def test_empty_and_hidden_files_land_and_are_listed(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(raw_files, "PAGE_FILES", 3)
+    originals = {"old.json": "old", "none.json": "", "_a=b.json": "a", ".sub/deep.json": "deep"}
+    staged = {"old.json": "", "_x.json": "x", ".y.json": "ý", "z.json": "z"}
+    put(lake.bronze.root, originals)
+    staging = put(tmp_path / "staging", {**staged, "_SUCCESS": "", "_sub/no.json": "no"})
+    assert land_bronze(spark, staging, lake.bronze) == len(staged)
+
+    expected = {**originals, **staged}
+    sizes = list_source_files(spark, lake.bronze).select("file_name", "size_bytes")
+    assert_same_rows(sizes, [(name, len(text.encode())) for name, text in expected.items()])
+    maintenance.compact_bronze(spark, lake.bronze, f"{tmp_path}/all.parquet")
+    assert payloads(spark, BronzeStore(f"{tmp_path}/all.parquet")) == expected
+
+
+def test_an_older_run_never_displaces_a_compacted_one(spark, lake, tmp_path):
+    def upload(store, run):
+        staged = [{"file_name": "a.json", "upload_run": run, "payload": f"run {run}"}]
+        store.upload(frame(spark, staged, STAGED_FILES))
+
+    upload(lake.bronze, 5)
+    packed = BronzeStore(f"{tmp_path}/all.parquet")
+    maintenance.compact_bronze(spark, lake.bronze, packed.root)
+    upload(packed, 2)
+    assert payloads(spark, packed) == {"a.json": "run 5"}
+    land_bronze(spark, put(tmp_path / "staging", {"a.json": "the next run"}), packed)
+    assert payloads(spark, packed) == {"a.json": "the next run"}
+
+
 def test_upload_needs_both_places_but_no_files(spark, lake, tmp_path):
     staging, missing = put(tmp_path / "staging", {"notes.txt": "hi"}), str(tmp_path / "missing")
     with pytest.raises(FileNotFoundError, match="staging"):
@@ -124,11 +153,12 @@ def test_files_that_cleaning_passes_over_are_never_opened(spark, lake):
         assert rebuild.run_pipeline(spark, lake).cleaning.final_count == 1
 
 
-def test_json_lines_give_their_first_record_unless_asked_for(spark, lake, caplog):
+def test_json_lines_give_their_first_record_unless_asked_for(spark, lake):
     lines = "\n".join(json.dumps(document(vin)) for vin in ("V1", "V2"))
     put(lake.bronze.root, {"lines.json": lines + "\n", "cut.json": "{"})
-    assert read_bronze(spark, lake.bronze).count() == 1
-    assert "1 malformed" in caplog.text
+    malformed = Observation()
+    assert read_bronze(spark, lake.bronze, malformed=malformed).count() == 1
+    assert malformed.get == {"corrupt_count": 1}
     assert read_bronze(spark, lake.bronze, multiline=False).count() == 2
 
 
@@ -186,12 +216,19 @@ def old_outputs_stay(spark, lake):
     assert files() == before
 
 
-@pytest.mark.parametrize("files", [{}, {"notes.txt": "hi", "sub/a.json": document("V1")}])
+@pytest.mark.parametrize("files", [{}, {"notes.txt": "hi", "sub/a.json.bak": document("V1")}])
 def test_a_run_without_files_succeeds_and_changes_nothing(spark, lake, old_outputs_stay, files):
     put(lake.bronze.root, files)
     assert rebuild.run_pipeline(spark, lake) == RunResult()
 
 
+@pytest.mark.parametrize("name", ["sub/a.json", "A.JSON", "_a.json"])
+def test_a_run_that_would_read_none_of_the_json_files_fails(spark, lake, old_outputs_stay, name):
+    put(lake.bronze.root, {name: document("V1")})
+    with pytest.raises(rebuild.UnreadInputError):
+        rebuild.run_pipeline(spark, lake)
+
+
 @pytest.mark.parametrize(
     "content",
     [{"x": 1}, {"sale_id": "s", "model_name": "A", "price": 1}, json.dumps(document("V1"))[:-1]],
@@ -217,52 +254,29 @@ def test_rejecting_every_record_gives_typed_empty_layers(spark, lake, files, aud
         assert stored.schema == schema and stored.isEmpty()
 
 
-def test_unknown_fields_pass_through_with_their_types(spark, lake):
-    first = {"dealer": 7, "options": ["roof"], "trade_in": {"price": 1}}
-    first["OBJECT<a.b`"] = {"OBJECT<": 1}
-    second = dict(dealer="D1", options=[], trade_in={"price": 2.5, "model": "Old"}, none=None)
-    clashing = dict(Price=3, file_name="f", _reason=True, empty={}, twins={"a": 1, "A": 2})
-    put(
-        lake.bronze.root,
-        {"a.json": [document("V1", **first), document("V2", **second, **clashing)], "b.json": "{"},
-    )
-    silver, audit = rebuild.bronze_to_silver(
-        spark, lake.bronze, lake.silver, keep_unknown_fields=True
-    )
-    unknown = [
-        {name: value for name, value in row.items() if value is not None}
-        for row in dicts(silver.orderBy("vin_number").drop(*SILVER.fieldNames()))
-    ]
-    assert audit == CleaningAudit(corrupt_count=1, input_count=2, final_count=2)
-    assert "none" in silver.columns
-    assert unknown == [
-        {**first, "dealer": "7", "trade_in": {"model": None, "price": 1.0}},
-        {
-            "dealer": "D1",
-            "options": [],
-            "trade_in": second["trade_in"],
-            "extra_Price": 3,
-            "extra_file_name": "f",
-            "extra__reason": True,
-            "empty": "{}",
-            "twins": '{"a":1,"A":2}',
-        },
-    ]
-
-
-def test_data_used_as_field_names_is_kept_without_a_column_each(spark, lake):
-    by_id = {f"id{n}": n for n in range(1_000)}
-    sales = [document("V1", by_id=by_id), document("V2", by_id={"id0": 0}, id1=[1], id2="b")]
-    put(lake.bronze.root, {"a.json": sales, "cut.json": "{", "blank.json": " "})
-    records = parse_with_unknown_fields(lake.bronze.read(spark), max_columns=1)
-    assert_same_rows(
-        records.select("vin_number", "by_id", "other_fields", "corrupt_record"),
-        [
-            ("V1", json.dumps(by_id, separators=",:"), None, None),
-            ("V2", '{"id0":0}', '{"id1":"[1]","id2":"b"}', None),
-            (None, None, None, "{"),
-        ],
-    )
+def test_unknown_fields_pass_through_with_their_types_and_cost_no_sale(spark, lake, tmp_path):
+    unknown = {
+        "V0": {},
+        "V1": {"dealer": 7, "options": ["roof"], "trade_in": {"price": 1}, "OBJECT<a.b`": {"": 1}},
+        "V2": {"dealer": "7", "options": [], "trade_in": {"price": 2.5}, "none": None},
+        "V3": {"Price": 3, "file_name": "f", "new_fields": True, "twins": {"a": 1, "A": {}}},
+        "V4": {"s": 's"s\\', "[x]": ["[s]", "\n\u2028🚗"], "_unparsed_payload": "sound"},
+        "V5": {"by_id": {f"id{n}": n for n in range(5_000)}},
+        "V6": {f"id{n}": n if n % 2 else str(n) for n in range(1_500)},
+    }
+    files = {f"{vin}.json": document(vin, **fields) for vin, fields in unknown.items()}
+    files["batch.json"] = [document(f"W{vin}", **fields) for vin, fields in unknown.items()]
+    unknown |= {f"W{vin}": fields for vin, fields in unknown.items()}
+    repeated = ', "dealer": {"k": 1, "k": 2}, "x": 1, "x": "text", "n": NaN, "y": "sy"}'
+    files |= {"repeats.json": json.dumps(document("V7"))[:-1] + repeated, "cut.json": "{"}
+    unknown["V7"] = {"dealer": {"k": 2}, "x": "text", "n": "NaN", "y": "sy"}
+
+    staging = put(tmp_path / "staging", {**files, "blank.json": " "})
+    plain, _ = dashboard.refresh(spark, lake, staging)
+    run, _ = dashboard.refresh(spark, lake, keep_unknown_fields=True)
+    stored = tuples(spark.read.parquet(lake.silver).select("vin_number", "new_fields"))
+    assert run == plain and run.cleaning == CleaningAudit(1, len(unknown), final_count=len(unknown))
+    assert {vin: json.loads(fields) for vin, fields in stored} == unknown
 
 
 def test_a_corrected_file_shows_in_the_next_report(spark, lake, tmp_path):

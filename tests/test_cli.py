@@ -72,10 +72,15 @@ def test_commands_over_the_feed(forecourt, rows_in, tmp_path):
     forecourt("quarantine-records", feed="feed", target="rejected")
     forecourt("backfill", feed="feed", silver="silver", series="series")
     forecourt("merge", feed="feed", silver="silver", gold="gold")
+    forecourt("episodes", source="episodes", output="shown")
+    forecourt("history", feed="feed", target="history")
+    forecourt("archive", feed="feed", target="split")
+    forecourt("drift", silver="silver", gold="gold", output="shown")
 
     single_rows = "alerts", "live", "hours", "rejected", "series", "gold"
     assert {name: rows_in(name) for name in single_rows} == dict.fromkeys(single_rows, 1)
-    assert rows_in("silver") == rows_in("episodes/open") == 2
+    assert rows_in("silver") == rows_in("shown/episodes") == rows_in("history") == 2
+    assert (rows_in("split/active"), rows_in("split/archive"), rows_in("shown/drift")) == (3, 0, 1)
 
 
 def test_named_queries(forecourt, rows_in, awkward_dir):

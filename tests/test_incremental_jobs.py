@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from forecourt.operators.metrics import daily_series, model_metrics
 from forecourt.plans import incremental
 from forecourt.plans.rebuild import silver_to_gold
-from forecourt.schemas import FEED, SILVER, TEXT, schema_of
+from forecourt.schemas import FEED, LEGACY_SILVER, SILVER, TEXT, schema_of
 from forecourt.sources import layers
 from forecourt.sources.storage import Location
 from tests.support import (
@@ -67,6 +68,44 @@ def test_upsert_stores_whole_rows_and_stamps_only_the_merged_ones(spark, silver)
     assert_same_rows(spark.read.parquet(silver).select(*shown), [row[:-1] for row in expected])
 
 
+def test_upsert_leaves_files_without_a_replaced_vehicle_alone(spark, silver, tmp_path):
+    write_parquet(tmp_path / "silver", [sale("V8"), sale("V9")], SILVER)
+    touched, untouched = sorted(Path(silver).iterdir())
+    touched = touched.rename(touched.with_name("first run+%20.parquet"))
+    before = untouched.stat()
+    merged = incremental.upsert_silver(feed(spark, FEED_RECORDS), silver)
+    assert merged.count() == 6 and not touched.exists()
+    assert (untouched.stat().st_ino, untouched.stat().st_mtime) == (before.st_ino, before.st_mtime)
+    assert [file.name for file in tmp_path.glob("_history/**/*.parquet")] == [touched.name]
+
+
+def test_upsert_converts_a_silver_of_the_older_layout(spark, tmp_path, summary):
+    silver = write_parquet(tmp_path / "silver", [sale("V1", 10)], LEGACY_SILVER)
+    write_parquet(tmp_path / "silver", [sale("V2", 20)], LEGACY_SILVER)
+    incremental.merge_feed(feed(spark, [record("V1", "0.5")]), silver, summary)
+    assert_same_rows(spark.read.parquet(silver).select("price"), [(0.5,), (20.0,)])
+    assert_same_rows(spark.read.parquet(summary), [("Alpha", 20.5, 2)])
+
+
+@pytest.mark.parametrize(
+    ("alone", "with_silver"),
+    [
+        (incremental.update_gold, incremental.merge_feed),
+        (incremental.backfill_daily_series, incremental.backfill_feed),
+    ],
+)
+def test_a_second_feed_never_erases_the_first(spark, tmp_path, summary, alone, with_silver):
+    silver = write_parquet(tmp_path / "silver", [sale("V1", 1.0)], SILVER)
+    first, second = feed(spark, [record("V2", "10")]), feed(spark, [record("V3", "100")])
+    alone(first, silver, summary)
+    for job in (alone, with_silver):
+        with pytest.raises(incremental.UnmergedFeedError):
+            job(second, silver, summary)
+    with_silver(first, silver, summary)
+    alone(second, silver, summary)
+    assert spark.read.parquet(summary).first()[1:] == (111.0, 3)
+
+
 def test_successive_merges_build_on_stored_gold(spark, silver, summary):
     silver_to_gold(spark, silver, summary)
     with stop_at_call(incremental, "silver_to_gold"):
@@ -75,7 +114,7 @@ def test_successive_merges_build_on_stored_gold(spark, silver, summary):
     assert_same_rows(spark.read.parquet(summary), [("Alpha", 2580.0, 4), ("Beta", 400.0, 1)])
 
 
-@pytest.mark.parametrize("rename", [1, 2, 3, 4])
+@pytest.mark.parametrize("rename", [1, 2, 3, 4, 5])
 def test_a_stopped_merge_is_completed_even_by_a_feed_that_has_grown(spark, silver, summary, rename):
     silver_to_gold(spark, silver, summary)
     with stop_at_call(Location, "rename_to", rename, after_it=True), pytest.raises(Stopped):

@@ -7,12 +7,13 @@ import random
 from statistics import median_low
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from forecourt.operators import cleaning
 from forecourt.operators.components import connected_components
 from forecourt.operators.dedup import dedup_by_key, first_sales, thin_repeats
-from forecourt.operators.joins import BROADCAST_LIMIT_SETTING, MAY_MATCH, Lookup, screen_keys
+from forecourt.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
 from forecourt.operators.layouts import union_parts
 from forecourt.operators.medians import lower_medians
 from forecourt.operators.ranking import with_ranks
@@ -74,7 +75,10 @@ def test_coercion_reads_any_type_and_adds_absent_columns(spark):
 def test_corrupt_records_are_counted_and_dropped(spark):
     records = frame(spark, [record("a"), record("b", corrupt_record="")], FEED)
     sound = cleaning.drop_corrupt(records)
-    assert (cleaning.count_corrupt(records), cleaning.count_corrupt(sound)) == (1, 0)
+    for table, corrupt in ((records, 1), (sound, 0)):
+        observation = Observation()
+        assert len(cleaning.count_corrupt(table, observation).collect()) == 1 + corrupt
+        assert observation.get == {"corrupt_count": corrupt}
     assert tuples(cleaning.drop_corrupt(sound).select("vin_number")) == [("a",)]
 
 
@@ -109,11 +113,11 @@ def test_lookup_equals_a_plain_join(spark, how, limit):
     assert_same_rows(lookup.join(rows, how, on="key"), expected)
 
 
-@pytest.mark.parametrize(("keys", "passing"), [(10_000, 0.04), (50_000, 0.46)])
-def test_screening_passes_every_key_and_the_stated_share_of_others(spark, keys, passing):
-    screened = screen_keys(spark.range(200_000), "id", spark.range(keys), 64 * 1024**2 // 1_000)
-    shares = screened.groupBy(F.col("id") < keys).agg(F.avg(F.col(MAY_MATCH).cast("int")))
-    assert dict(tuples(shares)) == {True: 1.0, False: pytest.approx(passing, abs=0.02)}
+def test_a_lookup_measures_its_lists(spark):
+    lists = spark.range(10).select("id", F.array_repeat(F.lit("x" * 100), 10).alias("texts"))
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "10000"}):
+        lookup = Lookup(lists, "id")
+    assert lookup.keys_fit_broadcast and not lookup.fits_broadcast
 
 
 @pytest.mark.parametrize("plain_window_rows", [0, 1_000])

@@ -13,7 +13,7 @@ from forecourt.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
 from forecourt.queries import dashboard
 from forecourt.queries.index import all_queries
 from forecourt.sources.tables import read_table
-from tests.support import settings
+from tests.support import counting_reads, settings, stored_rows
 
 SCAN = "FileScan parquet"
 SHUFFLE = "Exchange hashpartitioning"
@@ -75,6 +75,7 @@ def test_the_silver_preview_neither_sorts_nor_shuffles(spark, sample_dir, plan_o
         ("field_profile", 2),
         ("late_arrivals", 2),
         ("model_country_totals", 2),
+        ("conflicting_vehicle_sales", 3),
     ],
 )
 def test_a_query_reads_its_table_once_and_stays_in_the_jvm(
@@ -96,12 +97,47 @@ def test_sketches_are_built_in_one_scan_and_merged_in_two_steps(spark, sample_di
         assert re.search(r"partial_(kll|hll|approx_top_k)_", step)
 
 
-def test_a_lookup_over_the_limit_broadcasts_only_its_hot_keys_and_its_filter(spark, plan_of):
-    rows = spark.range(9_000).select(F.greatest("id", F.lit(3_000)).alias("key"))
-    with settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
-        lookup = Lookup(spark.range(9_000).toDF("key"), "key")
-    plan = plan_of(lookup.join(rows, "anti"))
-    *filters, hot_keys = re.findall(r"BroadcastExchange.*\n(.*\n.*)", plan)
-    assert "SortMergeJoin" in plan
-    assert filters and all("bit_or" in broadcast for broadcast in filters)
-    assert re.search(r"Filter \(xxhash64\(key#\d+L, 42\) = -?\d+\)", hot_keys)
+def test_a_lookup_over_the_limit_is_one_join_that_splits_its_hot_key(spark, plan_of):
+    rows = spark.range(0, 90_000, 1, 8).select(
+        F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"), F.xxhash64("id")
+    )
+    scaled_down = {
+        BROADCAST_LIMIT_SETTING: "1000",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+    }
+    with settings(spark, scaled_down):
+        joined = Lookup(spark.range(89_990).toDF("key"), "key").join(rows, "anti")
+        assert len(joined.collect()) == 7
+    final_plan = plan_of(joined).split("Initial Plan")[0]
+    assert final_plan.count("Join") == final_plan.count("SortMergeJoin(skew=true)") == 1
+    assert final_plan.count("Range") == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("silver_upsert", "silver_sales"),
+        ("gold_incremental_update", "silver_sales"),
+        ("daily_revenue_backfill", "silver_sales"),
+        ("land_bronze", "bronze_files"),
+    ],
+)
+def test_large_lookups_take_no_more_scans_than_small_ones(spark, sample_dir, name, table):
+    def full_scans(limit: int) -> int:
+        with settings(spark, {BROADCAST_LIMIT_SETTING: str(limit)}), counting_reads(spark) as rows:
+            all_queries()[name](spark, sample_dir).write.format("noop").mode("overwrite").save()
+        return sum(read // size for read in rows)
+
+    size = len(stored_rows(sample_dir, table))
+    assert 0 < full_scans(limit=1) <= full_scans(limit=10**8)
+
+
+def test_reading_bronze_scans_its_files_once(spark, sample_dir, caplog):
+    # The look for the key fields stops after one batch, which by default is the whole sample.
+    small_batches = {"spark.sql.parquet.columnarReaderBatchSize": "100"}
+    with settings(spark, small_batches), counting_reads(spark) as rows:
+        all_queries()["read_bronze"](spark, sample_dir)
+    assert rows.count(len(stored_rows(sample_dir, "bronze_files"))) == 1
+    assert re.search(r"Skipped \d+ malformed", caplog.text)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter, defaultdict
 from statistics import fmean
 
@@ -136,6 +137,23 @@ def test_upload_and_refresh(spark, data_dir):
     assert tuples(rebuilds.upload_and_refresh(spark, data_dir)) == expected
 
 
+def test_refresh_with_new_fields(spark, data_dir):
+    staged = sorted(stored_rows(data_dir, "staged_files"), key=lambda file: file["upload_run"])
+    files = {file["file_name"]: file for file in stored_rows(data_dir, "bronze_files") + staged}
+    allowed = defaultdict(list)
+    for file in brute_force.scanned(files.values()):
+        for fields in brute_force.objects_of(file["payload"]) or ():
+            sale = brute_force.typed(fields)
+            others = {name: value for name, value in fields.items() if name not in SALE_FIELDS}
+            allowed[sale["vin_number"], sale["sale_id"]].append(others)
+
+    rows = dicts(rebuilds.refresh_with_new_fields(spark, data_dir))
+
+    assert sorted(row["vin_number"] for row in rows) == sorted(vehicles(list(files.values())))
+    for row in rows:
+        assert json.loads(row["new_fields"]) in allowed[row["vin_number"], row["sale_id"]]
+
+
 def test_silver_preview(spark, data_dir):
     stored = stored_rows(data_dir, "silver_sales")
     shown = dicts(dashboard.silver_preview(spark, data_dir))

@@ -32,6 +32,8 @@ SQL_OF = {
     bronze.bronze_compaction: bronze_sql.BRONZE_COMPACTION,
     rebuilds.first_sale_per_vehicle: rebuilds_sql.FIRST_SALE_PER_VEHICLE,
     rebuilds.silver_to_gold: rebuilds_sql.SILVER_TO_GOLD,
+    rebuilds.gold_from_legacy_silver: rebuilds_sql.GOLD_FROM_LEGACY_SILVER,
+    rebuilds.serving_drift: rebuilds_sql.SERVING_DRIFT,
     rebuilds.publish_gold: rebuilds_sql.PUBLISH_GOLD,
     rebuilds.layer_counts: rebuilds_sql.LAYER_COUNTS,
     rebuilds.export_sale_json: rebuilds_sql.EXPORT_SALE_JSON,
@@ -55,6 +57,9 @@ SQL_OF = {
     feed.late_arrivals: feed_sql.LATE_ARRIVALS,
     feed.conflicting_vehicle_sales: feed_sql.CONFLICTING_VEHICLE_SALES,
     feed.dedup_revenue_bounds: feed_sql.DEDUP_REVENUE_BOUNDS,
+    feed.rejected_sale_followup: feed_sql.REJECTED_SALE_FOLLOWUP,
+    feed.vehicle_sale_history: feed_sql.VEHICLE_SALE_HISTORY,
+    feed.archive_spent_deliveries: feed_sql.ARCHIVE_SPENT_DELIVERIES,
     silver.read_silver_container: silver_sql.READ_SILVER_CONTAINER,
     silver.silver_container_repair: silver_sql.SILVER_CONTAINER_REPAIR,
     silver.silver_layout_overlap: silver_sql.SILVER_LAYOUT_OVERLAP,

@@ -107,6 +107,17 @@ def test_a_container_is_read_across_folders_and_layouts(spark, tmp_path):
     )
 
 
+def test_a_container_skips_working_folders_but_no_other_hidden_name(spark, tmp_path):
+    prices = schema_of(price=AMOUNT)
+    read = ["now", "_old", ".older", "_old/deep/_deeper", "_year=2023"]
+    for price, folder in enumerate([*read, "_history/x", "now/_temporary/0", "_old/_history"]):
+        write_parquet(tmp_path / folder, [{"price": float(price)}], prices)
+    (file,) = Path(write_parquet(tmp_path / "renamed", [{"price": -1.0}], prices)).iterdir()
+    file.rename(file.with_name("_first.parquet"))
+    found = read_parquet_tree(spark, str(tmp_path), SILVER)
+    assert_same_rows(found, [(float(price),) for price in range(-1, len(read))])
+
+
 def test_a_container_takes_one_scan_per_layout_however_many_files_it_has(spark, tmp_path, capsys):
     for folder, data_type in (("old", COUNT), ("new", AMOUNT)):
         prices = spark.range(0, 12, 1, 6).select(F.col("id").cast(data_type).alias("price"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 import logging
 import math
+import os
 import random
+import time
 from pathlib import Path
 
 import pytest
@@ -18,11 +20,12 @@ from forecourt.sources.bronze import BronzeStore
 from forecourt.sources.layers import MixedWritersError, append_to_layer, read_layer, stream_to_layer
 from forecourt.sources.storage import Location
 from forecourt.sources.tables import BATCH_BYTES_SETTING, TABLE_SCHEMAS, stream_parquet, table_path
-from forecourt.streaming import aggregates, ingest, repeats
+from forecourt.streaming import aggregates, ingest, repeats, stored_state
 from forecourt.streaming.runner import LARGE_STATE, StreamRun, follow
 from tests.support import (
     after,
     assert_same_rows,
+    counting_reads,
     record,
     run_sql,
     sale,
@@ -123,7 +126,42 @@ def test_a_late_earlier_sale_takes_its_vehicle_from_another_model(spark, arrive,
         gold_after(record("V1", "30", sale_timestamp="2019-01-01"), record("V3", "2", **earlier)),
         [("Alpha", 35.0, 2), ("Beta", 2.0, 1)],
     )
-    assert all(spark.conf.get(setting, None) is None for setting in LARGE_STATE)
+
+
+def test_prices_that_swamp_a_sum_can_be_taken_back(spark, arrive, run, output, monkeypatch):
+    monkeypatch.setattr(stored_state, "BATCHES_PER_SNAPSHOT", 2)
+    swamping = {"V1": "1.7e308", "V2": "1.7e308", "V3": "Infinity", "V4": "4.9e-324"}
+    for records in (
+        [record("V0", "0.25")],
+        [record(vin, price) for vin, price in swamping.items()],
+        [record(vin, "1", sale_timestamp="2020-01-01") for vin in ("V1", "V3")],
+        [record(vin, "2", sale_timestamp="2021-01-01") for vin in swamping] + [record("V0", "9")],
+    ):
+        follow(aggregates.stream_gold_metrics(arrive(records), output, run))
+    assert tuples(spark.read.parquet(output)) == [("Alpha", 6.25, 5)]
+
+
+@pytest.mark.parametrize("job", ["gold", "alerts", "episodes"])
+def test_a_small_batch_reads_little_of_what_came_before(spark, arrive, run, output, tmp_path, job):
+    vins = [f"V{n:05}" for n in range(40_000)]
+    silver = write_parquet(tmp_path / "silver", [sale(vin, sale_id="old") for vin in vins], SILVER)
+    start = {
+        "gold": lambda records: aggregates.stream_gold_metrics(records, output, run),
+        "alerts": lambda records: repeats.stream_repeat_sale_alerts(records, silver, output, run),
+        "episodes": lambda records: repeats.stream_dedup_with_expiry(records, output, run),
+    }[job]
+    follow(start(arrive(map(record, vins))))
+    with counting_reads(spark) as rows:
+        follow(start(arrive([record(vins[777], sale_id="another")])))
+    assert 0 < sum(rows) < len(vins) / 3
+
+
+def test_a_file_counts_however_old_it_looks(spark, arrive, run, output, tmp_path):
+    follow(aggregates.stream_daily_revenue(arrive([sale("a", 1.0)], SILVER), output, run))
+    sales, long_ago = arrive([sale("b", 2.0)], SILVER), time.time() - 60 * 24 * 3600
+    os.utime(max((tmp_path / "input").iterdir()), (long_ago, long_ago))
+    follow(aggregates.stream_daily_revenue(sales, output, run))
+    assert_same_rows(spark.read.parquet(output).drop("sale_date"), [(3.0, 2)])
 
 
 def test_a_backlog_is_taken_in_batches_of_the_configured_size(spark, arrive, run, output):
@@ -177,6 +215,7 @@ def test_silver_takes_each_vehicle_once_from_loose_files_and_uploads(
     last = silver()
     assert last[:1] == first
     assert [(row[1], row[3]) for row in last] == [("V1", 1.0), ("V2", 3.0), ("V3", 5.0)]
+    assert all(spark.conf.get(setting, None) is None for setting in LARGE_STATE)
 
 
 def test_streams_and_batch_jobs_refuse_to_share_a_folder(spark, arrive, run, output, tmp_path):
@@ -188,23 +227,33 @@ def test_streams_and_batch_jobs_refuse_to_share_a_folder(spark, arrive, run, out
         append_to_layer(read_layer(spark, output), output)
 
 
-def test_episodes_are_written_once_and_their_vehicles_forgotten(spark, arrive, run, output):
-    def episodes_after(*landings):
+def test_episodes_do_not_depend_on_batches(spark, awkward_dir, play, run, output):
+    play("bronze_records", lambda records: repeats.stream_dedup_with_expiry(records, output, run))
+    expected = run_sql(streams_sql.STREAM_DEDUP_WITH_EXPIRY, awkward_dir)
+    assert_same_rows(repeats.read_episodes(spark, output), expected.to_pylist())
+
+
+def test_late_records_extend_and_join_episodes_and_leave_the_others(spark, arrive, run, output):
+    def land(*landings):
         records = [record(vin, landed_at=after(days=day)) for vin, day in landings]
         follow(repeats.stream_dedup_with_expiry(arrive(records), output, run))
-        return repeats.store_open_episodes(spark, output, run)
 
     def episode(vin, first, last, count):
         return vin, after(days=first), after(days=last), count
 
-    episodes_after(("A", 0), ("A", 0), ("B", 1), ("C", 30))
-    episodes_after(("A", 30), ("B", 31.5), ("C", 29.5))
-    lose_last_commit(run)
-    found = episodes_after(("A", 99), ("D", 100))
-
-    closed = [episode("A", 0, 30, 3), episode("C", 29.5, 30, 2)]
-    closed += [episode("B", 1, 1, 1), episode("B", 31.5, 31.5, 1)]
-    still_open = [episode("A", 99, 99, 1), episode("D", 100, 100, 1)]
-    assert_same_rows(found, closed + still_open)
-    assert_same_rows(spark.read.parquet(f"{output}/closed"), closed)
-    assert spark.read.format("statestore").load(run.checkpoint).count() == len(still_open)
+    in_1960 = -65 * 365
+    land(("A", 99), ("A", 60), ("B", 31.5), ("C", 30))
+    land(("A", 0), ("A", 0), ("B", 1), ("C", 29.5))
+    land(("A", 30), ("D", in_1960))
+
+    expected = [episode("A", 0, 60, 4), episode("A", 99, 99, 1), episode("C", 29.5, 30, 2)]
+    expected += [episode("B", 1, 1, 1), episode("B", 31.5, 31.5, 1)]
+    expected += [episode("D", in_1960, in_1960, 1)]
+    assert_same_rows(repeats.read_episodes(spark, output), expected)
+    ever_written = spark.read.parquet(f"{output}/[0-9]*")
+    assert ever_written.where("vin_number = 'B'").count() == 2
+    assert not Path(run.checkpoint, "state").exists()
+
+    other_run = StreamRun(f"{run.checkpoint}-other")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        follow(repeats.stream_dedup_with_expiry(arrive([]), output, other_run))
