@@ -50,7 +50,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, with each result as Parquet in the shared folder."""
+    """Apply the stages to the folder's documents, storing each result in the shared folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs, _ = write_scratch_table(stage(spark, docs, sf_dir), name)

@@ -16,7 +16,7 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Boosting:
-    """How to fit: ``cycles`` visits to every feature, then ``pair_cycles`` to the best ``pairs``."""
+    """A fit makes ``cycles`` over all features, then ``pair_cycles`` over the best ``pairs``."""
 
     cycles: int = 40
     pairs: int = 8
@@ -29,7 +29,7 @@ class Boosting:
 
 @dataclass(frozen=True)
 class Term:
-    """Log-odds by the bins of one or two features; ``edges`` has each feature's upper bin limits."""
+    """Log-odds by the bins of one or two features; ``edges`` are the bins' upper limits."""
 
     features: tuple[int, ...]
     edges: tuple[np.ndarray, ...]

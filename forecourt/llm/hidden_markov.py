@@ -27,7 +27,7 @@ _FIRST_GUESS_STAY = 0.9
 
 @dataclass(frozen=True)
 class HiddenMarkovModel:
-    """Probabilities ``start[state]``, ``transitions[state, next]``, ``emissions[symbol, state]``."""
+    """``start[state]``, ``transitions[state, next]`` and ``emissions[symbol, state]``."""
 
     start: np.ndarray
     transitions: np.ndarray

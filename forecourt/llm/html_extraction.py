@@ -49,7 +49,8 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
 
     winners = winning_paths(pages) if winners is None else winners.select("host", "paths")
     advised = Lookup(winners, "host").join(_with_host(pages))
-    return map_slices(advised, extract, "page_id long, url string, text string, path string", "html")
+    schema = "page_id long, url string, text string, path string"
+    return map_slices(advised, extract, schema, "html")
 
 
 def winning_paths(

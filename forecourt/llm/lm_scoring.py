@@ -44,7 +44,7 @@ _SCORING_SLICE_BYTES = 16 << 20
 
 @dataclass(frozen=True)
 class ModelSize:
-    """``own_symbols`` and ``spelling_classes`` shape the model; ``broadcast_tokens`` only the plan."""
+    """The model's shape and training. ``broadcast_tokens`` bounds the counts that tasks hold."""
 
     states: int = 12
     iterations: int = 6
@@ -99,8 +99,8 @@ def score_documents(
         per_unit = of_symbols - np.add.reduceat(log_weights[symbols], offsets[:-1])
         return {"row": batch["row"], "log_unit": per_unit}
 
-    sequences = encoded.select("row", "symbols")
-    units = map_slices(sequences, score, "row long, log_unit double", "symbols", _SCORING_SLICE_BYTES)
+    sequences, schema = encoded.select("row", "symbols"), "row long, log_unit double"
+    units = map_slices(sequences, score, schema, "symbols", _SCORING_SLICE_BYTES)
     rare = (
         encoded.select("row", F.explode("rare_tokens").alias("token"))
         .join(counts.select("token", "count"), "token")
@@ -193,7 +193,8 @@ def _encode(texts: DataFrame, shared: Broadcast[_Lexicon]) -> DataFrame:
 
     def encode(batch: pa.RecordBatch) -> dict:
         lexicon, tokens = shared.value, _tokens(batch["text"])
-        place = pc.index_in(tokens.distinct, lexicon.tokens).fill_null(len(lexicon.tokens)).to_numpy()
+        found = pc.index_in(tokens.distinct, lexicon.tokens)
+        place = found.fill_null(len(lexicon.tokens)).to_numpy()
         counts = np.append(lexicon.counts, 0)[place]
         shared_symbol = lexicon.own + _spelling_classes(tokens.distinct, lexicon.spelling_classes)
         symbols = np.where(place < lexicon.own, place, shared_symbol).astype(SYMBOL)

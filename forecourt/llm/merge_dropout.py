@@ -1,9 +1,9 @@
 """SentencePiece encoding with seeded merge dropout, and its exact inverse.
 
 Byte-pair encoding keeps an agenda of candidate merges and always takes the best. With dropout
-(Provilkov, Emelianenko and Voita, "BPE-dropout", ACL 2020) a candidate that comes up may be skipped,
-so a model gets to see many segmentations of a word. Here a hash of the seed, the document and the
-candidate's place decides. The result is thus the same in any partitioning and after any retry,
+(Provilkov, Emelianenko and Voita, "BPE-dropout", ACL 2020) a candidate may be skipped when it comes
+up, so a model gets to see many segmentations of a word. Here a hash of the seed, the document and
+the candidate's place decides. The result is thus the same in any partitioning and after any retry,
 while each seed, such as the number of the epoch, gives another.
 """
 

@@ -106,7 +106,7 @@ def pack_best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Join the packed pieces' ``ids`` into sequences; one holds at most the capacity in tokens.
 
-    Returns ``sequence_id``, ``ids``, and the pieces' ``doc_ids`` and ``offsets`` for attention masks.
+    Returns ``sequence_id``, ``ids``, and for attention masks the ``doc_ids`` and ``offsets``.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
@@ -131,4 +131,5 @@ def _ranked_within_length(pieces: DataFrame) -> DataFrame:
     )
     bucket = Window.partitionBy("length", "bucket")
     place = F.row_number().over(bucket.orderBy("carried.doc_id", "carried.piece", "tie_break"))
-    return pieces.join(buckets, ["length", "bucket"]).withColumn("rank", F.col("before") + place - 1)
+    rank = F.col("before") + place - 1
+    return pieces.join(buckets, ["length", "bucket"]).withColumn("rank", rank)

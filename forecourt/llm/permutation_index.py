@@ -137,7 +137,7 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
 
 
 def _spread_out(sample: np.ndarray, max_cosine: float = 0.95) -> np.ndarray:
-    """Unit pivots without near copies of earlier ones, which would crowd the others out of orders."""
+    """Unit pivots without near copies of earlier ones, which would crowd out the others."""
     scaled = sample / np.abs(sample).max(axis=1, keepdims=True)
     units = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
     return units[~np.tril(units @ units.T > max_cosine, -1).any(axis=1)]

@@ -94,7 +94,8 @@ class PairTable:
         return (left.astype(np.int64) << 32) + right
 
     def _home(self, keys: np.ndarray) -> np.ndarray:
-        return (keys.view(np.uint64) * self._MULTIPLIER >> np.uint64(64 - self._bits)).view(np.int64)
+        mixed = keys.view(np.uint64) * self._MULTIPLIER
+        return (mixed >> np.uint64(64 - self._bits)).view(np.int64)
 
 
 def _surface(text: str, kind: int) -> bytes:

@@ -107,7 +107,7 @@ def apply_quality_rules(
     that equal an earlier line), ``n_repeat_words`` (words within a run of three that occurs again),
     ``base_failed`` (under 50 words, or over half of them repeated), ``nearest_lang`` with its
     ``character_distance`` and ``word_distance``, and ``kept``. A text is kept if the base rules
-    pass and it is within both limits of some reference; the row's own ``lang`` may be wrong or null.
+    pass and it is within both limits of some reference; the row's own ``lang`` plays no part.
 
     A null or empty text has zero counts and null distances, and fails. Without references the base
     rules decide alone. Of equally near references the first counts. Repeated rows stay repeated, an
@@ -209,10 +209,11 @@ def _repeated_words(words: Column) -> Column:
         def equals_neighbour(all_: Column, item: Column, i: Column) -> Column:
             return (key(item) == key(F.get(all_, i - 1))) | (key(item) == key(F.get(all_, i + 1)))
 
-        return _with(ordered, lambda all_: F.filter(all_, lambda x, i: equals_neighbour(all_, x, i)))
+        return _with(ordered, lambda xs: F.filter(xs, lambda x, i: equals_neighbour(xs, x, i)))
 
     def hash_and_start(word: Column, start: Column) -> Column:
-        return F.shiftleft(F.hash(word, words[start + 1], words[start + 2]).cast("long"), 32) + start
+        run_hash = F.hash(word, words[start + 1], words[start + 2])
+        return F.shiftleft(run_hash.cast("long"), 32) + start
 
     def spelled_out(packed: Column) -> Column:
         start = packed.bitwiseAND(0xFFFFFFFF).cast("int")
@@ -222,7 +223,7 @@ def _repeated_words(words: Column) -> Column:
     hashed = F.sort_array(F.transform(F.slice(words, 1, n_runs), hash_and_start))
     suspects = recurring(hashed, lambda packed: F.shiftright(packed, 32))
     repeats = recurring(F.sort_array(F.transform(suspects, spelled_out)), lambda run: run["run"])
-    covered = F.flatten(F.transform(repeats, lambda run: F.sequence(run["start"], run["start"] + 2)))
+    covered = F.flatten(F.transform(repeats, lambda run: F.sequence(run.start, run.start + 2)))
     return F.when(n_runs > 1, F.size(F.array_distinct(covered))).otherwise(0).cast("long")
 
 

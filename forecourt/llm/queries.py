@@ -1,4 +1,4 @@
-"""Each corpus operator with its production settings, applied to its whole table of a data folder."""
+"""Each corpus operator with its production settings, applied to a data folder's whole table."""
 
 from __future__ import annotations
 

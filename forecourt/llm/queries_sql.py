@@ -10,7 +10,8 @@ _CRC32_OF_ID = """xor(4294967295, list_reduce(
     4294967295))"""
 
 UNIGRAM_SCORES = f"""
-WITH folded AS MATERIALIZED (SELECT doc_id, text, {_CRC32_OF_ID} % 7 = 2 AS held_out FROM documents),
+WITH folded AS MATERIALIZED (
+    SELECT doc_id, text, {_CRC32_OF_ID} % 7 = 2 AS held_out FROM documents),
 tokens AS (
     SELECT doc_id, held_out, unnest(list_append({_WORDS.format(text=_LOWER_CASE)}, ' ')) AS token
     FROM folded),

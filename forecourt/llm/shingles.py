@@ -63,7 +63,7 @@ def parity_bitmap(shingles: np.ndarray, bits: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class RarityOrder:
-    """One order of all shingles: the unlisted by fingerprint, then the ``frequent`` by ``counts``."""
+    """An order of all shingles: unlisted ones by fingerprint, then the ``frequent`` by count."""
 
     frequent: np.ndarray
     counts: np.ndarray

@@ -126,7 +126,8 @@ def _require_plain_byte_pairs(definition: dict) -> None:
     if model["type"] != "BPE" or "ByteLevel" not in json.dumps(definition["pre_tokenizer"]):
         raise ValueError("Token counts need a byte-level BPE tokenizer.")
     of_model = ("dropout", "continuing_subword_prefix", "ignore_merges")
-    of_tokens = ["single_word", "lstrip", "rstrip"] + ["normalized"] * bool(definition["normalizer"])
+    of_tokens = ["single_word", "lstrip", "rstrip"]
+    of_tokens += ["normalized"] if definition["normalizer"] else []
     unsupported = [name for name in of_model if model.get(name)]
     unsupported += [name for name in of_tokens if any(token[name] for token in added)]
     if unsupported:

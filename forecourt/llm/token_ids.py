@@ -26,7 +26,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     can be shorter than ``capacity``.
 
     A null or empty text gives one piece that holds ``end_id``. Repeated rows and rows with a null
-    ``doc_id`` are documents like any other. An empty table has no pieces. Other columns are ignored.
+    ``doc_id`` count like any other. An empty table has no pieces. Other columns are ignored.
     """
     if capacity < 1:
         raise ValueError("The capacity must be at least one token.")

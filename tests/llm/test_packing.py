@@ -95,8 +95,8 @@ def test_odd_rows_come_back_from_their_sequences(spark, word_tokenizer):
 
 def test_slots_do_not_depend_on_partitioning(spark):
     def packed(partitions):
-        ids = spark.range(0, 300, 1, partitions)
-        return pack_best_fit(ids.selectExpr("id AS doc_id", "0 AS piece", "id % 7 + 1 AS length"), 9)
+        columns = "id AS doc_id", "0 AS piece", "id % 7 + 1 AS length"
+        return pack_best_fit(spark.range(0, 300, 1, partitions).selectExpr(*columns), 9)
 
     assert_same_rows(packed(1), packed(4))
 

@@ -66,7 +66,7 @@ def test_counts_of_odd_long_and_borderline_rows(spark):
 
 
 def test_distances_worked_out_by_hand(spark):
-    histograms = spark.sql("SELECT explode(array(array(3, 0), array(0, 7), array(1, 1), array(0, 0)))")
+    histograms = spark.sql("VALUES array(3, 0), array(0, 7), array(1, 1), array(0, 0)").toDF("col")
     found = histograms.select(jensen_shannon_distance(F.col("col"), F.lit([1.0, 0.0])))
     assert_same_rows(found, [(0.0,), (1.0,), (math.sqrt(1.5 - 0.75 * math.log2(3)),), (None,)])
 

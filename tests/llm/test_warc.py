@@ -84,7 +84,7 @@ def test_a_stopped_run_is_no_archive_and_its_rerun_gives_the_same_bytes(spark, a
 
 def test_repeated_rows_null_ids_and_odd_urls(spark, tmp_path):
     html, odd_url = "x" * 100, "https://site.example/é\r\nWARC-Type: made up"
-    rows = [(None, None, html), (5, odd_url, html), (5, odd_url, html), *[(None, "u", "y" * 100)] * 2]
+    rows = [(None, None, html), *[(5, odd_url, html), (None, "u", "y" * 100)] * 2]
     write_warc(pages(spark, rows), str(tmp_path))
     records = read_warc(spark, str(tmp_path))
     escaped = "https://site.example/%C3%A9%0D%0AWARC-Type:%20made%20up"
