@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.html_tree import Block, Container, Page, read_page
@@ -85,7 +85,7 @@ def winning_paths(
 
 
 def _with_host(pages: DataFrame) -> DataFrame:
-    url: Column = F.col("url").cast("string")
+    url = F.col("url").cast("string")
     host = F.regexp_extract(F.lower(whole_text("url")), _HOST, 1)
     return pages.select(F.col("page_id").cast("long"), url, host.alias("host"), whole_text("html"))
 
@@ -140,8 +140,13 @@ class _ScoredPage:
         return max(containers, key=self.scores.get)
 
     def text_of(self, containers: list[Container]) -> str:
-        blocks = (block for c in containers for block in self._blocks[c.first_block : c.end_block])
-        return "\n".join(block.text for block in blocks if self._counts(block))
+        """Bare links count as text only where the page itself calls their container an article."""
+        return "\n".join(
+            block.text
+            for container in containers
+            for block in self._blocks[container.first_block : container.end_block]
+            if self._counts(block) and (container.claims_article or not block.like_menu)
+        )
 
     def _counts(self, block: Block) -> bool:
         return self._forms_count or not block.in_form

@@ -19,6 +19,7 @@ TEXT_BLOCKS = set(
 )
 PAGE_FURNITURE = set("aside dialog footer header menu nav".split())
 CONTROLS = set("audio button canvas label object select svg template video".split())
+PROSE = set("h1 h2 h3 h4 h5 h6 p".split())
 BLOCKS = CONTAINERS | TEXT_BLOCKS | PAGE_FURNITURE
 
 # Words of a class, id or role that mark what surrounds an article, and words that mark the article.
@@ -44,6 +45,9 @@ IMPLIED_ENDS = {
     "a": ({"a"}, BLOCKS),
 }
 
+# Text outside paragraphs and headings looks like a menu if this share of it is links.
+MENU_LINK_SHARE = 0.6
+
 # Deeper containers share the path of their ancestor, which keeps memory linear in the page.
 LONGEST_PATH = 2_000
 
@@ -85,6 +89,7 @@ class Block(NamedTuple):
     link_chars: int
     container: Container
     in_form: bool
+    like_menu: bool
 
 
 @dataclass
@@ -159,7 +164,9 @@ class _Reader:
         if tag in VOID or attributes[-2:] in ("/", " /", '"/', "'/"):
             return
 
-        outer, traits = self._stack[-1], _traits(tag, attributes)
+        # Within listings, classes such as "comment" only colour the code.
+        is_listing = tag == "span" and (self._depths["pre"] or self._depths["code"])
+        outer, traits = self._stack[-1], _traits(tag, "" if is_listing else attributes)
         container, furniture = outer.container, outer.furniture or traits.furniture
         if tag in CONTAINERS and not (furniture or traits.header):
             path = container.path
@@ -212,7 +219,8 @@ class _Reader:
             return
         if text := " ".join("".join(self._fragments).split()):
             element, link_chars = self._stack[-1], min(self._link_chars, len(text))
-            self._page.blocks.append(Block(text, link_chars, element.container, element.form))
+            menu = link_chars >= MENU_LINK_SHARE * len(text) and not self._innermost(PROSE)
+            self._page.blocks.append(Block(text, link_chars, element.container, element.form, menu))
         self._fragments, self._link_chars = [], 0
 
 
@@ -226,15 +234,21 @@ def _traits(tag: str, attributes: str) -> _Traits:
 
 
 def _read_traits(tag: str, attributes: str) -> _Traits:
-    """What a start tag says. Its step in a path has no numbers, as those differ between pages."""
+    """What a start tag says. A heading's id only repeats its words, and so says nothing.
+
+    The tag's step in a path has no numbers, as those differ between pages.
+    """
     given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    if tag in PROSE - {"p"}:
+        given["id"] = ""
     classes = [name for name in given.get("class", "").split() if not _DESCRIPTION.search(name)]
     labels = sorted({_DIGITS.sub("", name.lower()) for name in classes or [given.get("id", "")]})
     names = [*classes, *(given[key] for key in ("id", "role", "itemprop") if key in given)]
     words_of = [{word.lower() for word in _NAME_WORD.findall(name)} for name in names]
     words = set().union(*words_of)
 
-    is_article = tag == "main" or any(w and w <= ARTICLE_NAMES - {"main"} for w in words_of)
+    is_article = tag == "main" or given.get("role") == "main"
+    is_article |= any(w and w <= ARTICLE_NAMES - {"main"} for w in words_of)
     is_furniture = any(w and w <= FURNITURE_NAMES for w in words_of)
     hidden = "hidden" in given or bool(_INVISIBLE.search(given.get("style", "")))
     by_name = is_furniture or not is_article and not words.isdisjoint(FURNITURE_NAMES)
