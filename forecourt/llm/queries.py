@@ -15,6 +15,7 @@ from forecourt.llm.permutation_index import PermutationIndex
 from forecourt.llm.quality_classifier import score_quality, train_quality_model
 from forecourt.llm.quality_rules import apply_quality_rules, learn_references
 from forecourt.llm.sampling import in_fold
+from forecourt.llm.tasks import spread_if_small
 from forecourt.llm.token_counts import count_tokens
 from forecourt.llm.token_ids import cut_into_pieces
 from forecourt.llm.vocabularies import tokenizer_path
@@ -34,8 +35,8 @@ MERGE_DROPOUT = 0.1
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``pages`` and ``embeddings``, as it is stored."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """One of ``documents``, ``labels``, ``pages`` and ``embeddings``, with all its columns."""
+    return spread_if_small(spark.read.parquet(table_path(data_dir, name)))
 
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,10 @@ from forecourt.workspace import new_workspace
 # Working arrays are some tens of times as large as the text that they describe.
 SLICE_BYTES = 2 << 20
 
+# Stored bytes per core between which a table is dealt out before the work on it starts.
+_LEAST_BYTES_PER_TASK = 1 << 20
+_WELL_SPLIT_BYTES_PER_CORE = 4 << 20
+
 _PACKAGE = __name__.partition(".")[0]
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -38,6 +42,19 @@ def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text(), *more)
 
 
+def spread_if_small(table: DataFrame) -> DataFrame:
+    """Deal a small table out by its first column. A large one has enough splits as it is.
+
+    Parquet splits only between row groups, and one of those can hold a whole small corpus.
+    """
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    if size > cores * _WELL_SPLIT_BYTES_PER_CORE or tasks <= len(table.inputFiles()):
+        return table
+    return table.repartition(tasks, table[0])
+
+
 def map_partitions(
     df: DataFrame,
     function: Callable[[Iterator[pa.RecordBatch]], Iterable[Mapping[str, Any]]],
