@@ -26,6 +26,8 @@ from forecourt.llm.sampling import bounded_sample
 from forecourt.llm.tasks import ship_package
 from forecourt.workspace import checkpoint, write_scratch_table
 
+_MAX_TASKS = 1 << 20
+
 
 @dataclass(frozen=True)
 class IndexShape:
@@ -34,7 +36,7 @@ class IndexShape:
     pivots: int = 2048
     order_length: int = 96
     rows_per_shard: int = 16_384
-    queries_per_block: int = 512
+    queries_per_block: int = 16_384
 
 
 @dataclass(frozen=True)
@@ -84,7 +86,9 @@ class PermutationIndex:
         """
         pivots, length = self.pivots, self.shape.order_length
         asked, count = write_scratch_table(_usable(queries), "queries")
-        blocks = max(1, math.ceil(count / self.shape.queries_per_block))
+        # Every block costs a copy of the index, so blocks are large unless cores would be idle.
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        blocks = max(1, math.ceil(count / self.shape.queries_per_block), cores // self.shard_count)
 
         def search_shard(stored: pa.Table, block: pa.Table) -> pa.Table:
             found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
@@ -97,16 +101,13 @@ class PermutationIndex:
                     found.append((np.full(len(ids), query[0]), ids, scores))
             return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
-        def every(count: int) -> Column:
-            return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
-
         # The work per group is not in proportion to its bytes, so Spark must not merge the tasks.
-        tasks = min(2 * self.shard_count * blocks, 1 << 20)
-        shard_copies = self.shards.withColumn("block", every(blocks))
+        tasks = min(2 * self.shard_count * blocks, _MAX_TASKS)
+        shard_copies = self.shards.withColumn("block", _every(blocks))
         query_copies = asked.withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)))
         left, right = (
             df.repartition(tasks, "shard", "block").groupBy("shard", "block")
-            for df in (shard_copies, query_copies.withColumn("shard", every(self.shard_count)))
+            for df in (shard_copies, query_copies.withColumn("shard", _every(self.shard_count)))
         )
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return (
@@ -117,6 +118,10 @@ class PermutationIndex:
         )
 
 
+def _every(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+
+
 def _usable(embeddings: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: (F.abs(x) < math.inf).eqNullSafe(True))

@@ -59,7 +59,7 @@ class PivotShard:
         # An order of pivots only tells direction. A longer vector promises more in that direction.
         promise = (distances.mean() - distances) * self._norms
         best, scores = np.empty(0, np.intp), np.empty(0)
-        for rows in _in_doubling_rounds(promise, depth):
+        for rows in _in_doubling_groups(promise, depth):
             rows = rows[self.ids[rows] != own_id]
             known = len(best)
             best = np.concatenate([best, rows])
@@ -87,7 +87,7 @@ def with_width(matrix: np.ndarray, width: int) -> np.ndarray:
     return np.pad(matrix[:, :width], [(0, 0), (0, max(0, width - matrix.shape[1]))])
 
 
-def _in_doubling_rounds(promise: np.ndarray, depth: int) -> Iterator[np.ndarray]:
+def _in_doubling_groups(promise: np.ndarray, depth: int) -> Iterator[np.ndarray]:
     """All rows, the most promising first, in ever larger groups that never part equals."""
     ascending, ceiling, seen = np.sort(promise), np.inf, 0
     while seen < len(promise):
