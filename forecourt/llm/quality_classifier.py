@@ -13,7 +13,7 @@ from forecourt.llm.additive_model import AdditiveModel, Boosting, fit_additive_m
 from forecourt.llm.sampling import bounded_sample
 from forecourt.llm.tasks import map_slices, ship_package, slices, texts_of, whole_text
 from forecourt.llm.text_features import FEATURES, text_features
-from forecourt.workspace import write_scratch_table
+from forecourt.workspace import checkpoint
 
 MAX_TRAINING_ROWS = 50_000
 ACCEPTED_FROM = 0.5
@@ -35,14 +35,17 @@ def train_quality_model(
     """
 
     def describe(batch: pa.RecordBatch) -> dict:
-        return {"doc_id": batch["doc_id"], **dict(zip(FEATURES, text_features(batch["text"]).T))}
+        features = dict(zip(FEATURES, text_features(batch["text"]).T))
+        return {"doc_id": batch["doc_id"], "quality": batch["quality"], **features}
 
-    schema = ", ".join(["doc_id long", *(f"{name} double" for name in FEATURES)])
-    known = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1)).distinct()
-    examples = map_slices(texts_of(docs), describe, schema).join(known, "doc_id").distinct()
-    stored, _ = write_scratch_table(examples, "examples")
+    known = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1))
+    present = checkpoint(known.join(docs.select("doc_id"), "doc_id", "semi").distinct())
+    chosen = F.broadcast(bounded_sample(present, max_training_rows, seed))
+    schema = ", ".join(["doc_id long, quality int", *(f"{name} double" for name in FEATURES)])
+    examples = map_slices(texts_of(docs).join(chosen, "doc_id"), describe, schema).distinct()
 
-    sample = bounded_sample(stored, max_training_rows, seed).toArrow()
+    # An id with many different texts could otherwise exceed the bound.
+    sample = examples.orderBy(F.xxhash64(*examples.columns)).limit(max_training_rows).toArrow()
     rows = np.column_stack([sample[name].to_numpy() for name in FEATURES])
     return fit_additive_model(rows, sample["quality"].to_numpy(), boosting)
 
