@@ -23,12 +23,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.llm.sampling import most_frequent
 from forecourt.llm.shingles import RarityOrder, overlap, parity_bitmap, shingle_sets
 from forecourt.llm.tasks import map_partitions, map_slices, offsets_of, texts_of, whole_text
 from forecourt.operators.components import connected_components
+from forecourt.operators.joins import Lookup
 from forecourt.workspace import write_scratch_table
 
-# So many shingles, of 16 bytes each, are broadcast as frequent. Their choice affects only speed.
+# At most so many shingles of 16 bytes are broadcast as frequent. Their choice affects only speed.
 FREQUENT_SHINGLES = 250_000
 # A tile is dealt over tasks in blocks of about this many sets.
 SETS_PER_BLOCK = 500
@@ -69,14 +71,13 @@ class JaccardJoin:
 
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity()) -> None:
         self._docs, self._similarity = docs, similarity
-        texts = texts_of(docs, _row_key().alias("row_key"))
-        self._rows = _stored(_profiles(texts, similarity), "profiles")
+        self._texts = texts_of(docs, _row_key().alias("row_key"))
+        self._rows = _stored(_profiles(self._texts, similarity), "profiles")
         self._sets = _stored(_distinct_sets(self._rows), "sets")
         self._tiles = _stored(self._shared_tiles(), "tiles")
-        self._shingles = _stored(self._sets_in_tiles(texts), "shingles")
 
     def membership(self) -> DataFrame:
-        """Per row: ``doc_id``, ``n_shingles`` and the smallest id of its set, ``representative_id``."""
+        """Per row: ``doc_id``, ``n_shingles`` and its set's smallest ``representative_id``."""
         return self._with_set_column(self._sets, "first").select(
             "doc_id", "n_shingles", F.col("first.doc_id").alias("representative_id")
         )
@@ -86,10 +87,9 @@ class JaccardJoin:
 
         A large group of near copies has quadratically many; ``components`` avoids listing them.
         """
-        found = self._verified(self._compare_in_blocks(self._tiles.withColumn("side", F.col("node"))))
-        for end in "ab":
-            ids = self._sets.select(F.col("node").alias(end), F.col("first").alias(f"first_{end}"))
-            found = found.join(ids, end)
+        every_set_apart = self._tiles.withColumn("side", F.col("node"))
+        links = self._verified(self._compare_in_blocks(every_set_apart))
+        found = _with_ends(links, self._sets.select("node", "first"))
         return found.select(
             F.least("first_a", "first_b")["doc_id"].alias("doc_id_a"),
             F.greatest("first_a", "first_b")["doc_id"].alias("doc_id_b"),
@@ -98,7 +98,7 @@ class JaccardJoin:
         )
 
     def components(self) -> DataFrame:
-        """Per row: ``doc_id``, ``n_shingles`` and the smallest id linked to it, ``component_id``."""
+        """Per row: ``doc_id``, ``n_shingles`` and the smallest reachable ``component_id``."""
         return self._with_set_column(self._first_of_component(), "first").select(
             "doc_id", "n_shingles", F.col("first.doc_id").alias("component_id")
         )
@@ -109,7 +109,7 @@ class JaccardJoin:
         Of rows that agree in both id and text, one stays.
         """
         labelled = self._with_set_column(self._first_of_component(), "first")
-        keepers = _stored(labelled.select(F.col("first.row_key")).distinct(), "keepers")
+        keepers = _stored(labelled.select("first.row_key").distinct(), "keepers")
         rows = self._docs.select(_row_key().alias("row_key"), F.struct("*").alias("row"))
         return rows.dropDuplicates(["row_key"]).join(keepers, "row_key", "semi").select("row.*")
 
@@ -121,13 +121,11 @@ class JaccardJoin:
 
     def _shared_tiles(self) -> DataFrame:
         """``tile``, ``node`` and the tile's first node as ``anchor``, for tiles of several sets."""
-        size, percent = F.col("n_shingles"), self._similarity.percent
         # A band holds the sizes of one bit length. A set visits the bands of all larger partners.
-        largest_partner = F.expr(f"n_shingles * 100 div {percent}")
-        bands = F.sequence(F.length(F.bin(size)), F.length(F.bin(largest_partner)))
+        largest_partner = F.expr(f"size * 100 div {self._similarity.percent}")
+        bands = F.sequence(F.length(F.bin("size")), F.length(F.bin(largest_partner)))
         postings = (
-            self._rows.join(self._sets, "node", "semi")
-            .select("node", "prefix", F.explode(bands).alias("band"))
+            self._sets.select("node", "prefix", F.explode(bands).alias("band"))
             .select("node", "band", F.explode("prefix").alias("shingle"))
             .select("node", F.xxhash64("band", "shingle").alias("tile"))
         )
@@ -135,36 +133,18 @@ class JaccardJoin:
         shared = _stored(ends.where(F.col("n") > 1).drop("n"), "anchors")
         return postings.join(shared, "tile")
 
-    def _sets_in_tiles(self, texts: DataFrame) -> DataFrame:
-        """Size, bitmap and shingles of the sets that meet another, which are usually few."""
-        similarity = self._similarity
-
-        def spell_out(batch: pa.RecordBatch) -> dict:
-            sets = shingle_sets(batch["text"], similarity.shingle_words)
-            return {
-                "node": batch["node"],
-                "size": list(map(len, sets)),
-                "bitmap": [parity_bitmap(shingles, similarity.signature_bits) for shingles in sets],
-                "shingles": [shingles.tobytes() for shingles in sets],
-            }
-
-        meeting = self._sets.join(self._tiles.select("node").distinct(), "node")
-        wanted = _stored(meeting.select("node", "first.row_key"), "wanted")
-        chosen = texts.join(wanted, "row_key").select("node", "text").dropDuplicates(["node"])
-        return map_slices(chosen, spell_out, "node long, size long, bitmap array<long>, shingles binary")
-
     def _first_of_component(self) -> DataFrame:
         """``digest`` and the ``first`` row of its component, without listing all links.
 
         Every set is first tried against the anchors of its tiles, which connects most of a group
         of near copies in linear time. Then only sets that are not yet connected are compared.
         """
-        spokes = self._tiles.where(F.col("node") != F.col("anchor"))
-        spokes = spokes.select(F.col("anchor").alias("a"), F.col("node").alias("b")).distinct()
-        hopeful = self._with_ends(spokes, "size", "bitmap").where(self._bitmaps_allow_link())
-        early = _stored(connected_components(self._verified(hopeful).select("a", "b")), "connected")
+        others = self._tiles.where(F.col("node") != F.col("anchor"))
+        spokes = others.select("anchor", "node").toDF("a", "b").distinct()
+        hopeful = _with_ends(spokes, self._signatures()).where(self._bitmaps_allow_link())
+        early = connected_components(self._verified(hopeful).select("a", "b"))
 
-        sides = self._tiles.join(early.toDF("node", "leader"), "node", "left")
+        sides = others.join(early.toDF("node", "leader"), "node", "left")
         sides = sides.select("tile", "node", F.coalesce("leader", "node").alias("side"))
         late = self._verified(self._compare_in_blocks(_stored(sides, "sides")))
         leaders = connected_components(late.select("a", "b").union(early)).toDF("node", "leader")
@@ -188,7 +168,7 @@ class JaccardJoin:
             F.count("*").alias("sides"),
         )
         contested = _stored(tiles.where(F.col("sides") > 1), "contested")
-        entries = sides.join(contested, "tile").join(self._shingles.drop("shingles"), "node")
+        entries = sides.join(contested, "tile").join(self._signatures(), "node")
 
         def end(name: str) -> list[Column]:
             columns = (F.col(c).alias(f"{c}_{name}") for c in ("side", "size", "bitmap"))
@@ -199,14 +179,17 @@ class JaccardJoin:
         probes = entries.where(probing).select(*end("a"), every_block.alias("block"))
         own_block = F.pmod(F.xxhash64("node"), F.col("blocks"))
         members = entries.select(*end("b"), own_block.alias("block"), probing.alias("probes_too"))
-        once = (F.col("side_a") != F.col("side_b")) & (~F.col("probes_too") | (F.col("a") < F.col("b")))
         return (
             probes.join(members, ["tile", "block"])
-            .where(once & self._bitmaps_allow_link())
+            .where("side_a != side_b AND (a < b OR NOT probes_too)")
+            .where(self._bitmaps_allow_link())
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct()
         )
 
+    def _signatures(self) -> DataFrame:
+        return self._sets.select("node", "size", "bitmap")
+
     def _bitmaps_allow_link(self) -> Column:
         size_a, size_b, similarity = F.col("size_a"), F.col("size_b"), self._similarity
         unshared = sum(
@@ -217,12 +200,17 @@ class JaccardJoin:
         at_most = F.shiftright(size_a + size_b - unshared, 1)
         return by_size & similarity.reached(at_most, size_a, size_b)
 
-    def _with_ends(self, pairs: DataFrame, *columns: str) -> DataFrame:
-        """Add these columns of both sets to the pairs ``(a, b)``."""
-        for end in "ab":
-            renamed = (F.col(column).alias(f"{column}_{end}") for column in columns)
-            pairs = pairs.join(self._shingles.select(F.col("node").alias(end), *renamed), end)
-        return pairs
+    def _shingles_of(self, nodes: DataFrame) -> DataFrame:
+        """These nodes' sorted arrays, made anew from their texts; few sets ever need theirs."""
+        width = self._similarity.shingle_words
+
+        def spell_out(batch: pa.RecordBatch) -> dict:
+            sets = shingle_sets(batch["text"], width)
+            return {"node": batch["node"], "shingles": [shingles.tobytes() for shingles in sets]}
+
+        wanted = Lookup(self._sets.join(nodes, "node").select("node", "first.row_key"), "row_key")
+        texts = wanted.join(self._texts, "inner").select("node", "text").dropDuplicates(["node"])
+        return _stored(map_slices(texts, spell_out, "node long, shingles binary"), "shingles")
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs that link, with their sizes and the number of ``shared`` shingles."""
@@ -241,19 +229,29 @@ class JaccardJoin:
                     "shared": list(map(overlap, first, second)),
                 }
 
+        pairs = _stored(pairs.select("a", "b"), "candidates")
+        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         schema = "a long, b long, size_a long, size_b long, shared long"
-        counted = map_partitions(self._with_ends(pairs.select("a", "b"), "shingles"), intersect, schema)
+        counted = map_partitions(_with_ends(pairs, self._shingles_of(nodes)), intersect, schema)
         return counted.where(self._similarity.reached(*map(F.col, ("shared", "size_a", "size_b"))))
 
 
 def _stored(df: DataFrame, purpose: str) -> DataFrame:
-    """A written table. Spark can split a hot key in joins to it, unlike in joins to an aggregate."""
+    """A written table. Spark can split hot keys in a join to it, but not to an aggregate."""
     return write_scratch_table(df, f"jaccard-{purpose}")[0]
 
 
+def _with_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add the columns of ``nodes`` to the pairs ``(a, b)``, suffixed ``_a`` and ``_b``."""
+    for end in "ab":
+        pairs = pairs.join(nodes.toDF(end, *(f"{name}_{end}" for name in nodes.columns[1:])), end)
+    return pairs
+
+
 def _row_key() -> Column:
     """Finds a row's text again, also where ids are null or repeated."""
-    return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64(whole_text()).alias("hash"))
+    text_hash = F.xxhash64(whole_text()).alias("hash")
+    return F.struct(F.col("doc_id").cast("long").alias("id"), text_hash)
 
 
 def _identity() -> Column:
@@ -262,9 +260,16 @@ def _identity() -> Column:
 
 
 def _distinct_sets(rows: DataFrame) -> DataFrame:
-    """Per non-empty set: its ``digest``, one of its rows as its ``node``, and its ``first`` row."""
-    filled = rows.where(F.col("n_shingles") > 0)
-    return filled.groupBy("digest").agg(F.min("node").alias("node"), F.min(_identity()).alias("first"))
+    """Per non-empty set: one of its rows as its ``node``, its ``first`` row, and its profile."""
+    return (
+        rows.where(F.col("n_shingles") > 0)
+        .groupBy("digest", F.col("n_shingles").alias("size"))
+        .agg(
+            F.min("node").alias("node"),
+            F.min(_identity()).alias("first"),
+            *(F.any_value(name).alias(name) for name in ("bitmap", "prefix")),
+        )
+    )
 
 
 def _rarity_order(texts: DataFrame, width: int) -> RarityOrder:
@@ -276,21 +281,17 @@ def _rarity_order(texts: DataFrame, width: int) -> RarityOrder:
         often = counts >= _REPEATS_WITHIN_SLICE
         return {"shingle": shingles[often].view(np.int64), "count": counts[often]}
 
-    top = (
-        map_slices(texts.select("text"), recurring, "shingle long, count long", "text", _COUNTING_SLICE_BYTES)
-        .groupBy("shingle")
-        .agg(F.sum("count").alias("count"))
-        .orderBy(F.desc("count"), "shingle")
-        .limit(FREQUENT_SHINGLES)
-        .toArrow()
-    )
+    schema = "shingle long, count long"
+    partial = map_slices(texts.select("text"), recurring, schema, size=_COUNTING_SLICE_BYTES)
+    counts = _stored(partial.groupBy("shingle").agg(F.sum("count").alias("count")), "recurring")
+    top = most_frequent(counts, FREQUENT_SHINGLES)
     shingles = top["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(shingles)
     return RarityOrder(shingles[order], top["count"].to_numpy()[order])
 
 
 def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per row, numbered as ``node``: its set's size, 128-bit digest and rarest shingles."""
+    """Per row, numbered as ``node``: its set's size, 128-bit digest, bitmap and rarest shingles."""
     width = similarity.shingle_words
     order = texts.sparkSession.sparkContext.broadcast(_rarity_order(texts, width))
 
@@ -303,11 +304,12 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
             "row_key": batch["row_key"],
             "n_shingles": list(map(len, sets)),
             "digest": list(map(xxhash.xxh3_128_digest, sets)),
+            "bitmap": [parity_bitmap(shingles, similarity.signature_bits) for shingles in sets],
             "prefix": pa.ListArray.from_arrays(offsets, np.concatenate(prefixes).view(np.int64)),
         }
 
     schema = (
         "doc_id long, row_key struct<id: long, hash: long>, n_shingles long, digest binary, "
-        "prefix array<long>"
+        "bitmap array<long>, prefix array<long>"
     )
     return map_slices(texts, profile, schema).withColumn("node", F.monotonically_increasing_id())

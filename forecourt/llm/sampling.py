@@ -1,11 +1,13 @@
-"""Repeatable choices of rows: held-out folds, and bounded samples to fit a model on."""
+"""Repeatable choices of rows: held-out folds, bounded samples, and the head of a count table."""
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _HASH_RANGE = 1 << 62
+_BANDS_PER_DOUBLING = 8
 
 
 def in_fold(folds: int, fold: int) -> Column:
@@ -23,3 +25,17 @@ def bounded_sample(df: DataFrame, max_rows: int, seed: int) -> DataFrame:
     draw = F.pmod(F.xxhash64(F.lit(seed), *df.columns), F.lit(_HASH_RANGE))
     share = min(1.0, (1.2 * max_rows + 100) / max(df.count(), 1))
     return df.where(draw <= int(share * _HASH_RANGE)).orderBy(draw).limit(max_rows)
+
+
+def most_frequent(counts: DataFrame, max_rows: int) -> pa.Table:
+    """The rows whose ``count`` lies above the lowest threshold that at most ``max_rows`` pass.
+
+    The threshold comes from a histogram of a few hundred bands. A sort with a limit would instead
+    have every task send ``max_rows`` rows of its own to a single one.
+    """
+    band = F.floor(_BANDS_PER_DOUBLING * F.log2("count"))
+    taken = 0
+    for level, rows in sorted(counts.groupBy(band).count().collect(), reverse=True):
+        if (taken := taken + rows) > max_rows:
+            return counts.where(band > level).toArrow()
+    return counts.toArrow()
