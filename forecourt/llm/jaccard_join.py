@@ -45,20 +45,26 @@ class Similarity:
 
     shingle_words: int = 5
     percent: int = 80
-    signature_bits: int = 1024
+    bits_per_difference: int = 8
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.percent <= 100:
             raise ValueError("A shingle has at least one word, and the percentage is 1 to 100.")
-        if self.signature_bits < 64 or self.signature_bits % 64:
-            raise ValueError("A signature has a multiple of 64 bits.")
+        if self.bits_per_difference < 1:
+            raise ValueError("A bitmap needs at least one bit per shingle that may differ.")
 
     def prefix_length(self, size: int) -> int:
         """A set shares one of its first so many shingles with the first few of any linked set."""
         return min(size, size * (100 - self.percent) // 100 + 1)
 
-    def reached(self, shared: Column, size_a: Column, size_b: Column) -> Column:
-        return 100 * shared >= self.percent * (size_a + size_b - shared)
+    def bitmap_bits(self, size: int) -> int:
+        """A power of two that grows with the set, so that long texts do not saturate it."""
+        return max(256, 1 << (self.bits_per_difference * self.prefix_length(size)).bit_length())
+
+    def allows(self, unshared: Column) -> Column:
+        """Whether sets of ``size_a`` and ``size_b`` link if so many shingles are in only one."""
+        both = F.col("size_a") + F.col("size_b")
+        return (100 + self.percent) * unshared <= (100 - self.percent) * both
 
 
 class JaccardJoin:
@@ -78,7 +84,7 @@ class JaccardJoin:
 
     def membership(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles`` and its set's smallest ``representative_id``."""
-        return self._with_set_column(self._sets, "first").select(
+        return self._rows_with_first(self._sets).select(
             "doc_id", "n_shingles", F.col("first.doc_id").alias("representative_id")
         )
 
@@ -99,7 +105,7 @@ class JaccardJoin:
 
     def components(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles`` and the smallest reachable ``component_id``."""
-        return self._with_set_column(self._first_of_component(), "first").select(
+        return self._rows_with_first(self._first_of_component()).select(
             "doc_id", "n_shingles", F.col("first.doc_id").alias("component_id")
         )
 
@@ -108,16 +114,16 @@ class JaccardJoin:
 
         Of rows that agree in both id and text, one stays.
         """
-        labelled = self._with_set_column(self._first_of_component(), "first")
+        labelled = self._rows_with_first(self._first_of_component())
         keepers = _stored(labelled.select("first.row_key").distinct(), "keepers")
         rows = self._docs.select(_row_key().alias("row_key"), F.struct("*").alias("row"))
         return rows.dropDuplicates(["row_key"]).join(keepers, "row_key", "semi").select("row.*")
 
-    def _with_set_column(self, sets: DataFrame, column: str) -> DataFrame:
-        """Give each row its set's identity; a row with an empty set has its own."""
+    def _rows_with_first(self, sets: DataFrame) -> DataFrame:
+        """Give each row the ``first`` of its set; a row with an empty set is its own."""
         rows = self._rows.select("doc_id", "n_shingles", "digest", _identity().alias("own"))
-        joined = rows.join(sets.select("digest", column), "digest", "left")
-        return joined.withColumn(column, F.coalesce(column, "own"))
+        joined = rows.join(sets.select("digest", "first"), "digest", "left")
+        return joined.withColumn("first", F.coalesce("first", "own"))
 
     def _shared_tiles(self) -> DataFrame:
         """``tile``, ``node`` and the tile's first node as ``anchor``, for tiles of several sets."""
@@ -149,11 +155,12 @@ class JaccardJoin:
         late = self._verified(self._compare_in_blocks(_stored(sides, "sides")))
         leaders = connected_components(late.select("a", "b").union(early)).toDF("node", "leader")
 
-        members = _stored(self._sets.join(leaders, "node"), "members")
-        firsts = _stored(members.groupBy("leader").agg(F.min("first").alias("first")), "firsts")
-        linked = members.drop("first").join(firsts, "leader").select("digest", "first")
-        alone = self._sets.join(members, "node", "anti").select("digest", "first")
-        return linked.union(alone)
+        sets = self._sets.select("node", "digest", "first")
+        members = _stored(sets.join(leaders, "node", "left"), "members")
+        linked = members.where(F.col("leader").isNotNull())
+        firsts = _stored(linked.groupBy("leader").agg(F.min("first").alias("first")), "firsts")
+        alone = members.where(F.col("leader").isNull()).select("digest", "first")
+        return linked.drop("first").join(firsts, "leader").select("digest", "first").union(alone)
 
     def _compare_in_blocks(self, sides: DataFrame) -> DataFrame:
         """The pairs ``a < b`` of different sides that share a tile and whose bitmaps allow a link.
@@ -191,14 +198,12 @@ class JaccardJoin:
         return self._sets.select("node", "size", "bitmap")
 
     def _bitmaps_allow_link(self) -> Column:
-        size_a, size_b, similarity = F.col("size_a"), F.col("size_b"), self._similarity
-        unshared = sum(
-            F.bit_count(F.col("bitmap_a")[word].bitwiseXOR(F.col("bitmap_b")[word]))
-            for word in range(similarity.signature_bits // 64)
-        )
-        by_size = similarity.reached(F.least(size_a, size_b), size_a, size_b)
-        at_most = F.shiftright(size_a + size_b - unshared, 1)
-        return by_size & similarity.reached(at_most, size_a, size_b)
+        first, second = F.col("bitmap_a"), F.col("bitmap_b")
+        words = F.least(F.size(first), F.size(second))
+        flipped = F.zip_with(_folded(first, words), _folded(second, words), _xor)
+        differing = F.aggregate(flipped, F.lit(0).cast("long"), lambda n, x: n + F.bit_count(x))
+        by_size = self._similarity.allows(F.abs(F.col("size_a") - F.col("size_b")))
+        return by_size & self._similarity.allows(differing)
 
     def _shingles_of(self, nodes: DataFrame) -> DataFrame:
         """These nodes' sorted arrays, made anew from their texts; few sets ever need theirs."""
@@ -233,7 +238,7 @@ class JaccardJoin:
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         schema = "a long, b long, size_a long, size_b long, shared long"
         counted = map_partitions(_with_ends(pairs, self._shingles_of(nodes)), intersect, schema)
-        return counted.where(self._similarity.reached(*map(F.col, ("shared", "size_a", "size_b"))))
+        return counted.where(self._similarity.allows(F.expr("size_a + size_b - 2 * shared")))
 
 
 def _stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -241,6 +246,21 @@ def _stored(df: DataFrame, purpose: str) -> DataFrame:
     return write_scratch_table(df, f"jaccard-{purpose}")[0]
 
 
+def _xor(first: Column, second: Column) -> Column:
+    return first.bitwiseXOR(second)
+
+
+def _folded(bitmap: Column, words: Column) -> Column:
+    """The bitmap that the same set would have in fewer words."""
+
+    def overlay(folded: Column, start: Column) -> Column:
+        return F.zip_with(folded, F.slice(bitmap, start, words), _xor)
+
+    starts = F.sequence(words + 1, F.size(bitmap), words)
+    shorter = F.aggregate(starts, F.slice(bitmap, 1, words), overlay)
+    return F.when(F.size(bitmap) > words, shorter).otherwise(bitmap)
+
+
 def _with_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add the columns of ``nodes`` to the pairs ``(a, b)``, suffixed ``_a`` and ``_b``."""
     for end in "ab":
@@ -304,7 +324,7 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
             "row_key": batch["row_key"],
             "n_shingles": list(map(len, sets)),
             "digest": list(map(xxhash.xxh3_128_digest, sets)),
-            "bitmap": [parity_bitmap(shingles, similarity.signature_bits) for shingles in sets],
+            "bitmap": [parity_bitmap(s, similarity.bitmap_bits(len(s))) for s in sets],
             "prefix": pa.ListArray.from_arrays(offsets, np.concatenate(prefixes).view(np.int64)),
         }
 

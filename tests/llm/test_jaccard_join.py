@@ -59,19 +59,20 @@ def edited(text: str, edits: int, draw: random.Random) -> str:
 
 
 def tangled_corpus() -> list[tuple]:
-    """Copies around the threshold, a chain, sizes around a band's edge and a shared passage."""
-    draw, counted = random.Random(5), [f"n{n}" for n in range(150)]
+    """Copies around the threshold, a chain, sizes across bands and bitmaps, a shared passage."""
+    draw, counted = random.Random(5), [f"n{n}" for n in range(700)]
     texts = [edited(prose(n % 3, 130), draw.randint(0, 5), draw) for n in range(90)]
     for _ in range(25):
         texts.append(edited(texts[-1], 2, draw))
     texts += [" ".join(counted[:size]) for size in (11, 12, 14, 91, 92, 102, 120, 131, 146)]
+    texts += [" ".join(counted[:size]) for size in (310, 330, 620, 680)]
     texts += [f"{prose(99, 60)} {prose(100 + n, n % 20)}" for n in range(40)]
     texts += [prose(7, 12_000), edited(prose(7, 12_000), 100, draw), prose(7, 12_000).upper()]
     draw.shuffle(texts)
     return with_odd_rows(texts)
 
 
-@pytest.mark.parametrize("similarity", [Similarity(3, 90), Similarity(5, 80, signature_bits=64)])
+@pytest.mark.parametrize("similarity", [Similarity(3, 90), Similarity(5, 80, 1)])
 def test_every_result_equals_brute_force(spark, similarity, monkeypatch, no_broadcast):
     monkeypatch.setattr(jaccard_join, "SETS_PER_BLOCK", 7)
     rows = tangled_corpus()
@@ -102,7 +103,7 @@ def test_bitmaps_never_differ_more_than_their_sets(first, second):
     assert np.unpackbits((a ^ b).view(np.uint8)).sum() <= len(first ^ second)
 
 
-@pytest.mark.parametrize("arguments", [(0, 80), (5, 0), (5, 101), (5, 80, 100)])
+@pytest.mark.parametrize("arguments", [(0, 80), (5, 0), (5, 101), (5, 80, 0)])
 def test_impossible_settings_are_refused(arguments):
     with pytest.raises(ValueError):
         Similarity(*arguments)
