@@ -152,7 +152,8 @@ def linked_sale_groups(records: DataFrame) -> DataFrame:
     The vehicles of one id are linked to the lowest of them rather than pairwise, so there are no
     more links than records.
     """
-    sales, _ = write_scratch_table(valid_sales(records).select("vin_number", "sale_id"), "sales")
+    pairs = valid_sales(records).select("vin_number", "sale_id").distinct()
+    sales, _ = write_scratch_table(pairs, "sales")
     shared_ids = (
         sales.groupBy("sale_id")
         .agg(F.min("vin_number").alias("anchor"), F.max("vin_number").alias("highest"))

@@ -46,6 +46,9 @@ def read_parquet_tree(
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """A Silver layer that must exist, read with the types that it has and given today's."""
     require_layer(spark, path)
+    if Location(spark, path).find("*=*"):
+        # Only a plain read takes columns from the names of partition folders.
+        return conform(spark.read.parquet(path, mergeSchema=True), SILVER)
     return conform(read_parquet_tree(spark, path, SILVER), SILVER)
 
 

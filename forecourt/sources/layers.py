@@ -18,6 +18,7 @@ from contextlib import contextmanager
 from datetime import datetime, timezone
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -114,6 +115,8 @@ def exchange_files(df: DataFrame, path: str, retired: Sequence[str]) -> int:
     """
     spark, layer, version = df.sparkSession, Location(df.sparkSession, path), _new_version()
     aside = Location(spark, f"{_history(layer)}/{version}")
+    for name in retired:
+        layer.child(name).require("file to replace")
     counted, observation = counting_rows(df)
     counted.write.parquet(aside.child("arriving").uri)
     aside.child("retired/_names.json").write_bytes(json.dumps(list(retired)).encode())
@@ -125,14 +128,22 @@ def exchange_files(df: DataFrame, path: str, retired: Sequence[str]) -> int:
 def _finish_exchange(spark: SparkSession, layer: Location, version: str) -> None:
     aside = Location(spark, f"{_history(layer)}/{version}")
     for file in aside.find("arriving/*.parquet"):
-        Location(spark, file).rename_to(f"{layer.uri}/{file.rsplit('/', 1)[1]}")
+        _move_once(Location(spark, file), f"{layer.uri}/{file.rsplit('/', 1)[1]}")
     for name in json.loads(aside.child("retired/_names.json").read_bytes()):
-        if layer.child(name).exists():
-            layer.child(name).rename_to(f"{aside.uri}/retired/{name}")
-    layer.child(_EXCHANGE_MARK + version).rename_to(f"{aside.uri}/_done")
+        _move_once(layer.child(name), f"{aside.uri}/retired/{name}")
+    _move_once(layer.child(_EXCHANGE_MARK + version), f"{aside.uri}/_done")
     spark.catalog.refreshByPath(layer.uri)
 
 
+def _move_once(file: Location, target: str) -> None:
+    """An earlier attempt, or a reader that found the same mark, may have moved the file already."""
+    try:
+        file.rename_to(target)
+    except (OSError, Py4JJavaError):
+        if file.exists():
+            raise
+
+
 def require_layer(spark: SparkSession, path: str) -> None:
     """Raise ``FileNotFoundError`` if the layer has never been written."""
     if not layer_exists(spark, path):

@@ -279,6 +279,12 @@ def test_unknown_fields_pass_through_with_their_types_and_cost_no_sale(spark, la
     assert {vin: json.loads(fields) for vin, fields in stored} == unknown
 
 
+def test_gold_is_built_from_a_partitioned_silver(spark, lake):
+    sales = [document("V1", 100.0), document("V2", 50.0, "Beta")]
+    frame(spark, sales, SILVER).write.partitionBy("model_name").parquet(lake.silver)
+    assert_same_rows(rebuild.silver_to_gold(spark, lake.silver, lake.gold)[0], USUAL_GOLD)
+
+
 def test_a_corrected_file_shows_in_the_next_report(spark, lake, tmp_path):
     put(lake.bronze.root, {"a.json": [document("V1"), document("V2")], "b.json": "{"})
     _, before = dashboard.refresh(spark, lake)
