@@ -20,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.sampling import most_frequent
@@ -35,6 +35,7 @@ FREQUENT_SHINGLES = 250_000
 # A tile is dealt over tasks in blocks of about this many sets.
 SETS_PER_BLOCK = 500
 
+_TILES_RECALLED = 4
 _REPEATS_WITHIN_SLICE = 3
 _COUNTING_SLICE_BYTES = 4 << 20
 
@@ -126,18 +127,23 @@ class JaccardJoin:
         return joined.withColumn("first", F.coalesce("first", "own"))
 
     def _shared_tiles(self) -> DataFrame:
-        """``tile``, ``node`` and the tile's first node as ``anchor``, for tiles of several sets."""
+        """``tile``, ``node`` and the tile's ``anchor``, for the tiles of several sets.
+
+        The anchor is the set with the fewest rarer shingles. Among near copies that is the one
+        with the fewest edits, to which most others link.
+        """
         # A band holds the sizes of one bit length. A set visits the bands of all larger partners.
         largest_partner = F.expr(f"size * 100 div {self._similarity.percent}")
         bands = F.sequence(F.length(F.bin("size")), F.length(F.bin(largest_partner)))
         postings = (
             self._sets.select("node", "prefix", F.explode(bands).alias("band"))
-            .select("node", "band", F.explode("prefix").alias("shingle"))
-            .select("node", F.xxhash64("band", "shingle").alias("tile"))
+            .select("node", "band", F.posexplode("prefix").alias("rarer", "shingle"))
+            .select("node", "rarer", F.xxhash64("band", "shingle").alias("tile"))
         )
-        ends = postings.groupBy("tile").agg(F.min("node").alias("anchor"), F.count("*").alias("n"))
-        shared = _stored(ends.where(F.col("n") > 1).drop("n"), "anchors")
-        return postings.join(shared, "tile")
+        anchor = F.min_by("node", "rarer").alias("anchor")
+        tiles = postings.groupBy("tile").agg(anchor, F.count("*").alias("sets"))
+        shared = _stored(tiles.where(F.col("sets") > 1).drop("sets"), "anchors")
+        return postings.drop("rarer").join(shared, "tile")
 
     def _first_of_component(self) -> DataFrame:
         """``digest`` and the ``first`` row of its component, without listing all links.
@@ -166,7 +172,8 @@ class JaccardJoin:
         """The pairs ``a < b`` of different sides that share a tile and whose bitmaps allow a link.
 
         The sets outside a tile's largest side probe every block of the tile, so the largest side
-        is never compared with itself, and no task gets a whole large tile.
+        is never compared with itself, and no task gets a whole large tile. Similar sets share
+        many tiles, so each carries the few before this one, and a pair that met there is skipped.
         """
         sizes = sides.groupBy("tile", "side").count()
         tiles = sizes.groupBy("tile").agg(
@@ -175,11 +182,16 @@ class JaccardJoin:
             F.count("*").alias("sides"),
         )
         contested = _stored(tiles.where(F.col("sides") > 1), "contested")
-        entries = sides.join(contested, "tile").join(self._signatures(), "node")
+        just_before = Window.partitionBy("node").orderBy("tile").rowsBetween(-_TILES_RECALLED, -1)
+        entries = (
+            sides.join(contested, "tile")
+            .withColumn("earlier", F.collect_list("tile").over(just_before))
+            .join(self._signatures(), "node")
+        )
 
         def end(name: str) -> list[Column]:
-            columns = (F.col(c).alias(f"{c}_{name}") for c in ("side", "size", "bitmap"))
-            return [F.col("tile"), F.col("node").alias(name), *columns]
+            own = (F.col(c).alias(f"{c}_{name}") for c in ("side", "earlier", "size", "bitmap"))
+            return [F.col("tile"), F.col("node").alias(name), *own]
 
         probing = F.col("side") != F.col("largest_side")
         every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
@@ -189,7 +201,7 @@ class JaccardJoin:
         return (
             probes.join(members, ["tile", "block"])
             .where("side_a != side_b AND (a < b OR NOT probes_too)")
-            .where(self._bitmaps_allow_link())
+            .where(~F.arrays_overlap("earlier_a", "earlier_b") & self._bitmaps_allow_link())
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct()
         )
