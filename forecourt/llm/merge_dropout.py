@@ -24,7 +24,7 @@ from forecourt.llm.tasks import (
     bytes_of,
     map_slices,
     offsets_of,
-    ship_package,
+    prepare_tasks,
     slices,
     texts_of,
     whole_text,
@@ -71,7 +71,7 @@ def decoded_text(spark: SparkSession, piece_ids: Column, model_file: str) -> Col
     A null or empty array is the empty text. Control pieces spell nothing, null ids and ids outside
     the vocabulary count as the unknown piece, and bytes that are no UTF-8 become U+FFFD.
     """
-    ship_package(spark)
+    prepare_tasks(spark)
     vocabulary = SharedVocabulary(spark, model_file, PieceModel)
 
     @F.arrow_udf("binary")

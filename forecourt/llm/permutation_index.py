@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.pivot_files import SHARD_ARRAYS, PivotShard, pivot_orders, with_width
 from forecourt.llm.sampling import bounded_sample
-from forecourt.llm.tasks import ship_package
+from forecourt.llm.tasks import prepare_tasks
 from forecourt.workspace import checkpoint, write_scratch_table
 
 _MAX_TASKS = 1 << 20
@@ -59,7 +59,7 @@ class PermutationIndex:
     ) -> PermutationIndex:
         """Index every row. Only the pivots, a sample of bounded size, are collected."""
         spark = embeddings.sparkSession
-        ship_package(spark)
+        prepare_tasks(spark)
         vectors, rows = write_scratch_table(_usable(embeddings), "vectors")
         sample = bounded_sample(vectors.select("vector").distinct(), shape.pivots, seed).toArrow()
         pivots = spark.sparkContext.broadcast(_spread_out(_matrix(sample["vector"])))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.additive_model import AdditiveModel, Boosting, fit_additive_model
 from forecourt.llm.sampling import bounded_sample
-from forecourt.llm.tasks import map_slices, ship_package, slices, texts_of, whole_text
+from forecourt.llm.tasks import map_slices, prepare_tasks, slices, texts_of, whole_text
 from forecourt.llm.text_features import FEATURES, text_features
 from forecourt.workspace import checkpoint
 
@@ -57,7 +57,7 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     shuffled. Repeated rows stay repeated, an empty table stays empty, and columns of the two new
     names are replaced.
     """
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
 
     @F.arrow_udf("double")
     def probability(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -23,6 +23,9 @@ from forecourt.workspace import new_workspace
 
 # Working arrays are some tens of times as large as the text that they describe.
 SLICE_BYTES = 2 << 20
+# A batch is held several times over, outside the JVM's heap. Spark's default is 64 MiB.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
 
 # Stored bytes per core between which a table is dealt out before the work on it starts.
 _LEAST_BYTES_PER_TASK = 1 << 20
@@ -61,13 +64,14 @@ def map_partitions(
     schema: StructType | str,
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields its results as columns by name."""
-    ship_package(df.sparkSession)
+    prepare_tasks(df.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield from pa.table(columns, schema=arrow_schema).to_batches()
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 
@@ -116,10 +120,17 @@ def binaries_of(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make the package importable on executors, present and future, through the shared folder."""
-    if spark.sparkContext in _supplied:
-        return
+def prepare_tasks(spark: SparkSession) -> None:
+    """Let executors import the package, and keep Arrow batches small unless the session says."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    if spark.sparkContext not in _supplied:
+        _ship_package(spark)
+        _supplied.add(spark.sparkContext)
+
+
+def _ship_package(spark: SparkSession) -> None:
+    """Send the source through the shared folder, where executors that start later find it too."""
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         pending = [(_PACKAGE, files(_PACKAGE))]
@@ -132,4 +143,3 @@ def ship_package(spark: SparkSession) -> None:
     target = Location(spark, f"{new_workspace(spark, _PACKAGE)}.zip")
     target.write_bytes(content.getvalue())
     spark.sparkContext.addPyFile(target.uri)
-    _supplied.add(spark.sparkContext)
