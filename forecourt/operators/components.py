@@ -41,7 +41,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     steps: list[Lookup] = []
     while remaining:
         shares = edges.coalesce(math.ceil(remaining / edges_per_task))
-        bids = _bids(shares, edges_per_task, seed=len(steps))
+        # Without the repartition, the labels of a single share would stay in a single task.
+        bids = _bids(shares, edges_per_task, seed=len(steps)).repartition("vertex")
         lowest = bids.groupBy("vertex").agg(F.min_by("leader", "hash").alias("leader"))
         steps.append(Lookup(lowest, "vertex"))
         contracted = _follow(_follow(edges, "a", steps[-1]), "b", steps[-1])
