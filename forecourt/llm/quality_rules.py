@@ -53,15 +53,16 @@ class Limit:
 
     distance: float
     min_length: int
-    chance: float = 0.3
+    chance: float
 
     def exceeded(self, distance: Column, length: Column, bins: Column) -> Column:
         allowed = self.distance**2 + self.chance * bins / F.greatest(length, F.lit(1))
         return ((length >= self.min_length) & (distance * distance > allowed)).eqNullSafe(True)
 
 
-CHARACTER_LIMIT = Limit(distance=0.28, min_length=100)
-WORD_LIMIT = Limit(distance=0.28, min_length=50)
+# Characters come in runs, such as one long number, so chance moves their shares more.
+CHARACTER_LIMIT = Limit(distance=0.18, min_length=100, chance=4.0)
+WORD_LIMIT = Limit(distance=0.28, min_length=50, chance=0.3)
 
 _REFERENCES = (
     "array<struct<lang: string, character_shares: array<double>, common_words: array<string>, "
@@ -76,16 +77,17 @@ def learn_references(
 
     The common words are the most frequent short ones, since those do not depend on the topic; ties
     go by sort order. Character shares are averaged as square roots, which a minority of junk hardly
-    moves. Rows with a null language, with one outside the ``max_languages`` most frequent or with
-    one that holds under a thousandth of the rows are pooled into one further reference, so the
-    result has a bounded size. Texts without words add nothing, and no words give no references.
+    moves. Languages outside the ``max_languages`` most frequent, or with under a thousandth of the
+    rows, are pooled into one further reference, so the result has a bounded size. Rows with a null
+    language are a mixture that would blur it, and join it only if they are the largest group. Texts
+    without words add nothing, and no words give no references.
     """
     lang = F.col("lang").cast("string")
     sizes = docs.groupBy(lang.alias("lang")).count().orderBy(F.desc("count"), "lang")
-    largest = sizes.limit(max_languages).collect()
-    least = sum(row["count"] for row in largest) / 1000
-    own = [row["lang"] for row in largest if row["lang"] is not None and row["count"] >= least]
-    texts = docs.select(F.when(lang.isin(own), lang).alias("lang"), whole_text())
+    largest = dict(sizes.take(max_languages))
+    own = [name for name, rows in largest.items() if 1000 * rows >= sum(largest.values())]
+    labelled = docs if next(iter(largest), None) is None else docs.where(lang.isNotNull())
+    texts = labelled.select(F.when(lang.isin(own), lang).alias("lang"), whole_text())
 
     characters = _character_shares(texts)
     words = _common_words(texts, common_words, longest_common_word)

@@ -51,6 +51,7 @@ def judged(spark, rows, references, **limits) -> list[dict]:
 def references(spark):
     rows = [(n, prose(n, 300, lang), lang) for lang in FUNCTION_WORDS for n in range(30)]
     rows += [(n, junk(n), "en") for n in range(2)] + [(0, None, "en"), (0, " ", "mute")]
+    rows += [(0, prose(0), None)]
     return learn_references(documents(spark, rows), common_words=12)
 
 
