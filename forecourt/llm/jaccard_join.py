@@ -36,6 +36,7 @@ FREQUENT_SHINGLES = 250_000
 SETS_PER_BLOCK = 500
 
 _TILES_RECALLED = 4
+_COARSE_WORDS = 4
 _REPEATS_WITHIN_SLICE = 3
 _COUNTING_SLICE_BYTES = 4 << 20
 
@@ -60,7 +61,8 @@ class Similarity:
 
     def bitmap_bits(self, size: int) -> int:
         """A power of two that grows with the set, so that long texts do not saturate it."""
-        return max(256, 1 << (self.bits_per_difference * self.prefix_length(size)).bit_length())
+        wanted = self.bits_per_difference * self.prefix_length(size)
+        return max(64 * _COARSE_WORDS, 1 << wanted.bit_length())
 
     def allows(self, unshared: Column) -> Column:
         """Whether sets of ``size_a`` and ``size_b`` link if so many shingles are in only one."""
@@ -127,7 +129,7 @@ class JaccardJoin:
         return joined.withColumn("first", F.coalesce("first", "own"))
 
     def _shared_tiles(self) -> DataFrame:
-        """``tile``, ``node`` and the tile's ``anchor``, for the tiles of several sets.
+        """For tiles of several sets: each ``node``, its ``rarer`` shingles, and the ``anchor``.
 
         The anchor is the set with the fewest rarer shingles. Among near copies that is the one
         with the fewest edits, to which most others link.
@@ -143,7 +145,7 @@ class JaccardJoin:
         anchor = F.min_by("node", "rarer").alias("anchor")
         tiles = postings.groupBy("tile").agg(anchor, F.count("*").alias("sets"))
         shared = _stored(tiles.where(F.col("sets") > 1).drop("sets"), "anchors")
-        return postings.drop("rarer").join(shared, "tile")
+        return postings.join(shared, "tile")
 
     def _first_of_component(self) -> DataFrame:
         """``digest`` and the ``first`` row of its component, without listing all links.
@@ -157,7 +159,7 @@ class JaccardJoin:
         early = connected_components(self._verified(hopeful).select("a", "b"))
 
         sides = others.join(early.toDF("node", "leader"), "node", "left")
-        sides = sides.select("tile", "node", F.coalesce("leader", "node").alias("side"))
+        sides = sides.select("tile", "node", "rarer", F.coalesce("leader", "node").alias("side"))
         late = self._verified(self._compare_in_blocks(_stored(sides, "sides")))
         leaders = connected_components(late.select("a", "b").union(early)).toDF("node", "leader")
 
@@ -182,15 +184,18 @@ class JaccardJoin:
             F.count("*").alias("sides"),
         )
         contested = _stored(tiles.where(F.col("sides") > 1), "contested")
-        just_before = Window.partitionBy("node").orderBy("tile").rowsBetween(-_TILES_RECALLED, -1)
+        by_rarity = Window.partitionBy("node").orderBy("rarer", "tile")
+        just_before = by_rarity.rowsBetween(-_TILES_RECALLED, -1)
         entries = (
             sides.join(contested, "tile")
             .withColumn("earlier", F.collect_list("tile").over(just_before))
             .join(self._signatures(), "node")
+            .withColumn("coarse", _folded(F.col("bitmap"), F.lit(_COARSE_WORDS)))
         )
 
         def end(name: str) -> list[Column]:
-            own = (F.col(c).alias(f"{c}_{name}") for c in ("side", "earlier", "size", "bitmap"))
+            carried = "side", "rarer", "earlier", "size", "coarse", "bitmap"
+            own = (F.col(column).alias(f"{column}_{name}") for column in carried)
             return [F.col("tile"), F.col("node").alias(name), *own]
 
         probing = F.col("side") != F.col("largest_side")
@@ -201,7 +206,8 @@ class JaccardJoin:
         return (
             probes.join(members, ["tile", "block"])
             .where("side_a != side_b AND (a < b OR NOT probes_too)")
-            .where(~F.arrays_overlap("earlier_a", "earlier_b") & self._bitmaps_allow_link())
+            .where(self._quick_bounds_allow_link() & ~F.arrays_overlap("earlier_a", "earlier_b"))
+            .where(self._bitmaps_allow_link())
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct()
         )
@@ -209,6 +215,15 @@ class JaccardJoin:
     def _signatures(self) -> DataFrame:
         return self._sets.select("node", "size", "bitmap")
 
+    def _quick_bounds_allow_link(self) -> Column:
+        """Tests that Spark compiles into the join, so that most pairs never become rows.
+
+        In the tile of a pair's rarest shared shingle, all rarer shingles of both are unshared.
+        """
+        words = (_xor(F.col("coarse_a")[n], F.col("coarse_b")[n]) for n in range(_COARSE_WORDS))
+        rarer = F.col("rarer_a").cast("long") + F.col("rarer_b")
+        return self._similarity.allows(F.greatest(rarer, sum(map(F.bit_count, words))))
+
     def _bitmaps_allow_link(self) -> Column:
         first, second = F.col("bitmap_a"), F.col("bitmap_b")
         words = F.least(F.size(first), F.size(second))
