@@ -8,6 +8,8 @@ capacity alone, and the pieces find their slots by a join on their rank within t
 
 from __future__ import annotations
 
+import json
+import math
 from bisect import bisect_left, insort
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -18,9 +20,6 @@ from pyspark.sql import functions as F
 
 from forecourt.workspace import write_scratch_table
 
-# The pieces of one length are ranked in this many parts, so that a frequent length is spread out.
-RANK_BUCKETS = 4096
-
 
 class SlotRun(NamedTuple):
     """Slots for the pieces of one length whose ranks lie in ``[first_rank, end_rank)``.
@@ -79,7 +78,7 @@ def pack_best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     numbered = pieces.select(
         F.struct("*").alias("carried"),
         "length",
-        F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_BUCKETS)).alias("bucket"),
+        F.xxhash64("doc_id", "piece").alias("hash"),
         F.monotonically_increasing_id().alias("tie_break"),
     )
     stored, _ = write_scratch_table(numbered, "pieces")
@@ -93,7 +92,7 @@ def pack_best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     plan = pieces.sparkSession.createDataFrame(pa.Table.from_pylist(runs, schema))
 
     slots = (
-        _ranked_within_length(stored)
+        _ranked_within_length(stored, histogram)
         .join(F.broadcast(plan), "length")
         .where((F.col("first_rank") <= F.col("rank")) & (F.col("rank") < F.col("end_rank")))
     )
@@ -121,8 +120,14 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _ranked_within_length(pieces: DataFrame) -> DataFrame:
-    """Number each length's pieces from 0: within their bucket, after all earlier buckets."""
+def _ranked_within_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Number each length's pieces from 0: within their bucket, after all earlier buckets.
+
+    A length of n pieces has sqrt(n) buckets, so no window holds much more than sqrt(n) rows.
+    """
+    roots = [math.isqrt(histogram.get(n, 1)) for n in range(max(histogram, default=0) + 1)]
+    bucket_count = F.from_json(F.lit(json.dumps(roots)), "array<long>")[F.col("length")]
+    pieces = pieces.withColumn("bucket", F.pmod("hash", bucket_count))
     up_to_bucket = F.sum("count").over(Window.partitionBy("length").orderBy("bucket"))
     buckets = (
         pieces.groupBy("length", "bucket")
