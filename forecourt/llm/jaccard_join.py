@@ -155,8 +155,7 @@ class JaccardJoin:
         """
         others = self._tiles.where(F.col("node") != F.col("anchor"))
         spokes = others.select("anchor", "node").toDF("a", "b").distinct()
-        hopeful = _with_ends(spokes, self._signatures()).where(self._bitmaps_allow_link())
-        early = connected_components(self._verified(hopeful).select("a", "b"))
+        early = connected_components(self._verified(spokes).select("a", "b"))
 
         sides = others.join(early.toDF("node", "leader"), "node", "left")
         sides = sides.select("tile", "node", "rarer", F.coalesce("leader", "node").alias("side"))
@@ -171,7 +170,7 @@ class JaccardJoin:
         return linked.drop("first").join(firsts, "leader").select("digest", "first").union(alone)
 
     def _compare_in_blocks(self, sides: DataFrame) -> DataFrame:
-        """The pairs ``a < b`` of different sides that share a tile and whose bitmaps allow a link.
+        """The pairs ``a < b`` of different sides that share a tile and pass the quick bounds.
 
         The sets outside a tile's largest side probe every block of the tile, so the largest side
         is never compared with itself, and no task gets a whole large tile. Similar sets share
@@ -186,15 +185,16 @@ class JaccardJoin:
         contested = _stored(tiles.where(F.col("sides") > 1), "contested")
         by_rarity = Window.partitionBy("node").orderBy("rarer", "tile")
         just_before = by_rarity.rowsBetween(-_TILES_RECALLED, -1)
+        # A long text has both many tiles and a long bitmap, so only a folded one goes to each.
+        coarse = _folded(F.col("bitmap"), F.lit(_COARSE_WORDS)).alias("coarse")
         entries = (
             sides.join(contested, "tile")
             .withColumn("earlier", F.collect_list("tile").over(just_before))
-            .join(self._signatures(), "node")
-            .withColumn("coarse", _folded(F.col("bitmap"), F.lit(_COARSE_WORDS)))
+            .join(self._sets.select("node", "size", coarse), "node")
         )
 
         def end(name: str) -> list[Column]:
-            carried = "side", "rarer", "earlier", "size", "coarse", "bitmap"
+            carried = "side", "rarer", "earlier", "size", "coarse"
             own = (F.col(column).alias(f"{column}_{name}") for column in carried)
             return [F.col("tile"), F.col("node").alias(name), *own]
 
@@ -207,14 +207,10 @@ class JaccardJoin:
             probes.join(members, ["tile", "block"])
             .where("side_a != side_b AND (a < b OR NOT probes_too)")
             .where(self._quick_bounds_allow_link() & ~F.arrays_overlap("earlier_a", "earlier_b"))
-            .where(self._bitmaps_allow_link())
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct()
         )
 
-    def _signatures(self) -> DataFrame:
-        return self._sets.select("node", "size", "bitmap")
-
     def _quick_bounds_allow_link(self) -> Column:
         """Tests that Spark compiles into the join, so that most pairs never become rows.
 
@@ -222,7 +218,8 @@ class JaccardJoin:
         """
         words = (_xor(F.col("coarse_a")[n], F.col("coarse_b")[n]) for n in range(_COARSE_WORDS))
         rarer = F.col("rarer_a").cast("long") + F.col("rarer_b")
-        return self._similarity.allows(F.greatest(rarer, sum(map(F.bit_count, words))))
+        by_size = F.abs(F.col("size_a") - F.col("size_b"))
+        return self._similarity.allows(F.greatest(rarer, by_size, sum(map(F.bit_count, words))))
 
     def _bitmaps_allow_link(self) -> Column:
         first, second = F.col("bitmap_a"), F.col("bitmap_b")
@@ -245,7 +242,7 @@ class JaccardJoin:
         return _stored(map_slices(texts, spell_out, "node long, shingles binary"), "shingles")
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that link, with their sizes and the number of ``shared`` shingles."""
+        """The pairs that pass their whole bitmaps and link, with sizes and ``shared`` shingles."""
 
         def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             for batch in batches:
@@ -261,7 +258,8 @@ class JaccardJoin:
                     "shared": list(map(overlap, first, second)),
                 }
 
-        pairs = _stored(pairs.select("a", "b"), "candidates")
+        signed = _with_ends(pairs, self._sets.select("node", "size", "bitmap"))
+        pairs = _stored(signed.where(self._bitmaps_allow_link()).select("a", "b"), "candidates")
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         schema = "a long, b long, size_a long, size_b long, shared long"
         counted = map_partitions(_with_ends(pairs, self._shingles_of(nodes)), intersect, schema)
