@@ -294,9 +294,11 @@ def _with_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _row_key() -> Column:
-    """Finds a row's text again, also where ids are null or repeated."""
-    text_hash = F.xxhash64(whole_text()).alias("hash")
-    return F.struct(F.col("doc_id").cast("long").alias("id"), text_hash)
+    """Finds a row's text again, also where ids are null or repeated.
+
+    The type is the one that Parquet gives back. A cast within a join would cost another shuffle.
+    """
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast("struct<id: long, hash: long>")
 
 
 def _identity() -> Column:
