@@ -23,7 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.hidden_markov import SYMBOL, baum_welch, symbols_of
+from forecourt.llm.sampling import most_frequent
 from forecourt.llm.tasks import (
+    BATCH_BYTES,
     binaries_of,
     bytes_of,
     map_partitions,
@@ -38,8 +40,8 @@ from forecourt.workspace import write_scratch_table
 # No word is empty, so the empty token can stand for the end.
 END = ""
 
+_LONGEST_BROADCAST_TOKEN = 64
 _PENDING_COUNTS = 1_000_000
-_SCORING_SLICE_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -100,7 +102,7 @@ def score_documents(
         return {"row": batch["row"], "log_unit": per_unit}
 
     sequences, schema = encoded.select("row", "symbols"), "row long, log_unit double"
-    units = map_slices(sequences, score, schema, "symbols", _SCORING_SLICE_BYTES)
+    units = map_slices(sequences, score, schema, "symbols", BATCH_BYTES)
     rare = (
         encoded.select("row", F.explode("rare_tokens").alias("token"))
         .join(counts.select("token", "count"), "token")
@@ -169,8 +171,9 @@ def _token_counts(texts: DataFrame, classes: int) -> DataFrame:
 
 
 def _lexicon(counts: DataFrame, size: ModelSize) -> _Lexicon:
-    wanted = max(size.broadcast_tokens, size.own_symbols)
-    top = counts.select("token", "count").orderBy(F.desc("count"), "token").limit(wanted).toArrow()
+    short = counts.where(F.octet_length("token") <= _LONGEST_BROADCAST_TOKEN)
+    top = most_frequent(short.select("token", "count"), size.broadcast_tokens)
+    top = top.sort_by([("count", "descending"), ("token", "ascending")])
     frequencies = top["count"].to_numpy()
     own = min(size.own_symbols, int((frequencies >= size.min_count_of_own_symbol).sum()))
     return _Lexicon(top["token"].combine_chunks(), frequencies, own, size.spelling_classes)
