@@ -12,6 +12,11 @@ from forecourt.llm.tasks import offsets_of
 # The arrays of a shard, which are stored as the binary columns of one row.
 SHARD_ARRAYS = dict(ids="<i8", vectors="<f8", file_starts="<i8", rows="<i4", places="<i2")
 
+# So many rows tell a query what cosine to expect at each footrule distance.
+CALIBRATION_ROWS = 128
+# A row is credited with a cosine that lies so many standard errors above the expected one.
+OPTIMISM = 2.5
+
 _ROWS_AT_ONCE = 1_000
 
 
@@ -24,7 +29,12 @@ class PivotShard:
     def __init__(self, ids, vectors, file_starts, rows, places) -> None:
         self.ids, self.vectors = ids, vectors.reshape(len(ids), -1)
         self.file_starts, self.rows, self.places = file_starts, rows, places
-        self._norms = np.linalg.norm(self.vectors / np.abs(self.vectors).max(), axis=1)
+        largest = np.abs(self.vectors).max(axis=1)
+        scaled = self.vectors / largest[:, None]
+        lengths = np.linalg.norm(scaled, axis=1)
+        self._norms = lengths * (largest / largest.max())
+        self._sample = slice(None, None, max(1, len(ids) // CALIBRATION_ROWS))
+        self._sample_units = scaled[self._sample] / lengths[self._sample, None]
 
     @classmethod
     def of(
@@ -55,9 +65,7 @@ class PivotShard:
         self, own_id: int, vector: np.ndarray, order: np.ndarray, wanted: int, depth: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the best rows found for one query."""
-        distances = self.footrule_distances(order)
-        # An order of pivots only tells direction. A longer vector promises more in that direction.
-        promise = (distances.mean() - distances) * self._norms
+        promise = self._promise(vector, self.footrule_distances(order))
         best, scores = np.empty(0, np.intp), np.empty(0)
         for rows in _in_doubling_groups(promise, depth):
             rows = rows[self.ids[rows] != own_id]
@@ -70,6 +78,20 @@ class PivotShard:
                 break
         return self.ids[best], scores
 
+    def _promise(self, vector: np.ndarray, distances: np.ndarray) -> np.ndarray:
+        """A hopeful estimate of each row's score, up to a common factor.
+
+        An order of pivots tells only direction, and that roughly. Among vectors of one length the
+        estimate keeps the footrule order. A much longer one comes early even at a large distance,
+        because a slight lean towards the query is enough for it to win.
+        """
+        cosines = self._sample_units @ (vector / (np.abs(vector).max() or 1))
+        closeness = distances[self._sample].mean() - distances
+        sampled = closeness[self._sample]
+        slope = max(0.0, sampled @ cosines / (sampled @ sampled or 1))
+        error = (cosines - slope * sampled).std()
+        return (cosines.mean() + OPTIMISM * error + slope * closeness) * self._norms
+
 
 def pivot_orders(vectors: np.ndarray, pivots: np.ndarray, length: int) -> np.ndarray:
     """Each vector's ``length`` nearest pivots, the nearest first."""

@@ -57,6 +57,25 @@ def test_recall_over_several_shards_with_uneven_norms_and_a_dense_cluster(spark)
     assert recall(found, rows, list(range(0, 6_000, 100)), 10) >= 0.95
 
 
+@pytest.mark.parametrize("shared_direction", [0, 1])
+@pytest.mark.parametrize("lengths", ["equal", "a few long", "heavy tail"])
+def test_recall_however_lengths_and_directions_are_spread(lengths, shared_direction):
+    draw, ids = np.random.default_rng(2), np.arange(8_000)
+    units = draw.normal(shared_direction, 1, (len(ids), 64))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    norms = {
+        "equal": np.ones(len(ids)),
+        "a few long": np.where(ids % 200 == 0, 100, 1),
+        "heavy tail": draw.lognormal(0, 3, len(ids)),
+    }[lengths]
+    vectors, pivots = (units * norms[:, None]).astype(np.float32).astype(float), units[-2048:]
+    shard, asked, found = PivotShard.of(ids, vectors, pivots, 96), list(range(40)), []
+    for n, order in zip(asked, pivot_orders(vectors[asked], pivots, 96)):
+        nearest = zip(*shard.nearest(n, vectors[n], order, wanted=20, depth=320))
+        found += [(n, rank, *neighbour) for rank, neighbour in enumerate(nearest, 1)]
+    assert recall(found, list(enumerate(vectors)), asked, 20) >= 0.95
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(1, [1, 0]), (4, [2, 0]), (3, [2, 5]), (3, [2, 5]), (2, [-1]), (5, [0.5, 0, 9])]
     unusable = [None, [], [0, -0.0], [1, None], [1, math.nan], [-math.inf, 1]]
