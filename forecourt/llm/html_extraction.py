@@ -133,7 +133,7 @@ class _ScoredPage:
         for block in filter(self._counts, page.blocks):
             weights[block.container] += _weight(block)
         for container in reversed(page.containers[1:]):
-            weights[container.parent] += INHERITED_SHARE * weights[container]
+            weights[container.parent] += _inherited_share(container) * weights[container]
         self.scores = {c: weight * _bonus(c) for c, weight in weights.items() if weight > 0}
 
     def best_of(self, containers) -> Container:
@@ -157,6 +157,12 @@ def _weight(block: Block) -> float:
     return 1 + (len(block.text) - block.link_chars) ** 2 / len(block.text)
 
 
+def _inherited_share(container: Container) -> float:
+    """An unnamed section is a chapter of the container around it, unless that is the body."""
+    is_chapter = container.tag == "section" and not container.named and container.parent.path
+    return 1.0 if is_chapter else INHERITED_SHARE
+
+
 def _bonus(container: Container) -> float:
     return (
         (ARTICLE_TAG_BONUS if container.tag == "article" else 1)

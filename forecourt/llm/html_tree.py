@@ -25,10 +25,10 @@ BLOCKS = CONTAINERS | TEXT_BLOCKS | PAGE_FURNITURE
 # Words of a class, id or role that mark what surrounds an article, and words that mark the article.
 FURNITURE_NAMES = set(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog disqus "
-    "footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo related replies reply search share sharing sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
+    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
+    "dialog disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice "
+    "pagination popup promo related replies reply respond responses search share sharing sidebar "
+    "signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 ARTICLE_NAMES = set("article content entry main post story".split())
 # A class such as "has-sidebar" or "tag-social" describes its element; it does not name it.
@@ -103,6 +103,7 @@ class Page:
 class _Traits(NamedTuple):
     step: str
     furniture: bool
+    mentions_furniture: bool
     header: bool
     claims_article: bool
 
@@ -116,11 +117,25 @@ class _Element(NamedTuple):
     header: bool = False
     link: bool = False
     form: bool = False
+    surely_furniture: bool = False
+    article: bool = False
+    position: int = -1
 
 
 def read_page(html: str) -> Page:
-    """Read any text as HTML. Unclosed, stray and truncated tags are mended, never an error."""
-    reader, position = _Reader(), 0
+    """Read any text as HTML. Unclosed, stray and truncated tags are mended, never an error.
+
+    A name such as "sidebar-right" can belong to a sidebar or to a layout that has one. It counts as
+    furniture, unless it wraps the only marked article of the page, which is then read again.
+    """
+    reader = _read(html, wrappers=set())
+    if reader.hiding_article and not reader.saw_article:
+        reader = _read(html, reader.hiding_article)
+    return reader.finish()
+
+
+def _read(html: str, wrappers: set[int]) -> _Reader:
+    reader, position = _Reader(wrappers), 0
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
             reader.add_text(html[position : markup.start()])
@@ -131,15 +146,20 @@ def read_page(html: str) -> Page:
         if closing:
             reader.close(tag)
         elif tag not in RAW_TEXT:
-            reader.open(tag, attributes)
+            reader.open(tag, attributes, position)
         elif not attributes.endswith("/"):
             position = _RAW_TEXT_END[tag].search(html, position).end()
     reader.add_text(html[position:])
-    return reader.finish()
+    return reader
 
 
 class _Reader:
-    def __init__(self) -> None:
+    """``wrappers`` are the positions of the elements whose mention of furniture means nothing."""
+
+    def __init__(self, wrappers: set[int]) -> None:
+        self.saw_article = False
+        self.hiding_article: set[int] = set()
+        self._wrappers = wrappers
         self._page = Page()
         self._stack = [_Element("body", self._page.containers[0])]
         self._depths: defaultdict[str, list[int]] = defaultdict(list, body=[0])
@@ -154,7 +174,7 @@ class _Reader:
         if element.link:
             self._link_chars += len(self._fragments[-1].strip())
 
-    def open(self, tag: str, attributes: str) -> None:
+    def open(self, tag: str, attributes: str, position: int) -> None:
         if tag in BLOCKS:
             self._end_block()
             if tag != "br" and self._depths["p"]:
@@ -167,7 +187,9 @@ class _Reader:
         # Within listings, classes such as "comment" only colour the code.
         is_listing = tag == "span" and (self._depths["pre"] or self._depths["code"])
         outer, traits = self._stack[-1], _traits(tag, "" if is_listing else attributes)
-        container, furniture = outer.container, outer.furniture or traits.furniture
+        surely = outer.surely_furniture or traits.furniture
+        mentions = traits.mentions_furniture and position not in self._wrappers
+        container, furniture = outer.container, outer.furniture or surely or mentions
         if tag in CONTAINERS and not (furniture or traits.header):
             path = container.path
             path = path if len(path) > LONGEST_PATH else f"{path}/{traits.step}"
@@ -179,8 +201,15 @@ class _Reader:
         header = (outer.header or traits.header) and not headline
         link = outer.link or tag == "a" and "href" in attributes.lower()
         form = outer.form or tag == "form"
+        article = tag == "article" or (outer.article or traits.claims_article) and not mentions
         self._depths[tag].append(len(self._stack))
-        self._stack.append(_Element(tag, container, furniture, header, link, form))
+        self._stack.append(
+            _Element(tag, container, furniture, header, link, form, surely, article, position)
+        )
+        if (tag == "main" or tag == "h1" and article) and not surely:
+            self.saw_article |= not furniture
+            if furniture and not self.hiding_article:
+                self.hiding_article = {element.position for element in self._stack}
 
     def close(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -251,11 +280,11 @@ def _read_traits(tag: str, attributes: str) -> _Traits:
     is_article |= any(w and w <= ARTICLE_NAMES - {"main"} for w in words_of)
     is_furniture = any(w and w <= FURNITURE_NAMES for w in words_of)
     hidden = "hidden" in given or bool(_INVISIBLE.search(given.get("style", "")))
-    by_name = is_furniture or not is_article and not words.isdisjoint(FURNITURE_NAMES)
     by_tag = tag in CONTROLS or tag in PAGE_FURNITURE and tag != "header"
     return _Traits(
         step=".".join(filter(None, [tag, *labels])),
-        furniture=hidden or by_name or by_tag,
+        furniture=hidden or is_furniture or by_tag,
+        mentions_furniture=not is_article and not words.isdisjoint(FURNITURE_NAMES),
         header=tag == "header" or tag in CONTAINERS and "header" in words,
         claims_article=tag in ("article", "main") or not words.isdisjoint(ARTICLE_NAMES),
     )
