@@ -8,7 +8,7 @@ Jensen-Shannon distance (base 2, so from 0 to 1). Only built-in Spark functions
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,6 +32,12 @@ CHARACTER_CLASSES = {
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
+# Similar texts are a crowd once they make up this share of a language's rows.
+CROWD_SHARE = 0.05
+_LENGTH_BANDS_PER_DOUBLING = 4
+# Shares are rounded, so that they do not depend on the order in which tasks add up their rows.
+_SHARE_DIGITS = 9
+
 
 @dataclass(frozen=True)
 class LanguageReference:
@@ -79,8 +85,9 @@ def learn_references(
     go by sort order. Character shares are averaged as square roots, which a minority of junk hardly
     moves. Languages outside the ``max_languages`` most frequent, or with under a thousandth of the
     rows, are pooled into one further reference, so the result has a bounded size. Rows with a null
-    language are a mixture that would blur it, and join it only if they are the largest group. Texts
-    without words add nothing, and no words give no references.
+    language are a mixture that would blur it, and join it only if they are the largest group. A
+    crowd of copies and near copies weighs as one text, so that it cannot pass for its language.
+    Texts without words add nothing, and no words give no references.
     """
     lang = F.col("lang").cast("string")
     sizes = docs.groupBy(lang.alias("lang")).count().orderBy(F.desc("count"), "lang")
@@ -88,6 +95,7 @@ def learn_references(
     own = [name for name, rows in largest.items() if 1000 * rows >= sum(largest.values())]
     labelled = docs if next(iter(largest), None) is None else docs.where(lang.isNotNull())
     texts = labelled.select(F.when(lang.isin(own), lang).alias("lang"), whole_text())
+    texts = texts.withColumn("weight", _weight(_crowds(texts)))
 
     characters = _character_shares(texts)
     words = _common_words(texts, common_words, longest_common_word)
@@ -278,14 +286,44 @@ def _tally(words: Column) -> Column:
     return _with(distinct, lambda keys: F.map_from_arrays(keys, F.transform(keys, occurrences)))
 
 
+def _family() -> Column:
+    """A key that most near copies share: their rough length, and their least and greatest word."""
+
+    def key(words: Column) -> Column:
+        band = F.floor(_LENGTH_BANDS_PER_DOUBLING * F.log2(F.size(words)))
+        return F.xxhash64("lang", band, F.array_min(words), F.array_max(words))
+
+    return _with(_words(F.col("text")), key)
+
+
+def _crowds(texts: DataFrame) -> dict[int, int]:
+    """The size of each family that is a crowd. A language has at most ``1 / CROWD_SHARE``."""
+    least = F.lit(None)
+    for lang, rows in texts.groupBy("lang").count().collect():
+        least = F.when(F.col("lang").eqNullSafe(lang), max(2, CROWD_SHARE * rows)).otherwise(least)
+    sizes = texts.groupBy("lang", _family().alias("family")).count()
+    return dict(sizes.where(F.col("count") >= least).drop("lang").collect())
+
+
+def _weight(crowds: Mapping[int, int]) -> Column:
+    """What a text counts for; the members of a crowd share one unit."""
+    if not crowds:
+        return F.lit(1.0)
+    sizes = F.from_json(F.lit(json.dumps(crowds)), "map<string, long>")
+    return computed_once(1 / F.coalesce(sizes[_family().cast("string")], F.lit(1)))
+
+
+def _shares(amounts: Sequence[float]) -> list[float]:
+    return [round(amount / sum(amounts), _SHARE_DIGITS) for amount in amounts]
+
+
 def _character_shares(texts: DataFrame) -> dict[str | None, list[float]]:
-    counted = texts.select("lang", computed_once(_character_counts(F.col("text"))).alias("n"))
+    counted = texts.withColumn("n", computed_once(_character_counts(F.col("text"))))
     counts = [F.col("n")[i].cast("long") for i in range(len(CHARACTER_CLASSES) + 1)]
     total = sum(counts)
-    # Whole millionths add up to the same sum in any order.
-    roots = [F.sum((1e6 * F.sqrt(count / total)).cast("long")) for count in counts]
+    roots = [F.sum(F.col("weight") * F.sqrt(count / total)) for count in counts]
     return {
-        lang: [root**2 / sum(other**2 for other in sums) for root in sums]
+        lang: _shares([root**2 for root in sums])
         for lang, *sums in counted.where(total > 0).groupBy("lang").agg(*roots).collect()
     }
 
@@ -296,17 +334,18 @@ def _common_words(texts: DataFrame, wanted: int, longest: int) -> dict[str | Non
     A text's number of words travels as the count of the empty word, which so comes out on top.
     """
     words = (
-        texts.select("lang", _words(F.col("text")).alias("words"))
-        .select("lang", F.size("words").alias("all"), F.array_append("words", "").alias("words"))
-        .select("lang", "all", F.explode_outer("words").alias("word"))
+        texts.withColumn("words", _words(F.col("text")))
+        .withColumns({"all": F.size("words"), "words": F.array_append("words", "")})
+        .select("lang", "weight", "all", F.explode_outer("words").alias("word"))
     )
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    occurrences = F.when(F.col("word") == "", F.col("all")).otherwise(1)
+    by_count = Window.partitionBy("lang").orderBy(F.round("count", 3).desc(), "word")
     top = (
         words.where(F.length("word") <= longest)
         .groupBy("lang", "word")
-        .agg(F.sum(F.when(F.col("word") == "", F.col("all")).otherwise(1)).alias("count"))
+        .agg(F.sum(F.col("weight") * occurrences).alias("count"))
         .where(F.col("count") > 0)
-        .withColumn("place", place)
+        .withColumn("place", F.row_number().over(by_count))
         .where(F.col("place") <= wanted + 1)
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("place", "word", "count"))))
@@ -314,6 +353,6 @@ def _common_words(texts: DataFrame, wanted: int, longest: int) -> dict[str | Non
     found = {}
     for lang, (everything, *common) in top.collect():
         counts, total = [row["count"] for row in common], everything["count"]
-        shares = [count / total for count in (*counts, total - sum(counts))]
+        shares = _shares([*counts, max(0.0, total - sum(counts))])
         found[lang] = [row["word"] for row in common], shares
     return found

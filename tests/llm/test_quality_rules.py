@@ -88,6 +88,15 @@ def test_prose_stays_under_any_label_and_junk_goes(spark, references):
     assert {row["nearest_lang"] for row in found if row["kept"]} == {"de"}
 
 
+@pytest.mark.parametrize("kind", range(4))
+def test_a_crowd_of_near_copies_does_not_become_the_reference(spark, kind):
+    clean = [(1, prose(n, 400 + 9 * n, lang), lang) for lang in FUNCTION_WORDS for n in range(40)]
+    crowd = [(0, junk(kind, 1_000).replace(" ", "  ", n), "en") for n in range(60)]
+    found = judged(spark, clean + crowd, learn_references(documents(spark, clean + crowd)))
+    verdicts = Counter((row["doc_id"], row["kept"]) for row in found)
+    assert verdicts == {(1, True): len(clean), (0, False): len(crowd)}
+
+
 def test_a_histogram_below_its_minimum_length_is_not_judged(spark, references):
     rows = [(size, " ".join(f"word{chr(0x4E00 + n)}" for n in range(size))) for size in (99, 100)]
     found = judged(spark, rows, references, word_limit=Limit(0.2, min_length=100, chance=0))
