@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.llm.cli import main
 from forecourt.llm.jaccard_join import JaccardJoin, Similarity
 from forecourt.llm.quality_classifier import score_quality
 from forecourt.llm.quality_rules import apply_quality_rules, learn_references
@@ -60,3 +61,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _beside_text(docs: DataFrame) -> DataFrame:
     """Each whole row in a struct, where an operator's new columns cannot replace any of its own."""
     return docs.select("text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main(jobs=[run])
