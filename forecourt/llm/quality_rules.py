@@ -1,8 +1,9 @@
 """Quality rules that compare a document's histograms with those of the corpus's languages.
 
 Two histograms describe a text: its characters by class, and its words by which common word of a
-language they are, if any. Junk is far from every language in at least one of them, measured by the
-Jensen-Shannon distance (base 2, so from 0 to 1). Only built-in Spark functions are used.
+language they are, if any. Separators, the words without a letter or digit, have a bin of their own.
+Junk is far from every language in at least one histogram, measured by the Jensen-Shannon distance
+(base 2, so from 0 to 1). Only built-in Spark functions are used.
 """
 
 from __future__ import annotations
@@ -31,17 +32,24 @@ CHARACTER_CLASSES = {
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
+# Common words, separators and all others.
+_WORD_KINDS = 3
 
 # Similar texts are a crowd once they make up this share of a language's rows.
 CROWD_SHARE = 0.05
 _LENGTH_BANDS_PER_DOUBLING = 4
 # Shares are rounded, so that they do not depend on the order in which tasks add up their rows.
 _SHARE_DIGITS = 9
+# Two totals are counted along with the words, under names that no word can have.
+_ALL_WORDS, _SEPARATORS = "", " "
 
 
 @dataclass(frozen=True)
 class LanguageReference:
-    """A language's usual shares; both lists end with the share of everything else."""
+    """A language's usual shares; both lists end with the share of everything else.
+
+    Before that, ``word_shares`` has those of the common words and then that of the separators.
+    """
 
     lang: str | None
     character_shares: Sequence[float]
@@ -118,6 +126,8 @@ def apply_quality_rules(
     ``base_failed`` (under 50 words, or over half of them repeated), ``nearest_lang`` with its
     ``character_distance`` and ``word_distance``, and ``kept``. A text is kept if the base rules
     pass and it is within both limits of some reference; the row's own ``lang`` plays no part.
+    The word limit must also hold with all common words in one bin. Chance decides which of them a
+    short text has, but does not explain that it has none.
 
     A null or empty text has zero counts and null distances, and fails. Without references the base
     rules decide alone. Of equally near references the first counts. Repeated rows stay repeated, an
@@ -246,12 +256,17 @@ def _nearest(
 ) -> Column:
     """The comparison with the nearest reference that the text passes, or else with the nearest."""
 
-    def compared(tally: Column, reference: Column, place: Column) -> Column:
-        listed = F.transform(reference.common_words, lambda word: F.coalesce(tally[word], F.lit(0)))
+    def compared(found: Column, reference: Column, place: Column) -> Column:
+        common = F.transform(reference.common_words, lambda w: F.coalesce(found.tally[w], F.lit(0)))
+        listed = F.array_append(common, found.separators)
         counts = _with(listed, lambda n: F.array_append(n, (F.size(words) - _total(n)).cast("int")))
-        distances = F.array(
-            jensen_shannon_distance(classes, reference.character_shares),
-            jensen_shannon_distance(counts, reference.word_shares),
+        distances = _with(
+            counts,
+            lambda n: F.array(
+                jensen_shannon_distance(classes, reference.character_shares),
+                jensen_shannon_distance(n, reference.word_shares),
+                jensen_shannon_distance(_by_kind(n), _by_kind(reference.word_shares)),
+            ),
         )
         return _with(
             distances,
@@ -259,6 +274,7 @@ def _nearest(
                 (
                     character_limit.exceeded(d[0], _total(classes), F.size(classes))
                     | word_limit.exceeded(d[1], F.size(words), F.size(reference.word_shares))
+                    | word_limit.exceeded(d[2], F.size(words), F.lit(_WORD_KINDS))
                 ).alias("too_far"),
                 (d[0] + d[1]).alias("sum"),
                 place.alias("place"),
@@ -270,12 +286,26 @@ def _nearest(
 
     table = F.from_json(F.lit(json.dumps(list(map(asdict, references)))), _REFERENCES)
     vocabulary = sorted({word for reference in references for word in reference.common_words})
+    counted = F.struct(
+        _with(F.filter(words, lambda word: word.isin(vocabulary)), _tally).alias("tally"),
+        F.size(F.filter(words, _is_separator)).alias("separators"),
+    )
     return _with(
-        _with(F.filter(words, lambda word: word.isin(vocabulary)), _tally),
-        lambda tally: F.array_min(F.transform(table, lambda r, place: compared(tally, r, place))),
+        counted,
+        lambda found: F.array_min(F.transform(table, lambda r, place: compared(found, r, place))),
     )
 
 
+def _is_separator(word: Column) -> Column:
+    return word.rlike(r"\A[^\p{L}\p{N}]++\z")
+
+
+def _by_kind(histogram: Column) -> Column:
+    """A word histogram with its common words in one bin."""
+    common, zero = F.slice(histogram, 1, F.size(histogram) - 2), 0 * histogram[0]
+    return F.array_prepend(F.slice(histogram, -2, 2), F.aggregate(common, zero, lambda a, b: a + b))
+
+
 def _tally(words: Column) -> Column:
     """A map from each of a few distinct words to its number of occurrences."""
 
@@ -329,30 +359,32 @@ def _character_shares(texts: DataFrame) -> dict[str | None, list[float]]:
 
 
 def _common_words(texts: DataFrame, wanted: int, longest: int) -> dict[str | None, tuple]:
-    """Each language's most frequent short words and their shares of all its words.
-
-    A text's number of words travels as the count of the empty word, which so comes out on top.
-    """
+    """Each language's most frequent short words, and the shares of its word histogram."""
+    word = F.col("word")
     words = (
         texts.withColumn("words", _words(F.col("text")))
-        .withColumns({"all": F.size("words"), "words": F.array_append("words", "")})
+        .withColumns({"all": F.size("words"), "words": F.array_append("words", _ALL_WORDS)})
         .select("lang", "weight", "all", F.explode_outer("words").alias("word"))
+        .withColumn("word", F.when(_is_separator(word), _SEPARATORS).otherwise(word))
     )
-    occurrences = F.when(F.col("word") == "", F.col("all")).otherwise(1)
-    by_count = Window.partitionBy("lang").orderBy(F.round("count", 3).desc(), "word")
+    occurrences = F.when(word == _ALL_WORDS, F.col("all")).otherwise(1)
+    totals_first = word.isin(_ALL_WORDS, _SEPARATORS).desc()
+    by_count = Window.partitionBy("lang").orderBy(totals_first, F.round("count", 3).desc(), "word")
     top = (
         words.where(F.length("word") <= longest)
         .groupBy("lang", "word")
         .agg(F.sum(F.col("weight") * occurrences).alias("count"))
         .where(F.col("count") > 0)
         .withColumn("place", F.row_number().over(by_count))
-        .where(F.col("place") <= wanted + 1)
+        .where(F.col("place") <= wanted + 2)
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("place", "word", "count"))))
     )
     found = {}
-    for lang, (everything, *common) in top.collect():
-        counts, total = [row["count"] for row in common], everything["count"]
-        shares = _shares([*counts, max(0.0, total - sum(counts))])
-        found[lang] = [row["word"] for row in common], shares
+    for lang, rows in top.collect():
+        counts = {row["word"]: row["count"] for row in rows}
+        total, separators = counts.pop(_ALL_WORDS), counts.pop(_SEPARATORS, 0.0)
+        common = list(counts)[:wanted]
+        listed = [*map(counts.get, common), separators]
+        found[lang] = common, _shares([*listed, max(0.0, total - sum(listed))])
     return found

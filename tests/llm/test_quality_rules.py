@@ -88,6 +88,27 @@ def test_prose_stays_under_any_label_and_junk_goes(spark, references):
     assert {row["nearest_lang"] for row in found if row["kept"]} == {"de"}
 
 
+@pytest.mark.parametrize("separator", [" | ", " • ", ", ", " "])
+def test_short_lists_go_although_one_language_is_free_of_them(spark, separator):
+    def word_list(seed: int, size: int, lang: str) -> str:
+        # Junk made up for the test: the long words of a text, with separators between them.
+        items = [word for word in prose(seed, 4 * size, lang).split() if len(word) > 5]
+        return " ".join(separator.join(items).split()[:size])
+
+    sized = [(size, lang) for lang in FUNCTION_WORDS for size in range(50, 301, 10)]
+    clean = [(1, prose(size, size, lang), lang) for size, lang in sized]
+    lists = [(0, word_list(size, size, lang), lang) for size, lang in sized]
+    found = judged(spark, clean + lists, learn_references(documents(spark, clean + lists[:3])))
+    verdicts = Counter((row["doc_id"], row["kept"]) for row in found)
+    assert verdicts == {(1, True): len(clean), (0, False): len(lists)}
+
+
+def test_separators_have_a_bin_and_are_never_common_words(spark):
+    (reference,) = learn_references(documents(spark, [(1, "a | a | ----- b 7 longer", "en")]), 2)
+    assert reference.common_words == ["a", "7"]
+    assert reference.word_shares == [2 / 8, 1 / 8, 3 / 8, 2 / 8]
+
+
 @pytest.mark.parametrize("kind", range(4))
 def test_a_crowd_of_near_copies_does_not_become_the_reference(spark, kind):
     clean = [(1, prose(n, 400 + 9 * n, lang), lang) for lang in FUNCTION_WORDS for n in range(40)]
