@@ -9,6 +9,7 @@ Junk is far from every language in at least one histogram, measured by the Jense
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.columns import computed_once
 from forecourt.llm.tasks import whole_text
+from forecourt.workspace import write_scratch_table
 
 SYMBOLS = "[#*$%&|<>]"
 # Classes of the characters within words; all remaining ones form a last class. Letters without
@@ -92,25 +94,32 @@ def learn_references(
     The common words are the most frequent short ones, since those do not depend on the topic; ties
     go by sort order. Character shares are averaged as square roots, which a minority of junk hardly
     moves. Languages outside the ``max_languages`` most frequent, or with under a thousandth of the
-    rows, are pooled into one further reference, so the result has a bounded size. Rows with a null
-    language are a mixture that would blur it, and join it only if they are the largest group. A
-    crowd of copies and near copies weighs as one text, so that it cannot pass for its language.
-    Texts without words add nothing, and no words give no references.
+    rows, are pooled into one further reference, so the result has a bounded size. A crowd of copies
+    and near copies weighs as one text, so that it cannot pass for its language. Texts without words
+    add nothing, and no words give no references.
+
+    Rows with a null language are a mixture that would blur the pool, and join it only if they are
+    the largest group. Whatever their share, the prose among them that fits no reference gives up to
+    ``max_languages`` more, whose ``lang`` is null too.
     """
+
+    def learn(texts: DataFrame) -> list[LanguageReference]:
+        texts = texts.withColumn("weight", _weight(_crowds(texts)))
+        characters = _character_shares(texts)
+        words = _common_words(texts, common_words, longest_common_word)
+        return [
+            LanguageReference(name, characters[name], *words[name])
+            for name in sorted(characters, key=lambda name: (name is None, name))
+        ]
+
     lang = F.col("lang").cast("string")
     sizes = docs.groupBy(lang.alias("lang")).count().orderBy(F.desc("count"), "lang")
     largest = dict(sizes.take(max_languages))
     own = [name for name, rows in largest.items() if 1000 * rows >= sum(largest.values())]
     labelled = docs if next(iter(largest), None) is None else docs.where(lang.isNotNull())
-    texts = labelled.select(F.when(lang.isin(own), lang).alias("lang"), whole_text())
-    texts = texts.withColumn("weight", _weight(_crowds(texts)))
-
-    characters = _character_shares(texts)
-    words = _common_words(texts, common_words, longest_common_word)
-    return [
-        LanguageReference(name, characters[name], *words[name])
-        for name in sorted(characters, key=lambda name: (name is None, name))
-    ]
+    known = learn(labelled.select(F.when(lang.isin(own), lang).alias("lang"), whole_text()))
+    unlabelled = docs.where(lang.isNull()).select(lang.alias("lang"), whole_text())
+    return known + _unnamed_languages(unlabelled, known, learn, max_languages)
 
 
 def apply_quality_rules(
@@ -316,6 +325,47 @@ def _tally(words: Column) -> Column:
     return _with(distinct, lambda keys: F.map_from_arrays(keys, F.transform(keys, occurrences)))
 
 
+def _unnamed_languages(
+    texts: DataFrame,
+    known: list[LanguageReference],
+    learn: Callable[[DataFrame], list[LanguageReference]],
+    most: int,
+) -> list[LanguageReference]:
+    """References for the prose among unlabelled ``texts`` that fits no ``known`` one.
+
+    Each step takes the texts that have the most frequent short word of those left, which parts one
+    language from the others. The last step pools all that remain.
+    """
+    found = []
+    if texts.isEmpty():
+        return found
+    for steps_left in reversed(range(most)):
+        texts, rows = write_scratch_table(_unmatched_prose(texts, known + found), "unmatched")
+        seed = learn(texts)[0].common_words[:1] if rows else None
+        if not seed:
+            break
+        taken = F.array_contains(_words(F.col("text")), seed[0]) if steps_left else F.lit(True)
+        found += filter(_tells_prose_from_lists, learn(texts.where(taken)))
+        texts = texts.where(~taken)
+    return found
+
+
+def _unmatched_prose(texts: DataFrame, references: Sequence[LanguageReference]) -> DataFrame:
+    """The texts that are rejected for their words alone, and have the characters of a language."""
+    quality = F.col("quality")
+    plain = quality.character_distance <= CHARACTER_LIMIT.distance
+    unmatched = (~quality.kept & plain) if references else F.lit(True)
+    judged = apply_quality_rules(texts, references)
+    return judged.where(~quality.base_failed & unmatched).drop("quality")
+
+
+def _tells_prose_from_lists(reference: LanguageReference) -> bool:
+    """Whether its common words are so frequent that a text with none is beyond the word limit."""
+    rest = 1 - sum(reference.word_shares[:-2])
+    own = rest * math.log2(2 * rest / (1 + rest)) if rest > 0 else 0.0
+    return (1 - rest + own + math.log2(2 / (1 + rest))) / 2 > WORD_LIMIT.distance**2
+
+
 def _family() -> Column:
     """A key that most near copies share: their rough length, and their least and greatest word."""
 

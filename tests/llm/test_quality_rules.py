@@ -118,6 +118,30 @@ def test_a_crowd_of_near_copies_does_not_become_the_reference(spark, kind):
     assert verdicts == {(1, True): len(clean), (0, False): len(crowd)}
 
 
+def in_cyrillic(text: str) -> str:
+    """A language made up for the test: the text with other letters in place of a to z."""
+    return text.lower().translate({ord("a") + n: 0x430 + n for n in range(26)})
+
+
+@pytest.mark.parametrize("unlabelled_english", [0, 200])
+def test_languages_that_occur_only_without_a_label_are_kept(spark, unlabelled_english):
+    clean = [(1, prose(n, 300 + 9 * n), "en") for n in range(60)]
+    clean += [(1, prose(100 + n, 300 + n), None) for n in range(unlabelled_english)]
+    clean += [(1, prose(n, 300 + 90 * n, "de"), None) for n in range(5)]
+    clean += [(1, in_cyrillic(prose(n, 400)), None) for n in range(4)]
+    spoiled = [(0, junk(n), None) for n in range(8)]
+    found = judged(spark, clean + spoiled, learn_references(documents(spark, clean + spoiled)))
+    verdicts = Counter((row["doc_id"], row["kept"]) for row in found)
+    assert verdicts == {(1, True): len(clean), (0, False): len(spoiled)}
+
+
+def test_unlabelled_junk_does_not_become_a_language(spark):
+    rows = [(1, prose(n, 300 + 9 * n), "en") for n in range(40)]
+    rows += [(0, junk(n), None) for n in range(12)]
+    rows += [(0, "tags " + junk(2 + 4 * n).replace(" | ", " "), None) for n in range(9)]
+    assert [reference.lang for reference in learn_references(documents(spark, rows))] == ["en"]
+
+
 def test_a_histogram_below_its_minimum_length_is_not_judged(spark, references):
     rows = [(size, " ".join(f"word{chr(0x4E00 + n)}" for n in range(size))) for size in (99, 100)]
     found = judged(spark, rows, references, word_limit=Limit(0.2, min_length=100, chance=0))
