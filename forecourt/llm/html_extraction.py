@@ -9,14 +9,16 @@ from __future__ import annotations
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.html_tree import Block, Container, Page, read_page
 from forecourt.llm.tasks import map_slices, whole_text
 from forecourt.operators.joins import Lookup
+from forecourt.workspace import checkpoint
 
-PATHS_PER_HOST = 8
+# So many of a host's paths travel with each of its pages. The others are found by a join.
+CARRIED_PATHS = 8
 MIN_VOTES = 1.5
 
 # A container inherits this share of a nested one's weight, so it wins only if it adds enough.
@@ -47,21 +49,27 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
         texts, paths = zip(*found)
         return {"page_id": batch["page_id"], "url": batch["url"], "text": texts, "path": paths}
 
-    winners = winning_paths(pages) if winners is None else winners.select("host", "paths")
-    advised = Lookup(winners, "host").join(_with_host(pages))
+    if winners is None:
+        ranked = _ranked_paths(pages, MIN_VOTES)
+    else:
+        ranked = winners.select("host", F.posexplode("paths").alias("rank", "path"))
+    advised = _with_paths(_with_host(pages), checkpoint(ranked))
     schema = "page_id long, url string, text string, path string"
     return map_slices(advised, extract, schema, "html")
 
 
-def winning_paths(
-    pages: DataFrame, paths_per_host: int = PATHS_PER_HOST, min_votes: float = MIN_VOTES
-) -> DataFrame:
-    """Per ``host``: the ``paths`` of its articles, by falling votes and then by name.
+def winning_paths(pages: DataFrame, *, min_votes: float = MIN_VOTES) -> DataFrame:
+    """Per ``host``: all ``paths`` that reach ``min_votes``, by falling votes and then by name.
 
     A page divides one vote between its best container and the best one apart from it. A text counts
     once however many pages show it, so neither copies nor a template's fixed text can win. Tasks
     add up their own ballots first, and a large host is spread over tasks by its texts.
     """
+    return _listed(_ranked_paths(pages, min_votes))
+
+
+def _ranked_paths(pages: DataFrame, min_votes: float) -> DataFrame:
+    """One row per ``host`` and winning ``path``. More votes give a lower ``rank``."""
 
     def vote(batch: pa.RecordBatch) -> dict:
         rows = zip(batch["host"].to_pylist(), batch["html"].to_pylist())
@@ -69,7 +77,6 @@ def winning_paths(
         return {name: [ballot[i] for ballot in ballots] for i, name in enumerate(_BALLOT)}
 
     voters = _with_host(pages).where(F.col("host") != "").select("host", "html")
-    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("permille"), "path"))
     return (
         map_slices(voters, vote, ", ".join(map(" ".join, _BALLOT.items())), "html")
         .groupBy("host", "path", "text_hash")
@@ -77,11 +84,61 @@ def winning_paths(
         .groupBy("host", "path")
         .agg(F.sum("permille").alias("permille"))
         .where(F.col("permille") >= 1000 * min_votes)
-        .withColumn("place", place)
-        .where(F.col("place") <= paths_per_host)
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "path")))["path"].alias("paths"))
+        .select("host", "path", (-F.col("permille")).alias("rank"))
+    )
+
+
+def _listed(ranked: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "path")))
+    return ranked.groupBy("host").agg(in_order["path"].alias("paths"))
+
+
+def _with_paths(pages: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Add a few ``paths`` to each page, among them the first of its host's that has text on it."""
+    place = F.row_number().over(Window.partitionBy("host").orderBy("rank", "path"))
+    leading = ranked.withColumn("place", place).where(F.col("place") <= CARRIED_PATHS + 1)
+    paths, has_more = F.col("paths"), F.col("has_more").eqNullSafe(True)
+    carried = {"has_more": F.size(paths) > CARRIED_PATHS, "paths": F.slice(paths, 1, CARRIED_PATHS)}
+    hosts = Lookup(_listed(leading).withColumns(carried), "host")
+    advised = hosts.join(pages)
+    if hosts.table.where(has_more).isEmpty():
+        return advised
+
+    varied = advised.where(has_more).withColumn("page", F.sha2(_within_host("html"), 256))
+    completed = (
+        Lookup(_rarer_paths(varied, ranked), "page")
+        .join(varied)
+        .withColumn("paths", F.array_compact(F.array_append(paths, F.col("path"))))
     )
+    return advised.where(~has_more).unionByName(completed.drop("page", "path"))
+
+
+def _rarer_paths(pages: DataFrame, ranked: DataFrame) -> DataFrame:
+    """For each ``page`` without text under its ``paths``, the first ranked ``path`` with some."""
+
+    def candidates(batch: pa.RecordBatch) -> dict:
+        found = {"page": [], "host": [], "present": []}
+        for row in batch.to_pylist():
+            present = {container.path for container in _ScoredPage(read_page(row["html"])).scores}
+            row["present"] = list(present) if present.isdisjoint(row["paths"]) else []
+            for name, values in found.items():
+                values.append(row[name])
+        return found
+
+    key = _within_host("path").alias("key")
+    schema = "page string, host string, present array<string>"
+    offered = map_slices(pages.select("page", "host", "paths", "html"), candidates, schema, "html")
+    return (
+        Lookup(ranked.select(key, "rank"), "key")
+        .join(offered.withColumn("path", F.explode("present")).select("page", "path", key), "inner")
+        .groupBy("page")
+        .agg(F.min(F.struct("rank", "path"))["path"].alias("path"))
+    )
+
+
+def _within_host(column: str) -> Column:
+    """One string for a host and a value, which no other such pair shares."""
+    return F.concat_ws(" ", F.length("host").cast("string"), "host", column)
 
 
 def _with_host(pages: DataFrame) -> DataFrame:
