@@ -81,8 +81,8 @@ class PermutationIndex:
 
         The score is the inner product in double precision, ties go to the smaller id, and a query
         never finds its own id. There is no cap on candidates: a shard reranks ``first_depth`` times
-        ``neighbours`` rows in footrule order, and doubles that depth until the new rows bring no
-        better neighbour. Without queries or without other rows, the result is empty.
+        ``neighbours`` distinct vectors in footrule order, and doubles that depth until the new ones
+        bring no better one. Without queries or without other rows, the result is empty.
         """
         pivots, length = self.pivots, self.shape.order_length
         asked, count = write_scratch_table(_usable(queries), "queries")

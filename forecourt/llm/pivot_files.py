@@ -10,7 +10,9 @@ import pyarrow as pa
 from forecourt.llm.tasks import offsets_of
 
 # The arrays of a shard, which are stored as the binary columns of one row.
-SHARD_ARRAYS = dict(ids="<i8", vectors="<f8", file_starts="<i8", rows="<i4", places="<i2")
+SHARD_ARRAYS = dict(
+    ids="<i8", id_starts="<i8", vectors="<f8", file_starts="<i8", rows="<i4", places="<i2"
+)
 
 # So many rows tell a query what cosine to expect at each footrule distance.
 CALIBRATION_ROWS = 128
@@ -21,29 +23,33 @@ _ROWS_AT_ONCE = 1_000
 
 
 class PivotShard:
-    """Vectors in the order of their ids, each posted under its nearest pivots.
+    """Distinct vectors in the order of their smallest ids, each posted under its nearest pivots.
 
+    The copies of row ``r`` have the ascending ``ids`` from ``id_starts[r]`` up to the next start.
     The file of pivot ``p`` is ``rows`` and ``places`` from ``file_starts[p]`` up to the next start.
     """
 
-    def __init__(self, ids, vectors, file_starts, rows, places) -> None:
-        self.ids, self.vectors = ids, vectors.reshape(len(ids), -1)
+    def __init__(self, ids, id_starts, vectors, file_starts, rows, places) -> None:
+        self.ids, self.id_starts = ids, id_starts
+        self.vectors = vectors.reshape(len(id_starts) - 1, -1)
+        self._first_ids, self._copies = ids[id_starts[:-1]], np.diff(id_starts)
         self.file_starts, self.rows, self.places = file_starts, rows, places
         largest = np.abs(self.vectors).max(axis=1)
         scaled = self.vectors / largest[:, None]
         lengths = np.linalg.norm(scaled, axis=1)
         self._norms = lengths * (largest / largest.max())
-        self._sample = slice(None, None, max(1, len(ids) // CALIBRATION_ROWS))
+        self._sample = slice(None, None, max(1, len(self.vectors) // CALIBRATION_ROWS))
         self._sample_units = scaled[self._sample] / lengths[self._sample, None]
 
     @classmethod
     def of(
         cls, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, order_length: int
     ) -> PivotShard:
+        ids, id_starts, vectors = _collapsed(ids, vectors)
         orders = pivot_orders(vectors, pivots, order_length)
         rows, places = np.divmod(np.argsort(orders, axis=None, kind="stable"), orders.shape[1])
         starts = offsets_of(np.bincount(orders.ravel(), minlength=len(pivots)))
-        return cls(ids, vectors, starts, rows, places)
+        return cls(ids, id_starts, vectors, starts, rows, places)
 
     @classmethod
     def from_row(cls, stored: pa.Table) -> PivotShard:
@@ -56,27 +62,32 @@ class PivotShard:
         """The sum over all pivots of the difference in place; unlisted pivots come just last."""
         length, starts = len(order), self.file_starts[order]
         sizes = self.file_starts[order + 1] - starts
-        entries = np.repeat(starts - offsets_of(sizes)[:-1], sizes) + np.arange(sizes.sum())
+        entries = _ranges(starts, sizes)
         later_place = np.maximum(self.places[entries], np.repeat(np.arange(length), sizes))
-        saved = np.bincount(self.rows[entries], 2 * (length - later_place), len(self.ids))
+        saved = np.bincount(self.rows[entries], 2 * (length - later_place), len(self.vectors))
         return length * (length + 1) - saved
 
     def nearest(
         self, own_id: int, vector: np.ndarray, order: np.ndarray, wanted: int, depth: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best rows found for one query."""
+        """The best ids found for one query, and their scores. Copies use up no ``depth``."""
         promise = self._promise(vector, self.footrule_distances(order))
         best, scores = np.empty(0, np.intp), np.empty(0)
         for rows in _in_doubling_groups(promise, depth):
-            rows = rows[self.ids[rows] != own_id]
+            rows = rows[(self._first_ids[rows] != own_id) | (self._copies[rows] > 1)]
             known = len(best)
             best = np.concatenate([best, rows])
             scores = np.concatenate([scores, (self.vectors[rows] * vector).sum(axis=1)])
-            top = _top(scores, best, wanted)
+            smallest_other = self.ids[self.id_starts[best] + (self._first_ids[best] == own_id)]
+            top = _top(scores, smallest_other, wanted)
             best, scores = best[top], scores[top]
             if known == wanted and top.max() < known:
                 break
-        return self.ids[best], scores
+        copies = np.minimum(self._copies[best], wanted + 1)
+        ids, scores = self.ids[_ranges(self.id_starts[best], copies)], np.repeat(scores, copies)
+        ids, scores = ids[ids != own_id], scores[ids != own_id]
+        top = _top(scores, ids, wanted)
+        return ids[top], scores[top]
 
     def _promise(self, vector: np.ndarray, distances: np.ndarray) -> np.ndarray:
         """A hopeful estimate of each row's score, up to a common factor.
@@ -109,6 +120,20 @@ def with_width(matrix: np.ndarray, width: int) -> np.ndarray:
     return np.pad(matrix[:, :width], [(0, 0), (0, max(0, width - matrix.shape[1]))])
 
 
+def _collapsed(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ascending ``ids`` grouped by equal vectors, where each group starts, and their vectors."""
+    # Adding zero turns -0.0 into 0.0, so that equal vectors have equal bytes.
+    seen: dict[bytes, int] = {}
+    groups = np.array([seen.setdefault((vector + 0.0).tobytes(), len(seen)) for vector in vectors])
+    by_group, starts = np.argsort(groups, kind="stable"), offsets_of(np.bincount(groups))
+    return ids[by_group], starts, vectors[by_group[starts[:-1]]]
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs of consecutive numbers with these starts and sizes, end to end."""
+    return np.repeat(starts - offsets_of(sizes)[:-1], sizes) + np.arange(sizes.sum())
+
+
 def _in_doubling_groups(promise: np.ndarray, depth: int) -> Iterator[np.ndarray]:
     """All rows, the most promising first, in ever larger groups that never part equals."""
     ascending, ceiling, seen = np.sort(promise), np.inf, 0
@@ -119,9 +144,9 @@ def _in_doubling_groups(promise: np.ndarray, depth: int) -> Iterator[np.ndarray]
         ceiling, seen = floor, seen + len(rows)
 
 
-def _top(scores: np.ndarray, rows: np.ndarray, wanted: int) -> np.ndarray:
-    """The places of the highest scores in order, with ties to the earlier row."""
+def _top(scores: np.ndarray, ids: np.ndarray, wanted: int) -> np.ndarray:
+    """The places of the highest scores in order, with ties to the smaller id."""
     places = np.arange(len(scores))
     if len(scores) > wanted:
         places = np.flatnonzero(scores >= np.partition(scores, -wanted)[-wanted])
-    return places[np.lexsort((rows[places], -scores[places]))[:wanted]]
+    return places[np.lexsort((ids[places], -scores[places]))[:wanted]]

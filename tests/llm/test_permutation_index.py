@@ -76,6 +76,28 @@ def test_recall_however_lengths_and_directions_are_spread(lengths, shared_direct
     assert recall(found, list(enumerate(vectors)), asked, 20) >= 0.95
 
 
+def test_copies_do_not_use_up_the_depth():
+    distinct = np.random.default_rng(3).normal(size=(3_200, 384))
+    distinct /= np.linalg.norm(distinct, axis=1, keepdims=True)
+    vectors, pivots = np.tile(distinct.astype(np.float32).astype(float), (5, 1)), distinct[-2048:]
+    shard, asked, found = PivotShard.of(np.arange(16_000), vectors, pivots, 96), list(range(40)), []
+    for n, order in zip(asked, pivot_orders(vectors[asked], pivots, 96)):
+        nearest = zip(*shard.nearest(n, vectors[n], order, wanted=20, depth=320))
+        found += [(n, rank, *neighbour) for rank, neighbour in enumerate(nearest, 1)]
+    assert recall(found, list(enumerate(vectors)), asked, 20) >= 0.95
+
+
+@pytest.mark.parametrize("wanted", [1, 2, 7, 100])
+def test_copies_and_ties_give_the_smallest_ids_but_the_querys_own(wanted):
+    ids, pivots = 3 * np.arange(60), np.eye(3)
+    vectors = np.random.default_rng(4).choice([-0.0, 0.0, 1.0], (60, 3)) + [0, 0, 1]
+    shard = PivotShard.from_row(pa.table(PivotShard.of(ids, vectors, pivots, 3).as_columns()))
+    for own, vector, order in zip(ids, vectors, pivot_orders(vectors, pivots, 3)):
+        ranked = sorted((-score, n) for n, score in zip(ids, vectors @ vector) if n != own)
+        found, scores = shard.nearest(own, vector, order, wanted, depth=8)
+        assert list(zip(-scores, found)) == ranked[:wanted]
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(1, [1, 0]), (4, [2, 0]), (3, [2, 5]), (3, [2, 5]), (2, [-1]), (5, [0.5, 0, 9])]
     unusable = [None, [], [0, -0.0], [1, None], [1, math.nan], [-math.inf, 1]]
