@@ -2,13 +2,19 @@
 
 A location whose name ends in ``.parquet`` is such a table already. Any other is a folder of loose
 files. Spark's tasks read those, but Spark lists neither empty files nor hidden names. Such files
-are found by a listing of their own and put into a table, a page at a time.
+are found by a listing of their own and put into a table, a page at a time. Tasks do that for a
+mounted folder. Other stores need Hadoop's client, which Python tasks lack, so the submitting
+process lists those.
 """
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
+from functools import reduce
+from itertools import islice
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,9 +23,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from forecourt.schemas import BRONZE_FILES, COUNT, schema_of
-from forecourt.sources.storage import Location, is_working_folder
+from forecourt.sources.storage import WORKING_FOLDER, Location, is_working_folder
 from forecourt.sources.tables import file_stream, stream_parquet
-from forecourt.workspace import new_workspace
+from forecourt.workspace import checkpoint_and_measure, new_workspace, write_scratch_table
 
 PAGE_FILES = 10_000
 PAGE_BYTES = 16 * 1024**2
@@ -75,6 +81,10 @@ def read_files(
 
 def _overlooked_table(spark: SparkSession, root: Location, every_payload: bool) -> DataFrame | None:
     """The empty and hidden files as a table in the shared folder, if there are any."""
+    if root.uri.startswith("file:") and not root.is_file():
+        mount = re.sub(_SCHEME_AND_HOST, "", root.uri)
+        files = _list_in_tasks(spark, mount)
+        return None if files is None else _read_in_tasks(files, mount, every_payload)
     table = None
     for page in _pages(_overlooked(root, "", every_payload)):
         table = table or new_workspace(spark, "overlooked-files")
@@ -83,6 +93,65 @@ def _overlooked_table(spark: SparkSession, root: Location, every_payload: bool)
     return table and spark.read.schema(_SIZED_FILES).parquet(table)
 
 
+def _list_in_tasks(spark: SparkSession, mount: str) -> DataFrame | None:
+    """The empty and hidden files below a mounted path, if any. Each depth takes one job."""
+    schema = StructType.fromDDL("file_name string, is_folder boolean, size_bytes long, millis long")
+    arrow_schema = to_arrow_schema(schema)
+
+    def entries(folder: str) -> Iterator[dict]:
+        for entry in os.scandir(Path(mount, folder)):
+            name, is_folder = f"{folder}/{entry.name}".lstrip("/"), entry.is_dir()
+            # Like Hadoop, leave out its checksum files and links that lead nowhere.
+            if re.fullmatch(r"(?s)(\..*)?\.crc", entry.name) or not (is_folder or entry.is_file()):
+                continue
+            status = entry.stat()
+            size, millis = status.st_size, status.st_mtime_ns // 10**6
+            overlooked = not size or re.search(_HIDDEN_PATH, name)
+            if not re.match(WORKING_FOLDER, entry.name) if is_folder else overlooked:
+                yield dict(file_name=name, is_folder=is_folder, size_bytes=size, millis=millis)
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (row for batch in batches for name in batch[0].to_pylist() for row in entries(name))
+        while page := list(islice(found, PAGE_FILES)):
+            yield pa.RecordBatch.from_pylist(page, arrow_schema)
+
+    folders, is_folder = spark.range(1, numPartitions=1).select(F.lit("")), F.col("is_folder")
+    counts, levels = {"folders": F.count_if(is_folder), "files": F.count_if(~is_folder)}, []
+    while True:
+        level, counted = checkpoint_and_measure(folders.mapInArrow(list_folders, schema), **counts)
+        if counted["files"]:
+            levels.append(level.where(~is_folder))
+        if not counted["folders"]:
+            return reduce(DataFrame.union, levels) if levels else None
+        folders = _dealt_out(level.where(is_folder).select("file_name"))
+
+
+def _read_in_tasks(files: DataFrame, mount: str, every_payload: bool) -> DataFrame:
+    """The listed files with the payloads that are wanted, as a table in the shared folder."""
+    arrow_schema = to_arrow_schema(_SIZED_FILES)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        page, page_bytes = [], 0
+        for file in (row for batch in batches for row in batch.to_pylist()):
+            name, size = file["file_name"], file["size_bytes"]
+            if every_payload or not size or ("/" not in name and name.endswith(".json")):
+                file["payload"] = Path(mount, name).read_bytes().decode(errors="replace")
+                page_bytes += size
+            page.append({**file, "landed_at": 1000 * file["millis"]})
+            if len(page) == PAGE_FILES or page_bytes >= PAGE_BYTES:
+                yield pa.RecordBatch.from_pylist(page, arrow_schema)
+                page, page_bytes = [], 0
+        if page:
+            yield pa.RecordBatch.from_pylist(page, arrow_schema)
+
+    filled = _dealt_out(files).mapInArrow(read, _SIZED_FILES)
+    return write_scratch_table(filled, "overlooked-files")[0]
+
+
+def _dealt_out(paths: DataFrame) -> DataFrame:
+    return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "file_name")
+
+
 def _overlooked(folder: Location, prefix: str, every_payload: bool) -> Iterator[dict]:
     for name, is_folder, size in folder.entries():
         if is_folder:

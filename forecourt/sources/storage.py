@@ -8,6 +8,8 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+WORKING_FOLDER = r"(_temporary|_spark_metadata|_history|_uploads)\Z|\.spark-staging"
+
 
 def escape_glob(path: str) -> str:
     """A glob pattern that matches exactly this path."""
@@ -21,8 +23,7 @@ def is_hidden(name: str) -> bool:
 
 def is_working_folder(name: str) -> bool:
     """Whether Spark or this library keeps unfinished or former content in a folder of this name."""
-    own = ("_temporary", "_spark_metadata", "_history", "_uploads")
-    return name in own or name.startswith(".spark-staging")
+    return bool(re.match(WORKING_FOLDER, name))
 
 
 class Entry(NamedTuple):

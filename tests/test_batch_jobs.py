@@ -100,6 +100,22 @@ def test_empty_and_hidden_files_land_and_are_listed(spark, lake, tmp_path, monke
     assert payloads(spark, BronzeStore(f"{tmp_path}/all.parquet")) == expected
 
 
+@pytest.mark.parametrize("every_payload", [False, True])
+def test_tasks_find_the_hidden_files_that_hadoop_lists(spark, tmp_path, monkeypatch, every_payload):
+    hidden = {"_a.json": "á", "none.json": "", ".b.txt": "b", "s/_t/c+ %20.json": "c", "s/u/e": ""}
+    skipped = {"_temporary/x.json": "x", "s/.spark-staging-1/y": "", ".gone.json.crc": "sum"}
+    root = put(tmp_path / "a b+%20", {**hidden, **skipped, "seen.json": "s"})
+    Path(root, "_link").symlink_to(tmp_path / "nowhere")
+    expected = list(raw_files._overlooked(Location(spark, root), "", every_payload))
+    assert {file["file_name"] for file in expected} == set(hidden)
+
+    monkeypatch.delattr(Location, "entries")
+    monkeypatch.delattr(Location, "read_bytes")
+    files = raw_files.read_files(spark, root, every_payload=every_payload)
+    found = files.selectExpr("file_name", "payload", "unix_micros(landed_at)", "size_bytes")
+    assert_same_rows(found.where("file_name != 'seen.json'"), [[*f.values()] for f in expected])
+
+
 def test_an_older_run_never_displaces_a_compacted_one(spark, lake, tmp_path):
     def upload(store, run):
         staged = [{"file_name": "a.json", "upload_run": run, "payload": f"run {run}"}]
