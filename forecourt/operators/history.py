vehicle_sale_history: shuffle ordinary vehicles once

Symptom: Building the history from a 47 MB feed wrote and read 360 MB of shuffle.
Evidence: Every vehicle went through the six exchanges of the hour-by-hour plan, which only placeholder numbers need.
Fix: Count the vehicle numbers in hash buckets first. Ordinary vehicles take one shuffle and one sort; hot ones keep the hourly plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 577 -> 377 s, shuffle 3.62 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 1.21 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 302 -> 134 MB; at 6 GB of input CPU 1993 -> 1026 s, shuffle 21.69 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 7.27 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 336 -> 134 MB; with hot keys, at 1 GB of input CPU 547 -> 290 s, shuffle 3.65 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 1.20 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 134 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,8 +11,14 @@ from forecourt.functions import rules
 from forecourt.functions.measures import sum_or_zero
 from forecourt.functions.parsing import parse_number
 from forecourt.functions.times import utc_hour
-from forecourt.operators.cleaning import keep_non_blank, valid_sales, with_rejection_reason
+from forecourt.operators.cleaning import (
+    keep_non_blank,
+    typed_sales,
+    valid_sales,
+    with_rejection_reason,
+)
 from forecourt.operators.dedup import dedup_by_key
+from forecourt.operators.skew import hot_key_filter
 from forecourt.schemas import SALE_FIELDS
 from forecourt.workspace import checkpoint
 
@@ -21,43 +29,75 @@ def vehicle_sale_history(records: DataFrame) -> DataFrame:
     """Every version of each vehicle's sale, valid from its first landing until the next version's.
 
     Of the valid records of one instant, the lowest id, model and price counts. A version starts
-    where those differ from the record before. Records are put in order within each hour, and only
-    one summary per hour across hours, so no task gets all records of a placeholder vehicle.
+    where those differ from the record before. An ordinary vehicle's records are shuffled once and
+    put in order in one task. Only hot vehicles, such as placeholders, are worked out hour by hour.
     """
-    hour = ["vin_number", "hour"]
-    in_hour = Window.partitionBy(*hour).orderBy("landed_at")
-    sale = F.struct(*rules.SALE_TIE_BREAKS)
-    # Whether the first of an hour's candidates starts a version depends on the hour before.
-    candidates = checkpoint(
-        valid_sales(records)
-        .groupBy("vin_number", "landed_at")
-        .agg(F.min(sale).alias("sale"))
-        .withColumn("hour", utc_hour("landed_at"))
-        .withColumn("before", F.lag("sale").over(in_hour))
-        .where(~F.col("sale").eqNullSafe(F.col("before")))
-        .withColumn("place", F.row_number().over(in_hour))
-        .withColumn("until", F.lead("landed_at").over(in_hour))
-    )
-    before = F.coalesce("before", "carried")
+    sales = valid_sales(records).select("vin_number", "landed_at", *rules.SALE_TIE_BREAKS)
+    is_hot = hot_key_filter(typed_sales(records), "vin_number")
     change_kind = (
-        F.when(before.isNull(), "first")
-        .when(before["sale_id"] == F.col("sale.sale_id"), "corrected")
+        F.when(F.isnull("before"), "first")
+        .when(F.col("before.sale_id") == F.col("sale.sale_id"), "corrected")
         .otherwise("resold")
     )
     return (
-        candidates.join(_hour_links(candidates), hour)
-        .where(F.col("place") > F.col("continued"))
+        _versions_by_vehicle(sales.where(~is_hot))
+        .unionByName(_versions_by_hour(sales.where(is_hot)))
         .select(
             "vin_number",
-            (F.col("versions_before") + F.col("place") - F.col("continued")).alias("version"),
+            "version",
             "sale.*",
             F.col("landed_at").alias("valid_from"),
-            F.coalesce("until", "next_start").alias("valid_to"),
+            F.col("until").alias("valid_to"),
             change_kind.alias("change_kind"),
         )
     )
 
 
+def _changes(sales: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each ``sale`` unlike the one ``before`` it in its group, with its ``place`` and ``until``."""
+    in_group = Window.partitionBy(*group).orderBy("landed_at")
+    landed_sale = F.when(F.isnotnull("landed_at"), F.col("sale"))
+    return (
+        sales.groupBy("vin_number", "landed_at")
+        .agg(F.min(F.struct(*rules.SALE_TIE_BREAKS)).alias("sale"))
+        .withColumn("hour", utc_hour("landed_at"))
+        .withColumn("before", F.lag(landed_sale).over(in_group))
+        .where(~F.col("sale").eqNullSafe(F.col("before")))
+        .withColumn("place", F.row_number().over(in_group))
+        .withColumn("until", F.lead("landed_at").over(in_group))
+    )
+
+
+def _versions_by_vehicle(sales: DataFrame) -> DataFrame:
+    """The versions, from one shuffle. A sale without a landing time only uses up a number."""
+    return (
+        _changes(sales.repartition("vin_number"), ["vin_number"])
+        .where(F.isnotnull("landed_at"))
+        .withColumn("version", F.col("place").cast("long"))
+        .select("vin_number", "landed_at", "sale", "version", "before", "until")
+    )
+
+
+def _versions_by_hour(sales: DataFrame) -> DataFrame:
+    """The same versions, without giving any task all records of a vehicle.
+
+    Records are put in order within each hour, and only one summary per hour across hours.
+    """
+    hour = ["vin_number", "hour"]
+    # Whether the first of an hour's candidates starts a version depends on the hour before.
+    candidates = checkpoint(_changes(sales, hour))
+    return (
+        candidates.join(_hour_links(candidates), hour)
+        .where(F.col("place") > F.col("continued"))
+        .select(
+            *("vin_number", "landed_at", "sale"),
+            (F.col("versions_before") + F.col("place") - F.col("continued")).alias("version"),
+            F.coalesce("before", "carried").alias("before"),
+            F.coalesce("until", "next_start").alias("until"),
+        )
+    )
+
+
 def _hour_links(candidates: DataFrame) -> DataFrame:
     """Per vehicle and hour: the sale ``carried`` into it, and the versions before and after it."""
     earlier = Window.partitionBy("vin_number").orderBy("hour")

@@ -141,9 +141,18 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-@contextmanager
-def counting_reads(spark: SparkSession) -> Iterator[list[int]]:
+def counting_reads(spark: SparkSession):
     """Give a list that, after the block, has the rows that each of its stages read from files."""
+    return _counting(spark, "inputRecords")
+
+
+def counting_shuffles(spark: SparkSession):
+    """Give a list that, after the block, has the rows that each of its stages shuffled."""
+    return _counting(spark, "shuffleWriteRecords")
+
+
+@contextmanager
+def _counting(spark: SparkSession, metric: str) -> Iterator[list[int]]:
     context = spark._jsc.sc()
     no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
 
@@ -157,7 +166,7 @@ def counting_reads(spark: SparkSession) -> Iterator[list[int]]:
     before, rows = next(newest_first()).stageId(), []
     yield rows
     stages = takewhile(lambda stage: stage.stageId() > before, newest_first())
-    rows += [stage.inputRecords() for stage in stages]
+    rows += [getattr(stage, metric)() for stage in stages]
 
 
 class Stopped(Exception):

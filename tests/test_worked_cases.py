@@ -137,13 +137,18 @@ def test_legacy_prices_add_up_beyond_64_bits(result):
     assert_same_rows(gold, [("Alpha", 2.0**64, 4), ("\t", -1.0, 1)])
 
 
-def test_a_version_lasts_across_hours_until_the_sale_changes(result):
+# So many copies of each row make its key a hot one.
+ordinary_and_hot = pytest.mark.parametrize("copies", [1, 2_000])
+
+
+@ordinary_and_hot
+def test_a_version_lasts_across_hours_until_the_sale_changes(result, copies):
     landings = [(0, "s", "1"), (10, "s", "1.0"), (70, "s", "1"), (130, "s", "1"), (140, "s", "NaN")]
     landings += [(150, "s", "nan"), (200, "u", "1"), (200, "t", "2"), (300, "s", "1")]
     records = [
         record("V", price, sale_id=sale_id, landed_at=after(minutes=minute))
         for minute, sale_id, price in landings
-    ]
+    ] * copies
     assert_same_rows(
         result(feed.vehicle_sale_history, bronze_records=records).drop("vin_number", "model_name"),
         [
@@ -155,6 +160,17 @@ def test_a_version_lasts_across_hours_until_the_sale_changes(result):
     )
 
 
+@ordinary_and_hot
+def test_a_version_without_a_landing_time_only_uses_up_a_number(result, copies):
+    records = [record(vin, "1", landed_at=None) for vin in ("changed", "kept", "alone")]
+    records += [record("changed", "2"), record("kept", "1"), record(None), record(" ")]
+    history = result(feed.vehicle_sale_history, bronze_records=records * copies)
+    assert_same_rows(
+        history.drop("sale_id", "model_name"),
+        [("changed", 2, 2.0, START, None, "first"), ("kept", 2, 1.0, START, None, "first")],
+    )
+
+
 def test_a_rejection_is_corrected_only_by_a_strictly_later_record(result):
     records = [record(vin, "0") for vin in ("later", "equal", "stored", "lost", "lost")]
     records += [record("later", landed_at=after(microseconds=1)), record("equal"), record("fine")]
