@@ -53,22 +53,28 @@ def conflicting_vehicle_sales(records: DataFrame) -> DataFrame:
     """The vehicles whose valid records disagree in id, model or price.
 
     One scan gives the distinct versions. Each is then counted under its id and under its model, so
-    that a vehicle's ids and models are made distinct before they meet in one task.
+    that a vehicle's ids and models are made distinct before they meet in one task. Counts and
+    prices travel only with the models, so that they are not shuffled twice over.
     """
     versions = valid_sales(records).groupBy(*COUNTED_FIELDS).agg(F.count("*").alias("rows"))
     named = versions.select("*", F.posexplode(F.array("sale_id", "model_name")))
-    is_id = F.col("pos") == 0
+    is_model = F.col("pos") == 1
+    price = F.when(is_model, F.col("price"))
     price_range = F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price")
     return (
-        named.withColumns({"min_price": F.col("price"), "max_price": F.col("price")})
+        named.withColumns({"min_price": price, "max_price": price})
         .groupBy("vin_number", "pos", "col")
-        .agg(F.sum("rows").alias("rows"), F.count("*").alias("versions"), *price_range)
+        .agg(
+            sum_if(is_model, "rows").alias("rows"),
+            F.count_if(is_model).alias("versions"),
+            *price_range,
+        )
         .groupBy("vin_number")
         .agg(
-            sum_if(is_id, "rows").alias("valid_rows"),
-            sum_if(is_id, "versions").alias("versions"),
-            F.count_if(is_id).alias("sale_ids"),
-            F.count_if(~is_id).alias("models"),
+            sum_or_zero("rows").alias("valid_rows"),
+            sum_or_zero("versions").alias("versions"),
+            F.count_if(~is_model).alias("sale_ids"),
+            F.count_if(is_model).alias("models"),
             *price_range,
         )
         .where(F.col("versions") > 1)

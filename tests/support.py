@@ -151,6 +151,11 @@ def counting_shuffles(spark: SparkSession):
     return _counting(spark, "shuffleWriteRecords")
 
 
+def counting_shuffled_bytes(spark: SparkSession):
+    """Give a list that, after the block, has the bytes that each stage shuffled, the last first."""
+    return _counting(spark, "shuffleWriteBytes")
+
+
 @contextmanager
 def _counting(spark: SparkSession, metric: str) -> Iterator[list[int]]:
     context = spark._jsc.sc()

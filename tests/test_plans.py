@@ -7,13 +7,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.operators import audit
+from forecourt.operators import audit, identity
 from forecourt.operators.files import parse_files, spread_for_parsing
 from forecourt.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
 from forecourt.queries import dashboard
 from forecourt.queries.index import all_queries
 from forecourt.sources.tables import read_table
-from tests.support import counting_reads, settings, stored_rows
+from tests.support import counting_reads, counting_shuffled_bytes, settings, stored_rows
 
 SCAN = "FileScan parquet"
 SHUFFLE = "Exchange hashpartitioning"
@@ -97,6 +97,23 @@ def test_sketches_are_built_in_one_scan_and_merged_in_two_steps(spark, sample_di
         assert re.search(r"partial_(kll|hll|approx_top_k)_", step)
 
 
+def test_counting_the_ids_of_a_vehicle_does_not_shuffle_their_prices(spark):
+    def bytes_after_first_shuffle(price) -> int:
+        records = spark.range(20_000).select(
+            F.col("id").cast("string").alias("sale_id"),
+            F.lit("V").alias("vin_number"),
+            F.lit("Alpha").alias("model_name"),
+            price.alias("price"),
+        )
+        with counting_shuffled_bytes(spark) as sizes:
+            assert identity.conflicting_vehicle_sales(records).collect()[0].sale_ids == 20_000
+        *later, _ = filter(None, sizes)
+        return sum(later)
+
+    one_price, many_prices = F.lit(1.0), F.sqrt(F.col("id") + 1)
+    assert bytes_after_first_shuffle(many_prices) < 1.2 * bytes_after_first_shuffle(one_price)
+
+
 def test_a_lookup_over_the_limit_is_one_join_that_splits_its_hot_key(spark, plan_of):
     rows = spark.range(0, 90_000, 1, 8).select(
         F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"), F.xxhash64("id")

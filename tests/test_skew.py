@@ -70,6 +70,7 @@ def test_evenly_spread_keys_are_never_hot(spark, size):
     ("query", "sql"),
     [
         pytest.param(feed.vehicle_sale_history, feed_sql.VEHICLE_SALE_HISTORY, id="history"),
+        pytest.param(feed.conflicting_vehicle_sales, feed_sql.CONFLICTING_VEHICLE_SALES, id="vins"),
     ],
 )
 def test_hot_and_ordinary_keys_together_equal_sql(spark, mixed_dir, query, sql):

@@ -171,6 +171,17 @@ def test_a_version_without_a_landing_time_only_uses_up_a_number(result, copies):
     )
 
 
+def test_only_valid_records_that_differ_are_a_conflict(result):
+    records = [record("V", "2"), record("V", "2.0"), record("V", "NaN"), record("V", "nan")]
+    records += [record("V", "3", sale_id="Alpha"), record("V", "1", sale_id=None)]
+    records += [record("again"), record("again"), record("again", "5", model_name="")]
+    records += [record(vin, price) for vin in (None, " ") for price in ("1", "2")]
+    assert_same_rows(
+        result(feed.conflicting_vehicle_sales, bronze_records=records),
+        [("V", 5, 3, 2, 1, 2.0, math.nan)],
+    )
+
+
 def test_a_rejection_is_corrected_only_by_a_strictly_later_record(result):
     records = [record(vin, "0") for vin in ("later", "equal", "stored", "lost", "lost")]
     records += [record("later", landed_at=after(microseconds=1)), record("equal"), record("fine")]
