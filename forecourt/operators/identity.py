reused_sale_ids: shuffle ordinary sale ids once

Symptom: Searching 25 MB of Silver for reused ids wrote and read 68 MB of shuffle.
Evidence: Grouping by id and vehicle, then by id, combined almost nothing: of 600,000 rows, 588,629 crossed the first exchange and 586,744 the second.
Fix: Count the ids in hash buckets first. Ordinary ids take one shuffle by id and are summed up only if they have several rows; hot ones keep the two steps.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 194 -> 214 s, shuffle 0.68 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.48 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 168 -> 84 MB; at 6 GB of input CPU 486 -> 390 s, shuffle 4.10 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 2.90 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 369 -> 134 MB; with hot keys, at 1 GB of input CPU 232 -> 195 s, shuffle 0.68 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.48 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 168 -> 84 MB.

@@ -1,12 +1,12 @@
 """Where vehicle numbers and sale ids fail to identify one sale, and what that costs the figures.
 
-Each job first groups by the full combination that it compares and only then by vehicle or id. A
-placeholder number with a third of all rows is thereby spread over all tasks like any other data.
+Where a key may be hot, a job first groups by the full combination that it compares and only then by
+vehicle or id. A placeholder number with a third of all rows is thereby spread over all tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import computed_once
@@ -16,6 +16,7 @@ from forecourt.operators.cleaning import keep_non_blank, valid_sales
 from forecourt.operators.components import connected_components
 from forecourt.operators.dedup import COUNTED_FIELDS
 from forecourt.operators.joins import Lookup
+from forecourt.operators.skew import hot_key_filter
 from forecourt.workspace import write_scratch_table
 
 
@@ -111,21 +112,43 @@ def dedup_revenue_bounds(records: DataFrame) -> DataFrame:
 
 
 def reused_sale_ids(silver: DataFrame) -> DataFrame:
-    """The sale ids that Silver holds for more than one vehicle, with the revenue at stake."""
-    return (
-        keep_non_blank(silver, ["sale_id", "vin_number"])
+    """The sale ids that Silver holds for more than one vehicle, with the revenue at stake.
+
+    An ordinary id's rows are shuffled once, and summed up only if there are several. A hot id's
+    vehicles are first made distinct across tasks, which takes a second shuffle.
+    """
+    sales = keep_non_blank(silver, ["sale_id", "vin_number"]).select(
+        "sale_id", "vin_number", nan_to_null("price").alias("amount")
+    )
+    is_hot = hot_key_filter(silver, "sale_id")
+    totals = (
+        F.min("vin_number").alias("lowest_vin"),
+        F.max("vin_number").alias("highest_vin"),
+        F.sum("rows").alias("row_count"),
+        sum_or_zero("amount").alias("revenue"),
+    )
+    # The order lets the distinct count use the window's sort.
+    whole_id = (
+        Window.partitionBy("sale_id")
+        .orderBy("vin_number")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    ordinary = (
+        sales.where(~is_hot)
+        .withColumn("id_rows", F.count("*").over(whole_id))
+        .where(F.col("id_rows") > 1)
+        .withColumn("rows", F.lit(1))
+        .groupBy("sale_id")
+        .agg(F.count_distinct("vin_number").alias("vehicles"), *totals)
+    )
+    hot = (
+        sales.where(is_hot)
         .groupBy("sale_id", "vin_number")
-        .agg(F.count("*").alias("rows"), F.sum(nan_to_null("price")).alias("amount"))
+        .agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))
         .groupBy("sale_id")
-        .agg(
-            F.count("*").alias("vehicles"),
-            F.min("vin_number").alias("lowest_vin"),
-            F.max("vin_number").alias("highest_vin"),
-            F.sum("rows").alias("row_count"),
-            sum_or_zero("amount").alias("revenue"),
-        )
-        .where(F.col("vehicles") > 1)
+        .agg(F.count("*").alias("vehicles"), *totals)
     )
+    return ordinary.unionByName(hot).where(F.col("vehicles") > 1)
 
 
 def vin_spelling_duplicates(silver: DataFrame) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from forecourt.operators.skew import hot_key_filter
-from forecourt.queries import feed, feed_sql
+from forecourt.queries import feed, feed_sql, silver, silver_sql
 from tests.support import (
     after,
     assert_same_rows,
@@ -16,6 +17,7 @@ from tests.support import (
     dicts,
     record,
     run_sql,
+    sale,
     write_tables,
 )
 
@@ -26,7 +28,8 @@ ROWS = 10_000
 def distinct_dir(tmp_path_factory) -> str:
     """No vehicle or sale id comes twice."""
     vins = [f"V{n}" for n in range(ROWS)]
-    return write_tables(tmp_path_factory.mktemp("distinct"), bronze_records=map(record, vins))
+    tables = {"bronze_records": map(record, vins), "silver_sales": map(sale, vins)}
+    return write_tables(tmp_path_factory.mktemp("distinct"), **tables)
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +50,10 @@ def mixed_dir(tmp_path_factory) -> str:
         )
         for _ in range(ROWS)
     ]
-    return write_tables(tmp_path_factory.mktemp("mixed"), bronze_records=records + records[::7])
+    prices = [1.0, -2.5, math.nan, None]
+    sales = [sale(key(), draw.choice(prices), sale_id=key()) for _ in range(ROWS)]
+    tables = {"bronze_records": records + records[::7], "silver_sales": sales + sales[::7]}
+    return write_tables(tmp_path_factory.mktemp("mixed"), **tables)
 
 
 def test_frequent_keys_are_hot_and_few_others_with_them(spark):
@@ -71,6 +77,7 @@ def test_evenly_spread_keys_are_never_hot(spark, size):
     [
         pytest.param(feed.vehicle_sale_history, feed_sql.VEHICLE_SALE_HISTORY, id="history"),
         pytest.param(feed.conflicting_vehicle_sales, feed_sql.CONFLICTING_VEHICLE_SALES, id="vins"),
+        pytest.param(silver.reused_sale_ids, silver_sql.REUSED_SALE_IDS, id="ids"),
     ],
 )
 def test_hot_and_ordinary_keys_together_equal_sql(spark, mixed_dir, query, sql):
@@ -81,3 +88,9 @@ def test_the_history_shuffles_ordinary_vehicles_once(spark, distinct_dir):
     with counting_shuffles(spark) as rows:
         assert len(dicts(feed.vehicle_sale_history(spark, distinct_dir))) == ROWS
     assert sum(rows) // ROWS == 1
+
+
+def test_the_search_for_reused_ids_shuffles_ordinary_ids_once(spark, distinct_dir):
+    with counting_shuffles(spark) as rows:
+        assert dicts(silver.reused_sale_ids(spark, distinct_dir)) == []
+    assert sum(rows) // ROWS == 1

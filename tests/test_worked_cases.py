@@ -182,6 +182,18 @@ def test_only_valid_records_that_differ_are_a_conflict(result):
     )
 
 
+@ordinary_and_hot
+def test_an_id_is_reused_only_by_another_named_vehicle(result, copies):
+    shared = [("b", 1.0), ("b", 1.0), ("B", math.nan), ("c", None), (None, 8.0), (" ", 8.0)]
+    sales = [sale(vin, price, sale_id="shared") for vin, price in shared]
+    sales += [sale(vin, None, sale_id=sale_id) for vin in "ab" for sale_id in ("free", None, "")]
+    sales += [sale(vin, sale_id="own") for vin in ("a", "a", None)]
+    assert_same_rows(
+        result(silver.reused_sale_ids, silver_sales=sales * copies),
+        [("shared", 3, "B", "c", 4 * copies, 2.0 * copies), ("free", 2, "a", "b", 2 * copies, 0.0)],
+    )
+
+
 def test_a_rejection_is_corrected_only_by_a_strictly_later_record(result):
     records = [record(vin, "0") for vin in ("later", "equal", "stored", "lost", "lost")]
     records += [record("later", landed_at=after(microseconds=1)), record("equal"), record("fine")]
