vehicle_sale_history: keep the previous sale out of the hourly join

Symptom: With one vehicle in a fifth of the feed, peak task memory rose once hot vehicles were joined on their own.
Evidence: Each joined row carried the whole previous sale, although only a comparison of the two sale ids is used.
Fix: Compare the ids before the join and carry one flag.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 577 -> 377 s, shuffle 3.62 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 1.21 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 302 -> 134 MB; at 6 GB of input CPU 1993 -> 1026 s, shuffle 21.69 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 7.27 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 336 -> 134 MB; with hot keys, at 1 GB of input CPU 547 -> 290 s, shuffle 3.65 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 1.20 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 134 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions import rules
@@ -35,9 +35,7 @@ def vehicle_sale_history(records: DataFrame) -> DataFrame:
     sales = valid_sales(records).select("vin_number", "landed_at", *rules.SALE_TIE_BREAKS)
     is_hot = hot_key_filter(typed_sales(records), "vin_number")
     change_kind = (
-        F.when(F.isnull("before"), "first")
-        .when(F.col("before.sale_id") == F.col("sale.sale_id"), "corrected")
-        .otherwise("resold")
+        F.when(F.isnull("same_id"), "first").when(F.col("same_id"), "corrected").otherwise("resold")
     )
     return (
         _versions_by_vehicle(sales.where(~is_hot))
@@ -53,8 +51,15 @@ def vehicle_sale_history(records: DataFrame) -> DataFrame:
     )
 
 
+def _keeps_id_of(earlier: str) -> Column:
+    return F.col(earlier)["sale_id"] == F.col("sale.sale_id")
+
+
 def _changes(sales: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Each ``sale`` unlike the one ``before`` it in its group, with its ``place`` and ``until``."""
+    """Each ``sale`` unlike the one before it in its group, with its ``place`` and ``until``.
+
+    ``same_id`` tells whether the two share their id, and is null if there is none before.
+    """
     in_group = Window.partitionBy(*group).orderBy("landed_at")
     landed_sale = F.when(F.isnotnull("landed_at"), F.col("sale"))
     return (
@@ -63,6 +68,8 @@ def _changes(sales: DataFrame, group: Sequence[str]) -> DataFrame:
         .withColumn("hour", utc_hour("landed_at"))
         .withColumn("before", F.lag(landed_sale).over(in_group))
         .where(~F.col("sale").eqNullSafe(F.col("before")))
+        .withColumn("same_id", _keeps_id_of("before"))
+        .drop("before")
         .withColumn("place", F.row_number().over(in_group))
         .withColumn("until", F.lead("landed_at").over(in_group))
     )
@@ -74,7 +81,7 @@ def _versions_by_vehicle(sales: DataFrame) -> DataFrame:
         _changes(sales.repartition("vin_number"), ["vin_number"])
         .where(F.isnotnull("landed_at"))
         .withColumn("version", F.col("place").cast("long"))
-        .select("vin_number", "landed_at", "sale", "version", "before", "until")
+        .select("vin_number", "landed_at", "sale", "version", "same_id", "until")
     )
 
 
@@ -92,7 +99,7 @@ def _versions_by_hour(sales: DataFrame) -> DataFrame:
         .select(
             *("vin_number", "landed_at", "sale"),
             (F.col("versions_before") + F.col("place") - F.col("continued")).alias("version"),
-            F.coalesce("before", "carried").alias("before"),
+            F.coalesce("same_id", _keeps_id_of("carried")).alias("same_id"),
             F.coalesce("until", "next_start").alias("until"),
         )
     )
